@@ -5,12 +5,20 @@ the upper triangle of the weighted x xᵀ, then the target times x, then the num
 Such rows add up, so the ratings of one id may be spread over any number of tasks.
 """
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from reelrank.kernels.arrays import flat_values, lengths
-
 PAIRS_PER_STEP = 8192
+SYSTEMS_PER_STEP = 1024
+# Ids whose numbers of pairs differ by less than this factor are padded to one length.
+PADDING = 1.15
+
+# The pairs of a block grouped by one side: its ids, their numbers of ratings, and stacks of ids
+# with equally many pairs. Plain tuples, because a packed block outlives the task that made it.
+Side = tuple[np.ndarray, np.ndarray, list[tuple]]
 
 
 def equation_width(rank: int) -> int:
@@ -24,53 +32,74 @@ def solve(
     upper = np.triu_indices(rank)
     cell = np.empty((rank, rank), dtype=np.int64)
     cell[upper] = cell.T[upper] = np.arange(len(upper[0]))
-    left = equations[:, cell] + background
-    left[:, np.arange(rank), np.arange(rank)] += regularization * equations[:, -1:]
-    return np.linalg.solve(left, equations[:, -rank - 1 : -1, None])[:, :, 0]
-
-
-class UserBlock:
-    """A batch of users, each with lists of the `movieid`, `ratings` and `target` of their pairs."""
-
-    def __init__(self, batch: pa.RecordBatch, movie_ids: np.ndarray):
-        self.pairs_per_user = lengths(batch["movieid"])
-        self.movie = np.searchsorted(movie_ids, flat_values(batch["movieid"]))
-        self.ratings = flat_values(batch["ratings"])
-        self.target = flat_values(batch["target"])
-        self.movie_count = len(movie_ids)
-
-    def user_equations(self, movie_vectors: np.ndarray) -> np.ndarray:
-        return _equations(self.pairs_per_user, movie_vectors, self.movie, self.ratings, self.target)
-
-    def movie_equations(self, user_vectors: np.ndarray) -> np.ndarray:
-        """This block's share of the equations of every movie."""
-        user = np.repeat(np.arange(len(user_vectors)), self.pairs_per_user)
-        order = np.argsort(self.movie.astype(np.min_scalar_type(self.movie_count)), kind="stable")
-        sizes = np.bincount(self.movie, minlength=self.movie_count)
-        return _equations(sizes, user_vectors, user[order], self.ratings[order], self.target[order])
-
-
-def _equations(
-    sizes: np.ndarray,
-    vectors: np.ndarray,
-    other: np.ndarray,
-    ratings: np.ndarray,
-    target: np.ndarray,
-) -> np.ndarray:
-    """Sum consecutive groups of pairs. Groups of one size make one stacked matrix product."""
-    rank = vectors.shape[1]
-    upper = np.triu_indices(rank)
+    solutions = np.empty((len(equations), rank))
+    for start in range(0, len(equations), SYSTEMS_PER_STEP):
+        step = slice(start, start + SYSTEMS_PER_STEP)
+        left = equations[step].take(cell, axis=1) + background
+        left[:, np.arange(rank), np.arange(rank)] += regularization * equations[step, -1:]
+        solutions[step] = np.linalg.solve(left, equations[step, -rank - 1 : -1, None])[:, :, 0]
+    return solutions
+
+
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort a block of `(userid, movieid, ratings, target)` both ways, once for all iterations."""
+    if block := list(batches):
+        pairs = pa.Table.from_batches(block)
+        users = np.unique(pairs["userid"].to_numpy(), return_inverse=True)
+        movies = np.unique(pairs["movieid"].to_numpy(), return_inverse=True)
+        amounts = pairs["ratings"].to_numpy(), pairs["target"].to_numpy()
+        sides = _group(*users, movies[1], *amounts), _group(*movies, users[1], *amounts)
+        yield pa.record_batch({"sides": [pickle.dumps(sides)]})
+
+
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Side, Side]]:
+    """The user side and the movie side of each packed block."""
+    for batch in batches:
+        for block in batch["sides"]:
+            yield pickle.loads(block.as_buffer())
+
+
+def _group(
+    ids: np.ndarray, own: np.ndarray, other: np.ndarray, ratings: np.ndarray, target: np.ndarray
+) -> Side:
+    """A stack holds its ids' positions and, per pair, the other id's row, mean rating and weight.
+
+    Rows count from 1, so that padding can point at a zero vector in row 0.
+    """
+    order = np.argsort(own.astype(np.min_scalar_type(len(ids))), kind="stable")
+    rows = np.append(other[order] + 1, 0).astype(np.min_scalar_type(other.max() + 1))
+    means, weights = np.append((target / ratings)[order], 0), np.append(ratings[order], 1)
+    if np.array_equal(means, means.astype(np.float32)):
+        means = means.astype(np.float32)
+    sizes = np.bincount(own)
     starts = np.cumsum(sizes) - sizes
-    sums = np.zeros((len(sizes), equation_width(rank)))
-    for size in np.unique(sizes[sizes > 0]):
-        alike = np.flatnonzero(sizes == size)
-        step = max(1, PAIRS_PER_STEP // size)
-        for first in range(0, len(alike), step):
-            groups = alike[first : first + step]
-            pairs = starts[groups, None] + np.arange(size)
-            x, weights = vectors.take(other[pairs], axis=0), ratings[pairs]
-            products = (x * weights[:, :, None]).transpose(0, 2, 1) @ x
-            sums[groups, : -rank - 1] = products[:, upper[0], upper[1]]
-            sums[groups, -rank - 1 : -1] = (target[pairs][:, None, :] @ x)[:, 0]
-            sums[groups, -1] = weights.sum(axis=1)
+    classes = np.ceil(np.log(sizes) / np.log(PADDING))
+    stacks = []
+    for size_class in np.unique(classes):
+        alike = np.flatnonzero(classes == size_class)
+        offsets = np.arange(sizes[alike].max())
+        step = max(1, PAIRS_PER_STEP // max(len(offsets), 8))
+        for members in np.split(alike, range(step, len(alike), step)):
+            pairs = np.where(offsets < sizes[members, None], starts[members, None] + offsets, -1)
+            scales = np.sqrt(weights[pairs]) if weights[pairs].max() > 1 else None
+            stacks.append((members, rows[pairs], means[pairs], scales))
+    return ids, np.bincount(own, ratings), stacks
+
+
+def equations_of(side: Side, vectors: np.ndarray) -> np.ndarray:
+    """The equations of one side's ids, given a vector for each id of the other side."""
+    ids, ratings, stacks = side
+    rank = vectors.shape[1]
+    cells = np.arange((rank + 1) * rank).reshape(rank + 1, rank)
+    wanted = np.append(cells[np.triu_indices(rank)], cells[rank])
+    table = np.pad(vectors, ((1, 0), (0, 1)))
+    sums = np.empty((len(ids), equation_width(rank)))
+    for members, rows, means, scales in stacks:
+        terms = table.take(rows, axis=0)
+        terms[:, :, rank] = means
+        if scales is not None:
+            terms *= scales[:, :, None]
+        products = terms.transpose(0, 2, 1) @ terms[:, :, :rank]
+        sums[members, :-1] = products.reshape(len(members), -1).take(wanted, axis=1)
+    sums[:, -1] = ratings
     return sums

@@ -1,7 +1,9 @@
 """Fitting a factor model by alternating least squares (Zhou et al., 2008; Hu et al., 2008)."""
 
+import threading
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -12,8 +14,23 @@ from reelrank.functions.ratings import DEFAULT_SEED, is_finite
 from reelrank.operators.counters import rated_pairs
 from reelrank.operators.factors import DEFAULT_RANK, FactorModel
 from reelrank.operators.joins import Lookup
-from reelrank.operators.least_squares import prepare_steps, solve_side
-from reelrank.runtime import checkpoint, empty_frame, map_concurrently, measured_checkpoint, parts
+from reelrank.operators.least_squares import (
+    BroadcastSteps,
+    JoinedSteps,
+    catalog_fits,
+    explicit_pairs,
+    solve_side,
+    unit_pairs,
+    user_blocks,
+)
+from reelrank.runtime import (
+    checkpoint,
+    empty_frame,
+    map_concurrently,
+    measured_checkpoint,
+    parts,
+    task_count,
+)
 
 # Spark ML gets a block per core once blocks have the smaller size, and more beyond the larger.
 SMALLEST_BLOCK = 100_000
@@ -59,34 +76,74 @@ class TrainingSet:
         self.ratings, size = measured_checkpoint(counted, mean=F.avg("rating"))
         self.rows: int = size["rows"]
         self.mean: float | None = size["mean"]
-        per_id = self.ratings.groupingSets([["userid"], ["movieid"]], "userid", "movieid").count()
-        ids, self._ids = measured_checkpoint(
-            per_id.selectExpr("coalesce(userid, movieid) AS id", "count"), heaviest=F.max("count")
+        per_id = self.ratings.groupingSets([["userid"], ["movieid"]], "userid", "movieid")
+        self._counts, self._ids = measured_checkpoint(
+            per_id.agg(F.count("*").alias("ratings")),
+            movies=F.count("movieid"),
+            heaviest=F.max("ratings"),
+            heaviest_user=F.max(F.when(F.isnotnull("userid"), F.col("ratings"))),
         )
-        self._codes = _codes_of_wide_ids(ids)
+        self._preparing = threading.Lock()
+
+    def counts(self, key: str) -> DataFrame:
+        """The number of `ratings` of each `userid` or of each `movieid`."""
+        return self._counts.select(key, "ratings").dropna()
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Fit with Spark ML, unless the ratings do not suit it.
 
         Spark ML solves each id in one task, holding all its ratings. If one id would fill half a
-        block, or the ids cannot be numbered in 32 bits, the same iterations run as aggregates.
+        block, or the ids cannot be numbered in 32 bits, the iterations run as `steps`.
         """
         spark = self.ratings.sparkSession
         if not self.rows:
             tables = (schemas.USER_FACTORS, schemas.MOVIE_FACTORS)
             return FactorModel(*(empty_frame(spark, schema) for schema in tables), settings.rank)
-        cores = spark.sparkContext.defaultParallelism
-        blocks = max(min(cores, parts(self.rows, SMALLEST_BLOCK)), parts(self.rows, LARGEST_BLOCK))
+        blocks = min(task_count(spark, self.rows, LARGEST_BLOCK), parts(self.rows, SMALLEST_BLOCK))
         has_hot_id = self._ids["heaviest"] > max(HOT_ID_RATINGS, self.rows / blocks / 2)
         if has_hot_id or self._ids["rows"] > _MOST_CODED_IDS:
-            *_, model = iterate(self.ratings, settings)
+            *_, movies = self.iterate(settings)
+            sides = [self.steps(settings).users(movies), movies]
         else:
-            model = self._fit_with_spark_ml(settings, blocks)
+            sides = self._fit_with_spark_ml(settings, blocks)
         single = F.col("features").cast("array<float>")
-        sides = [side.withColumn("features", single) for side in (model.users, model.movies)]
+        sides = [side.withColumn("features", single) for side in sides]
         return FactorModel(*map_concurrently(spark, checkpoint, sides), settings.rank)
 
-    def _fit_with_spark_ml(self, settings: AlsSettings, blocks: int) -> FactorModel:
+    def steps(self, settings: AlsSettings) -> JoinedSteps | BroadcastSteps:
+        """The cheapest half-steps that can hold these ratings."""
+        rank, regularization = settings.rank, settings.regularization
+        with self._preparing:
+            if settings.confidence is None and catalog_fits(self._ids["movies"], rank):
+                return BroadcastSteps(self._user_blocks, rank, regularization)
+        return JoinedSteps(unit_pairs(self.ratings), rank, regularization, settings.confidence)
+
+    def iterate(self, settings: AlsSettings) -> Iterator[DataFrame]:
+        """The movie vectors after each iteration; `steps.users` completes the iteration.
+
+        The start is a hash of seed and id, so it does not depend on how the rows are partitioned.
+        """
+        steps, scale = self.steps(settings), 2.0**63 * settings.rank**0.5
+        noise = [
+            f"xxhash64({settings.seed}, movieid, {dim}) / {scale}" for dim in range(settings.rank)
+        ]
+        movies = self.counts("movieid").selectExpr("movieid", f"array({', '.join(noise)}) features")
+        for _ in range(settings.iterations):
+            movies = checkpoint(steps.sweep(movies))
+            yield movies
+
+    @cached_property
+    def _user_blocks(self) -> DataFrame:
+        """Without repeats, even the most active user has no more pairs than there are movies."""
+        is_hot = self._ids["heaviest_user"] > HOT_ID_RATINGS
+        return user_blocks((explicit_pairs if is_hot else unit_pairs)(self.ratings), self.rows)
+
+    @cached_property
+    def _codes(self) -> Lookup:
+        ids = self._counts.selectExpr("coalesce(userid, movieid) AS id")
+        return Lookup(_codes_of_wide_ids(ids), "id")
+
+    def _fit_with_spark_ml(self, settings: AlsSettings, blocks: int) -> list[DataFrame]:
         estimator = ALS(
             userCol="userid",
             itemCol="movieid",
@@ -97,15 +154,14 @@ class TrainingSet:
         ).setNumBlocks(blocks)
         if settings.confidence is not None:
             estimator.setImplicitPrefs(True).setAlpha(settings.confidence - 1)
-        to_code = Lookup(self._codes, "id")
-        to_id = to_code.keyed_by("code")
+        with self._preparing:
+            to_code, to_id = self._codes, self._codes.keyed_by("code")
         coded = _translate(_translate(self.ratings, "userid", to_code), "movieid", to_code)
         fitted = estimator.fit(coded)
-        return FactorModel(
+        return [
             _translate(fitted.userFactors.toDF("userid", "features"), "userid", to_id),
             _translate(fitted.itemFactors.toDF("movieid", "features"), "movieid", to_id),
-            settings.rank,
-        )
+        ]
 
 
 def _codes_of_wide_ids(ids: DataFrame) -> DataFrame:
@@ -127,34 +183,13 @@ def _translate(frame: DataFrame, column: str, dictionary: Lookup) -> DataFrame:
     return found.withColumn(column, F.coalesce(target, source)).select(*frame.columns)
 
 
-def iterate(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Iterator[FactorModel]:
-    """The model after each iteration of one fit, which refits movies and then users.
-
-    The start is a hash of seed and id, so it does not depend on how the rows are partitioned.
-    """
-    steps, movie_ids = prepare_steps(
-        ratings.filter(is_finite("rating")),
-        settings.rank,
-        settings.regularization,
-        settings.confidence,
-    )
-    scale = 2.0**63 * settings.rank**0.5
-    noise = (f"xxhash64({settings.seed}, movieid, {dim}) / {scale}" for dim in range(settings.rank))
-    movies = movie_ids.selectExpr("movieid", f"array({', '.join(noise)}) AS features")
-    for _ in range(settings.iterations):
-        movies = checkpoint(steps.sweep(movies))
-        yield FactorModel(steps.users(movies), movies, settings.rank)
-
-
 def fold_in(model: FactorModel, ratings: DataFrame, regularization: float) -> FactorModel:
     """Vectors for the users and movies that `model` lacks, from its vectors on the other side.
 
     Each new vector comes with the number of `ratings` it rests on. New vectors never feed each
     other.
     """
-    rows = ratings.filter(is_finite("rating")).selectExpr(
-        "userid", "movieid", "1D AS ratings", "rating AS target"
-    )
+    rows = unit_pairs(ratings.filter(is_finite("rating")))
 
     def newcomers(saved: DataFrame, other_side: DataFrame) -> DataFrame:
         key = saved.columns[0]

@@ -64,9 +64,10 @@ def cell_matches(
     query visits is set by an exact search for a few queries, to reach `recall` on these vectors.
     """
     query_id, candidate_id = queries.columns[0], candidates.columns[0]
-    # Of many copies of one vector only the first few can ever be picked, and no cell can part them.
-    distinct = top_per_group(candidates, ["features"], [candidate_id], k + 1).drop("place")
-    candidates, size = measured_checkpoint(distinct)
+    # Of many copies of a vector only the first few can ever be picked, and no cell can part them.
+    keyed = candidates.withColumn("key", F.xxhash64("features"))
+    distinct = top_per_group(keyed, ["key", "features"], [candidate_id], k + 1)
+    candidates, size = measured_checkpoint(distinct.select(candidate_id, "features"))
     cells = min(size["rows"] // SMALLEST_CELL, 4 * math.isqrt(size["rows"]), MOST_CELLS)
     if cells <= k + 1:
         return best_matches(queries, candidates, k, exclude_self=exclude_self)
@@ -76,7 +77,7 @@ def cell_matches(
         candidates.withColumn("cell", _nearest(pivots, np.arange(len(pivots)), 1)[0]),
         cells=F.collect_set("cell"),
     )
-    occupied = np.sort(used["cells"])
+    occupied, queries = np.sort(used["cells"]), checkpoint(queries.repartition(query_id))
     trial = checkpoint(_sample(queries, CALIBRATION_QUERIES))
     truth = best_matches(trial, candidates, k, exclude_self=exclude_self)
     truth = truth.join(trial, query_id).join(placed.drop("features"), candidate_id)

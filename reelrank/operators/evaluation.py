@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import fold_of, is_liked
 from reelrank.functions.utc import in_year, year_start
-from reelrank.functions.vectors import squared_norm
-from reelrank.operators.als import AlsSettings, TrainingSet, fit, iterate
-from reelrank.operators.counters import audiences, rated_pairs, user_counts
+from reelrank.operators.als import AlsSettings, TrainingSet, fit
+from reelrank.operators.counters import audiences, rated_pairs
 from reelrank.operators.factors import DEFAULT_LIST_LENGTH, FactorModel
 from reelrank.operators.joins import Lookup
 from reelrank.operators.popularity import popular_picks
@@ -51,7 +50,7 @@ def error_by_activity(ratings: DataFrame, settings: AlsSettings = AlsSettings())
     training = TrainingSet(train)
     scored = training.fit(settings).score(held_out, keep_cold=True)
     return (
-        Lookup(user_counts(training.ratings), "userid")
+        Lookup(training.counts("userid"), "userid")
         .join(scored.select("userid", "rating", "prediction"), "left")
         .withColumn("segment", F.expr(f"explode(array('all', {_ACTIVITY_SEGMENT}))"))
         .groupBy("segment")
@@ -119,30 +118,47 @@ def _error_per_split(
 def convergence(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """The training objective and both errors after each iteration of one fit.
 
-    Each model is measured while the next iteration is already running.
+    Each id's vectors of all iterations are laid end to end, so that one join with the ratings
+    measures every model.
     """
-    marked = mark_training(ratings, settings.seed)
-    rows = checkpoint(marked.select("userid", "movieid", "rating", "is_train"))
-    lengths = squared_norm("user_vector", settings.rank) + squared_norm("movie_vector", settings.rank)
-    error = F.col("rating") - F.col("prediction")
-    terms = {"loss": error * error, "penalty": lengths * settings.regularization}
-
-    def measure(model: FactorModel) -> DataFrame:
-        return checkpoint(
-            model.score(rows)
-            .withColumns(terms)
-            .selectExpr(
-                "count_if(is_train) AS train_rows",
-                "count_if(NOT is_train) AS scored",
-                "avg(loss + penalty) FILTER (WHERE is_train) AS objective",
-                "sqrt(avg(loss) FILTER (WHERE is_train)) AS train_rmse",
-                "sqrt(avg(loss) FILTER (WHERE NOT is_train)) AS test_rmse",
-            )
+    spark, rank = ratings.sparkSession, settings.rank
+    training = TrainingSet(split(ratings, settings.seed)[0])
+    steps = training.steps(settings)
+    movies = list(training.iterate(settings))
+    users = map_concurrently(spark, steps.users, movies)
+    trails = FactorModel(_end_to_end(users), _end_to_end(movies), rank * settings.iterations)
+
+    def product_of(left: str, right: str) -> str:
+        terms = (f"{left}[start + {dim}] * {right}[start + {dim}]" for dim in range(rank))
+        return f"({' + '.join(terms)})"
+
+    user, movie = "user_vector", "movie_vector"
+    figures = (
+        trails.with_vectors(mark_training(ratings, settings.seed))
+        .selectExpr("*", f"explode(sequence(1, {settings.iterations})) AS iteration")
+        .selectExpr("*", f"(iteration - 1) * {rank} AS start")
+        .selectExpr("*", f"rating - {product_of(user, movie)} AS miss")
+        .selectExpr("*", f"{product_of(user, user)} + {product_of(movie, movie)} AS lengths")
+        .withColumn("penalty", F.col("lengths") * settings.regularization)
+        .groupBy("iteration")
+        .agg(
+            F.expr("count_if(is_train) AS train_rows"),
+            F.expr("count_if(NOT is_train) AS scored"),
+            F.expr("avg(miss * miss + penalty) FILTER (WHERE is_train) AS objective"),
+            F.expr("sqrt(avg(miss * miss) FILTER (WHERE is_train)) AS train_rmse"),
+            F.expr("sqrt(avg(miss * miss) FILTER (WHERE NOT is_train)) AS test_rmse"),
         )
+    )
+    iterations = spark.range(1, settings.iterations + 1, numPartitions=1)
+    every = iterations.selectExpr("int(id) AS iteration").join(figures, "iteration", "left")
+    return every.fillna(0, ["train_rows", "scored"])
+
 
-    models = iterate(rows.filter("is_train"), settings)
-    figures = map_concurrently(ratings.sparkSession, measure, models)
-    return stack("iteration", dict(enumerate(figures, start=1)))
+def _end_to_end(tables: list[DataFrame]) -> DataFrame:
+    """Tables of vectors for the same ids as one, with each id's vectors joined in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("number", "features"))).getField("features")
+    numbered = stack("number", dict(enumerate(tables)))
+    return numbered.groupBy(tables[0].columns[0]).agg(F.flatten(in_order).alias("features"))
 
 
 def ranking_quality(

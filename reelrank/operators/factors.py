@@ -61,14 +61,18 @@ class FactorModel:
     def _movie_lookup(self) -> Lookup:
         return Lookup(self.movies.withColumnRenamed("features", "movie_vector"), "movieid")
 
-    def score(self, rows: DataFrame, *, keep_cold: bool = False) -> DataFrame:
-        """Add `user_vector`, `movie_vector` and their dot product `prediction`, as a double.
+    def with_vectors(self, rows: DataFrame, *, keep_cold: bool = False) -> DataFrame:
+        """Add `user_vector` and `movie_vector`.
 
         Rows whose user or movie has no vector are dropped, or with `keep_cold` get nulls.
         """
         how = "left" if keep_cold else "inner"
-        joined = self._movie_lookup.join(self._user_lookup.join(rows, how), how)
-        return joined.withColumn("prediction", dot("user_vector", "movie_vector", self.rank))
+        return self._movie_lookup.join(self._user_lookup.join(rows, how), how)
+
+    def score(self, rows: DataFrame, *, keep_cold: bool = False) -> DataFrame:
+        """Like `with_vectors`, and add their dot product as `prediction`, in double precision."""
+        prediction = dot("user_vector", "movie_vector", self.rank)
+        return self.with_vectors(rows, keep_cold=keep_cold).withColumn("prediction", prediction)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows that the model can score, with an unclipped single-precision `prediction`."""

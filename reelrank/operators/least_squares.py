@@ -6,6 +6,7 @@ one hugely popular movie or hyperactive user among many tasks.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.kernels.arrays import as_lists, as_matrix
-from reelrank.kernels.least_squares import UserBlock, equation_width, solve
+from reelrank.kernels.least_squares import equation_width, equations_of, pack, solve, unpack
 from reelrank.operators.joins import Lookup
-from reelrank.runtime import checkpoint, measured_checkpoint, task_count
+from reelrank.runtime import checkpoint, parts, task_count
 
 # A task may hold this many sums for the movie side: 64 MB, or about 127,000 movies at rank 10.
 CATALOG_CELLS = 2**23
-PAIRS_PER_TASK = 4_000_000
+PAIRS_PER_BLOCK = 1_000_000
+BLOCKS_PER_TASK = 16
+# Below this many pairs, or shares of a movie's sums, a further task costs more than it saves.
+FEWEST_PAIRS = 100_000
+SHARES_PER_TASK = 30_000
 
 
 def explicit_pairs(ratings: DataFrame) -> DataFrame:
@@ -30,6 +35,11 @@ def explicit_pairs(ratings: DataFrame) -> DataFrame:
     )
 
 
+def unit_pairs(ratings: DataFrame) -> DataFrame:
+    """Ratings in the shape of `explicit_pairs`, without the shuffle that collapses repeats."""
+    return ratings.selectExpr("userid", "movieid", "1D AS ratings", "rating AS target")
+
+
 def solve_side(
     pairs: DataFrame,
     fixed: DataFrame,
@@ -76,99 +86,99 @@ def _gram_matrix(coordinates: DataFrame, rank: int) -> np.ndarray:
     return np.reshape(coordinates.selectExpr(*cells).first(), (rank, rank))
 
 
+@dataclass(frozen=True)
 class JoinedSteps:
     """Half-steps that join the vectors onto the pairs. Neither side needs to fit anywhere."""
 
-    def __init__(
-        self, pairs: DataFrame, rank: int, regularization: float, confidence: float | None
-    ):
-        self._pairs = pairs
-        self._settings = rank, regularization, confidence
+    pairs: DataFrame
+    rank: int
+    regularization: float
+    confidence: float | None
 
     def users(self, movies: DataFrame) -> DataFrame:
         """The best user vectors for the given movie vectors."""
-        return solve_side(self._pairs, movies, *self._settings).drop("ratings")
+        return self._solve(movies)
 
     def sweep(self, movies: DataFrame) -> DataFrame:
         """The best movie vectors for the best user vectors for the given movie vectors."""
-        return solve_side(self._pairs, self.users(movies), *self._settings).drop("ratings")
+        return self._solve(self.users(movies))
+
+    def _solve(self, fixed: DataFrame) -> DataFrame:
+        solved = solve_side(self.pairs, fixed, self.rank, self.regularization, self.confidence)
+        return solved.drop("ratings")
+
+
+def catalog_fits(movie_count: int, rank: int) -> bool:
+    """Whether `BroadcastSteps` can hold the equations of this many movies in each task."""
+    return 0 < movie_count * equation_width(rank) <= CATALOG_CELLS
+
+
+def user_blocks(pairs: DataFrame, pair_count: int) -> DataFrame:
+    """The pairs packed into blocks of whole users, for `BroadcastSteps`."""
+    wanted = task_count(pairs.sparkSession, pair_count, PAIRS_PER_BLOCK * BLOCKS_PER_TASK)
+    tasks = min(wanted, parts(pair_count, FEWEST_PAIRS))
+    blocks = tasks * parts(pair_count, tasks * PAIRS_PER_BLOCK)
+    block = F.pmod(F.hash("userid"), F.lit(blocks))
+    packed = pairs.repartitionById(blocks, block).mapInArrow(pack, "sides binary")
+    return checkpoint(packed.coalesce(tasks))
 
 
+@dataclass(frozen=True)
 class BroadcastSteps:
-    """The same steps for a catalog of at most `CATALOG_CELLS`, in one pass and with no join.
+    """The same steps in one pass and with no join, for a catalog that passed `catalog_fits`.
 
-    The pairs are grouped by user once, into lists no longer than the catalog. A task then solves
-    its users and at once adds them to its share of every movie's equations. Only those shares
-    are shuffled, so an iteration moves neither ratings nor user vectors.
+    A task solves the users of its blocks and at once adds them to its share of every movie's
+    equations. Only those shares are shuffled, so an iteration moves neither ratings nor user
+    vectors. `movies` must hold a vector for exactly the movies in the blocks.
     """
 
-    def __init__(self, pairs: DataFrame, pair_count: int, rank: int, regularization: float):
-        self._spark = pairs.sparkSession
-        self._settings = rank, regularization
-        tasks = task_count(self._spark, pair_count, PAIRS_PER_TASK)
-        self._users = checkpoint(
-            pairs.repartition(tasks, "userid")
-            .groupBy("userid")
-            .agg(F.collect_list(F.struct("movieid", "ratings", "target")).alias("pairs"))
-            .select("userid", "pairs.movieid", "pairs.ratings", "pairs.target")
-        )
+    blocks: DataFrame
+    rank: int
+    regularization: float
 
     def users(self, movies: DataFrame) -> DataFrame:
-        shared, settings = self._share(movies), self._settings
+        shared, settings = self._share(movies), (self.rank, self.regularization)
 
         def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, vectors = shared.value
-            for batch in batches:
-                users = solve(UserBlock(batch, ids).user_equations(vectors), *settings)
-                yield pa.record_batch({"userid": batch["userid"], "features": as_lists(users)})
+            for by_user, by_movie in unpack(batches):
+                rated = vectors[np.searchsorted(ids, by_movie[0])]
+                features = as_lists(solve(equations_of(by_user, rated), *settings))
+                yield pa.record_batch({"userid": by_user[0], "features": features})
 
-        return self._users.mapInArrow(solve_users, "userid bigint, features array<double>")
+        return self.blocks.mapInArrow(solve_users, "userid bigint, features array<double>")
 
     def sweep(self, movies: DataFrame) -> DataFrame:
-        shared, settings = self._share(movies), self._settings
-        stripes = min(self._spark.sparkContext.defaultParallelism, len(shared.value[0]))
-        width = equation_width(settings[0])
+        shared, settings = self._share(movies), (self.rank, self.regularization)
+        movie_count, tasks = len(shared.value[0]), self.blocks.rdd.getNumPartitions()
+        stripes = min(movie_count, tasks, parts(movie_count * tasks, SHARES_PER_TASK))
+        width = equation_width(self.rank)
 
         def sum_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, vectors = shared.value
-            sums = np.zeros((len(ids), width))
-            for batch in batches:
-                block = UserBlock(batch, ids)
-                sums += block.movie_equations(solve(block.user_equations(vectors), *settings))
-            for stripe in range(stripes):
-                yield pa.record_batch({"stripe": [stripe], "sums": [sums[stripe::stripes].tobytes()]})
+            sums = np.zeros((movie_count, width))
+            for by_user, by_movie in unpack(batches):
+                rated = np.searchsorted(ids, by_movie[0])
+                users = solve(equations_of(by_user, vectors[rated]), *settings)
+                sums[rated] += equations_of(by_movie, users)
+            shares = [sums[stripe::stripes].tobytes() for stripe in range(stripes)]
+            yield pa.record_batch({"stripe": np.arange(stripes, dtype=np.int32), "sums": shares})
 
         def solve_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            stripe, sums = None, 0.0
+            sums = 0.0
             for batch in batches:
-                stripe = batch["stripe"][0].as_py()
+                ids = shared.value[0][batch["stripe"][0].as_py() :: stripes]
                 sums = sums + sum(np.frombuffer(share.as_buffer()) for share in batch["sums"])
-            if stripe is not None:
-                features = as_lists(solve(sums.reshape(-1, width), *settings))
-                ids = shared.value[0][stripe::stripes]
-                yield pa.record_batch({"movieid": ids, "features": features})
+            features = as_lists(solve(sums.reshape(-1, width), *settings))
+            yield pa.record_batch({"movieid": ids, "features": features})
 
         return (
-            self._users.mapInArrow(sum_shares, "stripe bigint, sums binary")
-            .repartitionById(max(stripes, 1), F.col("stripe").cast("int"))
+            self.blocks.mapInArrow(sum_shares, "stripe int, sums binary")
+            .repartitionById(stripes, "stripe")
             .mapInArrow(solve_stripe, "movieid bigint, features array<double>")
         )
 
     def _share(self, movies: DataFrame) -> Broadcast:
         table = movies.toArrow().sort_by("movieid")
         vectors = table["movieid"].to_numpy(), as_matrix(table["features"])
-        return self._spark.sparkContext.broadcast(vectors)
-
-
-def prepare_steps(
-    ratings: DataFrame, rank: int, regularization: float, confidence: float | None = None
-) -> tuple[JoinedSteps | BroadcastSteps, DataFrame]:
-    """The cheapest steps that can hold these ratings, and the ids of the rated movies.
-
-    Both kinds of steps expect a vector for exactly those movies.
-    """
-    pairs, paired = measured_checkpoint(explicit_pairs(ratings))
-    movie_ids, catalog = measured_checkpoint(pairs.select("movieid").distinct())
-    if confidence is None and catalog["rows"] * equation_width(rank) <= CATALOG_CELLS:
-        return BroadcastSteps(pairs, paired["rows"], rank, regularization), movie_ids
-    return JoinedSteps(pairs, rank, regularization, confidence), movie_ids
+        return self.blocks.sparkSession.sparkContext.broadcast(vectors)

@@ -129,7 +129,9 @@ def tile_winners(
     most_shards = grid.table.agg(F.max("shards")).first()[0] or 1
     tasks = task_count(queries.sparkSession, asked["rows"] * most_shards, TILE_QUERIES)
     asking = queries.select(*tile, "query", "features", "barred").repartition(tasks, *tile)
-    offered = candidates.select(*tile, "candidate", "features").repartition(tasks, *tile)
+    # Both sides may stem from one table, and new aliases let Spark tell their columns apart.
+    columns = [F.col(name).alias(name) for name in (*tile, "candidate", "features")]
+    offered = candidates.select(columns).repartition(tasks, *tile)
     return asking.groupBy(*tile).cogroup(offered.groupBy(*tile)).applyInArrow(match_tile, _MATCHES)
 
 

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.als import AlsSettings, fold_in
+from reelrank.operators.als import AlsSettings, TrainingSet, fold_in
 from reelrank.operators.factors import DEFAULT_RANK, FactorModel, usable_vectors
-from reelrank.operators.least_squares import prepare_steps
-from reelrank.operators.splits import counted_ratings
 from reelrank.runtime import checkpoint, map_concurrently
 from reelrank.sources.store import Store, Update
 
@@ -54,7 +52,8 @@ def warm_start(
     rank, finished = settings.rank, store.version().steps.get(run_id, 0)
     if finished >= settings.iterations:
         return load_model(store, rank)
-    steps, movie_ids = prepare_steps(counted_ratings(ratings), rank, settings.regularization)
+    training = TrainingSet(ratings)
+    steps, movie_ids = training.steps(settings), training.counts("movieid").drop("ratings")
     start = movie_ids.join(usable_vectors(movie_factors, rank), "movieid", "left").withColumn(
         "features", F.coalesce(F.col("features").cast("array<double>"), F.lit([0.0] * rank))
     )
