@@ -38,24 +38,25 @@ def components(ratings: DataFrame) -> DataFrame:
 def _roots(links: DataFrame) -> DataFrame:
     """Link every node to the smallest node of its component.
 
-    Tasks contract the links they hold. Between contractions, every node hands its larger
-    neighbours to its smallest one, the large-star step of Kiveris et al. (2014), so that long
-    chains shrink by a factor with each pass and not by one link.
+    The large-star and small-star steps of Kiveris et al. (2014) shrink long chains by a factor
+    with each pass. Before each pass, tasks contract the links they hold, which alone finishes
+    most graphs.
     """
     shrink = partial(contract, most_links=LINKS_PER_CONTRACTION)
     schema = "node bigint, root bigint"
     while True:
-        gathered = links.mapInArrow(shrink, schema).repartition("node").sortWithinPartitions("node")
+        gathered = links.mapInArrow(shrink, schema).distinct()
         links = ScratchTable(gathered.mapInArrow(shrink, schema)).frame
         both_ways = links.union(links.select("root", "node")).toDF("node", "neighbour")
-        around = Lookup(
-            both_ways.groupBy("node").agg(
-                F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest")
-            ),
-            "node",
-        )
+        ends = F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest")
+        around = Lookup(both_ways.groupBy("node").agg(*ends), "node")
         if around.table.filter("lowest < node AND lowest < highest").isEmpty():
             return around.table.filter("lowest < node").selectExpr("node", "lowest AS root")
-        links = around.join(both_ways.filter("neighbour > node")).selectExpr(
-            "neighbour AS node", "least(node, lowest) AS root"
-        )
+        larger = around.join(both_ways.filter("neighbour > node"))
+        links = _small_star(larger.selectExpr("neighbour AS node", "least(node, lowest) AS root"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node, and each of its smaller neighbours, to the smallest of them."""
+    lowest = Lookup(links.groupBy("node").agg(F.min("root").alias("lowest")), "node")
+    return lowest.join(links).select("root", "lowest").union(lowest.table).toDF("node", "root")
