@@ -37,9 +37,9 @@ SMALLEST_BLOCK = 100_000
 LARGEST_BLOCK = 20_000_000
 # An id with fewer ratings than this never counts as hot, whatever its share.
 HOT_ID_RATINGS = 250_000
+MOST_CODED_IDS = 2**30
 
 _LARGEST_PLAIN_ID = 2**31 - 1
-_MOST_CODED_IDS = 2**30
 _CODE_BUCKETS = 4093
 
 
@@ -101,7 +101,7 @@ class TrainingSet:
             return FactorModel(*(empty_frame(spark, schema) for schema in tables), settings.rank)
         blocks = min(task_count(spark, self.rows, LARGEST_BLOCK), parts(self.rows, SMALLEST_BLOCK))
         has_hot_id = self._ids["heaviest"] > max(HOT_ID_RATINGS, self.rows / blocks / 2)
-        if has_hot_id or self._ids["rows"] > _MOST_CODED_IDS:
+        if has_hot_id or self._ids["rows"] > MOST_CODED_IDS:
             *_, movies = self.iterate(settings)
             sides = [self.steps(settings).users(movies), movies]
         else:

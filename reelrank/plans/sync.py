@@ -8,7 +8,7 @@ from reelrank.operators.catalog import genre_dimension, movie_titles
 from reelrank.operators.counters import movie_totals, user_counts
 from reelrank.operators.joins import Lookup
 from reelrank.plans.recommend import Recommender
-from reelrank.runtime import checkpoint, map_concurrently
+from reelrank.runtime import checkpoint
 from reelrank.sources.database import DocumentDatabase
 from reelrank.sources.documents import Collections
 
@@ -36,12 +36,9 @@ def sync_database(database: DocumentDatabase, recommender: Recommender = Recomme
         titled = Lookup(movie_titles(found.movies), "movieid").join(picks)
         listed = movie_totals(found.ratings).join(found.movies, "movieid", "semi")
         rejects = found.rejects.withColumn("digest", F.sha2("doc", 256))
-        writes = [
-            ("genres", genre_dimension(found.movies), ["_id"]),
-            ("users", user_counts(found.ratings), ["userid"]),
-            ("movie_totals", listed, ["movieid"]),
-            ("recommendations", picks, ["userid", "place"]),
-            ("recommendationstitle", titled, ["userid", "place"]),
-            ("quarantine", rejects, ["collection_name", "digest"]),
-        ]
-        map_concurrently(database.spark, lambda write: database.upsert(*write, sync), writes)
+        database.upsert("genres", genre_dimension(found.movies), ["_id"], sync)
+        database.upsert("users", user_counts(found.ratings), ["userid"], sync)
+        database.upsert("movie_totals", listed, ["movieid"], sync)
+        database.upsert("recommendations", picks, ["userid", "place"], sync)
+        database.upsert("recommendationstitle", titled, ["userid", "place"], sync)
+        database.upsert("quarantine", rejects, ["collection_name", "digest"], sync)

@@ -55,8 +55,8 @@ def half_step(
 ) -> Vectors:
     other = "movieid" if key == "userid" else "userid"
     usable = ratings[ratings[other].isin(list(fixed))]
-    vectors, stars = np.array([fixed[partner] for partner in usable[other]]), usable.rating.values
-    everyone = np.array(list(fixed.values()))
+    everyone, stars = np.array(list(fixed.values())), usable.rating.values
+    vectors = everyone[pd.Index(list(fixed)).get_indexer(usable[other])]
     background, solved = everyone.T @ everyone, {}
     for owner, rows in usable.groupby(key).indices.items():
         x = vectors[rows]

@@ -26,6 +26,7 @@ def solver(request, monkeypatch):
         monkeypatch.setattr(least_squares, "PAIRS_PER_BLOCK", 100)
         monkeypatch.setattr(least_squares, "SHARES_PER_TASK", 70)
     if request.param == "joined_steps":
+        monkeypatch.setattr(als, "MOST_CODED_IDS", 0)
         monkeypatch.setattr(least_squares, "CATALOG_CELLS", 0)
 
 
@@ -70,6 +71,7 @@ def test_fit_solves_the_users_equations_and_reaches_the_objective(spark, odd_dir
     assert plain.objective(train, users, movies) == pytest.approx(wanted, rel=0.01)
 
 
+@pytest.mark.parametrize("solver", ["spark_ml", "joined_steps"], indirect=True)
 def test_implicit_fit_solves_its_equations_whatever_the_stars(spark, odd_dir, solver):
     pairs = plain.table(odd_dir, "ratings").drop_duplicates(["userid", "movieid"])
     settings = AlsSettings(rank=3, iterations=2, regularization=0.1, confidence=10.0)
