@@ -33,6 +33,8 @@ class HadoopPath:
         if not self.holds(name) and self._files.rename(draft, self._new_path(self._path, name)):
             return True
         self._files.delete(draft, False)
+        if not self.holds(name):
+            raise OSError(f"could not create {name} in {self.uri()}")
         return False
 
     def names(self) -> list[str]:
@@ -57,5 +59,19 @@ class HadoopPath:
         changed = max((match.getModificationTime() for match in matches), default=0)
         return f"{self.uri()}?bytes={size}&changed={changed}"
 
+
+class NewFolder(HadoopPath):
+    """A folder under `parent` with a name made up here. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.location = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
+
+    def reveal(self, name: str) -> None:
+        """Rename the entry `_<name>`, which Spark's listings pass over, to `<name>`."""
+        hidden, shown = self._new_path(self._path, f"_{name}"), self._new_path(self._path, name)
+        if not self._files.rename(hidden, shown):
+            raise OSError(f"could not rename _{name} in {self.location}")
+
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -32,3 +32,8 @@ def divided(vector: str, divisor: str, rank: int) -> Column:
 def is_vector(vector: str, rank: int) -> Column:
     """Whether the column holds exactly `rank` finite numbers."""
     return (F.size(vector) == rank) & is_finite(squared_norm(vector, rank))
+
+
+def at_precision(score: str, decimals: int | None) -> Column:
+    """A sort key under which scores tie if they agree to `decimals` places."""
+    return F.col(score) if decimals is None else F.rint(F.col(score) * 10.0**decimals)

@@ -7,6 +7,7 @@ Such rows add up, so the ratings of one id may be spread over any number of task
 
 import pickle
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,47 +17,77 @@ SYSTEMS_PER_STEP = 1024
 # Ids whose numbers of pairs differ by less than this factor are padded to one length.
 PADDING = 1.15
 
-# The pairs of a block grouped by one side: its ids, their numbers of ratings, and stacks of ids
-# with equally many pairs. Plain tuples, because a packed block outlives the task that made it.
-Side = tuple[np.ndarray, np.ndarray, list[tuple]]
 
+class Side(NamedTuple):
+    """The pairs of a block, grouped by user or by movie into stacks of ids with equally many."""
 
-def equation_width(rank: int) -> int:
-    return rank * (rank + 1) // 2 + rank + 1
+    ids: np.ndarray
+    ratings: np.ndarray
+    stacks: list[tuple]
 
 
-def solve(
-    equations: np.ndarray, rank: int, regularization: float, background: np.ndarray | float = 0.0
-) -> np.ndarray:
-    """One vector per row of equations. `background` is added to the left side of every one."""
-    upper = np.triu_indices(rank)
-    cell = np.empty((rank, rank), dtype=np.int64)
-    cell[upper] = cell.T[upper] = np.arange(len(upper[0]))
-    solutions = np.empty((len(equations), rank))
-    for start in range(0, len(equations), SYSTEMS_PER_STEP):
-        step = slice(start, start + SYSTEMS_PER_STEP)
-        left = equations[step].take(cell, axis=1) + background
-        left[:, np.arange(rank), np.arange(rank)] += regularization * equations[step, -1:]
-        solutions[step] = np.linalg.solve(left, equations[step, -rank - 1 : -1, None])[:, :, 0]
-    return solutions
+class Ridge(NamedTuple):
+    """The regression that each id solves. Its penalty grows with the id's number of ratings.
 
+    With `confidence`, feedback is implicit: each pair has target 1 at that weight, and every
+    other combination of user and movie has target 0 at weight 1.
+    """
 
-def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort a block of `(userid, movieid, ratings, target)` both ways, once for all iterations."""
-    if block := list(batches):
-        pairs = pa.Table.from_batches(block)
-        users = np.unique(pairs["userid"].to_numpy(), return_inverse=True)
-        movies = np.unique(pairs["movieid"].to_numpy(), return_inverse=True)
-        amounts = pairs["ratings"].to_numpy(), pairs["target"].to_numpy()
-        sides = _group(*users, movies[1], *amounts), _group(*movies, users[1], *amounts)
-        yield pa.record_batch({"sides": [pickle.dumps(sides)]})
+    rank: int
+    regularization: float
+    confidence: float | None = None
+
+    @property
+    def width(self) -> int:
+        return self.rank * (self.rank + 1) // 2 + self.rank + 1
+
+    def solve(self, equations: np.ndarray, gram: np.ndarray | None) -> np.ndarray:
+        """One vector per row of equations. Implicit feedback needs `gram`, the sum of all x xᵀ."""
+        rank, upper = self.rank, np.triu_indices(self.rank)
+        cell = np.empty((rank, rank), dtype=np.int64)
+        cell[upper] = cell.T[upper] = np.arange(len(upper[0]))
+        solutions = np.empty((len(equations), rank))
+        for start in range(0, len(equations), SYSTEMS_PER_STEP):
+            rows = equations[start : start + SYSTEMS_PER_STEP]
+            left, right = rows.take(cell, axis=1), rows[:, -rank - 1 : -1, None]
+            if self.confidence is not None:
+                left, right = gram + (self.confidence - 1) * left, self.confidence * right
+            left[:, np.arange(rank), np.arange(rank)] += self.regularization * rows[:, -1:]
+            solutions[start : start + len(rows)] = np.linalg.solve(left, right)[:, :, 0]
+        return solutions
+
+
+def pack(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
+    """Cut `(userid, movieid, ratings, target)` rows, sorted by user, into blocks of whole users."""
+    held, count = [], 0
+    for batch in batches:
+        users = batch["userid"].to_numpy()
+        last_user_at = np.searchsorted(users, users[-1])
+        if count + last_user_at >= block_size and last_user_at:
+            yield _block([*held, batch[:last_user_at]])
+            held, count, batch = [], 0, batch[last_user_at:]
+        held.append(batch)
+        count += len(batch)
+    if held:
+        yield _block(held)
+
+
+def _block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Group the pairs both ways, once for all iterations."""
+    pairs = pa.Table.from_batches(batches)
+    users = np.unique(pairs["userid"].to_numpy(), return_inverse=True)
+    movies = np.unique(pairs["movieid"].to_numpy(), return_inverse=True)
+    amounts = pairs["ratings"].to_numpy(), pairs["target"].to_numpy()
+    sides = _group(*users, movies[1], *amounts), _group(*movies, users[1], *amounts)
+    return pa.record_batch({"sides": [pickle.dumps([tuple(side) for side in sides])]})
 
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Side, Side]]:
     """The user side and the movie side of each packed block."""
     for batch in batches:
         for block in batch["sides"]:
-            yield pickle.loads(block.as_buffer())
+            by_user, by_movie = pickle.loads(block.as_buffer())
+            yield Side(*by_user), Side(*by_movie)
 
 
 def _group(
@@ -83,23 +114,22 @@ def _group(
             pairs = np.where(offsets < sizes[members, None], starts[members, None] + offsets, -1)
             scales = np.sqrt(weights[pairs]) if weights[pairs].max() > 1 else None
             stacks.append((members, rows[pairs], means[pairs], scales))
-    return ids, np.bincount(own, ratings), stacks
+    return Side(ids, np.bincount(own, ratings), stacks)
 
 
 def equations_of(side: Side, vectors: np.ndarray) -> np.ndarray:
     """The equations of one side's ids, given a vector for each id of the other side."""
-    ids, ratings, stacks = side
     rank = vectors.shape[1]
     cells = np.arange((rank + 1) * rank).reshape(rank + 1, rank)
     wanted = np.append(cells[np.triu_indices(rank)], cells[rank])
     table = np.pad(vectors, ((1, 0), (0, 1)))
-    sums = np.empty((len(ids), equation_width(rank)))
-    for members, rows, means, scales in stacks:
+    sums = np.empty((len(side.ids), len(wanted) + 1))
+    for members, rows, means, scales in side.stacks:
         terms = table.take(rows, axis=0)
         terms[:, :, rank] = means
         if scales is not None:
             terms *= scales[:, :, None]
         products = terms.transpose(0, 2, 1) @ terms[:, :, :rank]
         sums[members, :-1] = products.reshape(len(members), -1).take(wanted, axis=1)
-    sums[:, -1] = ratings
+    sums[:, -1] = side.ratings
     return sums

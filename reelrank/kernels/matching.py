@@ -9,13 +9,12 @@ SCORES_PER_STEP = 2**19
 RUN_LENGTH = 128
 FIRST_PASS = 50
 
-MATCHES = pa.schema(
+LISTS = pa.schema(
     {
         "query": pa.int64(),
         "pool": pa.string(),
-        "place": pa.int32(),
-        "candidate": pa.int64(),
-        "score": pa.float64(),
+        "candidates": pa.list_(pa.int64()),
+        "scores": pa.list_(pa.float64()),
     }
 )
 
@@ -34,7 +33,7 @@ def pools_of(candidates: pa.Table) -> Pools:
 
 def match(queries: pa.Table, pools: Pools, k: int, decimals: int | None) -> pa.Table:
     """The best `k` candidates of each query within its pool, without those it has `barred`."""
-    found = [MATCHES.empty_table()]
+    found = [LISTS.empty_table()]
     for pool, rows in _by_pool(queries):
         if pool not in pools:
             continue
@@ -43,15 +42,11 @@ def match(queries: pa.Table, pools: Pools, k: int, decimals: int | None) -> pa.T
         listed = np.repeat(numbers, lengths(rows["barred"])), flat_values(rows["barred"])
         barred = _cells_within(listed, numbers, ids)
         best, scores = top_scores(as_matrix(rows["features"]), vectors, k, barred, decimals)
-        row, place = np.nonzero(scores > -np.inf)
-        columns = [
-            rows["query"].to_numpy()[row],
-            pa.repeat(pool, len(row)),
-            place + 1,
-            ids[best[row, place]],
-            scores[row, place],
-        ]
-        found.append(pa.table(columns, schema=MATCHES))
+        filled = scores > -np.inf
+        offsets = np.append(0, np.cumsum(filled.sum(axis=1))).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, cells[filled]) for cells in (ids[best], scores)]
+        columns = [rows["query"], rows["pool"], *lists]
+        found.append(pa.table(columns, schema=LISTS))
     return pa.concat_tables(found)
 
 

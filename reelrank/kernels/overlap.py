@@ -1,12 +1,14 @@
 """Shared audiences between two blocks of movies, counted into one dense tile."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-PAIRS_PER_STEP = 2**18
+PAIRS_PER_STEP = 2**15
+TILE_COLUMNS = ["tile", "chunk", "left_movies", "right_movies"]
 
 
 class Block(NamedTuple):
@@ -17,45 +19,59 @@ class Block(NamedTuple):
     counted: np.ndarray
 
 
-def block_of(movies: pa.ListScalar) -> Block:
-    return Block(*(movies.values.field(name).to_numpy() for name in Block._fields))
+Batches = Iterator[pa.RecordBatch]
+# Adds one batch of a tile's input to the tile's counts.
+Total = Callable[[np.ndarray, pa.RecordBatch], None]
+# Takes the wanted pairs from the complete counts of a tile.
+Selection = Callable[[np.ndarray, Block, Block], Batches]
+
+
+def share_of_tile(total: Total, batches: Batches) -> Batches:
+    """The counts of one task's share of a tile, as a single row."""
+    for counts, tile in _totalled(total, batches):
+        yield tile.append_column("counts", pa.array([counts.tobytes()]))
 
 
-def count_tile(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, pa.RecordBatch]:
-    """Count the users in common over all chunks of one tile. Also returns one row of the tile."""
-    counts = None
-    for batch in batches:
-        if counts is None:
-            counts = _blank_tile(batch)
-        for left, right in zip(batch["left_members"], batch["right_members"]):
-            _add_chunk(counts, left.values, right.values)
-    return counts, batch.slice(0, 1)
+def select_from_tile(total: Total, select: Selection, batches: Batches) -> Batches:
+    for counts, tile in _totalled(total, batches):
+        yield from select(counts, _block(tile["left_movies"][0]), _block(tile["right_movies"][0]))
 
 
-def sum_tile(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, pa.RecordBatch]:
-    """Add up the counts that several tasks made for one tile."""
-    counts = None
-    for batch in batches:
-        if counts is None:
-            counts = _blank_tile(batch)
-        for share in batch["counts"]:
-            counts += np.frombuffer(share.as_buffer(), dtype=np.int64).reshape(counts.shape)
-    return counts, batch.slice(0, 1)
+def _totalled(total: Total, batches: Batches) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """The counts over all batches and the row that describes their tile, if there is a batch."""
+    if (first := next(batches, None)) is not None:
+        shape = len(first["left_movies"][0]), len(first["right_movies"][0])
+        counts = np.zeros(shape, dtype=np.int64)
+        for batch in chain([first], batches):
+            total(counts, batch)
+        yield counts, first.select(TILE_COLUMNS)[:1]
+
+
+def _block(movies: pa.ListScalar) -> Block:
+    return Block(*(movies.values.field(name).to_numpy() for name in Block._fields))
 
 
-def _blank_tile(batch: pa.RecordBatch) -> np.ndarray:
-    return np.zeros((len(batch["left_movies"][0]), len(batch["right_movies"][0])), dtype=np.int64)
+def count_tile(counts: np.ndarray, chunks: pa.RecordBatch) -> None:
+    for members in zip(*chunks.select(["left_users", "left_slots", "right_users", "right_slots"])):
+        _add_chunk(counts, *(column.values.to_numpy() for column in members))
 
 
-def _sorted_members(members: pa.StructArray, key: str) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(members.field(key).to_numpy(), kind="stable")
-    return members.field("userid").to_numpy()[order], members.field("slot").to_numpy()[order]
+def sum_tile(counts: np.ndarray, shares: pa.RecordBatch) -> None:
+    for share in shares["counts"]:
+        counts += np.frombuffer(share.as_buffer(), dtype=np.int64).reshape(counts.shape)
 
 
-def _add_chunk(counts: np.ndarray, left: pa.StructArray, right: pa.StructArray) -> None:
+def _add_chunk(
+    counts: np.ndarray,
+    left_users: np.ndarray,
+    left_slots: np.ndarray,
+    right_users: np.ndarray,
+    right_slots: np.ndarray,
+) -> None:
     """A sparse matrix product: each left member adds its user's right slots to its own row."""
-    left_users, left_slots = _sorted_members(left, "slot")
-    right_users, right_slots = _sorted_members(right, "userid")
+    by_slot, by_user = np.argsort(left_slots, kind="stable"), np.argsort(right_users)
+    left_users, left_slots = left_users[by_slot], left_slots[by_slot]
+    right_users, right_slots = right_users[by_user], right_slots[by_user]
     first = np.searchsorted(right_users, left_users, side="left")
     sizes = np.searchsorted(right_users, left_users, side="right") - first
     row_starts = left_slots.astype(np.int64) * counts.shape[1]
@@ -68,7 +84,7 @@ def _add_chunk(counts: np.ndarray, left: pa.StructArray, right: pa.StructArray)
 
 def nearest_by_cosine(
     counts: np.ndarray, left: Block, right: Block, k: int, min_common: int, decimals: int
-) -> Iterator[pa.RecordBatch]:
+) -> Batches:
     """For each movie of either block, its `k` most similar movies in the other."""
     views = [(counts, left, right)]
     if left.movieid[0] == right.movieid[0]:
@@ -97,7 +113,7 @@ def nearest_by_cosine(
 
 def strong_overlaps(
     counts: np.ndarray, left: Block, right: Block, min_overlap: float
-) -> Iterator[pa.RecordBatch]:
+) -> Batches:
     """The pairs whose estimated shared users are at least `min_overlap` of the users of either.
 
     The larger audience has the lower hash cut-off. So every shared user in its sketch is in the

@@ -4,6 +4,7 @@ import threading
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from math import isqrt
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank import schemas
 from reelrank.functions.ratings import DEFAULT_SEED, is_finite
+from reelrank.kernels.least_squares import Ridge
 from reelrank.operators.counters import rated_pairs
 from reelrank.operators.factors import DEFAULT_RANK, FactorModel
 from reelrank.operators.joins import Lookup
@@ -23,17 +25,11 @@ from reelrank.operators.least_squares import (
     unit_pairs,
     user_blocks,
 )
-from reelrank.runtime import (
-    checkpoint,
-    empty_frame,
-    map_concurrently,
-    measured_checkpoint,
-    parts,
-    task_count,
-)
+from reelrank.runtime import checkpoint, empty_frame, map_concurrently, measured_checkpoint, parts
 
-# Spark ML gets a block per core once blocks have the smaller size, and more beyond the larger.
-SMALLEST_BLOCK = 100_000
+# Spark ML cuts the ratings into a square grid. Its size follows from the rows and never from the
+# cluster, because the random start depends on it: cells of this size, and blocks up to that one.
+RATINGS_PER_CELL = 12_000
 LARGEST_BLOCK = 20_000_000
 # An id with fewer ratings than this never counts as hot, whatever its share.
 HOT_ID_RATINGS = 250_000
@@ -60,6 +56,10 @@ class AlsSettings:
         if self.rank < 1 or self.iterations < 1 or self.regularization <= 0:
             raise ValueError(f"rank, iterations and regularization must be positive: {self}")
 
+    @property
+    def ridge(self) -> Ridge:
+        return Ridge(self.rank, self.regularization, self.confidence)
+
 
 def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit on the rows with a finite rating, or for implicit feedback on all distinct pairs."""
@@ -99,7 +99,7 @@ class TrainingSet:
         if not self.rows:
             tables = (schemas.USER_FACTORS, schemas.MOVIE_FACTORS)
             return FactorModel(*(empty_frame(spark, schema) for schema in tables), settings.rank)
-        blocks = min(task_count(spark, self.rows, LARGEST_BLOCK), parts(self.rows, SMALLEST_BLOCK))
+        blocks = max(isqrt(self.rows // RATINGS_PER_CELL), parts(self.rows, LARGEST_BLOCK))
         has_hot_id = self._ids["heaviest"] > max(HOT_ID_RATINGS, self.rows / blocks / 2)
         if has_hot_id or self._ids["rows"] > MOST_CODED_IDS:
             *_, movies = self.iterate(settings)
@@ -112,11 +112,10 @@ class TrainingSet:
 
     def steps(self, settings: AlsSettings) -> JoinedSteps | BroadcastSteps:
         """The cheapest half-steps that can hold these ratings."""
-        rank, regularization = settings.rank, settings.regularization
+        if not catalog_fits(self._ids["movies"], settings.ridge):
+            return JoinedSteps(unit_pairs(self.ratings), settings.ridge)
         with self._preparing:
-            if settings.confidence is None and catalog_fits(self._ids["movies"], rank):
-                return BroadcastSteps(self._user_blocks, rank, regularization)
-        return JoinedSteps(unit_pairs(self.ratings), rank, regularization, settings.confidence)
+            return BroadcastSteps(self._user_blocks, settings.ridge)
 
     def iterate(self, settings: AlsSettings) -> Iterator[DataFrame]:
         """The movie vectors after each iteration; `steps.users` completes the iteration.
@@ -194,7 +193,7 @@ def fold_in(model: FactorModel, ratings: DataFrame, regularization: float) -> Fa
     def newcomers(saved: DataFrame, other_side: DataFrame) -> DataFrame:
         key = saved.columns[0]
         unknown = Lookup(saved.select(key), key).join(rows, "anti")
-        return solve_side(unknown, other_side, model.rank, regularization)
+        return solve_side(unknown, other_side, Ridge(model.rank, regularization))
 
     return FactorModel(
         newcomers(model.users, model.movies), newcomers(model.movies, model.users), model.rank

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.kernels.arrays import as_lists, as_matrix
 from reelrank.kernels.matching import nearest_pivots
-from reelrank.operators.matching import best_matches, final_ranking, tile_winners
+from reelrank.operators.matching import best_matches, best_of_pools
 from reelrank.operators.ordering import top_per_group
 from reelrank.runtime import checkpoint, measured_checkpoint
 
@@ -85,16 +85,8 @@ def cell_matches(
     # Visiting k + 1 occupied cells guarantees a full list.
     visits = min(max(needed, k + 1), len(occupied))
 
-    barred = F.array(query_id) if exclude_self else F.array().cast("array<bigint>")
     visiting = queries.withColumn("cell", F.explode(_nearest(pivots, occupied, visits)))
-    pool = F.col("cell").cast("string").alias("pool")
-    winners = tile_winners(
-        visiting.select(F.col(query_id).alias("query"), pool, "features", barred.alias("barred")),
-        placed.select(F.col(candidate_id).alias("candidate"), pool, "features"),
-        k,
-    )
-    found = final_ranking(winners, ["query"], k).drop("pool")
-    return found.withColumnsRenamed({"query": query_id, "candidate": candidate_id})
+    return best_of_pools(visiting, placed, k, "cell", exclude_self)
 
 
 def _sample(vectors: DataFrame, size: int) -> DataFrame:

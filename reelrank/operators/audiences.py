@@ -5,19 +5,20 @@ user-by-movie matrix is multiplied by itself block by block instead: a task coun
 movies against movies in a fixed-size array, and only the pairs that are wanted leave it.
 """
 
-from collections.abc import Callable, Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.vectors import at_precision
 from reelrank.kernels.overlap import (
+    TILE_COLUMNS,
     Block,
-    block_of,
+    Selection,
     count_tile,
     nearest_by_cosine,
+    select_from_tile,
+    share_of_tile,
     strong_overlaps,
     sum_tile,
 )
@@ -30,10 +31,9 @@ from reelrank.runtime import checkpoint, measured_checkpoint, parts
 MOVIES_PER_BLOCK = 1500
 # Users are cut into chunks that have about this many pairs in one block of movies.
 PAIRS_PER_CELL = 50_000
-# A tile with more chunks than this is counted by several tasks.
-CHUNKS_PER_TASK = 400
-
-Selection = Callable[[np.ndarray, Block, Block], Iterator[pa.RecordBatch]]
+# A tile with more chunks than this is counted in shares, which are then added so many at a time.
+CHUNKS_PER_TASK = 500
+SHARES_PER_TASK = 50
 
 
 def corated_neighbours(
@@ -44,7 +44,7 @@ def corated_neighbours(
     movies = _audiences_of(pairs, min_common).withColumn("counted", F.col("raters"))
     select = partial(nearest_by_cosine, k=k, min_common=min_common, decimals=SIMILARITY_DECIMALS)
     schema = "movieid bigint, neighbour_id bigint, common bigint, similarity double"
-    order = [F.rint(F.col("similarity") * 10.0**SIMILARITY_DECIMALS).desc(), "neighbour_id"]
+    order = [at_precision("similarity", SIMILARITY_DECIMALS).desc(), "neighbour_id"]
     nearest = top_per_group(_select_pairs(pairs, movies, select, schema), ["movieid"], order, k)
     return nearest.select("movieid", "place", "neighbour_id", "common", "similarity")
 
@@ -77,26 +77,20 @@ def _select_pairs(pairs: DataFrame, movies: DataFrame, select: Selection, schema
     movies, size = measured_checkpoint(movies, pairs=F.sum("counted"))
     blocks = parts(size["rows"], MOVIES_PER_BLOCK)
     chunks = parts(size["pairs"] or 0, blocks * PAIRS_PER_CELL)
-    shares = parts(chunks, CHUNKS_PER_TASK)
     tiles = blocks * (blocks + 1) // 2
-    work = _tile_chunks(pairs, movies, blocks, chunks).withColumn(
-        "task", F.expr(f"int(tile * {shares} + chunk % {shares})")
-    )
-    by_task = work.repartitionById(tiles * shares, "task").groupBy("task")
-    described = ["tile", "left_movies", "right_movies"]
-
-    def count_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, tile = count_tile(batches)
-        yield tile.select(described).append_column("counts", pa.array([counts.tobytes()]))
+    work, total = _tile_chunks(pairs, movies, blocks, chunks), count_tile
+    shares = parts(chunks, CHUNKS_PER_TASK)
+    while shares > 1:
+        summed = work.select(TILE_COLUMNS).schema.add("counts", "binary")
+        work = _by_share(work, tiles, shares).mapInArrow(partial(share_of_tile, total), summed)
+        shares, total = parts(shares, SHARES_PER_TASK), sum_tile
+    return _by_share(work, tiles, 1).mapInArrow(partial(select_from_tile, total, select), schema)
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, tile = count_tile(batches) if shares == 1 else sum_tile(batches)
-        yield from select(counts, block_of(tile["left_movies"][0]), block_of(tile["right_movies"][0]))
 
-    if shares == 1:
-        return by_task.applyInArrow(finish, schema)
-    counted = by_task.applyInArrow(count_share, work.select(described).schema.add("counts", "binary"))
-    return counted.repartitionById(tiles, "tile").groupBy("tile").applyInArrow(finish, schema)
+def _by_share(work: DataFrame, tiles: int, shares: int) -> DataFrame:
+    """One partition for each share of each tile."""
+    shared = work.withColumn("chunk", F.col("chunk") % shares)
+    return shared.repartitionById(tiles * shares, F.col("tile") * shares + F.col("chunk"))
 
 
 def _tile_chunks(pairs: DataFrame, movies: DataFrame, blocks: int, chunks: int) -> DataFrame:
@@ -116,10 +110,10 @@ def _tile_chunks(pairs: DataFrame, movies: DataFrame, blocks: int, chunks: int)
         .groupBy("block", F.pmod(F.hash("userid"), F.lit(chunks)).alias("chunk"))
         .agg(F.collect_list(F.struct("userid", "slot")).alias("members"))
         .join(directory, "block")
-        .select("chunk", "block", "movies", "members")
+        .select("chunk", "block", "movies", "members.userid", "members.slot")
     )
-    left = cells.toDF("chunk", "left_block", "left_movies", "left_members")
-    right = cells.toDF("chunk", "right_block", "right_movies", "right_members")
+    left = cells.toDF("chunk", "left_block", "left_movies", "left_users", "left_slots")
+    right = cells.toDF("chunk", "right_block", "right_movies", "right_users", "right_slots")
     return (
         left.join(right.hint("merge"), "chunk")
         .filter("left_block <= right_block")

@@ -6,9 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank import schemas
 from reelrank.functions.vectors import divided, dot, is_vector, squared_norm
 from reelrank.operators.joins import Lookup
-from reelrank.operators.matching import best_matches
+from reelrank.operators.lists import explode_lists
+from reelrank.operators.matching import best_lists, best_matches
 from reelrank.operators.stacking import stack_sides
 
 DEFAULT_RANK = 10
@@ -78,11 +80,17 @@ class FactorModel:
         """The rows that the model can score, with an unclipped single-precision `prediction`."""
         return self.score(rows).select(*rows.columns, F.col("prediction").cast("float"))
 
+    def lists(self, k: int = DEFAULT_LIST_LENGTH, exclude: DataFrame | None = None) -> DataFrame:
+        """Per user, `recommendations`: the `k` best `(movieid, rating)` outside `exclude`."""
+        best = best_lists(self.users, self.movies, k, exclude=exclude)
+        picks = F.arrays_zip("candidates", "scores").cast(schemas.PICK_LIST)
+        return best.select("userid", picks.alias("recommendations"))
+
     def recommend(
         self, k: int = DEFAULT_LIST_LENGTH, exclude: DataFrame | None = None
     ) -> DataFrame:
-        """Each user's `k` best movies outside `exclude`: `(userid, place, movieid, rating)`."""
-        return score_as_rating(best_matches(self.users, self.movies, k, exclude=exclude))
+        """The same lists as rows of `(userid, place, movieid, rating)`."""
+        return explode_lists(self.lists(k, exclude)).select("userid", "place", "pick.*")
 
     def audience(self, k: int, exclude: DataFrame | None = None) -> DataFrame:
         """Each movie's `k` best users outside `exclude`: `(movieid, place, userid, rating)`."""

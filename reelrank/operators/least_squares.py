@@ -7,6 +7,7 @@ one hugely popular movie or hyperactive user among many tasks.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.kernels.arrays import as_lists, as_matrix
-from reelrank.kernels.least_squares import equation_width, equations_of, pack, solve, unpack
+from reelrank.kernels.least_squares import Ridge, equations_of, pack, unpack
 from reelrank.operators.joins import Lookup
 from reelrank.runtime import checkpoint, parts, task_count
 
 # A task may hold this many sums for the movie side: 64 MB, or about 127,000 movies at rank 10.
 CATALOG_CELLS = 2**23
 PAIRS_PER_BLOCK = 1_000_000
-BLOCKS_PER_TASK = 16
-# Below this many pairs, or shares of a movie's sums, a further task costs more than it saves.
-FEWEST_PAIRS = 100_000
+PAIRS_PER_TASK = 32_000_000
+# The movie side is solved in stripes, each adding up about this many shares of a movie's sums.
 SHARES_PER_TASK = 30_000
+# With fewer pairs than this in a task, or movies in a stripe, overhead outweighs the work.
+FEWEST_PAIRS = 100_000
+FEWEST_MOVIES = 16
 
 
 def explicit_pairs(ratings: DataFrame) -> DataFrame:
@@ -40,37 +43,27 @@ def unit_pairs(ratings: DataFrame) -> DataFrame:
     return ratings.selectExpr("userid", "movieid", "1D AS ratings", "rating AS target")
 
 
-def solve_side(
-    pairs: DataFrame,
-    fixed: DataFrame,
-    rank: int,
-    regularization: float,
-    confidence: float | None = None,
-) -> DataFrame:
+def solve_side(pairs: DataFrame, fixed: DataFrame, ridge: Ridge) -> DataFrame:
     """Given the vectors of one side, the best `features` of the other and the `ratings` used.
 
-    Each vector minimises the mean squared error over its id's ratings plus `regularization` times
-    its squared length. Pairs without a `fixed` vector are left out. The sums are an ordinary
-    aggregate, so Spark adds them up before the shuffle however many ratings one id has.
-
-    With `confidence`, feedback is implicit: each pair has target 1 at that weight, and every
-    other combination of user and movie has target 0 at weight 1.
+    Pairs without a `fixed` vector are left out. The sums are an ordinary aggregate, so Spark adds
+    them up before the shuffle however many ratings one id has.
     """
-    known = fixed.columns[0]
+    known, dims = fixed.columns[0], range(ridge.rank)
     wanted = "userid" if known == "movieid" else "movieid"
     vectors = Lookup(fixed.select(known, "features"), known)
-    coordinates = [f"coalesce(double(get(features, {dim})), 0) AS x{dim}" for dim in range(rank)]
-    products = [f"x{row} * x{column}" for row, column in zip(*np.triu_indices(rank))]
-    weight, target, background = "ratings", "target", 0.0
-    if confidence is not None:
-        weight, target = f"{confidence - 1}D", f"{confidence}D"
-        background = _gram_matrix(vectors.table.selectExpr(*coordinates), rank)
-    sums = [f"sum({weight} * {product})" for product in products]
-    sums += [f"sum({target} * x{dim})" for dim in range(rank)] + ["sum(ratings)"]
+    coordinates = [f"coalesce(double(get(features, {dim})), 0) AS x{dim}" for dim in dims]
+    sums = [f"sum(ratings * x{row} * x{column})" for row in dims for column in dims[row:]]
+    sums += [f"sum(target * x{dim})" for dim in dims] + ["sum(ratings)"]
+    gram = None
+    if ridge.confidence is not None:
+        cells = [f"coalesce(sum(x{row} * x{column}), 0)" for row in dims for column in dims]
+        totals = vectors.table.selectExpr(*coordinates).selectExpr(*cells).first()
+        gram = np.reshape(totals, (ridge.rank, ridge.rank))
 
     @F.arrow_udf("array<double>")
     def solution(equations: pa.Array) -> pa.Array:
-        return as_lists(solve(as_matrix(equations), rank, regularization, background))
+        return as_lists(ridge.solve(as_matrix(equations), gram))
 
     return (
         vectors.join(pairs)
@@ -81,46 +74,33 @@ def solve_side(
     )
 
 
-def _gram_matrix(coordinates: DataFrame, rank: int) -> np.ndarray:
-    cells = [f"coalesce(sum(x{row} * x{column}), 0)" for row, column in np.ndindex(rank, rank)]
-    return np.reshape(coordinates.selectExpr(*cells).first(), (rank, rank))
-
-
 @dataclass(frozen=True)
 class JoinedSteps:
     """Half-steps that join the vectors onto the pairs. Neither side needs to fit anywhere."""
 
     pairs: DataFrame
-    rank: int
-    regularization: float
-    confidence: float | None
+    ridge: Ridge
 
     def users(self, movies: DataFrame) -> DataFrame:
         """The best user vectors for the given movie vectors."""
-        return self._solve(movies)
+        return solve_side(self.pairs, movies, self.ridge).drop("ratings")
 
     def sweep(self, movies: DataFrame) -> DataFrame:
         """The best movie vectors for the best user vectors for the given movie vectors."""
-        return self._solve(self.users(movies))
-
-    def _solve(self, fixed: DataFrame) -> DataFrame:
-        solved = solve_side(self.pairs, fixed, self.rank, self.regularization, self.confidence)
-        return solved.drop("ratings")
+        return solve_side(self.pairs, self.users(movies), self.ridge).drop("ratings")
 
 
-def catalog_fits(movie_count: int, rank: int) -> bool:
+def catalog_fits(movie_count: int, ridge: Ridge) -> bool:
     """Whether `BroadcastSteps` can hold the equations of this many movies in each task."""
-    return 0 < movie_count * equation_width(rank) <= CATALOG_CELLS
+    return 0 < movie_count * ridge.width <= CATALOG_CELLS
 
 
 def user_blocks(pairs: DataFrame, pair_count: int) -> DataFrame:
     """The pairs packed into blocks of whole users, for `BroadcastSteps`."""
-    wanted = task_count(pairs.sparkSession, pair_count, PAIRS_PER_BLOCK * BLOCKS_PER_TASK)
-    tasks = min(wanted, parts(pair_count, FEWEST_PAIRS))
-    blocks = tasks * parts(pair_count, tasks * PAIRS_PER_BLOCK)
-    block = F.pmod(F.hash("userid"), F.lit(blocks))
-    packed = pairs.repartitionById(blocks, block).mapInArrow(pack, "sides binary")
-    return checkpoint(packed.coalesce(tasks))
+    wanted = task_count(pairs.sparkSession, pair_count, PAIRS_PER_TASK)
+    by_user = pairs.repartition(min(wanted, parts(pair_count, FEWEST_PAIRS)), "userid")
+    cut = partial(pack, block_size=PAIRS_PER_BLOCK)
+    return checkpoint(by_user.sortWithinPartitions("userid").mapInArrow(cut, "sides binary"))
 
 
 @dataclass(frozen=True)
@@ -133,52 +113,52 @@ class BroadcastSteps:
     """
 
     blocks: DataFrame
-    rank: int
-    regularization: float
+    ridge: Ridge
 
     def users(self, movies: DataFrame) -> DataFrame:
-        shared, settings = self._share(movies), (self.rank, self.regularization)
+        shared, ridge = self._share(movies), self.ridge
 
         def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, vectors = shared.value
+            ids, vectors, gram = shared.value
             for by_user, by_movie in unpack(batches):
-                rated = vectors[np.searchsorted(ids, by_movie[0])]
-                features = as_lists(solve(equations_of(by_user, rated), *settings))
-                yield pa.record_batch({"userid": by_user[0], "features": features})
+                rated = np.searchsorted(ids, by_movie.ids)
+                users = ridge.solve(equations_of(by_user, vectors[rated]), gram)
+                yield pa.record_batch({"userid": by_user.ids, "features": as_lists(users)})
 
         return self.blocks.mapInArrow(solve_users, "userid bigint, features array<double>")
 
     def sweep(self, movies: DataFrame) -> DataFrame:
-        shared, settings = self._share(movies), (self.rank, self.regularization)
-        movie_count, tasks = len(shared.value[0]), self.blocks.rdd.getNumPartitions()
-        stripes = min(movie_count, tasks, parts(movie_count * tasks, SHARES_PER_TASK))
-        width = equation_width(self.rank)
+        shared, ridge = self._share(movies), self.ridge
+        count, tasks = len(shared.value[0]), self.blocks.rdd.getNumPartitions()
+        stripes = min(parts(count, FEWEST_MOVIES), parts(count * tasks, SHARES_PER_TASK))
 
         def sum_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, vectors = shared.value
-            sums = np.zeros((movie_count, width))
+            ids, vectors, gram = shared.value
+            sums, user_gram = np.zeros((count, ridge.width)), np.zeros_like(gram)
             for by_user, by_movie in unpack(batches):
-                rated = np.searchsorted(ids, by_movie[0])
-                users = solve(equations_of(by_user, vectors[rated]), *settings)
+                rated = np.searchsorted(ids, by_movie.ids)
+                users = ridge.solve(equations_of(by_user, vectors[rated]), gram)
                 sums[rated] += equations_of(by_movie, users)
-            shares = [sums[stripe::stripes].tobytes() for stripe in range(stripes)]
-            yield pa.record_batch({"stripe": np.arange(stripes, dtype=np.int32), "sums": shares})
+                user_gram += users.T @ users
+            shares = [np.append(user_gram, sums[n::stripes]).tobytes() for n in range(stripes)]
+            yield pa.record_batch({"stripe": np.arange(stripes, dtype=np.int32), "share": shares})
 
         def solve_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = 0.0
+            total = 0.0
             for batch in batches:
                 ids = shared.value[0][batch["stripe"][0].as_py() :: stripes]
-                sums = sums + sum(np.frombuffer(share.as_buffer()) for share in batch["sums"])
-            features = as_lists(solve(sums.reshape(-1, width), *settings))
-            yield pa.record_batch({"movieid": ids, "features": features})
+                total += sum(np.frombuffer(share.as_buffer()) for share in batch["share"])
+            gram, sums = np.split(total, [ridge.rank**2])
+            solved = ridge.solve(sums.reshape(-1, ridge.width), gram.reshape(ridge.rank, -1))
+            yield pa.record_batch({"movieid": ids, "features": as_lists(solved)})
 
         return (
-            self.blocks.mapInArrow(sum_shares, "stripe int, sums binary")
+            self.blocks.mapInArrow(sum_shares, "stripe int, share binary")
             .repartitionById(stripes, "stripe")
             .mapInArrow(solve_stripe, "movieid bigint, features array<double>")
         )
 
     def _share(self, movies: DataFrame) -> Broadcast:
         table = movies.toArrow().sort_by("movieid")
-        vectors = table["movieid"].to_numpy(), as_matrix(table["features"])
-        return self.blocks.sparkSession.sparkContext.broadcast(vectors)
+        ids, vectors = table["movieid"].to_numpy(), as_matrix(table["features"])
+        return self.blocks.sparkSession.sparkContext.broadcast((ids, vectors, vectors.T @ vectors))

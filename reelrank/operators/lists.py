@@ -6,12 +6,6 @@ from pyspark.sql import functions as F
 from reelrank.operators.joins import Lookup
 
 
-def nest(picks: DataFrame) -> DataFrame:
-    """Top-k rows as one list of `(movieid, rating)` per user, best first."""
-    placed = F.sort_array(F.collect_list(F.struct("place", F.struct("movieid", "rating").alias("pick"))))
-    return picks.groupBy("userid").agg(placed.getField("pick").alias("recommendations"))
-
-
 def explode_lists(lists: DataFrame) -> DataFrame:
     """One row per list element: its `place`, from 1, and the element as the struct `pick`."""
     others = [column for column in lists.columns if column != "recommendations"]

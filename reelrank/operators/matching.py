@@ -1,24 +1,30 @@
-"""Exact top-k by dot product between two tables of vectors, without a row per pair."""
+"""Exact top-k by dot product between two tables of vectors, without a row per pair.
+
+Both tables have their id as the first column, under different names, and a column `features`.
+"""
 
 from collections.abc import Iterator
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from reelrank.functions.vectors import at_precision
 from reelrank.kernels.matching import match, pools_of
 from reelrank.operators.joins import Lookup
 from reelrank.operators.ordering import top_per_group
-from reelrank.runtime import measured_checkpoint, task_count
+from reelrank.runtime import checkpoint, measured_checkpoint, task_count
 
 # A tile pairs about this many queries with about this many candidates.
-TILE_QUERIES = 50_000
+TILE_QUERIES = 100_000
 TILE_CANDIDATES = 25_000
+QUERIES_PER_TASK = 1_000_000
 
-_MATCHES = "query bigint, pool string, place int, candidate bigint, score double"
+_LISTS = "query bigint, pool string, candidates array<bigint>, scores array<double>"
 
 
-def best_matches(
+def best_lists(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
@@ -29,13 +35,10 @@ def best_matches(
     decimals: int | None = None,
     many_candidates: bool = False,
 ) -> DataFrame:
-    """For each query, the `k` candidates with the highest dot product; ties go to the smaller id.
-
-    Both tables have their id as the first column, under different names, and `features`. The
-    result has the query id, the `within` column if any, `place`, the candidate id and `score`.
+    """For each query, lists of the `k` best `candidates` and their `scores`, best first.
 
-    Candidates that pass the size check are broadcast. Otherwise both sides are cut into tiles of
-    bounded size, and the winners of each tile compete in a final step.
+    Ties go to the smaller id. Candidates that pass the size check are broadcast. Otherwise both
+    sides are cut into tiles of bounded size, and the winners of each tile compete in a last step.
 
     Args:
         exclude: Pairs of the two ids that must not match. They may repeat.
@@ -44,22 +47,58 @@ def best_matches(
         decimals: Compare scores at this precision, so that numerical noise cannot break a tie.
         many_candidates: Go straight to tiles, for candidates that grow with the data.
     """
+    if k < 1:
+        raise ValueError(f"a list needs at least one place, not {k}")
     query_id, candidate_id = queries.columns[0], candidates.columns[0]
-    pool = (F.col(within) if within else F.lit("")).alias("pool")
-    barred = F.array(query_id) if exclude_self else F.array().cast("array<bigint>")
-    query, candidate = F.col(query_id).alias("query"), F.col(candidate_id).alias("candidate")
-    queries = queries.select(query, pool, "features", barred.alias("barred"))
-    known = Lookup(candidates.select(candidate, pool, "features"), "candidate")
+    asking, offered = _in_roles(queries, candidates, within, exclude_self)
+    known = Lookup(offered, "candidate")
     if exclude is not None:
-        exclude = known.join(exclude.select(query, candidate), "semi")
+        pairs = exclude.select(query_id, candidate_id).toDF("query", "candidate")
+        exclude = known.join(pairs, "semi")
 
     if known.is_small and not many_candidates:
-        found = _match_broadcast(queries, known.table, exclude, k, decimals)
+        lists = _broadcast_lists(asking, known.table, k, exclude, decimals)
     else:
-        winners = tile_winners(queries, known.table, k, exclude, decimals)
-        found = final_ranking(winners, ["query", "pool"], k, decimals)
-    found = found.withColumnRenamed("pool", within) if within else found.drop("pool")
-    return found.withColumnsRenamed({"query": query_id, "candidate": candidate_id})
+        per_tile = _tile_lists(checkpoint(asking), known.table, k, exclude, decimals)
+        lists = _merged(per_tile, k, decimals)
+    lists = lists.withColumnRenamed("pool", within) if within else lists.drop("pool")
+    return lists.withColumnRenamed("query", query_id)
+
+
+def best_matches(queries: DataFrame, candidates: DataFrame, k: int, **options: Any) -> DataFrame:
+    """`best_lists` as rows: the query id, `within` if given, `place`, the candidate id, `score`."""
+    return _as_rows(best_lists(queries, candidates, k, **options), candidates.columns[0])
+
+
+def best_of_pools(
+    queries: DataFrame, candidates: DataFrame, k: int, within: str, exclude_self: bool
+) -> DataFrame:
+    """Like `best_matches`, but a query that is listed for several pools gets one list in all."""
+    asking, offered = _in_roles(queries, candidates, within, exclude_self)
+    per_tile = _tile_lists(checkpoint(asking), offered, k, exclude=None, decimals=None)
+    lists = _merged(per_tile.drop("pool"), k, decimals=None)
+    return _as_rows(lists.withColumnRenamed("query", queries.columns[0]), candidates.columns[0])
+
+
+def _as_rows(lists: DataFrame, candidate_id: str) -> DataFrame:
+    keys = lists.columns[:-2]
+    elements = lists.select(*keys, "scores", F.posexplode("candidates").alias("at", candidate_id))
+    return elements.selectExpr(*keys, "at + 1 AS place", candidate_id, "scores[at] AS score")
+
+
+def _in_roles(
+    queries: DataFrame, candidates: DataFrame, within: str | None, exclude_self: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables under the column names that the kernel expects."""
+    query_id, candidate_id = queries.columns[0], candidates.columns[0]
+    pool = F.col(within).cast("string") if within else F.lit("")
+    barred = (F.array(query_id) if exclude_self else F.array()).cast("array<bigint>")
+    asking = queries.select(query_id, pool, "features", barred)
+    offered = candidates.select(candidate_id, pool, "features")
+    return (
+        asking.toDF("query", "pool", "features", "barred"),
+        offered.toDF("candidate", "pool", "features"),
+    )
 
 
 def _bar(queries: DataFrame, exclude: DataFrame | None, *keys: str) -> DataFrame:
@@ -71,11 +110,11 @@ def _bar(queries: DataFrame, exclude: DataFrame | None, *keys: str) -> DataFrame
     return queries.join(lists, list(keys), "left").withColumn("barred", barred).drop("excluded")
 
 
-def _match_broadcast(
+def _broadcast_lists(
     queries: DataFrame,
     candidates: DataFrame,
-    exclude: DataFrame | None,
     k: int,
+    exclude: DataFrame | None,
     decimals: int | None,
 ) -> DataFrame:
     spark = queries.sparkSession
@@ -87,65 +126,76 @@ def _match_broadcast(
 
     # Scoring costs far more than a query's size suggests, so the task count is set explicitly.
     queries, asked = measured_checkpoint(queries)
-    spread = queries.repartition(task_count(spark, asked["rows"], TILE_QUERIES), "query")
-    return _bar(spread, exclude, "query").mapInArrow(match_batches, _MATCHES)
+    spread = queries.repartition(task_count(spark, asked["rows"], QUERIES_PER_TASK), "query")
+    return _bar(spread, exclude, "query").mapInArrow(match_batches, _LISTS)
 
 
-def tile_winners(
+def _tile_lists(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    exclude: DataFrame | None = None,
-    decimals: int | None = None,
+    exclude: DataFrame | None,
+    decimals: int | None,
 ) -> DataFrame:
-    """The best `k` per query and tile. Each pool gets as many tiles as its size asks for."""
-    queries, asked = measured_checkpoint(queries)
-    sides = queries.selectExpr("pool", "true AS asks").union(candidates.selectExpr("pool", "false"))
-    grid = Lookup(
-        sides.groupBy("pool")
-        .agg(
-            F.ceil(F.count_if("asks") / TILE_QUERIES).alias("blocks"),
-            F.ceil(F.count_if(~F.col("asks")) / TILE_CANDIDATES).alias("shards"),
-        )
-        .filter("blocks > 0 AND shards > 0"),
-        "pool",
-    )
+    """One list per query and tile: a block of a pool's queries with a shard of its candidates."""
+    grid, scores = _grid(queries, candidates)
     queries = grid.join(queries)
     if exclude is not None:
         exclude = Lookup(queries.select("query", "pool", "shards"), "query").join(exclude)
-        exclude = exclude.withColumn("shard", _one_of("candidate", "shards"))
-    queries = queries.select(
-        "*", _one_of("query", "blocks").alias("block"), _each_of("shards", "shard")
+        exclude = exclude.withColumn("shard", _one_of("shards", "candidate"))
+    queries = queries.withColumns(
+        {"block": _one_of("blocks", "query"), "shard": _each_of("shards")}
     )
     queries = _bar(queries, exclude, "query", "pool", "shard")
-    candidates = grid.join(candidates).select(
-        "*", _each_of("blocks", "block"), _one_of("candidate", "shards").alias("shard")
+    candidates = grid.join(candidates).withColumns(
+        {"block": _each_of("blocks"), "shard": _one_of("shards", "candidate")}
     )
+    tasks = task_count(queries.sparkSession, scores, TILE_QUERIES * TILE_CANDIDATES)
+    # Consecutive tiles of a pool go to different tasks.
+    task = F.expr(f"int(pmod(hash(pool) + block * shards + shard, {tasks})) AS task")
+
+    def by_tile(side: DataFrame, *columns: str) -> GroupedData:
+        # New aliases let Spark tell apart the columns of two sides that stem from one table.
+        named = [F.col(name).alias(name) for name in ("pool", "block", "shard", *columns)]
+        placed = side.select(task, *named).repartitionById(tasks, "task")
+        return placed.groupBy("task", "pool", "block", "shard")
 
     def match_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return match(asking, pools_of(offered), k, decimals)
 
-    tile = ["pool", "block", "shard"]
-    most_shards = grid.table.agg(F.max("shards")).first()[0] or 1
-    tasks = task_count(queries.sparkSession, asked["rows"] * most_shards, TILE_QUERIES)
-    asking = queries.select(*tile, "query", "features", "barred").repartition(tasks, *tile)
-    # Both sides may stem from one table, and new aliases let Spark tell their columns apart.
-    columns = [F.col(name).alias(name) for name in (*tile, "candidate", "features")]
-    offered = candidates.select(columns).repartition(tasks, *tile)
-    return asking.groupBy(*tile).cogroup(offered.groupBy(*tile)).applyInArrow(match_tile, _MATCHES)
+    asking = by_tile(queries, "query", "features", "barred")
+    offered = by_tile(candidates, "candidate", "features")
+    return asking.cogroup(offered).applyInArrow(match_tile, _LISTS)
 
 
-def final_ranking(
-    winners: DataFrame, group: list[str], k: int, decimals: int | None = None
-) -> DataFrame:
-    """The best `k` of each group among the winners of its tiles."""
-    score = F.col("score") if decimals is None else F.rint(F.col("score") * 10.0**decimals)
-    return top_per_group(winners, group, [score.desc(), "candidate"], k)
+def _grid(queries: DataFrame, candidates: DataFrame) -> tuple[Lookup, int]:
+    """How many `blocks` and `shards` each pool needs, and how many scores there are in all."""
+    sides = queries.selectExpr("pool", "true AS asks").union(candidates.selectExpr("pool", "false"))
+    sizes, totals = measured_checkpoint(
+        sides.groupBy("pool").agg(F.expr("count_if(asks) asking"), F.expr("count_if(!asks) stock")),
+        scores=F.sum(F.col("asking").cast("double") * F.col("stock")),
+    )
+    grid = sizes.filter("asking > 0 AND stock > 0").selectExpr(
+        "pool",
+        f"ceil(asking / {TILE_QUERIES}) AS blocks",
+        f"ceil(stock / {TILE_CANDIDATES}) AS shards",
+    )
+    return Lookup(grid, "pool"), int(totals["scores"] or 0)
+
+
+def _merged(lists: DataFrame, k: int, decimals: int | None) -> DataFrame:
+    """The lists that several tiles made for one query, as one list."""
+    keys = lists.columns[:-2]
+    order = [at_precision("score", decimals).desc(), "candidate"]
+    best = top_per_group(_as_rows(lists, "candidate"), keys, order, k)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "candidate", "score"))).alias("best")
+    gathered = best.groupBy(*keys).agg(in_order)
+    return gathered.selectExpr(*keys, "best.candidate AS candidates", "best.score AS scores")
 
 
-def _one_of(key: str, count: str) -> Column:
+def _one_of(count: str, key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.col(count))
 
 
-def _each_of(count: str, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1)).alias(name)
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_liked
-from reelrank.functions.vectors import dot
+from reelrank.functions.vectors import at_precision, dot
 from reelrank.operators.catalog import movie_genres, with_genre, with_title
 from reelrank.operators.counters import rated_pairs
 from reelrank.operators.factors import (
@@ -96,7 +96,7 @@ def explain_picks(
     compared = directions.join(with_liked).select(
         "userid", "movieid", "because_movieid", dot("features", "liked", rank).alias("similarity")
     )
-    order = [F.rint(F.col("similarity") * 10.0**SIMILARITY_DECIMALS).desc(), "because_movieid"]
+    order = [at_precision("similarity", SIMILARITY_DECIMALS).desc(), "because_movieid"]
     unexplained = latest.table.select("userid", F.explode("picks").alias("movieid"))
     candidates = compared.unionByName(unexplained, allowMissingColumns=True)
     return top_per_group(candidates, ["userid", "movieid"], order, 1).drop("place")

@@ -90,10 +90,10 @@ def genre_periods(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     genres = Lookup(movie_genres(movies), "movieid")
     dated = counted_ratings(ratings).withColumn("year", utc_year("ts"))
-    period = F.expr("explode(array('all', coalesce(string(year), 'unknown')))")
+    year = "coalesce(string(year), 'unknown')"
     volume = (
         genres.join(rating_totals(dated, "movieid", "year"))
-        .withColumn("period", period)
+        .withColumn("period", F.expr(f"explode(array('all', {year}))"))
         .groupBy("genre", "period")
         .agg(
             F.sum("ratings").alias("ratings"),
@@ -101,14 +101,10 @@ def genre_periods(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             (F.sum("total_rating") / F.sum("ratings")).alias("mean_rating"),
         )
     )
-    audience = (
-        genres.join(dated.select("userid", "movieid", "year"))
-        .select("genre", "userid", "year")
-        .distinct()
-        .withColumn("period", period)
-        .groupBy("genre", "period")
-        .agg(F.count_distinct("userid").alias("raters"))
-    )
+    raters = genres.join(dated.select("userid", "movieid", "year")).drop("movieid").distinct()
+    yearly = raters.groupBy("genre", "year").count().withColumn("year", F.expr(year))
+    overall = raters.groupBy("genre", F.lit("all")).agg(F.count_distinct("userid"))
+    audience = yearly.union(overall).toDF("genre", "period", "raters")
     return volume.join(audience, ["genre", "period"]).select(
         "genre", "period", "ratings", "raters", "movies", "mean_rating"
     )

@@ -1,9 +1,12 @@
 """Loading delivered files into the tables `movies`, `ratings`, `users` and `genres`."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import schemas
+from reelrank.functions.utc import in_year, utc_year
 from reelrank.operators.catalog import genre_dimension
 from reelrank.operators.counters import (
     add_movie_totals,
@@ -49,10 +52,13 @@ def load_delivery(
         raise ValueError(f"{movies_path} and {ratings_path} are not in the same format")
     movies, ratings = concurrently(
         spark,
-        lambda: read_movies(spark, movies_path, encoding=encoding, strict=strict),
-        lambda: read_ratings(spark, ratings_path, strict=strict),
+        lambda: read_movies(spark, movies_path, encoding=encoding),
+        lambda: read_ratings(spark, ratings_path),
     )
     with movies, ratings, store.update(load_id) as update:
+        if strict:
+            movies.require_well_formed()
+            ratings.require_well_formed()
         update.append("quarantine", movies.rejects.union(ratings.rejects))
         if movies.rows.isEmpty() and ratings.rows.isEmpty():
             return
@@ -82,7 +88,8 @@ def add_ratings(update: Update, ratings: DataFrame, catalog: DataFrame | None =
     """Append ratings and advance the counters of their users and movies."""
     update.append("ratings", ratings.select("userid", "movieid", "rating", "ts"))
     advance_users(update, ratings)
-    advance_movies(update, ratings, catalog)
+    if catalog is not None or update.has_table("movies"):
+        advance_movies(update, ratings, catalog)
 
 
 def advance_users(update: Update, ratings: DataFrame) -> None:
@@ -98,18 +105,26 @@ def advance_movies(update: Update, ratings: DataFrame, catalog: DataFrame | None
     update.replace("movies", add_movie_totals(catalog, movie_totals(ratings)))
 
 
+def yearly_batches(history: DataFrame) -> list[DataFrame]:
+    """A rating history as one batch per UTC year of loading, oldest first, for a backfill."""
+    years = sorted(year for (year,) in history.select(utc_year("loaded_at")).distinct().collect())
+    return [history.filter(in_year("loaded_at", year)).drop("loaded_at") for year in years]
+
+
 def load_clean_files(store: Store, ratings_path: str) -> None:
     """Load each rating file whole, or refuse it whole if any line is malformed.
 
-    The table `file_log` tells what happened to each file. A later run skips the files that were
-    loaded and tries the refused ones again, since they may have been mended.
+    The table `file_log` tells what happened to each file, by name. A later run does not read the
+    files that were loaded, but tries the refused ones again, since they may have been mended.
     """
     file_format = detect_format(store.spark, ratings_path)
-    with read_ratings(store.spark, ratings_path) as delivery, store.update() as update:
-        log, file = update.read("file_log", FILE_LOG), ["format", "file_name"]
-        loaded = log.filter("status = 'loaded'")
-        verdicts = Lookup(_verdicts(delivery, file_format).join(loaded, file, "anti"), "file_name")
-        update.replace("file_log", log.join(verdicts.table, file, "anti").union(verdicts.table))
+    with ExitStack() as cleanup, store.update() as update:
+        log = update.read("file_log", FILE_LOG)
+        loaded = log.filter((F.col("format") == file_format) & (F.col("status") == "loaded"))
+        delivery = cleanup.enter_context(read_ratings(store.spark, ratings_path, skip=loaded))
+        verdicts = Lookup(_verdicts(delivery, file_format), "file_name")
+        others = log.join(verdicts.table, ["format", "file_name"], "anti")
+        update.replace("file_log", others.union(verdicts.table))
         add_ratings(update, verdicts.join(delivery.lines).filter("status = 'loaded'"))
 
 

@@ -22,15 +22,14 @@ def each_run(rows: DataFrame) -> Iterator[DataFrame]:
 
 def append_runs(store: Store, lists: DataFrame) -> None:
     """Append each run, flattened, to `recommendations`."""
-    for run in each_run(lists):
-        store.write("recommendations", flatten(run))
+    store.append_each("recommendations", map(flatten, each_run(lists)))
 
 
 def append_titled_runs(store: Store, lists: DataFrame, movies: DataFrame) -> None:
     """Append each run, joined to the catalog, to `recommendationstitle`."""
     entries = catalog_entries(movies)
-    for run in each_run(lists):
-        store.write("recommendationstitle", entries.join(flatten(run)))
+    titled = (entries.join(flatten(run)) for run in each_run(lists))
+    store.append_each("recommendationstitle", titled)
 
 
 def serve_runs(store: Store, lists: DataFrame, movies: DataFrame) -> None:

@@ -22,7 +22,7 @@ ARCHIVES = {
 
 def delivered_files(spark: SparkSession, data_dir: str, *archives: str) -> list[str]:
     """Restore each archive of lines as files, and return the folders that hold them."""
-    folder = new_folder(spark, "delivery")
+    folder = new_folder(spark, "delivery").location
 
     def restore(archive: str) -> str:
         lines = read_table(spark, data_dir, archive)
@@ -44,7 +44,7 @@ def archived_delivery(spark: SparkSession, data_dir: str, archive: str) -> Deliv
 
 def restored_database(spark: SparkSession, data_dir: str) -> DocumentDatabase:
     """The movies and ratings of the document dump, restored as folders of JSON lines."""
-    folder, dump = new_folder(spark, "database"), read_table(spark, data_dir, "store_docs")
+    folder, dump = new_folder(spark, "database").location, read_table(spark, data_dir, "store_docs")
 
     def restore(name: str) -> None:
         dump.filter(dump.collection_name == name).select("doc").write.text(f"{folder}/{name}")

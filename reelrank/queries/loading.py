@@ -1,10 +1,9 @@
 """Deliveries loaded into a store, which is then read back table by table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.functions.utc import in_year, utc_year
+from reelrank.functions.utc import utc_year
 from reelrank.operators.counters import rating_totals
 from reelrank.operators.stacking import stack
 from reelrank.plans.ingest import FILE_LOG, add_rows, load_catalog, load_clean_files, load_delivery
@@ -56,20 +55,6 @@ def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("table_name", tables | {"movies": tables["movies"].drop("name").distinct()})
 
 
-def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating history appended year by year, then the last year again, then an empty batch.
-
-    Appends never deduplicate, so the rows of the rerun year come back twice.
-    """
-    history = read_table(spark, data_dir, "ratings")
-    years = sorted(year for (year,) in history.select(utc_year("loaded_at")).distinct().collect())
-    batches = [history.filter(in_year("loaded_at", year)) for year in years + years[-1:]]
-    store = Store.temporary(spark)
-    for batch in [*batches, history.filter(F.lit(False))]:
-        store.write("ratings", batch.drop("loaded_at"))
-    return store.read("ratings", schemas.RATINGS)
-
-
 def _contents(store: Store) -> dict[str, DataFrame]:
     """The four tables in the columns `(id, name, n, total)`; ratings are summed per UTC year."""
     counters = "ratings AS n", "total_rating AS total"

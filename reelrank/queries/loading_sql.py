@@ -43,11 +43,3 @@ FILE_VERDICTS = " UNION ALL ".join(
         GROUP BY file_name"""
     for file_format in ("csv", "dat")
 )
-
-APPENDED_RATINGS = f"""
-WITH history AS (
-    SELECT userid, movieid, rating, {utc("ts")} AS ts, year({utc("loaded_at")}) AS batch
-    FROM ratings)
-SELECT * EXCLUDE (batch) FROM history
-UNION ALL SELECT * EXCLUDE (batch) FROM history WHERE batch = (SELECT max(batch) FROM history)
-"""

@@ -6,7 +6,6 @@ executor never loses it.
 
 import operator
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -15,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.filesystem import HadoopPath
+from reelrank.filesystem import NewFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -37,9 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    """A folder in the shared folder that nothing else uses."""
+    return NewFolder(spark, shared_folder(spark), purpose)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -70,10 +69,9 @@ class ScratchTable:
 
     def __init__(self, frame: DataFrame):
         spark = frame.sparkSession
-        folder = new_folder(spark, "scratch")
-        frame.write.parquet(folder)
-        self._own_folder = HadoopPath(spark, folder)
-        self.frame = spark.read.schema(frame.schema).parquet(folder)
+        self._own_folder = new_folder(spark, "scratch")
+        frame.write.parquet(self._own_folder.location)
+        self.frame = spark.read.schema(frame.schema).parquet(self._own_folder.location)
 
     def drop(self) -> None:
         self._own_folder.remove()
@@ -100,6 +98,12 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, parts(rows, rows_per_task))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a part of a scan that has too few splits. A large input stays where it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 0 < scan.rdd.getNumPartitions() < cores else scan
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

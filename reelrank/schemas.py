@@ -7,12 +7,11 @@ RATING_HISTORY = f"{RATINGS}, loaded_at timestamp"
 USERS = "userid bigint, ratings bigint"
 GENRES = "_id int, name string, count bigint"
 
-# In these three, `rating` is a predicted score and not something a user gave.
+# In these, `rating` is a predicted score and not something a user gave.
 RECOMMENDATIONS = "movieid bigint, rating float, userid bigint"
 TITLED_RECOMMENDATIONS = f"{RECOMMENDATIONS}, genres array<string>, title string"
-PUBLISHED_LISTS = (
-    "userid bigint, run_at timestamp, recommendations array<struct<movieid: bigint, rating: float>>"
-)
+PICK_LIST = "array<struct<movieid: bigint, rating: float>>"
+PUBLISHED_LISTS = f"userid bigint, run_at timestamp, recommendations {PICK_LIST}"
 
 USER_FACTORS = "userid bigint, features array<float>"
 MOVIE_FACTORS = "movieid bigint, features array<float>"

@@ -1,5 +1,6 @@
 """Readers for delivered movie and rating files, in CSV or `::`-delimited form."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from reelrank.filesystem import HadoopPath
 from reelrank.operators.joins import Lookup
-from reelrank.runtime import ScratchTable
+from reelrank.runtime import ScratchTable, spread
 from reelrank.sources.archive import file_name_of, first_line_of
 from reelrank.sources.layouts import MOVIE_LAYOUTS, RATING_LAYOUTS, Layout, data_lines, parse_lines
 
@@ -52,7 +53,7 @@ class Delivery:
     @classmethod
     def from_archive(cls, lines: DataFrame, layout: Layout) -> "Delivery":
         """Parse a table of `(line_id, file_name, line_no, line)` where it lies."""
-        parsed = ScratchTable(parse_lines(lines, layout))
+        parsed = ScratchTable(parse_lines(spread(lines), layout))
         files = lines.select("file_name").distinct()
         return cls(layout, data_lines(parsed.frame, layout), files, ["line_id"], parsed)
 
@@ -130,19 +131,38 @@ def _suffix(name: str) -> str:
 def read_movies(
     spark: SparkSession, path: str, *, encoding: str | None = None, strict: bool = False
 ) -> Delivery:
-    """Read a file, folder or glob of movies. CSV defaults to UTF-8 and `.dat` to Latin-1."""
-    return _read(spark, path, MOVIE_LAYOUTS[detect_format(spark, path)], encoding, strict)
+    """Read a file, folder or glob of movies. CSV defaults to UTF-8 and `.dat` to Latin-1.
 
-
-def read_ratings(spark: SparkSession, path: str, *, strict: bool = False) -> Delivery:
-    """Read a file, folder or glob of ratings. With `strict`, a malformed line is an error."""
-    return _read(spark, path, RATING_LAYOUTS[detect_format(spark, path)], None, strict)
+    With `strict`, a malformed line is an error.
+    """
+    layout = MOVIE_LAYOUTS[detect_format(spark, path)]
+    return _checked(Delivery.from_scan(scan_lines(spark.read, path), layout, encoding), strict)
 
 
-def _read(
-    spark: SparkSession, path: str, layout: Layout, encoding: str | None, strict: bool
+def read_ratings(
+    spark: SparkSession, path: str, *, strict: bool = False, skip: DataFrame | None = None
 ) -> Delivery:
-    delivery = Delivery.from_scan(scan_lines(spark.read, path), layout, encoding)
-    if strict:
-        delivery.require_well_formed()
+    """Read a file, folder or glob of ratings, without opening the files that `skip` names.
+
+    With `strict`, a malformed line is an error.
+    """
+    layout, scan = RATING_LAYOUTS[detect_format(spark, path)], scan_lines(spark.read, path)
+    if skip is not None and not skip.isEmpty():
+        scan = _without_files(scan, skip)
+    return _checked(Delivery.from_scan(scan, layout), strict)
+
+
+def _without_files(scan: DataFrame, skip: DataFrame) -> DataFrame:
+    """Narrow the scan's own listing of files, which Spark already holds in one place."""
+    listed = scan.sparkSession.createDataFrame(scan.inputFiles(), "string").toDF("uri")
+    pending = listed.join(skip, file_name_of(listed.uri) == skip.file_name, "anti")
+    return scan.filter(F.col("uri").isin([uri for (uri,) in pending.collect()]))
+
+
+def _checked(delivery: Delivery, strict: bool) -> Delivery:
+    with ExitStack() as on_failure:
+        on_failure.push(delivery)
+        if strict:
+            delivery.require_well_formed()
+        on_failure.pop_all()
     return delivery

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_finite
-from reelrank.runtime import ScratchTable, checkpoint
+from reelrank.runtime import ScratchTable, checkpoint, spread
 
 # Groups: year, month, day, hour, minute, second, fraction, zone. Separators are optional.
 _ISO_INSTANT = (
@@ -50,10 +50,12 @@ def _texts(value: Column) -> Column:
 
 
 def _instant(value: Column) -> Column:
+    """An ISO 8601 instant. The short forms that Spark's cast does not know are spelled out."""
     text = value.try_cast("string")
     spelled_out = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3T$4:$5:$6.$70$8")
     with_seconds = F.replace(spelled_out, F.lit(":."), F.lit(":00."))
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    instant = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_INSTANT), instant)
 
 
 _FIELDS = {
@@ -89,7 +91,7 @@ class Collections:
         reason = F.when(~F.col("readable"), "unreadable").when(incomplete, "incomplete")
         self._given = documents.columns
         self._parsed = ScratchTable(
-            parse_documents(documents)
+            parse_documents(spread(documents))
             .withColumn("reason", reason)
             .withColumn("doc", F.when(F.isnotnull("reason"), F.col("doc")))
         )
@@ -151,7 +153,7 @@ def infer_schemas(documents: DataFrame) -> DataFrame:
     """
     members = F.posexplode_outer(F.col("body").cast("map<string, variant>"))
     tallies = checkpoint(
-        _with_body(documents)
+        _with_body(spread(documents))
         .select("collection_name", "doc", "body", members.alias("position", "field", "value"))
         .withColumn("kind", F.schema_of_variant("value"))
         .groupBy("collection_name", "field", _json_type().alias("json_type"))

@@ -41,7 +41,7 @@ def refresh_lists(
         active = Lookup(batch.select("userid").distinct(), "userid")
         history = active.join(update.read("rated_pairs", _RATED_PAIRS), "semi").unionByName(batch)
         update.append("rated_pairs", batch)
-        users = solve_side(history, movies.table, settings.rank, settings.regularization)
+        users = solve_side(history, movies.table, settings.ridge)
         picks = best_matches(users, movies.table, k, exclude=history, decimals=SIMILARITY_DECIMALS)
         kept = active.join(update.read("fresh_lists", FRESH_LISTS), "anti")
         update.replace("fresh_lists", kept.unionByName(picks.withColumnRenamed("score", "rating")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.runtime import new_folder
+from reelrank.runtime import map_concurrently, new_folder
 from reelrank.streaming.batches import Arrivals
 
 
@@ -18,14 +18,21 @@ def replay_history(
 
     The job is started afresh for each load and resumes from its checkpoint.
     """
-    arrivals = Arrivals(new_folder(history.sparkSession, "arrivals"))
-    shares = [load / loads for load in range(1, loads)]
-    cuts = history.agg(F.percentile_approx(F.unix_micros("loaded_at"), shares, 100)).first()[0]
-    for number, (after, until) in enumerate(pairwise([None, *sorted(set(cuts or [])), None])):
-        load = history
+    spark = history.sparkSession
+    folder = new_folder(spark, "arrivals")
+    shares = [load / loads for load in range(1, loads + 1)]
+    ends = history.agg(F.percentile_approx(F.unix_micros("loaded_at"), shares, 100)).first()[0]
+    spans = list(pairwise([None, *sorted(set(ends or []))[:-1], None]))
+
+    def stage(number: int) -> str:
+        (after, until), load = spans[number], history
         if after is not None:
             load = load.filter(f"loaded_at > timestamp_micros({after})")
         if until is not None:
             load = load.filter(f"loaded_at <= timestamp_micros({until})")
-        load.drop("loaded_at").write.parquet(f"{arrivals.folder}/load-{number}")
-        start(arrivals).awaitTermination()
+        load.drop("loaded_at").write.parquet(f"{folder.location}/_load-{number}")
+        return f"load-{number}"
+
+    for name in map_concurrently(spark, stage, range(len(spans))):
+        folder.reveal(name)
+        start(Arrivals(folder.location)).awaitTermination()

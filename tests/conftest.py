@@ -2,7 +2,15 @@ import os
 
 import pytest
 
-from reelrank.operators import audiences, components, joins, least_squares, matching, matrix, ordering
+from reelrank.operators import (
+    audiences,
+    components,
+    joins,
+    least_squares,
+    matching,
+    matrix,
+    ordering,
+)
 from reelrank.session import build_session
 from reelrank.sources import archive
 from reelrank.sources.store import Store
@@ -69,7 +77,8 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(matrix, "SMALL_CATALOG", 0)
     monkeypatch.setattr(least_squares, "CATALOG_CELLS", 0)
     monkeypatch.setattr(audiences, "MOVIES_PER_BLOCK", 20)
-    monkeypatch.setattr(audiences, "PAIRS_PER_CELL", 100)
+    monkeypatch.setattr(audiences, "PAIRS_PER_CELL", 30)
     monkeypatch.setattr(audiences, "CHUNKS_PER_TASK", 3)
+    monkeypatch.setattr(audiences, "SHARES_PER_TASK", 2)
     monkeypatch.setattr(components, "LINKS_PER_CONTRACTION", 1)
     monkeypatch.setattr(archive, "LINES_PER_PIECE", 25)

@@ -40,7 +40,6 @@ SQL_OF = {
     loading.ingest_into_existing_store: loading_sql.EXTENDED_STORE,
     loading.ingest_strict_files: loading_sql.FILE_VERDICTS,
     loading.ingest_incremental: loading_sql.STREAMED_STORE,
-    loading.append_table: loading_sql.APPENDED_RATINGS,
     upkeep.unwind_genres: upkeep_sql.LISTED_GENRES,
     upkeep.genre_counts: upkeep_sql.GENRE_COUNTS,
     upkeep.genre_dimension: upkeep_sql.NUMBERED_GENRES,

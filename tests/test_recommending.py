@@ -12,7 +12,7 @@ from pyspark.sql.datasource import (
 )
 
 from reelrank.operators.als import AlsSettings
-from reelrank.operators.lists import flatten, nest
+from reelrank.operators.lists import flatten
 from reelrank.plans import recommend as job
 from reelrank.plans.recommend import Recommender
 from reelrank.plans.sync import WRITTEN_COLLECTIONS, sync_database
@@ -144,12 +144,12 @@ def test_results_from_documents_are_documents_without_id(spark, odd_dir, tmp_pat
 
 
 def test_nested_lists_are_best_first_and_flatten_back(spark, odd_dir):
-    picks = saved_model(spark, odd_dir).recommend(k=3)
-    lists = dict(nest(picks).collect())
+    model = saved_model(spark, odd_dir)
+    picks, lists = model.recommend(k=3), dict(model.lists(k=3).collect())
     assert {len(found) for found in lists.values()} == {3}
     for pick in picks.collect():
         assert lists[pick.userid][pick.place - 1] == (pick.movieid, pick.rating)
-    assert rows(flatten(nest(picks))) == rows(picks, "movieid", "rating", "userid")
+    assert rows(flatten(model.lists(k=3))) == rows(picks, "movieid", "rating", "userid")
 
 
 def test_a_second_sync_supersedes_the_first(spark, odd_dir):

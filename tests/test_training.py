@@ -20,7 +20,7 @@ def solver(request, monkeypatch):
     """Make the odd tables look as if they called for each way of fitting in turn."""
     if request.param != "spark_ml":
         monkeypatch.setattr(als, "HOT_ID_RATINGS", 10)
-        monkeypatch.setattr(als, "SMALLEST_BLOCK", 10)
+        monkeypatch.setattr(als, "RATINGS_PER_CELL", 1)
         monkeypatch.setattr(als, "ALS", None)
         monkeypatch.setattr(least_squares, "FEWEST_PAIRS", 100)
         monkeypatch.setattr(least_squares, "PAIRS_PER_BLOCK", 100)
@@ -71,7 +71,6 @@ def test_fit_solves_the_users_equations_and_reaches_the_objective(spark, odd_dir
     assert plain.objective(train, users, movies) == pytest.approx(wanted, rel=0.01)
 
 
-@pytest.mark.parametrize("solver", ["spark_ml", "joined_steps"], indirect=True)
 def test_implicit_fit_solves_its_equations_whatever_the_stars(spark, odd_dir, solver):
     pairs = plain.table(odd_dir, "ratings").drop_duplicates(["userid", "movieid"])
     settings = AlsSettings(rank=3, iterations=2, regularization=0.1, confidence=10.0)
