@@ -1,4 +1,4 @@
-"""Contraction of the part of a graph that one task sees."""
+"""Collapsing the part of a graph that one task sees."""
 
 from collections.abc import Iterator
 
@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 
-def contract(batches: Iterator[pa.RecordBatch], most_links: int) -> Iterator[pa.RecordBatch]:
+def collapse(batches: Iterator[pa.RecordBatch], most_links: int) -> Iterator[pa.RecordBatch]:
     """Replace `(node, root)` links, about `most_links` at a time, by equivalent stars."""
     held, count = [], 0
     for batch in batches:

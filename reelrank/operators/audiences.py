@@ -22,7 +22,7 @@ from reelrank.kernels.overlap import (
     strong_overlaps,
     sum_tile,
 )
-from reelrank.operators.counters import rated_pairs
+from reelrank.operators.counters import audiences_of_pairs, rated_pairs
 from reelrank.operators.factors import DEFAULT_LIST_LENGTH, SIMILARITY_DECIMALS
 from reelrank.operators.joins import Lookup
 from reelrank.operators.ordering import top_per_group
@@ -64,12 +64,12 @@ def overlapping_audiences(
     sketches = checkpoint(sized.filter(user_hash * F.col("raters") <= sketch_size))
     movies = sketches.groupBy("movieid", "raters").agg(F.count("*").alias("counted"))
     select = partial(strong_overlaps, min_overlap=min_overlap)
-    return _select_pairs(sketches, movies, select, "movieid bigint, other_id bigint, overlap double")
+    schema = "movieid bigint, other_id bigint, overlap double"
+    return _select_pairs(sketches, movies, select, schema)
 
 
 def _audiences_of(pairs: DataFrame, least: int) -> DataFrame:
-    sizes = pairs.groupBy("movieid").agg(F.count("*").alias("raters"))
-    return sizes.filter(F.col("raters") >= least)
+    return audiences_of_pairs(pairs).filter(F.col("raters") >= least)
 
 
 def _select_pairs(pairs: DataFrame, movies: DataFrame, select: Selection, schema: str) -> DataFrame:

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.kernels.forest import contract
+from reelrank.kernels.forest import collapse
 from reelrank.operators.joins import Lookup
 from reelrank.operators.splits import counted_ratings
 from reelrank.operators.stacking import stack_sides
 from reelrank.runtime import ScratchTable, checkpoint
 
-LINKS_PER_CONTRACTION = 2_000_000
+LINKS_IN_MEMORY = 2_000_000
 
 
 def components(ratings: DataFrame) -> DataFrame:
@@ -39,10 +39,10 @@ def _roots(links: DataFrame) -> DataFrame:
     """Link every node to the smallest node of its component.
 
     The large-star and small-star steps of Kiveris et al. (2014) shrink long chains by a factor
-    with each pass. Before each pass, tasks contract the links they hold, which alone finishes
+    with each pass. Before each pass, tasks collapse the links they hold, which alone finishes
     most graphs.
     """
-    shrink = partial(contract, most_links=LINKS_PER_CONTRACTION)
+    shrink = partial(collapse, most_links=LINKS_IN_MEMORY)
     schema = "node bigint, root bigint"
     while True:
         gathered = links.mapInArrow(shrink, schema).distinct()

@@ -55,4 +55,9 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
 
 def audiences(ratings: DataFrame) -> DataFrame:
     """Per rated movie: `raters`, its distinct users."""
-    return rated_pairs(ratings).groupBy("movieid").agg(F.count("*").alias("raters"))
+    return audiences_of_pairs(rated_pairs(ratings))
+
+
+def audiences_of_pairs(pairs: DataFrame) -> DataFrame:
+    """The same from pairs that are distinct already."""
+    return pairs.groupBy("movieid").agg(F.count("*").alias("raters"))

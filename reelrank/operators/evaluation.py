@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import fold_of, is_liked
 from reelrank.functions.utc import in_year, year_start
 from reelrank.operators.als import AlsSettings, TrainingSet, fit
-from reelrank.operators.counters import audiences, rated_pairs
+from reelrank.operators.counters import audiences_of_pairs, rated_pairs
 from reelrank.operators.factors import DEFAULT_LIST_LENGTH, FactorModel
 from reelrank.operators.joins import Lookup
 from reelrank.operators.popularity import popular_picks
@@ -166,20 +166,20 @@ def ranking_quality(
 ) -> DataFrame:
     """How many held-out favourites the model's lists find, next to a most-popular list.
 
-    Users are judged if they liked a held-out movie that the model knows. Both kinds of list leave
+    Users take part if they liked a held-out movie that the model knows. Both kinds of list leave
     out what the user rated in training.
     """
     train, held_out = split(ratings, settings.seed)
     model = fit(train, settings)
     seen = checkpoint(rated_pairs(train))
     relevant = checkpoint(rated_pairs(model.score(held_out.filter(is_liked()))))
-    judged = relevant.groupBy("userid").agg(F.count("*").alias("relevant"))
-    judged_model = replace(model, users=model.users.join(judged, "userid", "semi"))
+    tested = relevant.groupBy("userid").agg(F.count("*").alias("relevant"))
+    tested_model = replace(model, users=model.users.join(tested, "userid", "semi"))
     lists = {
-        "als": judged_model.recommend(k, exclude=seen),
-        "popular": popular_picks(judged, audiences(seen), seen, k),
+        "als": tested_model.recommend(k, exclude=seen),
+        "popular": popular_picks(tested, audiences_of_pairs(seen), seen, k),
     }
-    per_user = judged
+    per_user = tested
     for name, picks in lists.items():
         hits = picks.join(relevant, ["userid", "movieid"], "semi").groupBy("userid")
         found = F.expr(f"struct(count(*) AS hits, sum(1 / log2(place + 1)) AS gain) AS {name}")

@@ -121,11 +121,8 @@ def genre_mix(lists: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFr
     """For every run and genre: its share of the picks against its share of what users rate."""
     genres = movie_genres(movies)
     exposures, sizes = checkpoint(_exposures(lists)), checkpoint(audiences(ratings))
-    runs = (
-        _runs(lists)
-        .join(exposures.groupBy("run_at").agg(F.sum("exposure").alias("all_picks")), "run_at", "left")
-        .agg(F.collect_list(F.struct("run_at", "all_picks")))
-    )
+    totals = exposures.groupBy("run_at").agg(F.sum("exposure").alias("all_picks"))
+    runs = _runs(lists).join(totals, "run_at", "left").agg(F.collect_list(F.struct("*")))
     picked = (
         exposures.join(genres, "movieid")
         .groupBy("run_at", "genre")

@@ -19,7 +19,7 @@ def chart(sizes: DataFrame) -> DataFrame:
 
 
 def head_and_tail(ratings: DataFrame, head_share: Fraction = HEAD_SHARE) -> DataFrame:
-    """All rated movies by audience. The `head` is the fewest that reach `head_share` of all pairs."""
+    """All rated movies by audience. The head is the fewest that reach `head_share` of all pairs."""
     charted = chart(audiences(ratings))
     total = charted.agg(F.sum("raters")).scalar()
     earlier = F.col("so_far") - F.col("raters")

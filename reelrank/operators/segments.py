@@ -53,7 +53,7 @@ def taste_segments(
 
 
 def _centres(clustered: DataFrame, rank: int) -> DataFrame:
-    """Per cluster: its `centre`, its `segment` number, and whether it is `mixed` of several vectors."""
+    """Per cluster: its `centre`, its `segment` number, and whether its vectors are `mixed`."""
     means = ", ".join(f"avg(features[{dim}])" for dim in range(rank))
     varies = " OR ".join(f"min(features[{dim}]) < max(features[{dim}])" for dim in range(rank))
     return clustered.groupBy("cluster").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import is_liked
 from reelrank.functions.vectors import at_precision, dot
 from reelrank.operators.catalog import movie_genres, with_genre, with_title
-from reelrank.operators.counters import rated_pairs
+from reelrank.operators.counters import audiences_of_pairs, rated_pairs
 from reelrank.operators.factors import (
     DEFAULT_LIST_LENGTH,
     DEFAULT_RANK,
@@ -26,12 +26,12 @@ from reelrank.runtime import checkpoint
 def with_fallback(
     model: FactorModel, ratings: DataFrame, movies: DataFrame, k: int = DEFAULT_LIST_LENGTH
 ) -> DataFrame:
-    """`k` unrated catalog movies for every rater: by the model if it knows them, else by audience."""
+    """`k` unrated catalog movies for every rater: by the model, or else by audience."""
     seen = checkpoint(rated_pairs(ratings))
     raters = checkpoint(seen.select("userid").distinct())
     known = model.users.join(raters, "userid", "semi")
     personal = best_matches(known, model.limited_to(movies).movies, k, exclude=seen)
-    sizes = seen.groupBy("movieid").agg(F.count("*").alias("raters")).join(movies, "movieid", "semi")
+    sizes = audiences_of_pairs(seen).join(movies, "movieid", "semi")
     popular = popular_picks(raters.join(model.users, "userid", "anti"), sizes, seen, k)
     return (
         personal.withColumn("source", F.lit("model"))

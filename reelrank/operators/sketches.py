@@ -18,11 +18,11 @@ AUDIENCE_SUMMARIES = "genre string, month date, ratings bigint, sketch binary"
 
 def monthly_audiences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre and UTC month: the number of `ratings` and a mergeable `sketch` of their users."""
-    dated = ratings.filter("ts IS NOT NULL").select("userid", "movieid", utc_month("ts").alias("month"))
+    sketch = F.theta_sketch_agg("userid", SKETCH_BITS)
     return (
-        with_genre(dated, movies)
-        .groupBy("genre", "month")
-        .agg(F.count("*").alias("ratings"), F.theta_sketch_agg("userid", SKETCH_BITS).alias("sketch"))
+        with_genre(ratings.select("userid", "movieid", "ts").dropna(), movies)
+        .groupBy("genre", utc_month("ts").alias("month"))
+        .agg(F.count("*").alias("ratings"), sketch.alias("sketch"))
     )
 
 
@@ -31,7 +31,7 @@ def audience_estimates(summaries: DataFrame) -> DataFrame:
 
     A month may have any number of summaries, so a later load simply appends its own.
     """
-    period = F.expr("explode(array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all'))")
+    period = F.expr("explode(array(left(string(month), 7), left(string(month), 4), 'all'))")
     raters = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
     return (
         summaries.withColumn("period", period)
@@ -47,8 +47,8 @@ def activity_quantiles(
     shares = [percent / 100 for percent in percents]
     return (
         ratings.groupingSets([["userid"], ["movieid"]], "userid", "movieid")
-        .agg(F.expr("if(grouping(userid) = 0, 'user', 'movie') AS side"), F.count("*").alias("rows"))
-        .groupBy("side")
+        .agg(F.count("*").alias("rows"))
+        .groupBy(F.expr("if(movieid IS NULL, 'user', 'movie') AS side"))
         .agg(
             F.count("*").alias("members"),
             F.max("rows").alias("most"),

@@ -154,12 +154,13 @@ def taste_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Every rating also counts under a null genre, which gives the user's total in the same pass.
     """
-    genre_lists = movie_genres(movies).groupBy("movieid").agg(F.collect_list("genre").alias("genres"))
+    genres = movie_genres(movies).groupBy("movieid").agg(F.collect_list("genre").alias("genres"))
+    and_total = F.expr("array_append(coalesce(genres, array()), string(NULL))")
     of_user = Window.partitionBy("userid")
     return (
-        Lookup(genre_lists, "movieid")
+        Lookup(genres, "movieid")
         .join(counted_ratings(ratings).select("userid", "movieid", "rating"), "left")
-        .withColumn("genre", F.expr("explode(array_append(coalesce(genres, array()), string(NULL)))"))
+        .withColumn("genre", F.explode(and_total))
         .groupBy("userid", "genre")
         .agg(F.count("*").alias("ratings"), F.avg("rating").alias("mean_rating"))
         .withColumn("share", F.col("ratings") / F.max("ratings").over(of_user))

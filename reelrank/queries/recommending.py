@@ -66,7 +66,7 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five unrated movies per user, judged by what people chose to rate and not by their stars."""
+    """Five unrated movies per user, going by what people chose to rate and not by their stars."""
     ratings = read_table(spark, data_dir, "ratings")
     picks = fit(ratings, IMPLICIT_FEEDBACK).recommend(exclude=ratings)
     return picks.withColumnRenamed("rating", "score")

@@ -18,5 +18,4 @@ MOVIE_FACTORS = "movieid bigint, features array<float>"
 
 TEXT_LINES = "line_id bigint, file_name string, line_no bigint, line string"
 BINARY_LINES = "line_id bigint, file_name string, line_no bigint, line binary"
-QUARANTINE = "source string, file_name string, line_no bigint, reason string, content binary"
 DOCUMENTS = "doc_id bigint, collection_name string, doc string"

@@ -124,7 +124,7 @@ def parse_lines(lines: DataFrame, layout: Layout, encoding: str | None = None) -
 
     `blank` marks lines that are empty or all spaces. For the others, `reason` is the first fault
     found or null, and `content` keeps the original bytes of a faulty line. Every field takes
-    part in `reason`, so a line is judged the same whichever columns are used later.
+    part in `reason`, so a line gets the same verdict whichever columns are used later.
     """
     carried = [column for column in lines.columns if column != "line"]
     content = F.col("line").cast("binary")

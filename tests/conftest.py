@@ -80,5 +80,5 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(audiences, "PAIRS_PER_CELL", 30)
     monkeypatch.setattr(audiences, "CHUNKS_PER_TASK", 3)
     monkeypatch.setattr(audiences, "SHARES_PER_TASK", 2)
-    monkeypatch.setattr(components, "LINKS_PER_CONTRACTION", 1)
+    monkeypatch.setattr(components, "LINKS_IN_MEMORY", 1)
     monkeypatch.setattr(archive, "LINES_PER_PIECE", 25)

@@ -47,7 +47,8 @@ def _ratings(dice: random.Random) -> list[tuple]:
     ]
     found += [rated(dice.choice(USERS[:4]), HOT_MOVIE) for _ in range(len(found) // 2)]
     found += [rated(5, movie) for movie in MOVIES]
-    found += [rated(user, movie) for user, movie in [(900, 800), (901, 800), (901, 801), (902, 902)]]
+    islands = [(900, 800), (901, 800), (901, 801), (902, 902)]
+    found += [rated(user, movie) for user, movie in islands]
     new_year, microsecond = _utc(2024, 1, 1), timedelta(microseconds=1)
     for stars in [None, NAN, NAN, INF, -INF, 0.0, -1.0, 3.75, 10.0]:
         found += [(1, 2, stars, new_year, new_year), (3, 4, stars, None, new_year - microsecond)]
@@ -155,7 +156,7 @@ def _as_files(lines: list[str], suffix: str) -> list[tuple]:
     """Five files, of which one has a gap in its numbers. CSV files start with an odd header."""
     third = len(lines) // 3
     files = {
-        f"z first.{suffix}": ["﻿header", *lines[:third]],
+        f"z first.{suffix}": ["\ufeffheader", *lines[:third]],
         f"_é+50%*/x@1.{suffix}": ["", *lines[third : 2 * third]],
         "no suffix": [lines[0], *lines[2 * third :]],
         f"blank.{suffix}": ["header", ""],

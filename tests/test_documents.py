@@ -14,7 +14,8 @@ def documents(spark, texts):
 
 def test_only_exactly_one_strict_json_object_is_readable(spark):
     readable = ["{}", ' \t{"a": [1, {"b": null}]}\n']
-    broken = ['{"a":1}{"a":1}', '{"a":1},2', '{"a":1}] x', "{'a':1}", '{"a":NaN}', '{"a":1,}', "null"]
+    broken = ['{"a":1}{"a":1}', '{"a":1},2', '{"a":1}] x']
+    broken += ["{'a':1}", '{"a":NaN}', '{"a":1,}', "null"]
     found = parse_documents(documents(spark, readable + broken)).filter("readable")
     assert rows(found, "doc") == sorted((text,) for text in readable)
 

@@ -64,7 +64,7 @@ def test_components_of_the_odd_tables(spark, odd_dir, either_size):
 
 
 def test_long_chains_are_joined_although_no_task_sees_them_whole(spark, monkeypatch):
-    monkeypatch.setattr("reelrank.operators.components.LINKS_PER_CONTRACTION", 1)
+    monkeypatch.setattr("reelrank.operators.components.LINKS_IN_MEMORY", 1)
     movies = random.Random(0).sample(range(10_000), 600)
     links = [(user, movies[user + end], 3.0) for user in range(599) for end in (0, 1) if user != 99]
     chains = pd.DataFrame(links, columns=["userid", "movieid", "rating"])

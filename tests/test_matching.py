@@ -49,7 +49,7 @@ def share_of_good_matches(found, queries, candidates, exclude_self=False):
     lowest=st.sampled_from([-2, 0]),
     decimals=st.sampled_from([None, 9]),
 )
-def test_kernel_agrees_with_a_full_sort_despite_ties(seed, count, k, barred_share, lowest, decimals):
+def test_kernel_equals_a_full_sort_despite_ties(seed, count, k, barred_share, lowest, decimals):
     dice = np.random.default_rng(seed)
     queries = dice.integers(-2, 3, (30, 3)).astype(float)
     candidates = dice.integers(lowest, 3, (count, 3)) * dice.choice([0.25, 1, 4], (count, 1))

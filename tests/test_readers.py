@@ -21,8 +21,8 @@ def test_csv_titles_are_unquoted_and_genres_are_lists(spark, tmp_path):
 
 
 def test_dat_titles_run_to_the_last_delimiter(spark, tmp_path):
-    lines = '2::Café::Comedy\r\n3::"Quoted" (1980)::Drama\n\n4::A::B::War\n5::"Whole"::War\n6::::War'
-    delivery = read_movies(spark, put(tmp_path / "m.dat", lines.encode("latin-1")), strict=True)
+    text = '2::Café::Comedy\r\n3::"Quoted" (1980)::Drama\n\n4::A::B::War\n5::"Whole"::War\n6::::War'
+    delivery = read_movies(spark, put(tmp_path / "m.dat", text.encode("latin-1")), strict=True)
     titles = [title for _, title, _ in rows(delivery.rows)]
     assert titles == ["Café", '"Quoted" (1980)', "A::B", "Whole", ""]
 

@@ -29,8 +29,9 @@ QUICK = Recommender(k=2, als=AlsSettings(rank=2, iterations=2))
 
 def check_picks(found, users, movies, seen=None, tolerance=0.05):
     """The picks fill the same places as the plain model's, and score nearly the same in it."""
-    found = found.sort_values(["userid", "place"], ignore_index=True)
-    wanted = plain.top_picks(users, movies, seen).sort_values(["userid", "place"], ignore_index=True)
+    key = ["userid", "place"]
+    found = found.sort_values(key, ignore_index=True)
+    wanted = plain.top_picks(users, movies, seen).sort_values(key, ignore_index=True)
     assert list(zip(found.userid, found.place)) == list(zip(wanted.userid, wanted.place))
     assert not found.duplicated(["userid", "movieid"]).any()
     assert found.groupby("userid").rating.is_monotonic_decreasing.all()
