@@ -32,6 +32,11 @@ def is_on_scale(rating: str = "rating") -> Column:
     return stars.between(LOWEST_STARS, HIGHEST_STARS) & (stars % STAR_STEP == 0)
 
 
+def hash_fraction(key: str, seed: int = 0) -> Column:
+    """A number from 0 to 1 that looks random and depends only on the key and the seed."""
+    return F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5
+
+
 def _pair_digest(seed: int) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), "userid", "movieid"))
 

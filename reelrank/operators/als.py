@@ -7,14 +7,15 @@ from functools import cached_property
 from math import isqrt
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.functions.ratings import DEFAULT_SEED, is_finite
+from reelrank.functions.ratings import DEFAULT_SEED
 from reelrank.kernels.least_squares import Ridge
 from reelrank.operators.counters import rated_pairs
 from reelrank.operators.factors import DEFAULT_RANK, FactorModel
+from reelrank.operators.id_codes import MOST_CODED_IDS, IdCodes
 from reelrank.operators.joins import Lookup
 from reelrank.operators.least_squares import (
     BroadcastSteps,
@@ -25,6 +26,7 @@ from reelrank.operators.least_squares import (
     unit_pairs,
     user_blocks,
 )
+from reelrank.operators.splits import counted_ratings
 from reelrank.runtime import checkpoint, empty_frame, map_concurrently, measured_checkpoint, parts
 
 # Spark ML cuts the ratings into a square grid. Its size follows from the rows and never from the
@@ -33,10 +35,6 @@ RATINGS_PER_CELL = 12_000
 LARGEST_BLOCK = 20_000_000
 # An id with fewer ratings than this never counts as hot, whatever its share.
 HOT_ID_RATINGS = 250_000
-MOST_CODED_IDS = 2**30
-
-_LARGEST_PLAIN_ID = 2**31 - 1
-_CODE_BUCKETS = 4093
 
 
 @dataclass(frozen=True)
@@ -69,10 +67,13 @@ def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMode
 
 
 class TrainingSet:
-    """Ratings that were read and measured once, for any number of fits."""
+    """Ratings that were read and measured once, for any number of fits.
+
+    For implicit feedback they must be distinct pairs with a rating of 1, as `fit` makes them.
+    """
 
     def __init__(self, ratings: DataFrame):
-        counted = ratings.filter(is_finite("rating")).select("userid", "movieid", "rating")
+        counted = counted_ratings(ratings).select("userid", "movieid", "rating")
         self.ratings, size = measured_checkpoint(counted, mean=F.avg("rating"))
         self.rows: int = size["rows"]
         self.mean: float | None = size["mean"]
@@ -138,9 +139,8 @@ class TrainingSet:
         return user_blocks((explicit_pairs if is_hot else unit_pairs)(self.ratings), self.rows)
 
     @cached_property
-    def _codes(self) -> Lookup:
-        ids = self._counts.selectExpr("coalesce(userid, movieid) AS id")
-        return Lookup(_codes_of_wide_ids(ids), "id")
+    def _codes(self) -> IdCodes:
+        return IdCodes(self._counts.select(F.coalesce("userid", "movieid")))
 
     def _fit_with_spark_ml(self, settings: AlsSettings, blocks: int) -> list[DataFrame]:
         estimator = ALS(
@@ -154,41 +154,21 @@ class TrainingSet:
         if settings.confidence is not None:
             estimator.setImplicitPrefs(True).setAlpha(settings.confidence - 1)
         with self._preparing:
-            to_code, to_id = self._codes, self._codes.keyed_by("code")
-        coded = _translate(_translate(self.ratings, "userid", to_code), "movieid", to_code)
-        fitted = estimator.fit(coded)
+            codes = self._codes
+        fitted = estimator.fit(codes.encode(codes.encode(self.ratings, "userid"), "movieid"))
         return [
-            _translate(fitted.userFactors.toDF("userid", "features"), "userid", to_id),
-            _translate(fitted.itemFactors.toDF("movieid", "features"), "movieid", to_id),
+            codes.decode(fitted.userFactors.toDF("userid", "features"), "userid"),
+            codes.decode(fitted.itemFactors.toDF("movieid", "features"), "movieid"),
         ]
 
 
-def _codes_of_wide_ids(ids: DataFrame) -> DataFrame:
-    """A negative 32-bit `code` for each `id` that Spark ML cannot take as it is.
-
-    Ids are numbered inside hash buckets, which is repeatable and needs no global sort.
-    """
-    wide = ids.filter(~F.col("id").between(0, _LARGEST_PLAIN_ID))
-    bucket = F.pmod(F.xxhash64("id"), F.lit(_CODE_BUCKETS))
-    number = F.dense_rank().over(Window.partitionBy(bucket).orderBy("id"))
-    return wide.select("id", (bucket - number * _CODE_BUCKETS).alias("code")).distinct()
-
-
-def _translate(frame: DataFrame, column: str, dictionary: Lookup) -> DataFrame:
-    """Replace the values of `column` that a two-column dictionary lists, and keep the others."""
-    (source,) = dictionary.keys
-    (target,) = set(dictionary.table.columns) - {source}
-    found = dictionary.join(frame.withColumn(source, F.col(column).cast("bigint")), "left")
-    return found.withColumn(column, F.coalesce(target, source)).select(*frame.columns)
-
-
 def fold_in(model: FactorModel, ratings: DataFrame, regularization: float) -> FactorModel:
     """Vectors for the users and movies that `model` lacks, from its vectors on the other side.
 
     Each new vector comes with the number of `ratings` it rests on. New vectors never feed each
     other.
     """
-    rows = unit_pairs(ratings.filter(is_finite("rating")))
+    rows = unit_pairs(counted_ratings(ratings))
 
     def newcomers(saved: DataFrame, other_side: DataFrame) -> DataFrame:
         key = saved.columns[0]

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.ratings import hash_fraction
 from reelrank.kernels.arrays import as_lists, as_matrix
 from reelrank.kernels.matching import nearest_pivots
 from reelrank.operators.matching import best_matches, best_of_pools
@@ -32,19 +33,18 @@ def shortlist_matches(
     grows until that share is small enough.
     """
     candidate_id = candidates.columns[0]
-    size = TRIAL_QUERIES
+    share = TRIAL_QUERIES / max(queries.count(), 1)
     while True:
-        trial, asked = measured_checkpoint(_sample(queries, size))
-        picks = best_matches(trial, candidates, k)
-        if asked["rows"] < size:
+        picks = best_matches(_sample(queries, share), candidates, k)
+        if share >= 1:
             return picks
         winners, tally = measured_checkpoint(
             picks.groupBy(candidate_id).count(),
             missed=F.try_divide(F.count_if(F.col("count") == 1), F.sum("count")),
         )
-        if (tally["missed"] or 0) <= 1 - recall:
+        if tally["rows"] and tally["missed"] <= 1 - recall:
             break
-        size *= 4
+        share *= 4
     shortlist = candidates.join(winners, candidate_id, "semi")
     if tally["rows"] > LONGEST_SHORTLIST:
         return cell_matches(queries, shortlist, k, recall)
@@ -69,16 +69,18 @@ def cell_matches(
     distinct = top_per_group(keyed, ["key", "features"], [candidate_id], k + 1)
     candidates, size = measured_checkpoint(distinct.select(candidate_id, "features"))
     cells = min(size["rows"] // SMALLEST_CELL, 4 * math.isqrt(size["rows"]), MOST_CELLS)
-    if cells <= k + 1:
+    sampled = _sample(candidates, cells / max(size["rows"], 1), seed=1).toArrow()
+    if len(sampled) <= k + 1:
         return best_matches(queries, candidates, k, exclude_self=exclude_self)
 
-    pivots = _directions(as_matrix(_sample(candidates, cells).toArrow()["features"]))
+    pivots = _directions(as_matrix(sampled["features"]))
     placed, used = measured_checkpoint(
         candidates.withColumn("cell", _nearest(pivots, np.arange(len(pivots)), 1)[0]),
         cells=F.collect_set("cell"),
     )
-    occupied, queries = np.sort(used["cells"]), checkpoint(queries.repartition(query_id))
-    trial = checkpoint(_sample(queries, CALIBRATION_QUERIES))
+    occupied = np.sort(used["cells"])
+    queries, asked = measured_checkpoint(queries.repartition(query_id))
+    trial = checkpoint(_sample(queries, CALIBRATION_QUERIES / max(asked["rows"], 1)))
     truth = best_matches(trial, candidates, k, exclude_self=exclude_self)
     truth = truth.join(trial, query_id).join(placed.drop("features"), candidate_id)
     needed = _visits_needed(truth.select("features", "cell").toArrow(), pivots, recall)
@@ -89,9 +91,9 @@ def cell_matches(
     return best_of_pools(visiting, placed, k, "cell", exclude_self)
 
 
-def _sample(vectors: DataFrame, size: int) -> DataFrame:
-    """The `size` rows whose ids hash lowest: the same rows on every run."""
-    return vectors.orderBy(F.xxhash64(F.lit(size), vectors.columns[0])).limit(size)
+def _sample(vectors: DataFrame, share: float, seed: int = 0) -> DataFrame:
+    """About that share of the rows, chosen by id: the same rows on every run."""
+    return vectors.filter(hash_fraction(vectors.columns[0], seed) <= share)
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.ratings import hash_fraction
 from reelrank.functions.vectors import at_precision
 from reelrank.kernels.overlap import (
     TILE_COLUMNS,
@@ -59,9 +60,8 @@ def overlapping_audiences(
     has a standard error below 0.02; audiences that fit the sketch are compared exactly.
     """
     pairs = checkpoint(rated_pairs(ratings))
-    user_hash = F.xxhash64("userid") / 2.0**64 + 0.5
     sized = Lookup(_audiences_of(pairs, min_raters), "movieid").join(pairs)
-    sketches = checkpoint(sized.filter(user_hash * F.col("raters") <= sketch_size))
+    sketches = checkpoint(sized.filter(hash_fraction("userid") * F.col("raters") <= sketch_size))
     movies = sketches.groupBy("movieid", "raters").agg(F.count("*").alias("counted"))
     select = partial(strong_overlaps, min_overlap=min_overlap)
     schema = "movieid bigint, other_id bigint, overlap double"
@@ -96,21 +96,17 @@ def _by_share(work: DataFrame, tiles: int, shares: int) -> DataFrame:
 def _tile_chunks(pairs: DataFrame, movies: DataFrame, blocks: int, chunks: int) -> DataFrame:
     """One row per tile and chunk of users, with the movies and members of the tile's two blocks."""
     slot = F.row_number().over(Window.partitionBy("block").orderBy("movieid")) - 1
-    places = Lookup(
-        movies.withColumn("block", F.pmod(F.hash("movieid"), F.lit(blocks))).withColumn(
-            "slot", slot.cast("smallint")
-        ),
-        "movieid",
-    )
-    directory = places.table.groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct(*Block._fields))).alias("movies")
-    )
-    cells = checkpoint(
+    blocked = movies.withColumn("block", F.pmod(F.hash("movieid"), F.lit(blocks)))
+    places = Lookup(blocked.withColumn("slot", slot.cast("smallint")), "movieid")
+    members = (
         places.join(pairs.select("userid", "movieid"))
         .groupBy("block", F.pmod(F.hash("userid"), F.lit(chunks)).alias("chunk"))
         .agg(F.collect_list(F.struct("userid", "slot")).alias("members"))
-        .join(directory, "block")
-        .select("chunk", "block", "movies", "members.userid", "members.slot")
+    )
+    by_slot = F.sort_array(F.collect_list(F.struct(*Block._fields)))
+    directory = Lookup(places.table.groupBy("block").agg(by_slot.alias("movies")), "block")
+    cells = checkpoint(
+        directory.join(members).select("chunk", "block", "movies", "members.userid", "members.slot")
     )
     left = cells.toDF("chunk", "left_block", "left_movies", "left_users", "left_slots")
     right = cells.toDF("chunk", "right_block", "right_movies", "right_users", "right_slots")

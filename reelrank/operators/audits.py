@@ -7,7 +7,8 @@ from reelrank.functions.movies import KNOWN_GENRES, NO_GENRES, release_year
 from reelrank.functions.ratings import is_finite, is_on_scale
 from reelrank.functions.utc import MICROS_PER_HOUR, micros_between, utc_month
 from reelrank.operators.catalog import with_listed
-from reelrank.operators.counters import movie_totals
+from reelrank.operators.counters import movie_totals, rating_totals
+from reelrank.operators.splits import counted_ratings
 
 
 def rating_faults(ratings: DataFrame, movies: DataFrame, late_hours: int = 48) -> DataFrame:
@@ -57,3 +58,25 @@ def catalog_faults(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         .select("movieid", F.explode(shown).alias("problem"), "ratings")
         .fillna(0, ["ratings"])
     )
+
+
+def repeat_impact(ratings: DataFrame) -> DataFrame:
+    """For each movie that someone rated more than once, what the repeats do to its mean.
+
+    Counters and training count every row, so a few accounts can lift or sink a movie. `fair_mean`
+    gives each rater one vote, the mean of their own ratings.
+    """
+    return (
+        rating_totals(counted_ratings(ratings), "movieid", "userid")
+        .groupBy("movieid")
+        .agg(
+            F.expr("sum(ratings) AS ratings"),
+            F.expr("count(*) AS raters"),
+            F.expr("count_if(ratings > 1) AS repeaters"),
+            F.expr("max(ratings) AS most_by_one"),
+            F.expr("sum(total_rating) / sum(ratings) AS mean_rating"),
+            F.expr("avg(total_rating / ratings) AS fair_mean"),
+        )
+        .filter("repeaters > 0")
+        .withColumn("inflation", F.col("mean_rating") - F.col("fair_mean"))
+    )

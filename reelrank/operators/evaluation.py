@@ -8,13 +8,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.ratings import fold_of, is_liked
+from reelrank.functions.ratings import fold_of
 from reelrank.functions.utc import in_year, year_start
-from reelrank.operators.als import AlsSettings, TrainingSet, fit
-from reelrank.operators.counters import audiences_of_pairs, rated_pairs
-from reelrank.operators.factors import DEFAULT_LIST_LENGTH, FactorModel
+from reelrank.operators.als import AlsSettings, TrainingSet
+from reelrank.operators.factors import FactorModel
 from reelrank.operators.joins import Lookup
-from reelrank.operators.popularity import popular_picks
 from reelrank.operators.splits import counted_ratings, mark_training, split
 from reelrank.operators.stacking import stack
 from reelrank.runtime import checkpoint, map_concurrently
@@ -159,45 +157,3 @@ def _end_to_end(tables: list[DataFrame]) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("number", "features"))).getField("features")
     numbered = stack("number", dict(enumerate(tables)))
     return numbered.groupBy(tables[0].columns[0]).agg(F.flatten(in_order).alias("features"))
-
-
-def ranking_quality(
-    ratings: DataFrame, k: int = DEFAULT_LIST_LENGTH, settings: AlsSettings = AlsSettings()
-) -> DataFrame:
-    """How many held-out favourites the model's lists find, next to a most-popular list.
-
-    Users take part if they liked a held-out movie that the model knows. Both kinds of list leave
-    out what the user rated in training.
-    """
-    train, held_out = split(ratings, settings.seed)
-    model = fit(train, settings)
-    seen = checkpoint(rated_pairs(train))
-    relevant = checkpoint(rated_pairs(model.score(held_out.filter(is_liked()))))
-    tested = relevant.groupBy("userid").agg(F.count("*").alias("relevant"))
-    tested_model = replace(model, users=model.users.join(tested, "userid", "semi"))
-    lists = {
-        "als": tested_model.recommend(k, exclude=seen),
-        "popular": popular_picks(tested, audiences_of_pairs(seen), seen, k),
-    }
-    per_user = tested
-    for name, picks in lists.items():
-        hits = picks.join(relevant, ["userid", "movieid"], "semi").groupBy("userid")
-        found = F.expr(f"struct(count(*) AS hits, sum(1 / log2(place + 1)) AS gain) AS {name}")
-        per_user = per_user.join(hits.agg(found), "userid", "left")
-
-    ideal = f"aggregate(sequence(1, least(relevant, {k})), 0D, (sum, n) -> sum + 1 / log2(n + 1))"
-    metrics = {
-        "precision": f"{{list}}.hits / {k}",
-        "recall": "{list}.hits / relevant",
-        "hit_rate": "sign({list}.hits)",
-        "ndcg": f"{{list}}.gain / {ideal}",
-    }
-
-    def averages(metric: str) -> Column:
-        means = [
-            F.expr(f"avg(coalesce({metrics[metric].format(list=name)}, 0)) AS {name}")
-            for name in lists
-        ]
-        return F.struct(F.lit(metric).alias("metric"), F.count("*").alias("users"), *means)
-
-    return per_user.agg(F.array(*map(averages, metrics)).alias("rows")).select(F.inline("rows"))

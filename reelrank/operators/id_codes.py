@@ -1,0 +1,36 @@
+"""64-bit ids as the 32-bit ones that Spark ML takes, and back."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelrank.operators.joins import Lookup
+
+# Half of the negative 32-bit numbers, which leaves room for buckets of unequal size.
+MOST_CODED_IDS = 2**30
+
+_LARGEST_PLAIN_ID = 2**31 - 1
+_BUCKETS = 4093
+
+
+class IdCodes:
+    """An id that fits is its own code; the others get negative codes, so only they need a table.
+
+    They are numbered inside hash buckets, which is repeatable and needs no global sort.
+    """
+
+    def __init__(self, ids: DataFrame):
+        wide = ids.toDF("id").filter(~F.col("id").between(0, _LARGEST_PLAIN_ID))
+        bucket = F.pmod(F.xxhash64("id"), F.lit(_BUCKETS))
+        number = F.dense_rank().over(Window.partitionBy(bucket).orderBy("id"))
+        self._by_id = Lookup(wide.withColumn("code", bucket - number * _BUCKETS).distinct(), "id")
+
+    def encode(self, frame: DataFrame, column: str) -> DataFrame:
+        return self._translate(frame, column, "id", "code")
+
+    def decode(self, frame: DataFrame, column: str) -> DataFrame:
+        return self._translate(frame, column, "code", "id")
+
+    def _translate(self, frame: DataFrame, column: str, source: str, target: str) -> DataFrame:
+        keyed = frame.withColumn(source, F.col(column).cast("bigint"))
+        found = self._by_id.keyed_by(source).join(keyed, "left")
+        return found.withColumn(column, F.coalesce(target, source)).select(*frame.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import HIGHEST_STARS, LOWEST_STARS, is_liked
 from reelrank.functions.utc import MICROS_PER_DAY, micros_between
-from reelrank.operators.catalog import catalog_ids, movie_genres, with_listed
+from reelrank.operators.catalog import catalog_ids, movie_genres, with_genre, with_listed
 from reelrank.operators.counters import audiences
 from reelrank.operators.factors import DEFAULT_LIST_LENGTH
 from reelrank.operators.joins import Lookup
@@ -190,3 +190,27 @@ def uptake(lists: DataFrame, ratings: DataFrame, days: int = 180) -> DataFrame:
         .withColumn("uptake", F.try_divide("rated", "fresh"))
         .select("run_at", "place", "picks", "fresh", "rated", "liked", "uptake")
     )
+
+
+def diversity(lists: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per run, over the lists with a pick: how many genres a list spans and how novel picks are.
+
+    A pick's novelty is the self-information, in bits, of a user having rated it (Zhou et al.,
+    2010). Picks that nobody rated have none.
+    """
+    picks = checkpoint(picks_of(lists).drop("place"))
+    spans = (
+        with_genre(picks, movies)
+        .groupBy("run_at")
+        .agg(F.count_distinct("userid", "genre").alias("genres"))
+    )
+    users = ratings.agg(F.count_distinct("userid")).scalar()
+    bits = audiences(ratings).select("movieid", F.log2(users / F.col("raters")).alias("bits"))
+    return (
+        Lookup(bits, "movieid")
+        .join(picks, "left")
+        .groupBy("run_at")
+        .agg(F.count_distinct("userid").alias("lists"), F.avg("bits").alias("novelty"))
+        .join(spans, "run_at", "left")
+        .selectExpr("run_at", "lists", "coalesce(genres, 0) / lists AS genres_per_list", "novelty")
+    )

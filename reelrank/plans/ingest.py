@@ -123,6 +123,8 @@ def load_clean_files(store: Store, ratings_path: str) -> None:
         loaded = log.filter((F.col("format") == file_format) & (F.col("status") == "loaded"))
         delivery = cleanup.enter_context(read_ratings(store.spark, ratings_path, skip=loaded))
         verdicts = Lookup(_verdicts(delivery, file_format), "file_name")
+        if not verdicts.rows:
+            return
         others = log.join(verdicts.table, ["format", "file_name"], "anti")
         update.replace("file_log", others.union(verdicts.table))
         add_ratings(update, verdicts.join(delivery.lines).filter("status = 'loaded'"))

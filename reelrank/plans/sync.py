@@ -1,4 +1,4 @@
-"""Counting and recommending in place, inside a document database."""
+"""Loading, counting and recommending inside a document database."""
 
 import time
 
@@ -10,6 +10,7 @@ from reelrank.operators.joins import Lookup
 from reelrank.plans.recommend import Recommender
 from reelrank.runtime import checkpoint
 from reelrank.sources.database import DocumentDatabase
+from reelrank.sources.delimited import read_movies, read_ratings
 from reelrank.sources.documents import Collections
 
 # The result collections of a sync, with their fields besides `_id` and `sync`.
@@ -22,6 +23,24 @@ WRITTEN_COLLECTIONS = {
 }
 
 
+def load_into_database(
+    database: DocumentDatabase, movies_path: str, ratings_path: str, load_id: str
+) -> None:
+    """Add delivered files to the collections `movies` and `ratings`; `sync_database` counts them.
+
+    A document's `_id` names the load, file and line it came from, so in a live database a rerun
+    adds nothing.
+    """
+    sync, line = time.time_ns() // 1000, ["load_id", "file_name", "line_no"]
+    readers = {"movies": (read_movies, movies_path), "ratings": (read_ratings, ratings_path)}
+    for collection, (read, path) in readers.items():
+        with read(database.spark, path) as delivery:
+            rows = delivery.lines.filter("reason IS NULL").drop("reason", "content")
+            database.upsert(collection, rows.withColumn("load_id", F.lit(load_id)), line, sync)
+            rejects = delivery.rejects.withColumn("load_id", F.lit(load_id))
+            database.upsert("quarantined_lines", rejects, ["source", *line], sync)
+
+
 def sync_database(database: DocumentDatabase, recommender: Recommender = Recommender()) -> None:
     """Read `movies` and `ratings`, and write back genres, counters and recommendations.
 

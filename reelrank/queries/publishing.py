@@ -78,3 +78,8 @@ def recommendation_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and place: how often users went on to rate and like what they were shown."""
     return monitoring.uptake(*read_tables(spark, data_dir, "past_lists", "ratings"))
+
+
+def recommendation_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: how many genres a list spans, and how far its picks are from the mainstream."""
+    return monitoring.diversity(*read_tables(spark, data_dir, "past_lists", "movies", "ratings"))

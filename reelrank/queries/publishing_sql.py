@@ -126,3 +126,16 @@ SELECT run_at, place, count(*) AS picks, count(*) FILTER (WHERE is_fresh) AS fre
        rated / nullif(fresh, 0) AS uptake
 FROM outcomes GROUP BY run_at, place
 """
+
+DIVERSITY = f"""
+WITH {_PUBLISHED},
+spans AS (
+    SELECT run_at, count(DISTINCT genre) AS n
+    FROM picked LEFT JOIN {GENRES} USING (movieid) GROUP BY run_at, userid),
+chances AS (
+    SELECT movieid, count(*) / (SELECT count(DISTINCT userid) FROM ratings) AS chance
+    FROM {PAIRS} GROUP BY movieid)
+SELECT * FROM (SELECT run_at, count(*) AS lists, avg(n) AS genres_per_list FROM spans GROUP BY ALL)
+JOIN (SELECT run_at, avg(-log2(chance)) AS novelty
+      FROM picked LEFT JOIN chances USING (movieid) GROUP BY ALL) USING (run_at)
+"""

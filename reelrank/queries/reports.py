@@ -18,6 +18,11 @@ def audit_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.catalog_faults(*read_tables(spark, data_dir, "movies", "ratings"))
 
 
+def repeat_rating_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far accounts that rate a movie again and again have moved its mean."""
+    return audits.repeat_impact(read_table(spark, data_dir, "ratings"))
+
+
 def rating_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, density, time span and skew of the ratings, to read before training."""
     return statistics.matrix_profile(read_table(spark, data_dir, "ratings"))

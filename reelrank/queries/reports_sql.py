@@ -41,6 +41,15 @@ FROM problems
 LEFT JOIN (SELECT movieid, count(*) AS n FROM ratings GROUP BY movieid) USING (movieid)
 """
 
+REPEAT_IMPACT = f"""
+SELECT movieid, count(*) AS ratings, count(DISTINCT userid) AS raters,
+       count(DISTINCT userid) FILTER (WHERE n > 1) AS repeaters, max(n) AS most_by_one,
+       avg(rating) AS mean_rating, sum(rating / n) / raters AS fair_mean,
+       mean_rating - fair_mean AS inflation
+FROM (SELECT *, count(*) OVER (PARTITION BY userid, movieid) AS n FROM {COUNTED})
+GROUP BY movieid HAVING repeaters > 0
+"""
+
 MATRIX_PROFILE = f"""
 SELECT count(*) AS ratings, count(DISTINCT userid) AS users, count(DISTINCT movieid) AS movies,
        count(DISTINCT (userid, movieid)) AS pairs,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import evaluation
 from reelrank.operators.als import fit
+from reelrank.operators.list_quality import ranking_quality, seed_stability
 from reelrank.operators.matrix import biases
 from reelrank.operators.splits import mark_training, split, without_cold_start
 from reelrank.plans.models import extend_model, warm_start
@@ -59,7 +60,12 @@ def als_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, hit rate and NDCG of the model's top five and of a most-popular list."""
-    return evaluation.ranking_quality(_ratings(spark, data_dir))
+    return ranking_quality(_ratings(spark, data_dir))
+
+
+def als_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of their five picks users keep when the same ratings are fitted from a new start."""
+    return seed_stability(_ratings(spark, data_dir))
 
 
 def als_convergence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,15 +148,16 @@ def read_ratings(
     """
     layout, scan = RATING_LAYOUTS[detect_format(spark, path)], scan_lines(spark.read, path)
     if skip is not None and not skip.isEmpty():
-        scan = _without_files(scan, skip)
+        scan = scan.filter(F.col("uri").isin(_other_files(spark, path, skip)))
     return _checked(Delivery.from_scan(scan, layout), strict)
 
 
-def _without_files(scan: DataFrame, skip: DataFrame) -> DataFrame:
-    """Narrow the scan's own listing of files, which Spark already holds in one place."""
-    listed = scan.sparkSession.createDataFrame(scan.inputFiles(), "string").toDF("uri")
-    pending = listed.join(skip, file_name_of(listed.uri) == skip.file_name, "anti")
-    return scan.filter(F.col("uri").isin([uri for (uri,) in pending.collect()]))
+def _other_files(spark: SparkSession, path: str, skip: DataFrame) -> list[str]:
+    """The URIs of the files not named in `skip`: never more than Spark lists to plan the scan."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    listed = files.selectExpr("_metadata.file_path AS uri")
+    others = listed.join(skip, file_name_of(listed.uri) == skip.file_name, "anti")
+    return [uri for (uri,) in others.collect()]
 
 
 def _checked(delivery: Delivery, strict: bool) -> Delivery:

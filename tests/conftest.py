@@ -22,7 +22,9 @@ def spark(tmp_path_factory):
     """A session far from UTC, so that any dependence on the time zone shows."""
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
+            "spark.default.parallelism": "4",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from reelrank.operators.audiences import overlapping_audiences
@@ -104,7 +105,7 @@ def test_large_audiences_are_estimated_closely(spark):
     pairs = [(user + start, n) for n, (start, size) in enumerate(spans) for user in range(size)]
     ratings = pd.DataFrame(pairs, columns=["userid", "movieid"])
     truth = plain_overlaps(ratings)
-    estimates = overlapping_audiences(spark.createDataFrame(ratings)).collect()
+    estimates = overlapping_audiences(spark.createDataFrame(pa.table(ratings))).collect()
     found = {(a, b): overlap for a, b, overlap in estimates}
     strong = [pair for pair, overlap in truth.items() if overlap >= 0.25]
     assert sum(pair in found for pair in strong) >= 0.95 * len(strong) > 20

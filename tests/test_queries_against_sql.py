@@ -1,5 +1,7 @@
 """Each query that SQL can state returns exactly what DuckDB computes from the same tables."""
 
+from functools import partial
+
 import pytest
 
 from reelrank.queries import (
@@ -22,6 +24,7 @@ from reelrank.queries import (
     upkeep,
     upkeep_sql,
 )
+from reelrank.runtime import map_concurrently
 from tests.compare import assert_same_table, run_sql
 
 SQL_OF = {
@@ -52,6 +55,7 @@ SQL_OF = {
     upkeep.repair_repeated_loads: upkeep_sql.REPAIRED_COUNTERS,
     reports.audit_ratings: reports_sql.RATING_FAULTS,
     reports.audit_catalog: reports_sql.CATALOG_FAULTS,
+    reports.repeat_rating_impact: reports_sql.REPEAT_IMPACT,
     reports.rating_matrix_profile: reports_sql.MATRIX_PROFILE,
     reports.movie_rating_summary: reports_sql.MOVIE_SUMMARIES,
     reports.genre_rating_stats: reports_sql.GENRE_PERIODS,
@@ -82,6 +86,7 @@ SQL_OF = {
     publishing.recommendation_genre_mix: publishing_sql.GENRE_MIX,
     publishing.recommendation_churn: publishing_sql.CHURN,
     publishing.recommendation_uptake: publishing_sql.UPTAKE,
+    publishing.recommendation_diversity: publishing_sql.DIVERSITY,
     streams.stream_catalog_genres: streams_sql.CATALOG_GENRES,
     streams.stream_current_movie_totals: streams_sql.CURRENT_TOTALS,
     streams.stream_trending_movies: streams_sql.WEEKLY_CHARTS,
@@ -119,10 +124,9 @@ def check(spark, query, data_dir):
     assert_same_table(query(spark, data_dir).toArrow(), run_sql(data_dir, SQL_OF[query]))
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir", "empty_dir"])
 @pytest.mark.parametrize("query", SQL_OF, ids=name_of)
-def test_query_matches_sql(spark, query, tables, request):
-    check(spark, query, request.getfixturevalue(tables))
+def test_query_matches_sql(spark, query, odd_dir, small_dir, empty_dir):
+    map_concurrently(spark, partial(check, spark, query), [odd_dir, small_dir, empty_dir])
 
 
 @pytest.mark.parametrize("query", WITH_LARGE_SCALE_PATH, ids=name_of)

@@ -15,7 +15,7 @@ from reelrank.operators.als import AlsSettings
 from reelrank.operators.lists import flatten
 from reelrank.plans import recommend as job
 from reelrank.plans.recommend import Recommender
-from reelrank.plans.sync import WRITTEN_COLLECTIONS, sync_database
+from reelrank.plans.sync import WRITTEN_COLLECTIONS, load_into_database, sync_database
 from reelrank.queries import reading_sql, recommending, streams
 from reelrank.queries.inputs import delivered_files, restored_database, saved_model, store_of
 from reelrank.sources.database import DocumentDatabase
@@ -23,6 +23,7 @@ from reelrank.sources.store import Store
 from reelrank.sources.tables import read_table
 from tests import brute_force as plain
 from tests.compare import rows, run_sql
+from tests.files import MOVIES_CSV, RATINGS_CSV, put
 
 QUICK = Recommender(k=2, als=AlsSettings(rank=2, iterations=2))
 
@@ -217,6 +218,15 @@ def test_sync_through_a_connector_replaces_documents_by_id(spark, tmp_path):
     assert list(stored("quarantine", "reason").values()) == ["incomplete"]
 
 
+def test_delivered_files_can_be_loaded_into_a_database(spark, tmp_path):
+    database = DocumentDatabase(spark, "json", {"path": f"{tmp_path}/{{collection}}"})
+    paths = put(tmp_path / "movies.csv", MOVIES_CSV), put(tmp_path / "ratings.csv", RATINGS_CSV)
+    load_into_database(database, *paths, load_id="first")
+    sync_database(database, QUICK)
+    assert rows(database.latest("movies", "movieid int"))[0] == ("first:movies.csv:2", 1)
+    assert rows(database.latest("users", "ratings int")) == [("1", 2), ("2", 3), ("3", 1)]
+
+
 def test_sync_query_returns_every_written_collection(spark, odd_dir):
     written = recommending.sync_document_database(spark, odd_dir).toPandas()
     assert set(written.collection_name) == set(WRITTEN_COLLECTIONS)

@@ -1,5 +1,7 @@
 """Fitted models are compared with a plain NumPy fit from another random start."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -184,6 +186,14 @@ def test_ranking_quality(spark, medium_dir, parts, plain_model):
             assert found[metric][name] == pytest.approx(mean, abs=tolerance)
 
 
+def test_seed_stability_counts_the_picks_that_two_fits_share(spark, odd_dir):
+    train, _ = split(read_table(spark, odd_dir, "ratings"))
+    models = (sides(fit(train, AlsSettings(seed=seed)).coordinates()) for seed in (42, 43))
+    first, second = (plain.rated_by(plain.top_picks(*model)) for model in models)
+    wanted = Counter(len(first[user] & second[user]) for user in first)
+    assert dict(rows(training.als_seed_stability(spark, odd_dir), "kept", "users")) == wanted
+
+
 def test_convergence(spark, medium_dir, parts, plain_model):
     train, held_out = parts
     found = training.als_convergence(spark, medium_dir).toPandas().sort_values("iteration")
@@ -247,8 +257,8 @@ def test_extending_a_model_leaves_saved_vectors_alone(spark, odd_dir, store):
     stored = load_model(store)
     for side in ("users", "movies"):
         old, new, both = (getattr(model, side) for model in (saved, added, stored))
-        rounded = new.drop("ratings").withColumn("features", F.col("features").cast("array<float>"))
-        assert rows(both) == rows(old.union(rounded))
+        single = new.drop("ratings").withColumn("features", F.col("features").cast("array<float>"))
+        assert rows(both) == rows(old.union(single))
 
 
 @pytest.mark.parametrize(
