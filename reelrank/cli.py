@@ -1,7 +1,9 @@
 """The command line: `python -m reelrank <command>`."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import SparkSession
 
@@ -9,20 +11,26 @@ from reelrank.operators.als import AlsSettings
 from reelrank.plans.ingest import load_clean_files, load_delivery
 from reelrank.plans.maintenance import remove_copied_ratings, upsert_movies
 from reelrank.plans.recommend import Recommender, recommend
+from reelrank.plans.sync import load_into_database, sync_database
 from reelrank.session import build_session
+from reelrank.sources.database import DocumentDatabase
 from reelrank.sources.delimited import read_movies
 from reelrank.sources.store import Store
 from reelrank.streaming.batches import Arrivals
 from reelrank.streaming.ingest import ingest_ratings
 from reelrank.streaming.recommend import retrain_on_schedule
 
-Command = Callable[[Store, argparse.Namespace], None]
+Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
-def _load(store: Store, given: argparse.Namespace) -> None:
+def _store(spark: SparkSession, given: argparse.Namespace) -> Store:
+    return Store(spark, given.store, given.store_format)
+
+
+def _load(spark: SparkSession, given: argparse.Namespace) -> None:
     """Load movie and rating files and advance the counters."""
     load_delivery(
-        store,
+        _store(spark, given),
         given.movies,
         given.ratings,
         mode=given.mode,
@@ -32,40 +40,59 @@ def _load(store: Store, given: argparse.Namespace) -> None:
     )
 
 
-def _load_clean(store: Store, given: argparse.Namespace) -> None:
+def _load_clean(spark: SparkSession, given: argparse.Namespace) -> None:
     """Load the rating files that have no malformed line and were not loaded before."""
-    load_clean_files(store, given.ratings)
+    load_clean_files(_store(spark, given), given.ratings)
 
 
-def _upsert_movies(store: Store, given: argparse.Namespace) -> None:
+def _upsert_movies(spark: SparkSession, given: argparse.Namespace) -> None:
     """Merge movie files into the catalog by id."""
-    with read_movies(store.spark, given.movies, encoding=given.encoding) as delivery:
-        upsert_movies(store, delivery)
+    with read_movies(spark, given.movies, encoding=given.encoding) as delivery:
+        upsert_movies(_store(spark, given), delivery)
 
 
-def _repair(store: Store, given: argparse.Namespace) -> None:
+def _repair(spark: SparkSession, given: argparse.Namespace) -> None:
     """Remove the ratings that repeated loads have copied, and recount."""
-    remove_copied_ratings(store)
+    remove_copied_ratings(_store(spark, given))
 
 
-def _recommend(store: Store, given: argparse.Namespace) -> None:
+def _recommend(spark: SparkSession, given: argparse.Namespace) -> None:
     """Train on the stored ratings and append each user's best movies."""
     als = AlsSettings(given.rank, given.iterations, given.regularization, given.seed)
-    recommend(store, Recommender(given.k, given.train_share, als), given.run_id)
+    recommend(_store(spark, given), Recommender(given.k, given.train_share, als), given.run_id)
 
 
-def _watch(store: Store, given: argparse.Namespace) -> None:
+def _watch(spark: SparkSession, given: argparse.Namespace) -> None:
     """Load rating files as they arrive in a folder, and optionally keep retraining."""
-    arrivals = Arrivals(given.folder, interval=given.interval)
+    store, arrivals = _store(spark, given), Arrivals(given.folder, interval=given.interval)
     ingestion = ingest_ratings(store, arrivals, given.file_format)
     if given.retrain_every is not None:
         retrain_on_schedule(store, ingestion, given.retrain_every)
     ingestion.awaitTermination()
 
 
-def _show(store: Store, given: argparse.Namespace) -> None:
+def _show(spark: SparkSession, given: argparse.Namespace) -> None:
     """Print the first rows of a table."""
-    store.read(given.table).show(given.rows, truncate=False)
+    _store(spark, given).read(given.table).show(given.rows, truncate=False)
+
+
+def _sync(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Count and recommend inside a document database, through its Spark connector."""
+    options = dict(option.split("=", 1) for option in given.option)
+    database = DocumentDatabase(spark, given.connector, options)
+    if given.load:
+        load_into_database(database, *given.load)
+    sync_database(database)
+
+
+def _query(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Run a query, such as reports.audit_ratings, over a folder of input tables."""
+    module, _, name = given.name.partition(".")
+    result = getattr(import_module(f"reelrank.queries.{module}"), name)(spark, given.data_dir)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -75,23 +102,23 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Command, *inputs: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        added.add_argument("store", help="the store's folder")
-        added.add_argument("--store-format", default="parquet")
         for argument in inputs:
             added.add_argument(argument)
+        if "store" in inputs:
+            added.add_argument("--store-format", default="parquet")
         return added
 
-    load = command("load", _load, "movies", "ratings")
+    load = command("load", _load, "store", "movies", "ratings")
     load.add_argument("--mode", choices=["append", "overwrite"], default="append")
     load.add_argument("--strict", action="store_true", help="fail on a malformed line")
     load.add_argument("--encoding", help="of the movie files")
     load.add_argument("--load-id", help="a named load takes effect only once")
 
-    command("load-clean", _load_clean, "ratings")
-    command("upsert-movies", _upsert_movies, "movies").add_argument("--encoding")
-    command("repair", _repair)
+    command("load-clean", _load_clean, "store", "ratings")
+    command("upsert-movies", _upsert_movies, "store", "movies").add_argument("--encoding")
+    command("repair", _repair, "store")
 
-    train = command("recommend", _recommend)
+    train = command("recommend", _recommend, "store")
     train.add_argument("-k", type=int, default=Recommender.k, help="movies per user")
     train.add_argument("--train-share", type=float, default=Recommender.train_share)
     train.add_argument("--rank", type=int, default=AlsSettings.rank)
@@ -100,16 +127,24 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--seed", type=int, default=AlsSettings.seed)
     train.add_argument("--run-id", help="a named run takes effect only once")
 
-    watch = command("watch", _watch, "folder")
+    watch = command("watch", _watch, "store", "folder")
     watch.add_argument("--file-format", choices=["csv", "dat"], default="csv")
     watch.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     watch.add_argument("--retrain-every", type=float, metavar="SECONDS")
 
-    command("show", _show, "table").add_argument("--rows", type=int, default=20)
+    command("show", _show, "store", "table").add_argument("--rows", type=int, default=20)
+
+    sync = command("sync", _sync, "connector")
+    sync.add_argument("option", nargs="+", help="KEY=VALUE; {collection} stands for its name")
+    sync.add_argument("--load", nargs=3, metavar=("MOVIES", "RATINGS", "LOAD_ID"))
+
+    query = command("query", _query, "name", "data_dir")
+    query.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session()
-    given.run(Store(spark, given.store, given.store_format), given)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("reelrank").setLevel(logging.INFO)
+    given.run(SparkSession.getActiveSession() or build_session(), given)

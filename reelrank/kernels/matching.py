@@ -7,6 +7,7 @@ from reelrank.kernels.arrays import as_matrix, flat_values, lengths
 
 SCORES_PER_STEP = 2**19
 RUN_LENGTH = 128
+# The first pass scores this many of the longest candidates for each place of a list.
 FIRST_PASS = 50
 
 LISTS = pa.schema(

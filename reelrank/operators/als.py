@@ -1,5 +1,6 @@
 """Fitting a factor model by alternating least squares (Zhou et al., 2008; Hu et al., 2008)."""
 
+import logging
 import threading
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,6 +37,8 @@ LARGEST_BLOCK = 20_000_000
 # An id with fewer ratings than this never counts as hot, whatever its share.
 HOT_ID_RATINGS = 250_000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -103,9 +106,11 @@ class TrainingSet:
         blocks = max(isqrt(self.rows // RATINGS_PER_CELL), parts(self.rows, LARGEST_BLOCK))
         has_hot_id = self._ids["heaviest"] > max(HOT_ID_RATINGS, self.rows / blocks / 2)
         if has_hot_id or self._ids["rows"] > MOST_CODED_IDS:
+            _log.info("fitting %d ratings in steps that share each id among tasks", self.rows)
             *_, movies = self.iterate(settings)
             sides = [self.steps(settings).users(movies), movies]
         else:
+            _log.info("fitting %d ratings with Spark ML in %d blocks", self.rows, blocks)
             sides = self._fit_with_spark_ml(settings, blocks)
         single = F.col("features").cast("array<float>")
         sides = [side.withColumn("features", single) for side in sides]

@@ -1,5 +1,6 @@
 """Connected components of the graph in which a rating links its user and its movie."""
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -42,18 +43,27 @@ def _roots(links: DataFrame) -> DataFrame:
     with each pass. Before each pass, tasks collapse the links they hold, which alone finishes
     most graphs.
     """
+    with ExitStack() as passes:
+        while True:
+            links = passes.enter_context(ScratchTable(_collapsed(_collapsed(links).distinct())))
+            both_ways = links.union(links.select("root", "node")).toDF("node", "neighbour")
+            ends = F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest")
+            around = Lookup(both_ways.groupBy("node").agg(*ends), "node")
+            leaves = around.table.filter("lowest < node")
+            if leaves.filter("lowest < highest").isEmpty():
+                return leaves.selectExpr("node", "lowest AS root")
+            links = _small_star(_large_star(both_ways, around))
+
+
+def _collapsed(links: DataFrame) -> DataFrame:
     shrink = partial(collapse, most_links=LINKS_IN_MEMORY)
-    schema = "node bigint, root bigint"
-    while True:
-        gathered = links.mapInArrow(shrink, schema).distinct()
-        links = ScratchTable(gathered.mapInArrow(shrink, schema)).frame
-        both_ways = links.union(links.select("root", "node")).toDF("node", "neighbour")
-        ends = F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest")
-        around = Lookup(both_ways.groupBy("node").agg(*ends), "node")
-        if around.table.filter("lowest < node AND lowest < highest").isEmpty():
-            return around.table.filter("lowest < node").selectExpr("node", "lowest AS root")
-        larger = around.join(both_ways.filter("neighbour > node"))
-        links = _small_star(larger.selectExpr("neighbour AS node", "least(node, lowest) AS root"))
+    return links.mapInArrow(shrink, "node bigint, root bigint")
+
+
+def _large_star(both_ways: DataFrame, around: Lookup) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
+    larger = around.join(both_ways.filter("neighbour > node"))
+    return larger.selectExpr("neighbour AS node", "least(node, lowest) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

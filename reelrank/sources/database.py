@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.sources.store import FORMAT_DEFAULTS
+
 
 class DocumentDatabase:
     """Collections behind a Spark data source. `{collection}` in an option stands for their name.
@@ -15,7 +17,7 @@ class DocumentDatabase:
     def __init__(self, spark: SparkSession, format: str, options: dict[str, str]):
         self.spark = spark
         self.format = format
-        self._options = options
+        self._options = FORMAT_DEFAULTS.get(format, {}) | options
 
     def documents(self, collection: str) -> DataFrame:
         """The collection as `(collection_name, doc)`, each document as JSON text."""
@@ -23,7 +25,8 @@ class DocumentDatabase:
         if self.format == "json":
             texts = reader.format("text").load()
         else:
-            texts = reader.format(self.format).load().select(F.to_json(F.struct("*")))
+            as_json = F.to_json(F.struct("*"), FORMAT_DEFAULTS["json"])
+            texts = reader.format(self.format).load().select(as_json)
         return texts.toDF("doc").select(F.lit(collection).alias("collection_name"), "doc")
 
     def upsert(self, collection: str, rows: DataFrame, key: list[str], sync: int) -> None:

@@ -36,3 +36,4 @@ def replay_history(
     for name in map_concurrently(spark, stage, range(len(spans))):
         folder.reveal(name)
         start(Arrivals(folder.location)).awaitTermination()
+    folder.remove()
