@@ -36,7 +36,9 @@ def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten movies with most raters, as late rows have corrected them."""
     store = Store.temporary(spark)
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    replay_history(ratings, partial(figures.track_weekly_charts, store, movies=movies))
+    cores = spark.sparkContext.defaultParallelism
+    start = partial(figures.track_weekly_charts, store, movies=movies, state_partitions=cores)
+    replay_history(ratings, start)
     return store.read("weekly_charts", figures.WEEKLY_CHARTS)
 
 

@@ -1,9 +1,8 @@
 """Applying each batch of a stream to a store exactly once.
 
-The jobs keep their state in the store's tables and not in Spark's state store. A rating may be
-years late and still count, so no watermark could ever expire state, and tables hold it at any
-size. A batch's rows, state and results become visible in one step, labelled with its number, so
-a batch that Spark replays after a failure is recognised and skipped.
+A batch's changes to all tables become visible in one step, labelled with its number, so a batch
+that Spark replays after a failure is recognised and changes nothing. No job sets a watermark,
+because a rating may be years late and still count.
 """
 
 from collections.abc import Callable
@@ -20,6 +19,13 @@ from reelrank.sources.store import Store, Update
 
 Batch = TypeVar("Batch")
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -48,6 +54,15 @@ class Arrivals:
         )
 
 
+def with_state_on_disk(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session whose streams keep their state in RocksDB and not on the heap."""
+    session = spark.newSession()
+    wanted = spark.conf.getAll | _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}
+    for key, value in wanted.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def start_job(
     name: str,
     store: Store,
@@ -64,10 +79,13 @@ def start_job(
     label = f"stream {name}"
 
     def handle(rows: DataFrame, number: int) -> None:
-        if not store.has_applied(label, number):
-            with prepare(rows) as batch, store.update(label, number) as update:
-                apply(update, batch)
+        if store.has_applied(label, number):
+            # Spark's own state only advances if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        with prepare(rows) as batch, store.update(label, number) as update:
+            apply(update, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")

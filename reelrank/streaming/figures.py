@@ -17,7 +17,7 @@ from reelrank.operators.revisions import PAIR, latest_revisions
 from reelrank.operators.splits import counted_ratings
 from reelrank.runtime import ScratchTable
 from reelrank.sources.store import Store, Update
-from reelrank.streaming.batches import Arrivals, start_job
+from reelrank.streaming.batches import Arrivals, start_job, with_state_on_disk
 
 CURRENT_TOTALS = "movieid bigint, raters bigint, total_rating double, mean_rating double"
 WEEKLY_CHARTS = "week date, place int, movieid bigint, title string, raters bigint, ratings bigint"
@@ -30,15 +30,14 @@ _REVISIONS = (
     "userid bigint, movieid bigint, revision struct<ts: timestamp, rating: double>, replaces double"
 )
 _STAR_COUNTS = "movieid bigint, rating double, raters bigint"
-_WEEKLY_RATERS = "week date, movieid bigint, userid bigint"
 _WEEKLY_TALLIES = "week date, movieid bigint, raters bigint, ratings bigint"
-_RATER = ["week", "movieid", "userid"]
 
 
 def track_current_totals(store: Store, arrivals: Arrivals) -> StreamingQuery:
     """Keep `current_totals`: per movie, the sum and mean of each rater's latest rating.
 
-    `rating_revisions` grows by the revisions that won; it is never rewritten. Each of them moves
+    A streaming aggregate cannot tell which rating a new one replaced, so the state is a table:
+    `rating_revisions` grows by the revisions that won and is never rewritten. Each of them moves
     one rater between two counts of `star_counts`. Totals come from those whole numbers, so taking
     a rating back leaves no floating-point residue.
     """
@@ -78,29 +77,32 @@ def _revise_totals(update: Update, revisions: DataFrame) -> None:
 
 
 def track_weekly_charts(
-    store: Store, arrivals: Arrivals, movies: DataFrame, k: int = 10
+    store: Store, arrivals: Arrivals, movies: DataFrame, state_partitions: int, k: int = 10
 ) -> StreamingQuery:
     """Keep `weekly_charts`: the `k` movies with most distinct raters in each UTC week.
 
-    `weekly_raters` remembers who was counted, so a late row corrects its week however old it is.
+    Spark's state store remembers who was counted, so a late row corrects its week however old it
+    is, and a batch costs the same however much came before. The first run fixes the number of
+    `state_partitions` for good.
     """
-
-    def prepare(rows: DataFrame) -> ScratchTable:
-        dated = rows.withColumn("week", utc_week("ts"))
-        return ScratchTable(dated.groupBy(_RATER).agg(F.count("*").alias("ratings")))
-
-    ratings = arrivals.ratings(store.spark).filter("ts IS NOT NULL").drop("rating")
+    dated = (
+        arrivals.ratings(with_state_on_disk(store.spark, state_partitions))
+        .filter("ts IS NOT NULL")
+        .withColumns({"week": utc_week("ts"), "batch_time": F.current_timestamp()})
+    )
+    # A batch emits the groups that it touched, and a group that no other batch touched is new.
+    # Unlike `dropDuplicates`, an aggregate folds a flood of copies before the shuffle.
+    new_raters = dated.groupBy("week", "movieid", "userid").agg(
+        F.expr("bigint(min(batch_time) = max(batch_time)) AS raters"), F.expr("0L AS ratings")
+    )
+    changes = new_raters.drop("userid").union(dated.selectExpr("week", "movieid", "0L", "1L"))
     apply = partial(_revise_charts, titles=Lookup(movie_titles(movies), "movieid"), k=k)
-    return start_job("weekly_charts", store, ratings, arrivals.interval, prepare, apply)
+    return start_job("weekly_charts", store, changes, arrivals.interval, nullcontext, apply)
 
 
-def _revise_charts(update: Update, raters: DataFrame, titles: Lookup, k: int) -> None:
-    counted = update.read("weekly_raters", _WEEKLY_RATERS).join(raters, _RATER, "semi")
-    update.append("weekly_raters", raters.join(counted, _RATER, "anti").select(_RATER))
-    new_raters = update.added("weekly_raters").selectExpr("*", "1L AS raters", "0L AS ratings")
-    added = new_raters.unionByName(raters.selectExpr("*", "0L AS raters")).drop("userid")
+def _revise_charts(update: Update, changes: DataFrame, titles: Lookup, k: int) -> None:
     stored = update.read("weekly_tallies", _WEEKLY_TALLIES)
-    update.replace("weekly_tallies", add_up(stored, added, "week", "movieid"))
+    update.replace("weekly_tallies", add_up(stored, changes, "week", "movieid"))
     best = top_per_group(update.read("weekly_tallies"), ["week"], [F.desc("raters"), "movieid"], k)
     columns = "week", "place", "movieid", "title", "raters", "ratings"
     update.replace("weekly_charts", titles.join(best, "left").select(*columns))

@@ -11,7 +11,7 @@ from reelrank.plans.ingest import load_catalog
 from reelrank.plans.recommend import Recommender
 from reelrank.queries import streams, streams_sql
 from reelrank.sources.store import Store
-from reelrank.sources.tables import read_table
+from reelrank.sources.tables import read_table, read_tables
 from reelrank.streaming import figures, recommend
 from reelrank.streaming.batches import Arrivals
 from reelrank.streaming.ingest import ingest_ratings
@@ -21,21 +21,41 @@ from tests.compare import assert_same_table, rows, run_sql
 from tests.files import MOVIES_CSV, RATING_HEADER, RATINGS_CSV, put
 
 
-@pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_batch_that_was_cut_short_counts_exactly_once(store, tmp_path, monkeypatch, published):
-    load_catalog(store, put(tmp_path / "movies.csv", MOVIES_CSV))
-    arrivals, publish = Arrivals(str(tmp_path / "in"), files_per_batch=1), Store._publish
-    # The last line is made up to be malformed.
-    put(tmp_path / "in" / "1.csv", RATINGS_CSV + "junk\n")
+@pytest.fixture(params=["before publishing", "after publishing"])
+def cut_short(request, monkeypatch):
+    """Runs a job so that its first batch fails at the given moment."""
+    publish = Store._publish
 
     def crash(*arguments):
-        if published:
+        if request.param == "after publishing":
             publish(*arguments)
         raise InterruptedError
 
-    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(Store, "_publish", crash)
-        ingest_ratings(store, arrivals).awaitTermination()
+    def run(start):
+        with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+            broken.setattr(Store, "_publish", crash)
+            start().awaitTermination()
+
+    return run
+
+
+def test_spark_state_and_stored_charts_stay_in_step(spark, store, odd_dir, tmp_path, cut_short):
+    ratings, movies = read_tables(spark, odd_dir, "ratings", "movies")
+    start = partial(figures.track_weekly_charts, store, Arrivals(f"{tmp_path}/in"), movies, 2)
+    ratings.write.parquet(f"{tmp_path}/in/first")
+    cut_short(start)
+    ratings.write.parquet(f"{tmp_path}/in/again")
+    start().awaitTermination()
+    doubled = f"SELECT * REPLACE (2 * ratings AS ratings) FROM ({streams_sql.WEEKLY_CHARTS})"
+    assert_same_table(store.read("weekly_charts").toArrow(), run_sql(odd_dir, doubled))
+
+
+def test_a_batch_that_was_cut_short_counts_exactly_once(store, tmp_path, cut_short):
+    load_catalog(store, put(tmp_path / "movies.csv", MOVIES_CSV))
+    arrivals = Arrivals(str(tmp_path / "in"), files_per_batch=1)
+    # The last line is made up to be malformed.
+    put(tmp_path / "in" / "1.csv", RATINGS_CSV + "junk\n")
+    cut_short(partial(ingest_ratings, store, arrivals))
     put(tmp_path / "in" / "2.csv", RATING_HEADER)
     put(tmp_path / "in" / "3.csv", RATING_HEADER + "4,1,1.0,5\n")
     ingest_ratings(store, arrivals).awaitTermination()
