@@ -138,7 +138,7 @@ def _tile_lists(
     decimals: int | None,
 ) -> DataFrame:
     """One list per query and tile: a block of a pool's queries with a shard of its candidates."""
-    grid, scores = _grid(queries, candidates)
+    grid, tasks = _grid(queries, candidates)
     queries = grid.join(queries)
     if exclude is not None:
         exclude = Lookup(queries.select("query", "pool", "shards"), "query").join(exclude)
@@ -150,7 +150,6 @@ def _tile_lists(
     candidates = grid.join(candidates).withColumns(
         {"block": _each_of("blocks"), "shard": _one_of("shards", "candidate")}
     )
-    tasks = task_count(queries.sparkSession, scores, TILE_QUERIES * TILE_CANDIDATES)
     # Consecutive tiles of a pool go to different tasks.
     task = F.expr(f"int(pmod(hash(pool) + block * shards + shard, {tasks})) AS task")
 
@@ -169,18 +168,24 @@ def _tile_lists(
 
 
 def _grid(queries: DataFrame, candidates: DataFrame) -> tuple[Lookup, int]:
-    """How many `blocks` and `shards` each pool needs, and how many scores there are in all."""
+    """How many `blocks` and `shards` each pool is cut into, and how many tasks share the tiles.
+
+    A pool gets enough tiles to bound their size, and to occupy its share of the tasks.
+    """
     sides = queries.selectExpr("pool", "true AS asks").union(candidates.selectExpr("pool", "false"))
+    scores = F.col("asking").cast("double") * F.col("stock")
     sizes, totals = measured_checkpoint(
-        sides.groupBy("pool").agg(F.expr("count_if(asks) asking"), F.expr("count_if(!asks) stock")),
-        scores=F.sum(F.col("asking").cast("double") * F.col("stock")),
-    )
-    grid = sizes.filter("asking > 0 AND stock > 0").selectExpr(
-        "pool",
-        f"ceil(asking / {TILE_QUERIES}) AS blocks",
-        f"ceil(stock / {TILE_CANDIDATES}) AS shards",
+        sides.groupBy("pool")
+        .agg(F.expr("count_if(asks) AS asking"), F.expr("count_if(NOT asks) AS stock"))
+        .filter(scores > 0),
+        scores=F.sum(scores),
     )
-    return Lookup(grid, "pool"), int(totals["scores"] or 0)
+    all_scores = int(totals["scores"] or 1)
+    tasks = task_count(queries.sparkSession, all_scores, TILE_QUERIES * TILE_CANDIDATES)
+    shards = F.ceil(F.col("stock") / TILE_CANDIDATES)
+    for_tasks = F.floor(scores / (all_scores / tasks) / shards)
+    blocks = F.greatest(F.ceil(F.col("asking") / TILE_QUERIES), for_tasks)
+    return Lookup(sizes.withColumns({"blocks": blocks, "shards": shards}), "pool"), tasks
 
 
 def _merged(lists: DataFrame, k: int, decimals: int | None) -> DataFrame:

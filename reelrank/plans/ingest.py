@@ -1,6 +1,7 @@
 """Loading delivered files into the tables `movies`, `ratings`, `users` and `genres`."""
 
 from contextlib import ExitStack
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,13 @@ from reelrank.operators.counters import (
     with_counters,
 )
 from reelrank.operators.joins import Lookup
-from reelrank.runtime import concurrently
+from reelrank.runtime import concurrently, map_concurrently
 from reelrank.sources.delimited import Delivery, detect_format, read_movies, read_ratings
 from reelrank.sources.store import Store, Update, is_overwrite
 
 FILE_LOG = (
-    "format string, file_name string, status string, data_lines bigint, malformed bigint,"
-    " first_bad_line bigint, stored bigint, total_rating double"
+    "folder string, format string, file_name string, status string, data_lines bigint,"
+    " malformed bigint, first_bad_line bigint, stored bigint, total_rating double"
 )
 
 
@@ -111,37 +112,44 @@ def yearly_batches(history: DataFrame) -> list[DataFrame]:
     return [history.filter(in_year("loaded_at", year)).drop("loaded_at") for year in years]
 
 
-def load_clean_files(store: Store, ratings_path: str) -> None:
+def load_clean_files(store: Store, *ratings_paths: str) -> None:
     """Load each rating file whole, or refuse it whole if any line is malformed.
 
-    The table `file_log` tells what happened to each file, by name. A later run does not read the
-    files that were loaded, but tries the refused ones again, since they may have been mended.
+    The paths may differ in format but must not overlap. The table `file_log` tells what happened
+    to each file. A later run does not read the files that were loaded, but tries the refused ones
+    again, since they may have been mended.
     """
-    file_format = detect_format(store.spark, ratings_path)
     with ExitStack() as cleanup, store.update() as update:
         log = update.read("file_log", FILE_LOG)
-        loaded = log.filter((F.col("format") == file_format) & (F.col("status") == "loaded"))
-        delivery = cleanup.enter_context(read_ratings(store.spark, ratings_path, skip=loaded))
-        verdicts = Lookup(_verdicts(delivery, file_format), "file_name")
-        if not verdicts.rows:
-            return
-        others = log.join(verdicts.table, ["format", "file_name"], "anti")
-        update.replace("file_log", others.union(verdicts.table))
-        add_ratings(update, verdicts.join(delivery.lines).filter("status = 'loaded'"))
+
+        def examine(path: str) -> tuple[DataFrame, DataFrame]:
+            delivery = read_ratings(store.spark, path, skip=log.filter("status = 'loaded'"))
+            verdicts = Lookup(_verdicts(cleanup.enter_context(delivery)), "file_id")
+            lines = verdicts.join(delivery.lines.select("file_id", *delivery.layout.columns))
+            return verdicts.table.drop("file_id"), lines.filter("status = 'loaded'")
+
+        examined = map_concurrently(store.spark, examine, ratings_paths)
+        verdicts, accepted = (reduce(DataFrame.union, frames) for frames in zip(*examined))
+        if not verdicts.isEmpty():
+            others = log.join(verdicts, ["folder", "file_name"], "anti")
+            update.replace("file_log", verdicts.unionByName(others))
+            add_ratings(update, accepted)
 
 
-def _verdicts(delivery: Delivery, file_format: str) -> DataFrame:
-    tallies = delivery.lines.groupBy("file_name").agg(
+def _verdicts(delivery: Delivery) -> DataFrame:
+    tallies = delivery.lines.groupBy("file_id").agg(
         F.count("*").alias("data_lines"),
         F.count("reason").alias("malformed"),
         F.expr("min(line_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_line"),
         F.sum("rating").alias("total"),
     )
     return (
-        delivery.files.join(tallies, "file_name", "left")
+        delivery.files.join(tallies, "file_id", "left")
         .fillna(0, ["data_lines", "malformed", "total"])
-        .withColumn("format", F.lit(file_format))
+        .withColumn("format", F.lit(delivery.layout.format))
         .selectExpr(
+            "file_id",
+            "folder",
             "format",
             "file_name",
             "if(malformed = 0, 'loaded', 'refused') AS status",

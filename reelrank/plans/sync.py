@@ -31,14 +31,15 @@ def load_into_database(
     A document's `_id` names the load, file and line it came from, so in a live database a rerun
     adds nothing.
     """
-    sync, line = time.time_ns() // 1000, ["load_id", "file_name", "line_no"]
+    sync, line = time.time_ns() // 1000, ["load_id", "file_id", "line_no"]
     readers = {"movies": (read_movies, movies_path), "ratings": (read_ratings, ratings_path)}
     for collection, (read, path) in readers.items():
         with read(database.spark, path) as delivery:
-            rows = delivery.lines.filter("reason IS NULL").drop("reason", "content")
-            database.upsert(collection, rows.withColumn("load_id", F.lit(load_id)), line, sync)
-            rejects = delivery.rejects.withColumn("load_id", F.lit(load_id))
-            database.upsert("quarantined_lines", rejects, ["source", *line], sync)
+            lines = delivery.lines.withColumn("load_id", F.lit(load_id))
+            rows = lines.filter("reason IS NULL").select(*line, *delivery.layout.columns)
+            rejects = lines.filter("reason IS NOT NULL").drop(*delivery.layout.columns)
+            database.upsert(collection, rows, line, sync)
+            database.upsert("quarantined_lines", rejects, line, sync)
 
 
 def sync_database(database: DocumentDatabase, recommender: Recommender = Recommender()) -> None:

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from reelrank.operators.factors import FactorModel
-from reelrank.runtime import map_concurrently, new_folder, parts
+from reelrank.plans.ingest import load_catalog
+from reelrank.runtime import concurrently, map_concurrently, new_folder, parts
 from reelrank.sources.archive import restore_files
 from reelrank.sources.database import DocumentDatabase
 from reelrank.sources.delimited import Delivery
@@ -38,6 +39,17 @@ def arriving_files(spark: SparkSession, data_dir: str, archive: str, batches: in
     return Arrivals(folder, files_per_batch=parts(len(files), batches))
 
 
+def catalog_and_arriving_ratings(spark: SparkSession, data_dir: str) -> tuple[Store, Arrivals]:
+    """A new store that holds the CSV movies, and the CSV rating files waiting to be streamed in."""
+    store = Store.temporary(spark)
+    _, arrivals = concurrently(
+        spark,
+        lambda: load_catalog(store, *delivered_files(spark, data_dir, "movie_csv_lines")),
+        lambda: arriving_files(spark, data_dir, "rating_csv_lines"),
+    )
+    return store, arrivals
+
+
 def archived_delivery(spark: SparkSession, data_dir: str, archive: str) -> Delivery:
     return Delivery.from_archive(read_table(spark, data_dir, archive), ARCHIVES[archive])
 

@@ -6,8 +6,8 @@ from reelrank import schemas
 from reelrank.functions.utc import utc_year
 from reelrank.operators.counters import rating_totals
 from reelrank.operators.stacking import stack
-from reelrank.plans.ingest import FILE_LOG, add_rows, load_catalog, load_clean_files, load_delivery
-from reelrank.queries.inputs import arriving_files, delivered_files
+from reelrank.plans.ingest import FILE_LOG, add_rows, load_clean_files, load_delivery
+from reelrank.queries.inputs import catalog_and_arriving_ratings, delivered_files
 from reelrank.sources.store import Store
 from reelrank.sources.tables import read_tables
 from reelrank.streaming.ingest import ingest_ratings
@@ -40,16 +40,15 @@ def ingest_into_existing_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_strict_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of loading the rating files of both formats, each whole or not at all."""
     store = Store.temporary(spark)
-    for folder in delivered_files(spark, data_dir, "rating_csv_lines", "rating_dat_lines"):
-        load_clean_files(store, folder)
-    return store.read("file_log", FILE_LOG)
+    folders = delivered_files(spark, data_dir, "rating_csv_lines", "rating_dat_lines")
+    load_clean_files(store, *folders)
+    return store.read("file_log", FILE_LOG).drop("folder")
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """A store that got the CSV catalog at once and the CSV rating files as a stream."""
-    store = Store.temporary(spark)
-    load_catalog(store, *delivered_files(spark, data_dir, "movie_csv_lines"))
-    ingest_ratings(store, arriving_files(spark, data_dir, "rating_csv_lines")).awaitTermination()
+    store, arrivals = catalog_and_arriving_ratings(spark, data_dir)
+    ingest_ratings(store, arrivals).awaitTermination()
     tables = _contents(store)
     del tables["genres"]
     return stack("table_name", tables | {"movies": tables["movies"].drop("name").distinct()})

@@ -5,9 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import schemas
-from reelrank.plans.ingest import load_catalog
 from reelrank.plans.publish import SERVING
-from reelrank.queries.inputs import arriving_files, delivered_files, saved_model
+from reelrank.queries.inputs import arriving_files, catalog_and_arriving_ratings, saved_model
 from reelrank.sources.store import Store
 from reelrank.sources.tables import read_table, read_tables
 from reelrank.streaming import figures
@@ -60,9 +59,8 @@ def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_retrain_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists being served once the CSV ratings have streamed in under scheduled retraining."""
-    store = Store.temporary(spark)
-    load_catalog(store, *delivered_files(spark, data_dir, "movie_csv_lines"))
-    ingestion = ingest_ratings(store, arriving_files(spark, data_dir, "rating_csv_lines"))
+    store, arrivals = catalog_and_arriving_ratings(spark, data_dir)
+    ingestion = ingest_ratings(store, arrivals)
     try:
         retrain_on_schedule(store, ingestion, RETRAIN_EVERY_SECONDS)
     finally:

@@ -45,6 +45,11 @@ def file_name_of(uri: Column) -> Column:
     return F.url_decode(F.when(uri.rlike(_PIECE_PATH), of_piece).otherwise(of_file))
 
 
+def folder_of(uri: Column) -> Column:
+    """The URI of the folder in which the delivered file lies, or was restored."""
+    return F.regexp_replace(uri, rf"{_PIECE_PATH}|/[^/]*\z", "")
+
+
 def first_line_of(uri: Column) -> Column:
     """The line number at which the plain file or piece at `uri` starts."""
     return F.coalesce(F.regexp_extract(uri, _PIECE_PATH, 2).try_cast("bigint"), F.lit(1))

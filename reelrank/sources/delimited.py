@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from reelrank.filesystem import HadoopPath
 from reelrank.operators.joins import Lookup
 from reelrank.runtime import ScratchTable, spread
-from reelrank.sources.archive import file_name_of, first_line_of
+from reelrank.sources.archive import file_name_of, first_line_of, folder_of
 from reelrank.sources.layouts import MOVIE_LAYOUTS, RATING_LAYOUTS, Layout, data_lines, parse_lines
 
 
@@ -25,7 +25,8 @@ class Delivery:
 
     `lines` holds every data line with its `file_name`, `line_no` and verdict, and `arrival` names
     the columns that order them. `rows` are the typed well-formed lines and `rejects` the others.
-    Used as a context manager, a delivery drops its scratch table on exit.
+    Read from disk, each line also has the `file_id` of one of `files`, which tells apart equal
+    names in different folders. Used as a context manager, it drops its scratch table on exit.
     """
 
     layout: Layout
@@ -42,13 +43,14 @@ class Delivery:
         )
         parsed = ScratchTable(parse_lines(placed, layout, encoding))
         splits = Lookup(_split_origins(parsed.frame), "split")
+        arrival = ["folder", "file_name", "line_no"]
         numbered = (
             splits.join(parsed.frame)
             .withColumn("line_no", F.col("position") + F.col("shift"))
-            .select("file_name", "line_no", *layout.columns, "blank", "reason", "content")
+            .select("file_id", *arrival, *layout.columns, "blank", "reason", "content")
         )
-        files = splits.table.select("file_name").distinct()
-        return cls(layout, data_lines(numbered, layout), files, ["file_name", "line_no"], parsed)
+        files = splits.table.select("file_id", "folder", "file_name").distinct()
+        return cls(layout, data_lines(numbered, layout), files, arrival, parsed)
 
     @classmethod
     def from_archive(cls, lines: DataFrame, layout: Layout) -> "Delivery":
@@ -80,7 +82,7 @@ class Delivery:
 
 
 def _split_origins(parsed: DataFrame) -> DataFrame:
-    """For each split of a file: the file's name, and the `shift` from position to line number.
+    """For each split of a file: the file, and the `shift` from position to line number.
 
     One task reads a split in order, so positions rise by one inside it. Counting the lines of a
     file's earlier splits therefore numbers every line without shuffling any of them.
@@ -90,14 +92,18 @@ def _split_origins(parsed: DataFrame) -> DataFrame:
     return (
         parsed.groupBy("split", "uri", "offset")
         .agg(F.min("position").alias("start"), F.count("*").alias("lines"))
-        .select(
-            "split",
-            file_name_of(F.col("uri")).alias("file_name"),
-            (first_line - F.col("start")).alias("shift"),
-        )
+        .withColumn("shift", first_line - F.col("start"))
+        .transform(_with_file)
+        .select("split", "file_id", "folder", "file_name", "shift")
     )
 
 
+def _with_file(frame: DataFrame) -> DataFrame:
+    uri = F.col("uri")
+    named = frame.withColumns({"folder": folder_of(uri), "file_name": file_name_of(uri)})
+    return named.withColumn("file_id", F.xxhash64("folder", "file_name"))
+
+
 def malformed_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The malformed lines of an archive with their `reason` and `content`, in one scan."""
     parsed = data_lines(parse_lines(lines, layout), layout)
@@ -142,9 +148,9 @@ def read_movies(
 def read_ratings(
     spark: SparkSession, path: str, *, strict: bool = False, skip: DataFrame | None = None
 ) -> Delivery:
-    """Read a file, folder or glob of ratings, without opening the files that `skip` names.
+    """Read a file, folder or glob of ratings. With `strict`, a malformed line is an error.
 
-    With `strict`, a malformed line is an error.
+    The files that `skip` lists by `folder` and `file_name` are not even opened.
     """
     layout, scan = RATING_LAYOUTS[detect_format(spark, path)], scan_lines(spark.read, path)
     if skip is not None and not skip.isEmpty():
@@ -155,8 +161,8 @@ def read_ratings(
 def _other_files(spark: SparkSession, path: str, skip: DataFrame) -> list[str]:
     """The URIs of the files not named in `skip`: never more than Spark lists to plan the scan."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    listed = files.selectExpr("_metadata.file_path AS uri")
-    others = listed.join(skip, file_name_of(listed.uri) == skip.file_name, "anti")
+    listed = _with_file(files.selectExpr("_metadata.file_path AS uri"))
+    others = listed.join(skip, ["folder", "file_name"], "anti").select("uri")
     return [uri for (uri,) in others.collect()]
 
 

@@ -41,6 +41,10 @@ class Layout:
     header: bool
     encoding: str = "utf-8"
 
+    @property
+    def format(self) -> str:
+        return self.name.rpartition(".")[2]
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -223,7 +223,9 @@ def test_delivered_files_can_be_loaded_into_a_database(spark, tmp_path):
     paths = put(tmp_path / "movies.csv", MOVIES_CSV), put(tmp_path / "ratings.csv", RATINGS_CSV)
     load_into_database(database, *paths, load_id="first")
     sync_database(database, QUICK)
-    assert rows(database.latest("movies", "movieid int"))[0] == ("first:movies.csv:2", 1)
+    movies = rows(database.latest("movies", "movieid int"))
+    load_into_database(database, *paths, load_id="first")
+    assert rows(database.latest("movies", "movieid int")) == movies and len(movies) == 4
     assert rows(database.latest("users", "ratings int")) == [("1", 2), ("2", 3), ("3", 1)]
 
 
