@@ -1,7 +1,7 @@
 """The NumPy arithmetic that runs inside tasks, on blocks that Spark has cut and shuffled.
 
 These modules import nothing else from the library and travel with the tasks that use them, so
-executors need only NumPy and PyArrow.
+the library need not be installed on executors.
 """
 
 import sys
