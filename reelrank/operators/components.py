@@ -1,18 +1,13 @@
 """Connected components of the graph in which a rating links its user and its movie."""
 
-from contextlib import ExitStack
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.kernels.forest import collapse
+from reelrank.operators.connectivity import connected_roots
 from reelrank.operators.joins import Lookup
 from reelrank.operators.splits import counted_ratings
 from reelrank.operators.stacking import stack_sides
-from reelrank.runtime import ScratchTable, checkpoint
-
-LINKS_IN_MEMORY = 2_000_000
+from reelrank.runtime import checkpoint
 
 
 def components(ratings: DataFrame) -> DataFrame:
@@ -23,7 +18,8 @@ def components(ratings: DataFrame) -> DataFrame:
     """
     rated = counted_ratings(ratings).select("userid", "movieid")
     anchors = Lookup(rated.groupBy("userid").agg(F.min("movieid").alias("node")), "userid")
-    roots = Lookup(_roots(anchors.join(rated).selectExpr("node", "movieid AS root")), "node")
+    links = anchors.join(rated).selectExpr("node", "movieid AS root")
+    roots = Lookup(connected_roots(links), "node")
     movies = rated.select("movieid").distinct().withColumn("node", F.col("movieid"))
     members = checkpoint(
         roots.join(stack_sides(anchors.table, movies), "left").select(
@@ -34,39 +30,3 @@ def components(ratings: DataFrame) -> DataFrame:
         F.expr("count_if(side = 'user') AS users"), F.expr("count_if(side = 'movie') AS movies")
     )
     return Lookup(sizes, "component").join(members).select(*members.columns, "users", "movies")
-
-
-def _roots(links: DataFrame) -> DataFrame:
-    """Link every node to the smallest node of its component.
-
-    The large-star and small-star steps of Kiveris et al. (2014) shrink long chains by a factor
-    with each pass. Before each pass, tasks collapse the links they hold, which alone finishes
-    most graphs.
-    """
-    with ExitStack() as passes:
-        while True:
-            links = passes.enter_context(ScratchTable(_collapsed(_collapsed(links).distinct())))
-            both_ways = links.union(links.select("root", "node")).toDF("node", "neighbour")
-            ends = F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest")
-            around = Lookup(both_ways.groupBy("node").agg(*ends), "node")
-            leaves = around.table.filter("lowest < node")
-            if leaves.filter("lowest < highest").isEmpty():
-                return leaves.selectExpr("node", "lowest AS root")
-            links = _small_star(_large_star(both_ways, around))
-
-
-def _collapsed(links: DataFrame) -> DataFrame:
-    shrink = partial(collapse, most_links=LINKS_IN_MEMORY)
-    return links.mapInArrow(shrink, "node bigint, root bigint")
-
-
-def _large_star(both_ways: DataFrame, around: Lookup) -> DataFrame:
-    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
-    larger = around.join(both_ways.filter("neighbour > node"))
-    return larger.selectExpr("neighbour AS node", "least(node, lowest) AS root")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node, and each of its smaller neighbours, to the smallest of them."""
-    lowest = Lookup(links.groupBy("node").agg(F.min("root").alias("lowest")), "node")
-    return lowest.join(links).select("root", "lowest").union(lowest.table).toDF("node", "root")

@@ -20,14 +20,14 @@ class Lookup:
 
     Up to `BROADCAST_BYTES` it is broadcast and the frame does not move. Beyond that both sides
     are shuffled, and the frame's most frequent keys are spread over many tasks, each of which
-    gets a copy of the table's rows for those keys.
+    gets a copy of the table's rows for those keys. Without `may_broadcast` it is always shuffled.
     """
 
-    def __init__(self, table: DataFrame, *keys: str):
+    def __init__(self, table: DataFrame, *keys: str, may_broadcast: bool = True):
         self.keys = list(keys)
         self.table, size = measured_checkpoint(table, bytes=F.sum(_row_bytes(table)))
         self.rows = size["rows"]
-        self.is_small = (size["bytes"] or 0) <= BROADCAST_BYTES
+        self.is_small = may_broadcast and (size["bytes"] or 0) <= BROADCAST_BYTES
 
     def keyed_by(self, *keys: str) -> "Lookup":
         """The same table, to be joined on other columns."""

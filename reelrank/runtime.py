@@ -1,16 +1,19 @@
 """Shared storage for intermediate results, and running Spark actions side by side.
 
 Whatever a job sets aside goes to the folder named by `spark.checkpoint.dir`, so losing an
-executor never loses it.
+executor never loses it. A `ScratchScope` gives the space back as soon as the job is done.
 """
 
 import operator
+import pickle
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,33 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 5
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
+
+class ScratchScope:
+    """Leaving it releases every checkpoint, scratch folder and broadcast made inside.
+
+    A frame that is needed afterwards has to pass through `keep`.
+    """
+
+    def __enter__(self) -> "ScratchScope":
+        self._outside, self._own = copy_context(), ExitStack()
+        self._token = _releases.set(self._own)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        _releases.reset(self._token)
+        self._own.close()
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """A checkpoint of `frame` that belongs to the enclosing scope, or else to the caller."""
+        return self._outside.copy().run(checkpoint, frame)
+
+
+def _on_release(action: Callable[..., Any], *arguments: Any) -> None:
+    if (releases := _releases.get()) is not None:
+        releases.callback(action, *arguments)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -38,13 +68,37 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> NewFolder:
     """A folder in the shared folder that nothing else uses."""
-    return NewFolder(spark, shared_folder(spark), purpose)
+    folder = NewFolder(spark, shared_folder(spark), purpose)
+    _on_release(folder.remove)
+    return folder
+
+
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a value whose size the caller has bounded."""
+    shared = spark.sparkContext.broadcast(_WithItsClasses(value))
+    _on_release(shared.destroy)
+    return shared
+
+
+class _WithItsClasses:
+    """Unpickles as `value`, also on executors that lack the kernels that define its classes."""
+
+    def __init__(self, value: Any):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, keep it in the shared folder and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    shared_folder(spark)
+    saved = frame.checkpoint()
+    rows = saved._jdf.queryExecution().analyzed().rdd()
+    cleaner = spark._jvm.org.apache.spark.rdd.ReliableRDDCheckpointData
+    _on_release(cleaner.cleanCheckpoint, rows.context(), rows.id())
+    return saved
 
 
 def measured_checkpoint(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -109,7 +163,10 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply `action` to each item in its own thread, so that their Spark jobs overlap."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in started]
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from reelrank.operators import (
     audiences,
-    components,
+    connectivity,
     joins,
     least_squares,
     matching,
@@ -43,19 +43,25 @@ def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")
 
 
+def sample_dir(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -82,5 +88,5 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(audiences, "PAIRS_PER_CELL", 30)
     monkeypatch.setattr(audiences, "CHUNKS_PER_TASK", 3)
     monkeypatch.setattr(audiences, "SHARES_PER_TASK", 2)
-    monkeypatch.setattr(components, "LINKS_IN_MEMORY", 1)
+    monkeypatch.setattr(connectivity, "LINKS_IN_MEMORY", 1)
     monkeypatch.setattr(archive, "LINES_PER_PIECE", 25)
