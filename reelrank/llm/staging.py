@@ -1,0 +1,21 @@
+"""Finishing one step of a long job, so that the next one finds its disk space free again."""
+
+from pyspark.sql import DataFrame
+
+from reelrank.runtime import ScratchTable
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def staged(frame: DataFrame) -> DataFrame:
+    """Write `frame` to a scratch table, and have Spark drop the shuffle files behind it at once.
+
+    Otherwise they stay until the JVM next collects its garbage, and the steps' files add up.
+    """
+    settings = frame.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        return ScratchTable(frame).frame
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, before)
