@@ -48,7 +48,8 @@ class Lookup:
         tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = F.when(key.isin(_frequent_values(frame, key)), tasks).otherwise(1)
         # The partition id parts rows that are exact copies, and is the same when a task is retried.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), salts)
+        hashable = [name for name, kind in frame.dtypes if "map<" not in kind]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)
         copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return frame.withColumn("salt", salt).join(copies, [*self.keys, "salt"], how).drop("salt")
 

@@ -91,10 +91,15 @@ class _WithItsClasses:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once, keep it in the shared folder and cut its lineage."""
+    """Compute `frame` once, keep it in the shared folder and cut its lineage.
+
+    The shuffle files behind it are dropped at once, not at the JVM's next garbage collection.
+    """
     spark = frame.sparkSession
     shared_folder(spark)
-    saved = frame.checkpoint()
+    plan = frame.select("*")
+    saved = plan.checkpoint()
+    plan._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     rows = saved._jdf.queryExecution().analyzed().rdd()
     cleaner = spark._jvm.org.apache.spark.rdd.ReliableRDDCheckpointData
     _on_release(cleaner.cleanCheckpoint, rows.context(), rows.id())
