@@ -1,6 +1,6 @@
 """Adding results to a table without tripping over whatever other columns it has."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -55,15 +55,22 @@ def with_fields(frame: DataFrame, results: Column) -> DataFrame:
     return unwrap(wrapped, **{name: F.col("results")[name] for name in names})
 
 
-def map_texts(text: Column | str, kernel: Callable[[list[str]], list], returns: str) -> Column:
-    """Apply `kernel`, which gives one value per text, to the column in chunks of bounded size."""
+def map_texts(
+    text: Column | str, kernel: Callable[..., list], returns: str, *others: Column
+) -> Column:
+    """Apply `kernel` to a column of texts in chunks of bounded size.
+
+    It gets a list of texts and a list of the values of each other column, and gives a list.
+    """
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
     @F.arrow_udf(kind)
-    def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            results = [pa.array(kernel(texts), arrow_kind) for _, texts in chunks(batch)]
-            yield pa.chunked_array(results, arrow_kind).combine_chunks()
-
-    return mapped((F.col(text) if isinstance(text, str) else text).cast("string"))
+    def mapped(*columns: pa.Array) -> pa.Array:
+        results = [
+            pa.array(kernel(texts, *(other[rows].to_pylist() for other in columns[1:])), arrow_kind)
+            for rows, texts in chunks(columns[0])
+        ]
+        return pa.chunked_array(results, arrow_kind).combine_chunks()
+
+    return mapped((F.col(text) if isinstance(text, str) else text).cast("string"), *others)

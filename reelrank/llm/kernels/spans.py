@@ -8,8 +8,9 @@ import pyarrow as pa
 
 from reelrank.llm.kernels.text import RunHash, Words, chunks, non_blank
 
-# What ends a sentence, and the quotes and brackets that may follow it.
+# What ends a sentence or a clause, and the quotes and brackets that may follow it.
 FULL_STOPS = [ord(mark) for mark in ".!?…。！？؟।"]
+CLAUSE_MARKS = [ord(mark) for mark in ",;:|，；"]
 CLOSERS = [ord(mark) for mark in "\"')]”’»"]
 
 
@@ -17,7 +18,8 @@ class SpanRule(NamedTuple):
     """Which runs of consecutive sentences are long enough to count as a span.
 
     A span has at least `sentences` sentences and `min_words` words, so that a few stock phrases
-    do not make one. Long sentences need fewer neighbours: `enough_words` words always do.
+    do not make one. Long sentences need fewer neighbours: `enough_words` words always do. A
+    sentence that is longer than that by itself runs on, and each of its clauses counts as one.
     """
 
     sentences: int = 3
@@ -42,12 +44,14 @@ def hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa
             )
 
 
-def _sentence_bounds(words: Words) -> np.ndarray:
+def _sentence_bounds(words: Words, longest: int) -> np.ndarray:
     """The word at which each sentence begins, and then the number of words."""
     last = words.ends - 1
-    closes = np.isin(words.raw[last - np.isin(words.raw[last], CLOSERS)], FULL_STOPS)
-    begins = np.append(True, closes)
+    marks = words.raw[last - np.isin(words.raw[last], CLOSERS)]
+    begins = np.append(True, np.isin(marks, FULL_STOPS))
     begins[np.searchsorted(words.starts, np.flatnonzero(words.raw == ord("\n")))] = True
+    lengths = np.diff(np.flatnonzero(begins))
+    begins[1:] |= np.repeat(lengths > longest, lengths) & np.isin(marks, CLAUSE_MARKS)
     return np.flatnonzero(begins)
 
 
@@ -56,7 +60,7 @@ def _shortest_spans(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarra
 
     Together these cover every sentence of any longer span.
     """
-    bounds = _sentence_bounds(words)
+    bounds = _sentence_bounds(words, rule.enough_words)
     each = np.arange(len(bounds))
     minimums = rule.min_words, rule.enough_words
     ahead, far_ahead = (np.searchsorted(bounds, bounds + count) for count in minimums)
@@ -71,13 +75,15 @@ def _shortest_spans(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarra
     return first[within_one_text], stop[within_one_text]
 
 
-def cut(text: str, starts: list[int], ends: list[int]) -> tuple[str, list[tuple[int, int]]]:
-    """The text without the given sorted ranges, and those ranges merged.
+def cut_ranges(texts: list[str], ranges: list[list[dict] | None]) -> list[tuple]:
+    """Each text without its sorted ranges, and those ranges merged; null if it has none."""
+    return [_cut(text, own) if own else (None, []) for text, own in zip(texts, ranges)]
 
-    Of the white space on the two sides of a cut, the side with more line breaks stays.
-    """
+
+def _cut(text: str, ranges: list[dict]) -> tuple[str, list[tuple[int, int]]]:
+    """Of the white space on the two sides of a cut, the side with more line breaks stays."""
     merged: list[tuple[int, int]] = []
-    for start, end in zip(starts, ends):
+    for start, end in map(dict.values, ranges):
         if merged and not text[merged[-1][1] : start].strip():
             start, before = merged.pop()
             end = max(end, before)

@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import language, mixing, simhash, substrings
+from reelrank.llm import decontamination, katz, language, licenses, mixing, simhash, substrings
 from reelrank.llm.columns import fold, word_count
 from reelrank.llm.tables import read_corpus_table
 
@@ -46,3 +46,33 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's `text` without the passages that came earlier, and what was removed."""
     cleaned = substrings.remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "removed_chars", "removed_spans")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, with coverage and span of each match."""
+    scanned = licenses.scan(read_corpus_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "license_matches")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item or a paraphrase of one, and where."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    flagged = decontamination.flag_contamination(documents, benchmark)
+    return flagged.select("doc_id", "contaminated", "benchmark_matches")
+
+
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model for which a tenth are `held_out`."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = fold(10).eqNullSafe(0)
+    model = katz.fit(documents.filter(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.discounts.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

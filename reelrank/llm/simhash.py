@@ -76,22 +76,18 @@ def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) ->
 
 
 def _grouped(documents: DataFrame, simhash: SimHash) -> DataFrame:
+    """Both sides of each join are stored, which lets Spark split the tasks of a huge group."""
     with ScratchScope() as scope:
         node = simhash.fingerprint("text").alias("node")
         rows = checkpoint(documents.select("doc_id", document_key().alias("document"), node))
-        links = near_links(checkpoint(rows.select("node").distinct()), simhash)
-        roots = Lookup(connected_roots(links), "node", may_broadcast=False)
-        rows = checkpoint(roots.join(rows, "left").withColumn("root", F.coalesce("root", "node")))
+        roots = connected_roots(near_links(checkpoint(rows.select("node").distinct()), simhash))
+        rows = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rows = checkpoint(rows.withColumnRenamed("node", "fingerprint"))
         firsts = rows.groupBy("root").agg(
             F.min("doc_id").alias("component_id"), F.min("document").alias("first")
         )
-        return scope.keep(
-            Lookup(firsts, "root", may_broadcast=False)
-            .join(rows)
-            .selectExpr(
-                "doc_id", "node AS fingerprint", "component_id", "document = first AS kept", "document"
-            )
-        )
+        rows = rows.join(checkpoint(firsts), "root").withColumn("kept", F.expr("document = first"))
+        return scope.keep(rows.select("doc_id", "fingerprint", "component_id", "kept", "document"))
 
 
 def near_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:

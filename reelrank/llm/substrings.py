@@ -4,29 +4,24 @@ Every run of a few consecutive sentences is hashed, the hashes of all documents
 the sentences that any occurrence but the first covers are cut out.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from reelrank.llm.columns import document_key, unwrap, wrap
-from reelrank.llm.kernels.spans import SpanRule, cut, hash_spans
-from reelrank.llm.kernels.text import chunks
-from reelrank.llm.staging import staged
-from reelrank.runtime import ScratchScope
+from reelrank.llm.columns import document_key, map_texts, unwrap, wrap
+from reelrank.llm.kernels.spans import SpanRule, cut_ranges, hash_spans
+from reelrank.runtime import ScratchScope, ScratchTable, checkpoint
 
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut later occurrences of spans out of `text`; add `removed_chars` and `removed_spans`.
 
     `removed_spans` are character ranges of the original text, counted from 0. A sentence ends
-    with a line, or with a word that ends in a full stop. Spans are equal if their words are,
-    whatever the white space or the case of A to Z. The first occurrence is the one in the
-    smallest `doc_id`, null last, and then the earliest in its text, so a text may repeat itself.
+    with a line, or with a word that ends in a full stop; see `SpanRule` for run-on sentences.
+    Spans are equal if their words are, whatever the white space or the case of A to Z. The first
+    occurrence is the one in the smallest `doc_id`, null last, and then the earliest in its text,
+    so a text may repeat itself.
 
     Rows with the same id and text are one document and get the same result; other ties of ids
     are settled by a hash of the text. A text that loses nothing, such as a null or empty one,
@@ -38,7 +33,8 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     rows = rows.join(repeated_ranges(documents, rule), "document", "left")
     original = F.col("row.text").cast("string")
     touched = F.when(F.isnotnull("ranges"), original)
-    rows = rows.withColumn("cut", _cutter()(touched, "ranges.start", "ranges.end"))
+    returns = "text string, spans array<struct<start: int, end: int>>"
+    rows = rows.withColumn("cut", map_texts(touched, cut_ranges, returns, F.col("ranges")))
     return unwrap(
         rows,
         text=F.coalesce("cut.text", original),
@@ -57,27 +53,10 @@ def repeated_ranges(documents: DataFrame, rule: SpanRule) -> DataFrame:
     schema = "span bigint, document struct<id: bigint, digest: bigint>, start int, end int"
     place = F.struct("document", "start")
     with ScratchScope() as scope:
-        spans = staged(texts.mapInArrow(partial(hash_spans, rule=rule), schema))
-        repeated = staged(spans.groupBy("span").count().filter("count > 1").select("span"))
-        shared = staged(spans.join(repeated, "span", "semi"))
-        firsts = staged(shared.groupBy("span").agg(F.min(place).alias("first")))
+        spans = ScratchTable(texts.mapInArrow(partial(hash_spans, rule=rule), schema)).frame
+        repeated = checkpoint(spans.groupBy("span").count().filter("count > 1").select("span"))
+        shared = checkpoint(spans.join(repeated, "span", "semi"))
+        firsts = checkpoint(shared.groupBy("span").agg(F.min(place).alias("first")))
         later = shared.join(firsts, "span").filter(place != F.col("first"))
         ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
         return scope.keep(later.groupBy("document").agg(ranges))
-
-
-def _cutter():
-    kind = DataType.fromDDL("text string, spans array<struct<start: int, end: int>>")
-    arrow_kind = to_arrow_type(kind)
-
-    @F.arrow_udf(kind)
-    def cut_ranges(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for column, starts, ends in batches:
-            results = []
-            for rows, texts in chunks(column):
-                given = zip(texts, starts[rows].to_pylist(), ends[rows].to_pylist())
-                done = [cut(*row) if row[1] else (None, []) for row in given]
-                results.append(pa.array(done, arrow_kind))
-            yield pa.chunked_array(results, arrow_kind).combine_chunks()
-
-    return cut_ranges
