@@ -44,7 +44,11 @@ class ScratchScope:
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """A checkpoint of `frame` that belongs to the enclosing scope, or else to the caller."""
-        return self._outside.copy().run(checkpoint, frame)
+        return self.outside(checkpoint, frame)
+
+    def outside(self, action: Callable[..., Result], *arguments: Any) -> Result:
+        """Run `action` so that this scope does not release what it sets aside."""
+        return self._outside.copy().run(action, *arguments)
 
 
 def _on_release(action: Callable[..., Any], *arguments: Any) -> None:
