@@ -73,4 +73,6 @@ def map_texts(
         ]
         return pa.chunked_array(results, arrow_kind).combine_chunks()
 
-    return mapped((F.col(text) if isinstance(text, str) else text).cast("string"), *others)
+    texts = (F.col(text) if isinstance(text, str) else text).cast("string")
+    # Otherwise Spark copies the call into any filter on its result, and runs the kernel twice.
+    return mapped.asNondeterministic()(texts, *others)

@@ -168,5 +168,4 @@ def _search(texts: DataFrame, index: kernel.LatentIndex, settings: Retrieval) ->
     found = map_texts(
         "text", lambda chunk: kernel.search(chunk, shared.value, checks), f"array<{_MATCH}>"
     )
-    # Exploding, unlike a filter, does not make Spark evaluate the search a second time.
-    return texts.select("document", F.explode_outer(found).alias("found")).dropna(subset="found")
+    return texts.select("document", found.alias("found")).withColumn("found", F.explode("found"))

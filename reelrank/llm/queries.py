@@ -5,7 +5,17 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, katz, language, licenses, mixing, simhash, substrings
+from reelrank.llm import (
+    decontamination,
+    embeddings,
+    extraction,
+    katz,
+    language,
+    licenses,
+    mixing,
+    simhash,
+    substrings,
+)
 from reelrank.llm.columns import fold, word_count
 from reelrank.llm.tables import read_corpus_table
 
@@ -76,3 +86,16 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, and its group of them."""
+    return embeddings.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    model = extraction.train(extraction.starter_pages(spark))
+    return model.extract(read_corpus_table(spark, data_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "confidence"
+    )
