@@ -1,13 +1,16 @@
-"""Fitting a factor model by alternating least squares (Zhou et al., 2008; Hu et al., 2008)."""
+"""Fitting a factor model by alternating least squares (Zhou et al., 2008; Hu et al., 2008).
+
+The same iterations run at every size, from a start that is a hash of seed and id. So the same
+rows and seed give the same model on any cluster. Spark ML's ALS is not used, because it solves
+each id in one task, takes only 32-bit ids and draws its start by block.
+"""
 
 import logging
 import threading
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from math import isqrt
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,7 @@ from reelrank.functions.ratings import DEFAULT_SEED
 from reelrank.kernels.least_squares import Ridge
 from reelrank.operators.counters import rated_pairs
 from reelrank.operators.factors import DEFAULT_RANK, FactorModel
-from reelrank.operators.id_codes import MOST_CODED_IDS, IdCodes
-from reelrank.operators.joins import Lookup
+from reelrank.operators.joins import SALTED_KEYS, Lookup
 from reelrank.operators.least_squares import (
     BroadcastSteps,
     JoinedSteps,
@@ -28,12 +30,8 @@ from reelrank.operators.least_squares import (
     user_blocks,
 )
 from reelrank.operators.splits import counted_ratings
-from reelrank.runtime import checkpoint, empty_frame, map_concurrently, measured_checkpoint, parts
+from reelrank.runtime import checkpoint, empty_frame, map_concurrently, measured_checkpoint
 
-# Spark ML cuts the ratings into a square grid. Its size follows from the rows and never from the
-# cluster, because the random start depends on it: cells of this size, and blocks up to that one.
-RATINGS_PER_CELL = 12_000
-LARGEST_BLOCK = 20_000_000
 # An id with fewer ratings than this never counts as hot, whatever its share.
 HOT_ID_RATINGS = 250_000
 
@@ -84,7 +82,6 @@ class TrainingSet:
         self._counts, self._ids = measured_checkpoint(
             per_id.agg(F.count("*").alias("ratings")),
             movies=F.count("movieid"),
-            heaviest=F.max("ratings"),
             heaviest_user=F.max(F.when(F.isnotnull("userid"), F.col("ratings"))),
         )
         self._preparing = threading.Lock()
@@ -94,49 +91,39 @@ class TrainingSet:
         return self._counts.select(key, "ratings").dropna()
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Fit with Spark ML, unless the ratings do not suit it.
-
-        Spark ML solves each id in one task, holding all its ratings. If one id would fill half a
-        block, or the ids cannot be numbered in 32 bits, the iterations run as `steps`.
-        """
+        """Run all iterations, and keep the vectors in single precision."""
         spark = self.ratings.sparkSession
         if not self.rows:
             tables = (schemas.USER_FACTORS, schemas.MOVIE_FACTORS)
             return FactorModel(*(empty_frame(spark, schema) for schema in tables), settings.rank)
-        blocks = max(isqrt(self.rows // RATINGS_PER_CELL), parts(self.rows, LARGEST_BLOCK))
-        has_hot_id = self._ids["heaviest"] > max(HOT_ID_RATINGS, self.rows / blocks / 2)
-        if has_hot_id or self._ids["rows"] > MOST_CODED_IDS:
-            _log.info("fitting %d ratings in steps that share each id among tasks", self.rows)
-            *_, movies = self.iterate(settings)
-            sides = [self.steps(settings).users(movies), movies]
-        else:
-            _log.info("fitting %d ratings with Spark ML in %d blocks", self.rows, blocks)
-            sides = self._fit_with_spark_ml(settings, blocks)
+        _log.info("fitting %d ratings", self.rows)
+        steps = self.steps(settings)
+        movies = steps.sweep(self._start(settings), settings.iterations)
         single = F.col("features").cast("array<float>")
-        sides = [side.withColumn("features", single) for side in sides]
+        sides = [side.withColumn("features", single) for side in (steps.users(movies), movies)]
         return FactorModel(*map_concurrently(spark, checkpoint, sides), settings.rank)
 
     def steps(self, settings: AlsSettings) -> JoinedSteps | BroadcastSteps:
-        """The cheapest half-steps that can hold these ratings."""
-        if not catalog_fits(self._ids["movies"], settings.ridge):
-            return JoinedSteps(unit_pairs(self.ratings), settings.ridge)
+        """The cheapest plan for the half-steps. Both give the same vectors."""
         with self._preparing:
-            return BroadcastSteps(self._user_blocks, settings.ridge)
+            if catalog_fits(self._ids["movies"], settings.ridge):
+                return BroadcastSteps(self._user_blocks, settings.ridge)
+            return JoinedSteps(self._pairs, settings.ridge, self._hot_ids)
 
     def iterate(self, settings: AlsSettings) -> Iterator[DataFrame]:
-        """The movie vectors after each iteration; `steps.users` completes the iteration.
-
-        The start is a hash of seed and id, so it does not depend on how the rows are partitioned.
-        """
-        steps, scale = self.steps(settings), 2.0**63 * settings.rank**0.5
-        noise = [
-            f"xxhash64({settings.seed}, movieid, {dim}) / {scale}" for dim in range(settings.rank)
-        ]
-        movies = self.counts("movieid").selectExpr("movieid", f"array({', '.join(noise)}) features")
+        """The movie vectors after each iteration; `steps.users` completes the iteration."""
+        steps, movies = self.steps(settings), self._start(settings)
         for _ in range(settings.iterations):
-            movies = checkpoint(steps.sweep(movies))
+            movies = steps.sweep(movies)
             yield movies
 
+    def _start(self, settings: AlsSettings) -> DataFrame:
+        scale = 2.0**63 * settings.rank**0.5
+        noise = ", ".join(
+            f"xxhash64({settings.seed}, movieid, {dim}) / {scale}" for dim in range(settings.rank)
+        )
+        return self.counts("movieid").selectExpr("movieid", f"array({noise}) AS features")
+
     @cached_property
     def _user_blocks(self) -> DataFrame:
         """Without repeats, even the most active user has no more pairs than there are movies."""
@@ -144,27 +131,16 @@ class TrainingSet:
         return user_blocks((explicit_pairs if is_hot else unit_pairs)(self.ratings), self.rows)
 
     @cached_property
-    def _codes(self) -> IdCodes:
-        return IdCodes(self._counts.select(F.coalesce("userid", "movieid")))
-
-    def _fit_with_spark_ml(self, settings: AlsSettings, blocks: int) -> list[DataFrame]:
-        estimator = ALS(
-            userCol="userid",
-            itemCol="movieid",
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            seed=settings.seed,
-        ).setNumBlocks(blocks)
-        if settings.confidence is not None:
-            estimator.setImplicitPrefs(True).setAlpha(settings.confidence - 1)
-        with self._preparing:
-            codes = self._codes
-        fitted = estimator.fit(codes.encode(codes.encode(self.ratings, "userid"), "movieid"))
-        return [
-            codes.decode(fitted.userFactors.toDF("userid", "features"), "userid"),
-            codes.decode(fitted.itemFactors.toDF("movieid", "features"), "movieid"),
-        ]
+    def _pairs(self) -> DataFrame:
+        return checkpoint(explicit_pairs(self.ratings))
+
+    @cached_property
+    def _hot_ids(self) -> dict[str, list[int]]:
+        """For each side, the hashes of the ids whose ratings a join has to spread."""
+        hot = self._counts.filter(F.col("ratings") > HOT_ID_RATINGS).orderBy(F.desc("ratings"))
+        keys = "userid", "movieid"
+        found = hot.select(*(F.xxhash64(key).alias(key) for key in keys)).take(SALTED_KEYS)
+        return {key: sorted({row[key] for row in found}) for key in keys}
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, regularization: float) -> FactorModel:

@@ -11,6 +11,8 @@ from reelrank.runtime import measured_checkpoint
 BROADCAST_BYTES = 64 * 2**20
 SALTED_KEYS = 1000
 KEY_SAMPLE_SHARE = 0.01
+# A stream cannot be sampled beforehand, so each of its keys is spread over this many tasks.
+STREAM_SALTS = 16
 
 _ROW_OVERHEAD_BYTES = 32
 
@@ -21,12 +23,15 @@ class Lookup:
     Up to `BROADCAST_BYTES` it is broadcast and the frame does not move. Beyond that both sides
     are shuffled, and the frame's most frequent keys are spread over many tasks, each of which
     gets a copy of the table's rows for those keys. Without `may_broadcast` it is always shuffled.
+    Further `measures` of the table are taken in the same pass, and found in `measured`.
     """
 
-    def __init__(self, table: DataFrame, *keys: str, may_broadcast: bool = True):
+    def __init__(
+        self, table: DataFrame, *keys: str, may_broadcast: bool = True, **measures: Column
+    ):
         self.keys = list(keys)
-        self.table, size = measured_checkpoint(table, bytes=F.sum(_row_bytes(table)))
-        self.rows = size["rows"]
+        self.table, size = measured_checkpoint(table, bytes=F.sum(_row_bytes(table)), **measures)
+        self.rows, self.measured = size["rows"], size
         self.is_small = may_broadcast and (size["bytes"] or 0) <= BROADCAST_BYTES
 
     def keyed_by(self, *keys: str) -> "Lookup":
@@ -35,18 +40,25 @@ class Lookup:
         other.keys = list(keys)
         return other
 
-    def join(self, frame: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join with `frame` on the left."""
+    def join(self, frame: DataFrame, how: str = "inner", hot: list[int] | None = None) -> DataFrame:
+        """An inner, left, semi or anti join with `frame` on the left.
+
+        A caller who knows the frequent keys can give their `xxhash64` as `hot` and save a pass.
+        """
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a lookup cannot do a {how} join")
         if self.is_small:
             return frame.join(F.broadcast(self.table), self.keys, how)
-        return self._salted_join(frame, how)
+        return self._salted_join(frame, how, hot)
 
-    def _salted_join(self, frame: DataFrame, how: str) -> DataFrame:
+    def _salted_join(self, frame: DataFrame, how: str, hot: list[int] | None) -> DataFrame:
         key = F.xxhash64(*self.keys)
         tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(key.isin(_frequent_values(frame, key)), tasks).otherwise(1)
+        if frame.isStreaming:
+            salts = F.lit(STREAM_SALTS)
+        else:
+            is_hot = key.isin(_frequent_values(frame, key) if hot is None else hot)
+            salts = F.when(is_hot, tasks).otherwise(1)
         # The partition id parts rows that are exact copies, and is the same when a task is retried.
         hashable = [name for name, kind in frame.dtypes if "map<" not in kind]
         salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)

@@ -1,8 +1,7 @@
 """The two half-steps of alternating least squares, as Spark jobs.
 
-Spark ML fits a model from scratch. These steps serve what it cannot do: start from given
-vectors, solve one side only, look at the model after each iteration, and share the ratings of
-one hugely popular movie or hyperactive user among many tasks.
+An id's normal equations are sums over its ratings. So the ratings of one hugely popular movie or
+hyperactive user can be shared among many tasks, and a stream can keep the sums as its state.
 """
 
 from collections.abc import Iterator
@@ -12,20 +11,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.kernels.arrays import as_lists, as_matrix
 from reelrank.kernels.least_squares import Ridge, equations_of, pack, unpack
 from reelrank.operators.joins import Lookup
-from reelrank.runtime import checkpoint, parts, task_count
+from reelrank.runtime import ScratchScope, checkpoint, parts, share, task_count
 
 # A task may hold this many sums for the movie side: 64 MB, or about 127,000 movies at rank 10.
 CATALOG_CELLS = 2**23
 PAIRS_PER_BLOCK = 1_000_000
 PAIRS_PER_TASK = 32_000_000
 # The movie side is solved in stripes, each adding up about this many shares of a movie's sums.
-SHARES_PER_TASK = 30_000
+SHARES_PER_TASK = 60_000
 # With fewer pairs than this in a task, or movies in a stripe, overhead outweighs the work.
 FEWEST_PAIRS = 100_000
 FEWEST_MOVIES = 16
@@ -43,35 +42,49 @@ def unit_pairs(ratings: DataFrame) -> DataFrame:
     return ratings.selectExpr("userid", "movieid", "1D AS ratings", "rating AS target")
 
 
-def solve_side(pairs: DataFrame, fixed: DataFrame, ridge: Ridge) -> DataFrame:
+def solve_side(
+    pairs: DataFrame, fixed: DataFrame, ridge: Ridge, hot: list[int] | None = None
+) -> DataFrame:
     """Given the vectors of one side, the best `features` of the other and the `ratings` used.
 
-    Pairs without a `fixed` vector are left out. The sums are an ordinary aggregate, so Spark adds
-    them up before the shuffle however many ratings one id has.
+    Pairs without a `fixed` vector are left out. `hot` is as for `Lookup.join`.
     """
     known, dims = fixed.columns[0], range(ridge.rank)
     wanted = "userid" if known == "movieid" else "movieid"
-    vectors = Lookup(fixed.select(known, "features"), known)
-    coordinates = [f"coalesce(double(get(features, {dim})), 0) AS x{dim}" for dim in dims]
-    sums = [f"sum(ratings * x{row} * x{column})" for row in dims for column in dims[row:]]
-    sums += [f"sum(target * x{dim})" for dim in dims] + ["sum(ratings)"]
-    gram = None
+    vectors, gram = Lookup(fixed.select(known, "features"), known), None
     if ridge.confidence is not None:
         cells = [f"coalesce(sum(x{row} * x{column}), 0)" for row in dims for column in dims]
-        totals = vectors.table.selectExpr(*coordinates).selectExpr(*cells).first()
+        totals = _with_coordinates(vectors.table, ridge).selectExpr(*cells).first()
         gram = np.reshape(totals, (ridge.rank, ridge.rank))
+    sums = equations(vectors.join(pairs, hot=hot), wanted, ridge)
+    return sums.select(wanted, solution(ridge, gram), F.expr("bigint(element_at(sums, -1)) ratings"))
+
+
+def equations(pairs: DataFrame, key: str, ridge: Ridge, *others: Column) -> DataFrame:
+    """Per `key`, the `sums` of its normal equations, from pairs with the other side's `features`.
+
+    They are an ordinary aggregate, so Spark adds them up before the shuffle.
+    """
+    dims = range(ridge.rank)
+    sums = [f"sum(ratings * x{row} * x{column})" for row in dims for column in dims[row:]]
+    sums += [f"sum(target * x{dim})" for dim in dims] + ["sum(ratings)"]
+    grouped = _with_coordinates(pairs, ridge).groupBy(key)
+    return grouped.agg(F.expr(f"array({', '.join(sums)}) AS sums"), *others)
+
+
+def solution(ridge: Ridge, gram: np.ndarray | None = None) -> Column:
+    """The `features` that solve the equations in the column `sums`."""
 
     @F.arrow_udf("array<double>")
-    def solution(equations: pa.Array) -> pa.Array:
-        return as_lists(ridge.solve(as_matrix(equations), gram))
-
-    return (
-        vectors.join(pairs)
-        .selectExpr(wanted, "ratings", "target", *coordinates)
-        .groupBy(wanted)
-        .agg(F.expr(f"array({', '.join(sums)}) AS sums"), F.expr("bigint(sum(ratings)) AS ratings"))
-        .select(wanted, solution("sums").alias("features"), "ratings")
-    )
+    def solved(sums: pa.Array) -> pa.Array:
+        return as_lists(ridge.solve(as_matrix(sums), gram))
+
+    return solved("sums").alias("features")
+
+
+def _with_coordinates(rows: DataFrame, ridge: Ridge) -> DataFrame:
+    each = (f"coalesce(double(get(features, {dim})), 0) AS x{dim}" for dim in range(ridge.rank))
+    return rows.selectExpr("*", *each)
 
 
 @dataclass(frozen=True)
@@ -80,14 +93,22 @@ class JoinedSteps:
 
     pairs: DataFrame
     ridge: Ridge
+    hot_ids: dict[str, list[int]]
 
     def users(self, movies: DataFrame) -> DataFrame:
         """The best user vectors for the given movie vectors."""
-        return solve_side(self.pairs, movies, self.ridge).drop("ratings")
+        return self._other_side(movies)
+
+    def sweep(self, movies: DataFrame, times: int = 1) -> DataFrame:
+        """The movie vectors after solving users and then movies, so many times over."""
+        for _ in range(times):
+            with ScratchScope() as scope:
+                movies = scope.keep(self._other_side(self._other_side(movies)))
+        return movies
 
-    def sweep(self, movies: DataFrame) -> DataFrame:
-        """The best movie vectors for the best user vectors for the given movie vectors."""
-        return solve_side(self.pairs, self.users(movies), self.ridge).drop("ratings")
+    def _other_side(self, fixed: DataFrame) -> DataFrame:
+        hot = self.hot_ids[fixed.columns[0]]
+        return solve_side(self.pairs, fixed, self.ridge, hot).drop("ratings")
 
 
 def catalog_fits(movie_count: int, ridge: Ridge) -> bool:
@@ -116,7 +137,7 @@ class BroadcastSteps:
     ridge: Ridge
 
     def users(self, movies: DataFrame) -> DataFrame:
-        shared, ridge = self._share(movies), self.ridge
+        shared, ridge = self._share(movies.toArrow()), self.ridge
 
         def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, vectors, gram = shared.value
@@ -127,9 +148,17 @@ class BroadcastSteps:
 
         return self.blocks.mapInArrow(solve_users, "userid bigint, features array<double>")
 
-    def sweep(self, movies: DataFrame) -> DataFrame:
+    def sweep(self, movies: DataFrame, times: int = 1) -> DataFrame:
+        vectors = movies.toArrow()
+        for _ in range(times):
+            with ScratchScope():
+                vectors = self._iterate(vectors)
+        return self.blocks.sparkSession.createDataFrame(vectors)
+
+    def _iterate(self, movies: pa.Table) -> pa.Table:
+        """One iteration as one Spark job."""
         shared, ridge = self._share(movies), self.ridge
-        count, tasks = len(shared.value[0]), self.blocks.rdd.getNumPartitions()
+        count, tasks = len(movies), self.blocks.rdd.getNumPartitions()
         stripes = min(parts(count, FEWEST_MOVIES), parts(count * tasks, SHARES_PER_TASK))
 
         def sum_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,18 +176,18 @@ class BroadcastSteps:
             total = 0.0
             for batch in batches:
                 ids = shared.value[0][batch["stripe"][0].as_py() :: stripes]
-                total += sum(np.frombuffer(share.as_buffer()) for share in batch["share"])
+                total += sum(np.frombuffer(part.as_buffer()) for part in batch["share"])
             gram, sums = np.split(total, [ridge.rank**2])
             solved = ridge.solve(sums.reshape(-1, ridge.width), gram.reshape(ridge.rank, -1))
             yield pa.record_batch({"movieid": ids, "features": as_lists(solved)})
 
-        return (
-            self.blocks.mapInArrow(sum_shares, "stripe int, share binary")
-            .repartitionById(stripes, "stripe")
-            .mapInArrow(solve_stripe, "movieid bigint, features array<double>")
-        )
+        shares = self.blocks.mapInArrow(sum_shares, "stripe int, share binary")
+        if stripes == 1:
+            return pa.Table.from_batches(solve_stripe(shares.toArrow().to_batches()))
+        striped = shares.repartitionById(stripes, "stripe")
+        return striped.mapInArrow(solve_stripe, "movieid bigint, features array<double>").toArrow()
 
-    def _share(self, movies: DataFrame) -> Broadcast:
-        table = movies.toArrow().sort_by("movieid")
-        ids, vectors = table["movieid"].to_numpy(), as_matrix(table["features"])
-        return self.blocks.sparkSession.sparkContext.broadcast((ids, vectors, vectors.T @ vectors))
+    def _share(self, movies: pa.Table) -> Broadcast:
+        movies = movies.sort_by("movieid")
+        ids, vectors = movies["movieid"].to_numpy(), as_matrix(movies["features"])
+        return share(self.blocks.sparkSession, (ids, vectors, vectors.T @ vectors))

@@ -14,7 +14,7 @@ from reelrank.functions.vectors import at_precision
 from reelrank.kernels.matching import match, pools_of
 from reelrank.operators.joins import Lookup
 from reelrank.operators.ordering import top_per_group
-from reelrank.runtime import checkpoint, measured_checkpoint, task_count
+from reelrank.runtime import checkpoint, measured_checkpoint, share, task_count
 
 # A tile pairs about this many queries with about this many candidates.
 TILE_QUERIES = 100_000
@@ -118,7 +118,7 @@ def _broadcast_lists(
     decimals: int | None,
 ) -> DataFrame:
     spark = queries.sparkSession
-    pools = spark.sparkContext.broadcast(pools_of(candidates.toArrow()))
+    pools = share(spark, pools_of(candidates.toArrow()))
 
     def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,13 +4,16 @@ Whatever a job sets aside goes to the folder named by `spark.checkpoint.dir`, so
 executor never loses it. A `ScratchScope` gives the space back as soon as the job is done.
 """
 
+import atexit
 import operator
 import pickle
+import shutil
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any, TypeVar
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
@@ -51,6 +54,17 @@ class ScratchScope:
         return self._outside.copy().run(action, *arguments)
 
 
+def releasing_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Run each call of a job whose results are all stored in a `ScratchScope` of its own."""
+
+    @wraps(job)
+    def scoped(*arguments: Any, **named: Any) -> Result:
+        with ScratchScope():
+            return job(*arguments, **named)
+
+    return scoped
+
+
 def _on_release(action: Callable[..., Any], *arguments: Any) -> None:
     if (releases := _releases.get()) is not None:
         releases.callback(action, *arguments)
@@ -65,6 +79,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="reelrank-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if active is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import als, least_squares
+from reelrank.operators import als, joins, least_squares
 from reelrank.operators.als import AlsSettings, fit
 from reelrank.operators.splits import mark_training, split
 from reelrank.plans.models import extend_model, load_model, warm_start
@@ -17,21 +17,22 @@ from tests import brute_force as plain
 from tests.compare import rows
 
 
-@pytest.fixture(params=["spark_ml", "broadcast_steps", "joined_steps"])
-def solver(request, monkeypatch):
-    """Make the odd tables look as if they called for each way of fitting in turn."""
-    if request.param != "spark_ml":
+def lower_limits(monkeypatch, plan):
+    """Make the odd tables look large enough to call for the given plan."""
+    if plan != "one_block":
         monkeypatch.setattr(als, "HOT_ID_RATINGS", 10)
-        monkeypatch.setattr(als, "RATINGS_PER_CELL", 1)
-        monkeypatch.setattr(als, "ALS", None)
         monkeypatch.setattr(least_squares, "FEWEST_PAIRS", 100)
         monkeypatch.setattr(least_squares, "PAIRS_PER_BLOCK", 100)
         monkeypatch.setattr(least_squares, "SHARES_PER_TASK", 70)
-    if request.param == "joined_steps":
-        monkeypatch.setattr(als, "MOST_CODED_IDS", 0)
+    if plan == "joined_steps":
         monkeypatch.setattr(least_squares, "CATALOG_CELLS", 0)
 
 
+@pytest.fixture(params=["one_block", "broadcast_steps", "joined_steps"])
+def solver(request, monkeypatch):
+    lower_limits(monkeypatch, request.param)
+
+
 @pytest.fixture(scope="module")
 def parts(medium_dir):
     return plain.split(plain.table(medium_dir, "ratings"))
@@ -90,6 +91,16 @@ def test_the_seed_alone_decides_the_model(spark, odd_dir, solver):
     assert not np.allclose(first[5], other[5])
 
 
+def test_no_size_limit_changes_the_model(spark, odd_dir, monkeypatch):
+    ratings, settings = read_table(spark, odd_dir, "ratings"), AlsSettings(rank=3, iterations=3)
+    wanted = sides(fit(ratings, settings).coordinates())
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    for plan in ("broadcast_steps", "joined_steps"):
+        lower_limits(monkeypatch, plan)
+        for side, expected in zip(sides(fit(ratings, settings).coordinates()), wanted):
+            assert_same_vectors(side, expected, 1e-5)
+
+
 def test_planted_preferences_are_recovered(spark):
     ratings = spark.range(60 * 40).selectExpr(
         "id div 40 AS userid", "id % 40 AS movieid", "if(id div 40 % 2 = id % 2, 5D, 1D) AS rating"
