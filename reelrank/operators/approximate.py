@@ -1,26 +1,27 @@
-"""Top-k search that gives up a measured share of the exact answers to score far fewer pairs."""
+"""Top-k search that gives up a measured share of the exact answers to score far fewer pairs.
+
+Each search works the same way at every size. Its sample, or its number of cells, grows with the
+square root of the rows.
+"""
 
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import hash_fraction
 from reelrank.kernels.arrays import as_lists, as_matrix
-from reelrank.kernels.matching import nearest_pivots
+from reelrank.kernels.matching import nearest_pivots, top_scores
 from reelrank.operators.matching import best_matches, best_of_pools
 from reelrank.operators.ordering import top_per_group
-from reelrank.runtime import checkpoint, measured_checkpoint
+from reelrank.runtime import concurrently, measured_checkpoint, share
 
-TRIAL_QUERIES = 2048
+TRIAL_QUERIES_PER_ROOT = 20
+CELLS_PER_ROOT = 0.5
 CALIBRATION_QUERIES = 512
-SMALLEST_CELL = 400
-MOST_CELLS = 65_536
-# A shortlist beyond this length is searched through cells and not in full.
-LONGEST_SHORTLIST = 50_000
 
 
 def shortlist_matches(
@@ -33,22 +34,16 @@ def shortlist_matches(
     grows until that share is small enough.
     """
     candidate_id = candidates.columns[0]
-    share = TRIAL_QUERIES / max(queries.count(), 1)
+    sampled = TRIAL_QUERIES_PER_ROOT / math.sqrt(queries.count() + 1)
     while True:
-        picks = best_matches(_sample(queries, share), candidates, k)
-        if share >= 1:
-            return picks
+        trial = queries.filter(hash_fraction(queries.columns[0]) <= sampled)
         winners, tally = measured_checkpoint(
-            picks.groupBy(candidate_id).count(),
+            best_matches(trial, candidates, k).groupBy(candidate_id).count(),
             missed=F.try_divide(F.count_if(F.col("count") == 1), F.sum("count")),
         )
-        if tally["rows"] and tally["missed"] <= 1 - recall:
-            break
-        share *= 4
-    shortlist = candidates.join(winners, candidate_id, "semi")
-    if tally["rows"] > LONGEST_SHORTLIST:
-        return cell_matches(queries, shortlist, k, recall)
-    return best_matches(queries, shortlist, k)
+        if sampled >= 1 or (tally["rows"] and tally["missed"] <= 1 - recall):
+            return best_matches(queries, candidates.join(winners, candidate_id, "semi"), k)
+        sampled *= 4
 
 
 def cell_matches(
@@ -63,37 +58,34 @@ def cell_matches(
     Sampled candidates act as pivots, so cells are small where vectors are dense. How many cells a
     query visits is set by an exact search for a few queries, to reach `recall` on these vectors.
     """
-    query_id, candidate_id = queries.columns[0], candidates.columns[0]
+    spark, query_id, candidate_id = queries.sparkSession, queries.columns[0], candidates.columns[0]
     # Of many copies of a vector only the first few can ever be picked, and no cell can part them.
     keyed = candidates.withColumn("key", F.xxhash64("features"))
     distinct = top_per_group(keyed, ["key", "features"], [candidate_id], k + 1)
     candidates, size = measured_checkpoint(distinct.select(candidate_id, "features"))
-    cells = min(size["rows"] // SMALLEST_CELL, 4 * math.isqrt(size["rows"]), MOST_CELLS)
-    sampled = _sample(candidates, cells / max(size["rows"], 1), seed=1).toArrow()
-    if len(sampled) <= k + 1:
-        return best_matches(queries, candidates, k, exclude_self=exclude_self)
-
+    if not size["rows"]:
+        return best_matches(queries, candidates, k)
+    sampled, trial = concurrently(
+        spark,
+        lambda: _sample(candidates, math.ceil(CELLS_PER_ROOT * math.sqrt(size["rows"])), seed=1),
+        lambda: _sample(queries, CALIBRATION_QUERIES, seed=0),
+    )
     pivots = _directions(as_matrix(sampled["features"]))
     placed, used = measured_checkpoint(
-        candidates.withColumn("cell", _nearest(pivots, np.arange(len(pivots)), 1)[0]),
+        candidates.withColumn("cell", _nearest(spark, pivots, np.arange(len(pivots)), 1)[0]),
         cells=F.collect_set("cell"),
     )
     occupied = np.sort(used["cells"])
-    queries, asked = measured_checkpoint(queries.repartition(query_id))
-    trial = checkpoint(_sample(queries, CALIBRATION_QUERIES / max(asked["rows"], 1)))
-    truth = best_matches(trial, candidates, k, exclude_self=exclude_self)
-    truth = truth.join(trial, query_id).join(placed.drop("features"), candidate_id)
-    needed = _visits_needed(truth.select("features", "cell").toArrow(), pivots, recall)
+    needed = _visits_needed(trial, _true_cells(trial, placed, k, exclude_self), pivots, recall)
     # Visiting k + 1 occupied cells guarantees a full list.
-    visits = min(max(needed, k + 1), len(occupied))
-
-    visiting = queries.withColumn("cell", F.explode(_nearest(pivots, occupied, visits)))
+    visited = _nearest(spark, pivots, occupied, min(max(needed, k + 1), len(occupied)))
+    visiting = queries.repartition(query_id).withColumn("cell", F.explode(visited))
     return best_of_pools(visiting, placed, k, "cell", exclude_self)
 
 
-def _sample(vectors: DataFrame, share: float, seed: int = 0) -> DataFrame:
-    """About that share of the rows, chosen by id: the same rows on every run."""
-    return vectors.filter(hash_fraction(vectors.columns[0], seed) <= share)
+def _sample(vectors: DataFrame, count: int, seed: int) -> pa.Table:
+    """So many rows, chosen by id: the same on every run."""
+    return vectors.orderBy(hash_fraction(vectors.columns[0], seed)).limit(count).toArrow()
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
@@ -101,22 +93,39 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
-def _nearest(pivots: np.ndarray, cells: np.ndarray, count: int) -> Column:
+def _nearest(spark: SparkSession, pivots: np.ndarray, cells: np.ndarray, count: int) -> Column:
     """The `count` of `cells` whose pivots score highest with the row's `features`."""
-    offered = pivots[cells]
+    offered = share(spark, pivots[cells])
 
     @F.arrow_udf("array<bigint>")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for features in batches:
-            yield as_lists(cells[nearest_pivots(as_matrix(features), offered, count)])
+            yield as_lists(cells[nearest_pivots(as_matrix(features), offered.value, count)])
 
     return nearest("features")
 
 
-def _visits_needed(truth: pa.Table, pivots: np.ndarray, recall: float) -> int:
+def _true_cells(trial: pa.Table, placed: DataFrame, k: int, exclude_self: bool) -> list[Row]:
+    """The `cell` of each exact match of each `row` of the trial queries, found in one pass."""
+    ids, vectors, nothing = trial[0].to_numpy(), as_matrix(trial["features"]), np.empty(0, np.int64)
+
+    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches if len(ids) else ():
+            offered = as_matrix(batch["features"])
+            best, scores = top_scores(vectors, offered, k + 1, (nothing, nothing), None)
+            is_barred = exclude_self & (batch[0].to_numpy()[best] == ids[:, None])
+            kept = np.nonzero((scores > -np.inf) & ~is_barred)
+            cells = batch["cell"].to_numpy()[best[kept]]
+            yield pa.record_batch({"row": kept[0], "cell": cells, "score": scores[kept]})
+
+    found = placed.mapInArrow(leaders, "row bigint, cell bigint, score double")
+    return top_per_group(found, ["row"], [F.desc("score"), "cell"], k).collect()
+
+
+def _visits_needed(trial: pa.Table, truth: list[Row], pivots: np.ndarray, recall: float) -> int:
     """How many cells a query must visit to meet a share `recall` of the true matches."""
-    visits = []
-    for query, cell in zip(as_matrix(truth["features"]), truth["cell"].to_numpy()):
-        scores = pivots @ query
-        visits.append(np.count_nonzero(scores >= scores[cell]))
+    queries, visits = as_matrix(trial["features"]), []
+    for match in truth:
+        scores = pivots @ queries[match.row]
+        visits.append(np.count_nonzero(scores >= scores[match.cell]))
     return int(np.quantile(visits, recall, method="higher")) if visits else 1

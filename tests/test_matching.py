@@ -62,12 +62,14 @@ def test_kernel_equals_a_full_sort_despite_ties(seed, count, k, barred_share, lo
         assert list(claimed[: len(wanted)]) == list(true[wanted])
 
 
-def test_approximate_top_k_on_the_saved_model(spark, large_dir):
-    model = (plain.saved_vectors(large_dir, side) for side in ("user", "movie"))
-    assert share_of_good_matches(recommending.approx_top_k(spark, large_dir), *model) >= 0.9
+@pytest.mark.parametrize("tables", ["small_dir", "medium_dir", "large_dir"])
+def test_approximate_top_k_on_the_saved_model(spark, tables, request):
+    data_dir = request.getfixturevalue(tables)
+    model = (plain.saved_vectors(data_dir, side) for side in ("user", "movie"))
+    assert share_of_good_matches(recommending.approx_top_k(spark, data_dir), *model) >= 0.9
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "large_dir"])
+@pytest.mark.parametrize("tables", ["odd_dir", "small_dir", "medium_dir", "large_dir"])
 def test_similar_users_in_the_saved_model(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
     saved = plain.saved_vectors(data_dir, "user")
@@ -77,16 +79,14 @@ def test_similar_users_in_the_saved_model(spark, tables, request):
 
 
 def test_shortlist_grows_when_every_candidate_wins_for_someone(spark, monkeypatch):
-    monkeypatch.setattr(approximate, "TRIAL_QUERIES", 32)
-    monkeypatch.setattr(approximate, "LONGEST_SHORTLIST", 500)
-    monkeypatch.setattr(approximate, "SMALLEST_CELL", 20)
+    monkeypatch.setattr(approximate, "TRIAL_QUERIES_PER_ROOT", 0.6)
     users, movies = np.split(unit(np.random.default_rng(0).normal(size=(4000, 10))), [3000])
     found = shortlist_matches(frame_of(spark, "user", users), frame_of(spark, "movie", movies), 5)
     assert share_of_good_matches(found, dict(enumerate(users)), dict(enumerate(movies))) >= 0.9
 
 
 def test_cells_cope_with_a_third_of_all_vectors_being_equal(spark, monkeypatch):
-    monkeypatch.setattr(approximate, "SMALLEST_CELL", 20)
+    monkeypatch.setattr(approximate, "CELLS_PER_ROOT", 2.2)
     vectors = unit(np.random.default_rng(0).normal(size=(3000, 10)))
     vectors[::3] = vectors[0]
     users, known = frame_of(spark, "user", vectors), dict(enumerate(vectors))
