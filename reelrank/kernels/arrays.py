@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy arrays."""
+"""Conversions between Arrow list columns and NumPy arrays, and indexing into their runs."""
 
 import numpy as np
 import pyarrow as pa
@@ -24,3 +24,14 @@ def as_matrix(vectors: ListColumn) -> np.ndarray:
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
+    """Where runs of these sizes begin when laid end to end, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def runs(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position of every run, with the number of the run that it belongs to."""
+    owners = np.repeat(np.arange(len(starts)), sizes)
+    return np.arange(len(owners)) + (starts - offsets_of(sizes)[:-1])[owners], owners

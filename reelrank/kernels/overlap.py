@@ -1,136 +1,70 @@
-"""Shared audiences between two blocks of movies, counted into one dense tile."""
+"""Counting the users that the movies of two blocks share, for only the pairs that occur."""
 
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-PAIRS_PER_STEP = 2**15
-TILE_COLUMNS = ["tile", "chunk", "left_movies", "right_movies"]
+from reelrank.kernels.arrays import flat_values, lengths, offsets_of, runs
 
 
-class Block(NamedTuple):
-    """Per slot of a block: the movie, its audience, and how much of that audience was counted."""
+class Pairs(NamedTuple):
+    """Distinct pairs in sorted order. Row 0 of each array is for the left movie, 1 for the right."""
 
-    movieid: np.ndarray
-    raters: np.ndarray
+    movies: np.ndarray
     counted: np.ndarray
+    common: np.ndarray
 
 
-Batches = Iterator[pa.RecordBatch]
-# Adds one batch of a tile's input to the tile's counts.
-Total = Callable[[np.ndarray, pa.RecordBatch], None]
-# Takes the wanted pairs from the complete counts of a tile.
-Selection = Callable[[np.ndarray, Block, Block], Batches]
-
-
-def share_of_tile(total: Total, batches: Batches) -> Batches:
-    """The counts of one task's share of a tile, as a single row."""
-    for counts, tile in _totalled(total, batches):
-        yield tile.append_column("counts", pa.array([counts.tobytes()]))
-
-
-def select_from_tile(total: Total, select: Selection, batches: Batches) -> Batches:
-    for counts, tile in _totalled(total, batches):
-        yield from select(counts, _block(tile["left_movies"][0]), _block(tile["right_movies"][0]))
-
-
-def _totalled(total: Total, batches: Batches) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
-    """The counts over all batches and the row that describes their tile, if there is a batch."""
-    if (first := next(batches, None)) is not None:
-        shape = len(first["left_movies"][0]), len(first["right_movies"][0])
-        counts = np.zeros(shape, dtype=np.int64)
-        for batch in chain([first], batches):
-            total(counts, batch)
-        yield counts, first.select(TILE_COLUMNS)[:1]
-
-
-def _block(movies: pa.ListScalar) -> Block:
-    return Block(*(movies.values.field(name).to_numpy() for name in Block._fields))
-
-
-def count_tile(counts: np.ndarray, chunks: pa.RecordBatch) -> None:
-    for members in zip(*chunks.select(["left_users", "left_slots", "right_users", "right_slots"])):
-        _add_chunk(counts, *(column.values.to_numpy() for column in members))
-
-
-def sum_tile(counts: np.ndarray, shares: pa.RecordBatch) -> None:
-    for share in shares["counts"]:
-        counts += np.frombuffer(share.as_buffer(), dtype=np.int64).reshape(counts.shape)
-
-
-def _add_chunk(
-    counts: np.ndarray,
-    left_users: np.ndarray,
-    left_slots: np.ndarray,
-    right_users: np.ndarray,
-    right_slots: np.ndarray,
-) -> None:
-    """A sparse matrix product: each left member adds its user's right slots to its own row."""
-    by_slot, by_user = np.argsort(left_slots, kind="stable"), np.argsort(right_users)
-    left_users, left_slots = left_users[by_slot], left_slots[by_slot]
-    right_users, right_slots = right_users[by_user], right_slots[by_user]
-    first = np.searchsorted(right_users, left_users, side="left")
-    sizes = np.searchsorted(right_users, left_users, side="right") - first
-    row_starts = left_slots.astype(np.int64) * counts.shape[1]
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PAIRS_PER_STEP)) + 1
-    for step in np.split(np.arange(len(sizes)), cuts):
-        size = sizes[step]
-        partner = np.repeat(first[step] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        np.add.at(counts.ravel(), np.repeat(row_starts[step], size) + right_slots[partner], 1)
-
-
-def nearest_by_cosine(
-    counts: np.ndarray, left: Block, right: Block, k: int, min_common: int, decimals: int
-) -> Batches:
-    """For each movie of either block, its `k` most similar movies in the other."""
-    views = [(counts, left, right)]
-    if left.movieid[0] == right.movieid[0]:
-        np.fill_diagonal(counts, 0)
-    else:
-        views.append((counts.T, right, left))
-    cosines = counts / np.sqrt(np.outer(left.raters.astype(np.float64), right.raters))
-    compared = np.where(counts >= min_common, np.rint(cosines * 10.0**decimals), -1.0)
-    for (common, own, other), keys in zip(views, (compared, compared.T.copy())):
-        for _ in range(k):
-            best = keys.argmax(axis=1)
-            rows = np.flatnonzero(keys[np.arange(len(keys)), best] >= 0)
-            columns = best[rows]
-            keys[rows, columns] = -1.0
-            shared = common[rows, columns]
-            sizes = own.raters[rows].astype(np.float64) * other.raters[columns]
-            yield pa.record_batch(
-                {
-                    "movieid": own.movieid[rows],
-                    "neighbour_id": other.movieid[columns],
-                    "common": shared,
-                    "similarity": shared / np.sqrt(sizes),
-                }
-            )
-
-
-def strong_overlaps(
-    counts: np.ndarray, left: Block, right: Block, min_overlap: float
-) -> Batches:
-    """The pairs whose estimated shared users are at least `min_overlap` of the users of either.
-
-    The larger audience has the lower hash cut-off. So every shared user in its sketch is in the
-    other sketch too, and the count scales up by the share of the larger audience that was kept.
+Selection = Callable[[Pairs], np.ndarray]
+
+
+def count_tile(tile: pa.Table, fewest: int, select: Selection) -> pa.Table:
+    """Per pair of movies, how many of the tile's users have both: each row is one user.
+
+    If the tile has all its users, the counts are final, so only the pairs with at least `fewest`
+    that `select` wants leave the task.
     """
-    if left.movieid[0] == right.movieid[0]:
-        counts = np.triu(counts, 1)
-    possible = counts >= np.floor(min_overlap * np.minimum.outer(left.counted, right.counted))
-    rows, columns = np.nonzero(possible & (counts > 0))
-    sizes = left.raters[rows], right.raters[columns]
-    scale = np.where(
-        sizes[0] >= sizes[1], sizes[0] / left.counted[rows], sizes[1] / right.counted[columns]
-    )
-    common = np.minimum(counts[rows, columns] * scale, np.minimum(*sizes))
-    overlap = common / (sizes[0] + sizes[1] - common)
-    strong = overlap >= min_overlap
-    ids = left.movieid[rows[strong]], right.movieid[columns[strong]]
-    yield pa.record_batch(
-        {"movieid": np.minimum(*ids), "other_id": np.maximum(*ids), "overlap": overlap[strong]}
+    (left, lefts), (right, rights) = (_numbered(tile, side) for side in ("left", "right"))
+    users = np.repeat(np.arange(len(tile)), lengths(tile["left_movies"]))
+    widths = lengths(tile["right_movies"])
+    partners, owners = runs(offsets_of(widths)[users], widths[users])
+    codes = (left[owners] * len(rights) + right[partners]).astype(
+        np.min_scalar_type(len(lefts) * len(rights))
     )
+    codes, common = np.unique(codes, return_counts=True)
+    is_whole = tile["shares"][0].as_py() == 1
+    if is_whole:
+        codes, common = codes[common >= fewest], common[common >= fewest]
+    ends = np.stack([lefts[codes // len(rights)], rights[codes % len(rights)]])
+    if tile["left_block"][0] == tile["right_block"][0]:
+        once = ends[0, :, 0] < ends[1, :, 0]
+        ends, common = ends[:, once], common[once]
+    pairs = Pairs(ends[:, :, 0], ends[:, :, 1], common)
+    kept = select(pairs) if is_whole else slice(None)
+    return pa.table([*pairs.movies[:, kept], common[kept]], ["movieid", "other_id", "common"])
+
+
+def _numbered(tile: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each listed movie, and per number its id and its counted users."""
+    listed = flat_values(tile[f"{side}_movies"])
+    ids, examples, numbers = np.unique(listed, return_index=True, return_inverse=True)
+    return numbers, np.stack([ids, flat_values(tile[f"{side}_counted"])[examples]], axis=1)
+
+
+def nearest_by_cosine(pairs: Pairs, k: int, decimals: int) -> np.ndarray:
+    """The pairs that are among the `k` most similar of either of their movies."""
+    cosines = pairs.common / np.sqrt(pairs.counted.prod(axis=0, dtype=np.float64))
+    best_first = np.argsort(-np.rint(cosines * 10.0**decimals), kind="stable")
+    kept = np.zeros(len(cosines), bool)
+    for movies in pairs.movies:
+        order = best_first[np.argsort(movies[best_first], kind="stable")]
+        places = np.arange(len(order)) - np.searchsorted(movies[order], movies[order])
+        kept[order[places < k]] = True
+    return kept
+
+
+def possible_overlaps(pairs: Pairs, min_overlap: float) -> np.ndarray:
+    """The pairs that share at least `min_overlap` of the smaller sketch, as a strong one must."""
+    return pairs.common >= np.floor(min_overlap * pairs.counted.min(axis=0))

@@ -1,40 +1,30 @@
 """Movies that are rated by the same users.
 
 Joining the ratings with themselves would make a row for every two movies of every user. Here the
-user-by-movie matrix is multiplied by itself block by block instead: a task counts one tile of
-movies against movies in a fixed-size array, and only the pairs that are wanted leave it.
+movies are dealt into blocks, and a user sends their movies of two blocks, as two lists, to the tile
+of those blocks. A task counts the pairs that occur in its tile, and only the wanted ones leave it.
+So the work follows the co-ratings, whatever the size of the catalog. A very active user is spread
+over all tiles, and a tile of very popular movies is shared out by user.
 """
 
 from functools import partial
+from math import isqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import hash_fraction
 from reelrank.functions.vectors import at_precision
-from reelrank.kernels.overlap import (
-    TILE_COLUMNS,
-    Block,
-    Selection,
-    count_tile,
-    nearest_by_cosine,
-    select_from_tile,
-    share_of_tile,
-    strong_overlaps,
-    sum_tile,
-)
+from reelrank.kernels.overlap import Selection, count_tile, nearest_by_cosine, possible_overlaps
 from reelrank.operators.counters import audiences_of_pairs, rated_pairs
 from reelrank.operators.factors import DEFAULT_LIST_LENGTH, SIMILARITY_DECIMALS
 from reelrank.operators.joins import Lookup
 from reelrank.operators.ordering import top_per_group
-from reelrank.runtime import checkpoint, measured_checkpoint, parts
+from reelrank.runtime import checkpoint, parts, task_count
 
-MOVIES_PER_BLOCK = 1500
-# Users are cut into chunks that have about this many pairs in one block of movies.
-PAIRS_PER_CELL = 50_000
-# A tile with more chunks than this is counted in shares, which are then added so many at a time.
-CHUNKS_PER_TASK = 500
-SHARES_PER_TASK = 50
+PAIRS_PER_TILE = 2_000_000
+
+_TILE = ["left_block", "right_block"]
 
 
 def corated_neighbours(
@@ -42,11 +32,16 @@ def corated_neighbours(
 ) -> DataFrame:
     """Each movie's `k` nearest by the cosine of their audiences, exactly."""
     pairs = checkpoint(rated_pairs(ratings))
-    movies = _audiences_of(pairs, min_common).withColumn("counted", F.col("raters"))
-    select = partial(nearest_by_cosine, k=k, min_common=min_common, decimals=SIMILARITY_DECIMALS)
-    schema = "movieid bigint, neighbour_id bigint, common bigint, similarity double"
+    sized = _audiences_of(pairs, min_common).withColumn("counted", F.col("raters"))
+    movies = Lookup(sized, "movieid")
+    select = partial(nearest_by_cosine, k=k, decimals=SIMILARITY_DECIMALS)
+    both_ways = _shared_users(movies.join(pairs), movies, min_common, select).selectExpr(
+        "stack(2, movieid, other_id, other_id, movieid) AS (movieid, neighbour_id)",
+        "common",
+        "common / sqrt(double(own.raters) * other.raters) AS similarity",
+    )
     order = [at_precision("similarity", SIMILARITY_DECIMALS).desc(), "neighbour_id"]
-    nearest = top_per_group(_select_pairs(pairs, movies, select, schema), ["movieid"], order, k)
+    nearest = top_per_group(both_ways, ["movieid"], order, k)
     return nearest.select("movieid", "place", "neighbour_id", "common", "similarity")
 
 
@@ -55,63 +50,70 @@ def overlapping_audiences(
 ) -> DataFrame:
     """The pairs of movies whose audiences have an estimated Jaccard overlap of `min_overlap`.
 
-    A movie is sketched by the about `sketch_size` of its users with the lowest hashes, so the cost
-    of comparing movies stops growing with the number of users. At the default size an estimate
-    has a standard error below 0.02; audiences that fit the sketch are compared exactly.
+    A movie's MinHash sketch is the about `sketch_size` of its users with the lowest hashes, and only
+    movies whose sketches collide are ever compared. So the cost stops growing with the number of
+    users. At the default size an estimate has a standard error below 0.02; audiences that fit the
+    sketch are compared exactly.
     """
     pairs = checkpoint(rated_pairs(ratings))
     sized = Lookup(_audiences_of(pairs, min_raters), "movieid").join(pairs)
-    sketches = checkpoint(sized.filter(hash_fraction("userid") * F.col("raters") <= sketch_size))
-    movies = sketches.groupBy("movieid", "raters").agg(F.count("*").alias("counted"))
-    select = partial(strong_overlaps, min_overlap=min_overlap)
-    schema = "movieid bigint, other_id bigint, overlap double"
-    return _select_pairs(sketches, movies, select, schema)
+    sketches = sized.filter(hash_fraction("userid") * F.col("raters") <= sketch_size)
+    counted = sketches.groupBy("movieid", "raters").agg(F.count("*").alias("counted"))
+    movies, select = Lookup(counted, "movieid"), partial(possible_overlaps, min_overlap=min_overlap)
+    fewest = max(1, int(min_overlap * min_raters)) if min_raters <= sketch_size else 1
+    # The larger audience has the lower hash cut-off. So every shared user in its sketch is in the
+    # other sketch too, and the count scales up by the share of the larger audience that was kept.
+    return (
+        _shared_users(movies.join(sketches.drop("raters")), movies, fewest, select)
+        .selectExpr("*", "greatest(own, other) AS larger", "least(own, other).raters AS smaller")
+        .selectExpr("*", "least(common * (larger.raters / larger.counted), smaller) AS shared")
+        .selectExpr(
+            "least(movieid, other_id) AS movieid",
+            "greatest(movieid, other_id) AS other_id",
+            "shared / (larger.raters + smaller - shared) AS overlap",
+        )
+        .filter(F.col("overlap") >= min_overlap)
+    )
 
 
 def _audiences_of(pairs: DataFrame, least: int) -> DataFrame:
     return audiences_of_pairs(pairs).filter(F.col("raters") >= least)
 
 
-def _select_pairs(pairs: DataFrame, movies: DataFrame, select: Selection, schema: str) -> DataFrame:
-    """Count the shared users of `movies` tile by tile, and keep what `select` takes from each."""
-    movies, size = measured_checkpoint(movies, pairs=F.sum("counted"))
-    blocks = parts(size["rows"], MOVIES_PER_BLOCK)
-    chunks = parts(size["pairs"] or 0, blocks * PAIRS_PER_CELL)
-    tiles = blocks * (blocks + 1) // 2
-    work, total = _tile_chunks(pairs, movies, blocks, chunks), count_tile
-    shares = parts(chunks, CHUNKS_PER_TASK)
-    while shares > 1:
-        summed = work.select(TILE_COLUMNS).schema.add("counts", "binary")
-        work = _by_share(work, tiles, shares).mapInArrow(partial(share_of_tile, total), summed)
-        shares, total = parts(shares, SHARES_PER_TASK), sum_tile
-    return _by_share(work, tiles, 1).mapInArrow(partial(select_from_tile, total, select), schema)
-
-
-def _by_share(work: DataFrame, tiles: int, shares: int) -> DataFrame:
-    """One partition for each share of each tile."""
-    shared = work.withColumn("chunk", F.col("chunk") % shares)
-    return shared.repartitionById(tiles * shares, F.col("tile") * shares + F.col("chunk"))
-
-
-def _tile_chunks(pairs: DataFrame, movies: DataFrame, blocks: int, chunks: int) -> DataFrame:
-    """One row per tile and chunk of users, with the movies and members of the tile's two blocks."""
-    slot = F.row_number().over(Window.partitionBy("block").orderBy("movieid")) - 1
-    blocked = movies.withColumn("block", F.pmod(F.hash("movieid"), F.lit(blocks)))
-    places = Lookup(blocked.withColumn("slot", slot.cast("smallint")), "movieid")
-    members = (
-        places.join(pairs.select("userid", "movieid"))
-        .groupBy("block", F.pmod(F.hash("userid"), F.lit(chunks)).alias("chunk"))
-        .agg(F.collect_list(F.struct("userid", "slot")).alias("members"))
+def _shared_users(pairs: DataFrame, movies: Lookup, fewest: int, select: Selection) -> DataFrame:
+    """Per `movieid` and `other_id`, once: their `common` users, and both movies' sizes.
+
+    It has at least the pairs with `fewest` common users that `select` takes from their tile.
+    """
+    work, tasks = tiled(pairs)
+    tiles = work.repartition(tasks, *_TILE, "share").groupBy(*_TILE, "share")
+    counts = tiles.applyInArrow(
+        lambda tile: count_tile(tile, fewest, select), "movieid long, other_id long, common long"
     )
-    by_slot = F.sort_array(F.collect_list(F.struct(*Block._fields)))
-    directory = Lookup(places.table.groupBy("block").agg(by_slot.alias("movies")), "block")
-    cells = checkpoint(
-        directory.join(members).select("chunk", "block", "movies", "members.userid", "members.slot")
+    totals = counts.groupBy("movieid", "other_id").agg(F.sum("common").alias("common"))
+    sizes = "struct(raters, counted)"
+    turned = movies.join(checkpoint(totals.filter(F.col("common") >= fewest))).selectExpr(
+        "other_id AS movieid", "movieid AS other_id", "common", f"{sizes} AS other"
     )
-    left = cells.toDF("chunk", "left_block", "left_movies", "left_users", "left_slots")
-    right = cells.toDF("chunk", "right_block", "right_movies", "right_users", "right_slots")
-    return (
-        left.join(right.hint("merge"), "chunk")
-        .filter("left_block <= right_block")
-        .withColumn("tile", F.expr("int(right_block * (right_block + 1) div 2 + left_block)"))
+    return movies.join(turned).selectExpr(*turned.columns, f"{sizes} AS own")
+
+
+def tiled(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """From `userid, movieid, counted`: a row per user and tile, and how many tasks they need."""
+    degrees = pairs.groupBy("userid").count()
+    work = int(degrees.agg(F.sum(F.pow("count", 2))).first()[0] or 0)
+    blocks = isqrt(parts(work, PAIRS_PER_TILE) - 1) + 1
+    listed = F.collect_list(F.struct("movieid", "counted")).alias("listed")
+    cells = pairs.groupBy("userid", F.pmod(F.hash("movieid"), F.lit(blocks)).alias("block"))
+    cells = checkpoint(cells.agg(listed).select("userid", "block", "listed.movieid", "listed.counted"))
+    left = cells.toDF("userid", "left_block", "left_movies", "left_counted")
+    right = cells.toDF("userid", "right_block", "right_movies", "right_counted")
+    rows = left.join(right.hint("merge"), "userid").filter(
+        "left_block < right_block OR (left_block = right_block AND size(left_movies) > 1)"
     )
+    # Beside its pairs, each user costs a task about as much memory as a few more.
+    load = F.expr("sum(bigint(size(left_movies)) * size(right_movies) + 4)")
+    loads = rows.groupBy(_TILE).agg(F.ceil(load / (2 * PAIRS_PER_TILE)).alias("shares"))
+    rows = Lookup(loads.filter("shares > 1"), *_TILE).join(rows, "left").fillna({"shares": 1})
+    tasks = task_count(pairs.sparkSession, work, 50 * PAIRS_PER_TILE)
+    return rows.withColumn("share", F.expr("pmod(hash(userid), shares)")).drop("userid"), tasks

@@ -7,8 +7,9 @@ from itertools import combinations
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from reelrank.operators.audiences import overlapping_audiences
+from reelrank.operators.audiences import corated_neighbours, overlapping_audiences, tiled
 from reelrank.operators.components import components
 from reelrank.operators.matrix import dense_core, ratings_among
 from reelrank.queries import graph
@@ -65,7 +66,7 @@ def test_components_of_the_odd_tables(spark, odd_dir, either_size):
 
 
 def test_long_chains_are_joined_although_no_task_sees_them_whole(spark, monkeypatch):
-    monkeypatch.setattr("reelrank.operators.components.LINKS_IN_MEMORY", 1)
+    monkeypatch.setattr("reelrank.operators.connectivity.LINKS_IN_MEMORY", 1)
     movies = random.Random(0).sample(range(10_000), 600)
     links = [(user, movies[user + end], 3.0) for user in range(599) for end in (0, 1) if user != 99]
     chains = pd.DataFrame(links, columns=["userid", "movieid", "rating"])
@@ -112,6 +113,17 @@ def test_large_audiences_are_estimated_closely(spark):
     assert all(abs(overlap - truth[pair]) <= 0.07 for pair, overlap in found.items())
 
 
+def test_work_follows_the_pairs_that_occur_and_not_the_catalog(spark):
+    # 100,000 movies in couples, each couple rated by the same five users and nobody else.
+    ratings = spark.range(500_000).selectExpr(
+        "id div 2 AS userid", "id div 10 * 2 + id % 2 AS movieid", "5L AS counted"
+    )
+    work = tiled(ratings)[0].selectExpr("sum(size(left_movies) * size(right_movies))").first()[0]
+    assert work <= 4 * 250_000
+    found = corated_neighbours(ratings).groupBy(F.expr("movieid ^ neighbour_id"), "common").count()
+    assert found.collect() == [(1, 5, 100_000)]
+
+
 @pytest.mark.parametrize(
     "query", [graph.rating_graph_components, graph.dense_rating_core, graph.approx_audience_overlap]
 )
