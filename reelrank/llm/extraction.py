@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.kernels.arrays import flat_values, lengths
+from reelrank.kernels.arrays import flat_values, lengths, offsets_of
 from reelrank.llm.columns import map_texts, with_fields
 from reelrank.llm.kernels import page_features, page_layouts
-from reelrank.llm.kernels.text import offsets_of
 from reelrank.llm.kernels.tree_field import STATES, Trees
 
 PAGES_PER_STEP = 32

@@ -8,7 +8,8 @@ import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
-from reelrank.llm.kernels.text import RunHash, Words, letters_and_digits, offsets_of, runs
+from reelrank.kernels.arrays import offsets_of, runs
+from reelrank.llm.kernels.text import RunHash, Words, letters_and_digits
 
 GRAM_WORDS = 3
 WIDEST_WINDOW = 8

@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelrank.kernels.arrays import offsets_of
 from reelrank.llm.kernels.parcels import (
     add_up,
     contents,
@@ -23,7 +24,7 @@ from reelrank.llm.kernels.parcels import (
     send,
     unpack,
 )
-from reelrank.llm.kernels.text import Words, chunks, non_blank, offsets_of, run_sums
+from reelrank.llm.kernels.text import Words, chunks, non_blank, run_sums
 
 # Each text stands between two marks, which have these in place of a hash. The start mark is only
 # ever a context. It has the number 1, and all unknown words have the number 0.

@@ -8,7 +8,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.llm.kernels.text import Words, chunks, letters, run_sums, runs
+from reelrank.kernels.arrays import runs
+from reelrank.llm.kernels.text import Words, chunks, letters, run_sums
 
 UNDETERMINED = "und"
 WHOLE_WORDS = 0

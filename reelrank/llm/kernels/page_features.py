@@ -2,8 +2,8 @@
 
 import numpy as np
 
+from reelrank.kernels.arrays import offsets_of
 from reelrank.llm.kernels.dom import NAMED_ARTICLE, NAMED_FURNITURE, TEXT, Page
-from reelrank.llm.kernels.text import offsets_of
 from reelrank.llm.kernels.tree_field import ARTICLE, FRAME, FURNITURE, Trees
 
 # Tags that play alike; all others are plain containers. The first four kinds make up running text.

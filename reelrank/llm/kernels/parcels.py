@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from reelrank.llm.kernels.text import offsets_of, scramble
+from reelrank.kernels.arrays import offsets_of
+from reelrank.llm.kernels.text import scramble
 
 
 def key_rows(order: int) -> int:

@@ -7,8 +7,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from reelrank.kernels.arrays import flat_values, lengths
-from reelrank.llm.kernels.text import Words, chunks, letters_and_digits, offsets_of, run_sums, runs
+from reelrank.kernels.arrays import flat_values, lengths, offsets_of, runs
+from reelrank.llm.kernels.text import Words, chunks, letters_and_digits, run_sums
 
 PASSAGE_WORDS = 32
 STRIDE = PASSAGE_WORDS // 2

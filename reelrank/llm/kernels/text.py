@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelrank.kernels.arrays import offsets_of
+
 # Texts are handled in chunks of about this size, so working memory follows the longest text.
 CHUNK_BYTES = 2**19
 SPACE = ord(" ")
@@ -108,17 +110,6 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return (bits ^ bits >> 31).view(np.int64)
 
 
-def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
-    """Where runs of these lengths begin when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def runs(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every position of every run, with the number of the run that it belongs to."""
-    owners = np.repeat(np.arange(len(starts)), lengths)
-    return np.arange(len(owners)) + (starts - offsets_of(lengths)[:-1])[owners], owners
-
-
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sums of the rows `offsets[i]:offsets[i + 1]` of `values`; zero for an empty run."""
     sums = np.zeros((len(offsets) - 1, *values.shape[1:]), values.dtype)

@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.kernels.arrays import offsets_of
 from reelrank.llm.columns import map_texts, with_fields
 from reelrank.llm.kernels import language as kernel
-from reelrank.llm.kernels.text import offsets_of
 from reelrank.runtime import ScratchScope, checkpoint, share
 
 MOST_LANGUAGES = 2000
