@@ -8,6 +8,7 @@ from importlib import import_module
 from pyspark.sql import SparkSession
 
 from reelrank.operators.als import AlsSettings
+from reelrank.plans.compaction import compact
 from reelrank.plans.ingest import load_clean_files, load_delivery
 from reelrank.plans.maintenance import remove_copied_ratings, upsert_movies
 from reelrank.plans.recommend import Recommender, recommend
@@ -56,10 +57,16 @@ def _repair(spark: SparkSession, given: argparse.Namespace) -> None:
     remove_copied_ratings(_store(spark, given))
 
 
+def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Fold pending counter changes into their tables and merge small files."""
+    compact(_store(spark, given))
+
+
 def _recommend(spark: SparkSession, given: argparse.Namespace) -> None:
     """Train on the stored ratings and append each user's best movies."""
     als = AlsSettings(given.rank, given.iterations, given.regularization, given.seed)
-    recommend(_store(spark, given), Recommender(given.k, given.train_share, als), given.run_id)
+    recommender = Recommender(given.k, given.train_share, als)
+    recommend(_store(spark, given), recommender, given.run_id, given.archive)
 
 
 def _watch(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -117,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load-clean", _load_clean, "store", "ratings")
     command("upsert-movies", _upsert_movies, "store", "movies").add_argument("--encoding")
     command("repair", _repair, "store")
+    command("compact", _compact, "store")
 
     train = command("recommend", _recommend, "store")
     train.add_argument("-k", type=int, default=Recommender.k, help="movies per user")
@@ -126,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--regularization", type=float, default=AlsSettings.regularization)
     train.add_argument("--seed", type=int, default=AlsSettings.seed)
     train.add_argument("--run-id", help="a named run takes effect only once")
+    train.add_argument("--archive", action="store_true", help="keep its model and predictions")
 
     watch = command("watch", _watch, "store", "folder")
     watch.add_argument("--file-format", choices=["csv", "dat"], default="csv")

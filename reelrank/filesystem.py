@@ -1,7 +1,6 @@
 """The few file operations that jobs need, on whatever file system Spark is set up to reach."""
 
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -43,14 +42,20 @@ class HadoopPath:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
-    def file_names(self) -> Iterator[str]:
-        """The name of each visible file that this file, folder or glob covers."""
+    def any_file_name(self) -> str:
+        """The name of one visible file that this file, folder or glob covers; empty if none."""
         for match in self._files.globStatus(self._path) or []:
             found = self._files.listFiles(match.getPath(), True)
             while found.hasNext():
                 name = found.next().getPath().getName()
                 if not name.startswith(("_", ".")):
-                    yield name
+                    return name
+        return ""
+
+    def size(self) -> tuple[int, int]:
+        """The bytes and the number of the files under this path."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getLength(), summary.getFileCount()
 
     def fingerprint(self) -> str:
         """The location with the total size and last change of what it covers."""

@@ -34,12 +34,13 @@ def add_movie_totals(movies: DataFrame, added: DataFrame) -> DataFrame:
 
     Counters stay null until an entry gets its first rating.
     """
-    batch = added.select("movieid", F.struct(*MOVIE_COUNTERS).alias("added"))
+    keys = [name for name in added.columns if name not in MOVIE_COUNTERS]
+    batch = added.select(*keys, F.struct(*MOVIE_COUNTERS).alias("added"))
     advanced = {
         name: F.expr(f"coalesce({name} + added.{name}, {name}, added.{name})")
         for name in MOVIE_COUNTERS
     }
-    return with_counters(movies).join(batch, "movieid", "left").withColumns(advanced).drop("added")
+    return with_counters(movies).join(batch, keys, "left").withColumns(advanced).drop("added")
 
 
 def with_counters(movies: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from reelrank.operators.joins import Lookup
 from reelrank.operators.lists import explode_lists
 from reelrank.operators.matching import best_lists, best_matches
 from reelrank.operators.stacking import stack_sides
+from reelrank.runtime import concurrently
 
 DEFAULT_RANK = 10
 DEFAULT_LIST_LENGTH = 5
@@ -63,6 +64,11 @@ class FactorModel:
     def _movie_lookup(self) -> Lookup:
         return Lookup(self.movies.withColumnRenamed("features", "movie_vector"), "movieid")
 
+    def prepared(self) -> "FactorModel":
+        """Set both sides up for joining now, so that they outlive the batch that first scores."""
+        concurrently(self.users.sparkSession, lambda: self._user_lookup, lambda: self._movie_lookup)
+        return self
+
     def with_vectors(self, rows: DataFrame, *, keep_cold: bool = False) -> DataFrame:
         """Add `user_vector` and `movie_vector`.
 

@@ -1,25 +1,22 @@
 """Loading delivered files into the tables `movies`, `ratings`, `users` and `genres`."""
 
-from contextlib import ExitStack
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import schemas
 from reelrank.functions.utc import in_year, utc_year
 from reelrank.operators.catalog import genre_dimension
-from reelrank.operators.counters import (
-    add_movie_totals,
-    add_up,
-    movie_totals,
-    user_counts,
-    with_counters,
-)
+from reelrank.operators.counters import add_movie_totals, movie_totals, user_counts, with_counters
 from reelrank.operators.joins import Lookup
-from reelrank.runtime import concurrently, map_concurrently
-from reelrank.sources.delimited import Delivery, detect_format, read_movies, read_ratings
-from reelrank.sources.store import Store, Update, is_overwrite
+from reelrank.runtime import concurrently, empty_frame, map_concurrently, releasing_scratch
+from reelrank.sources.delimited import (
+    Delivery,
+    detect_format,
+    read_movies,
+    read_new_ratings,
+    read_ratings,
+)
+from reelrank.sources.store import Store, Update, is_overwrite, job_label
 
 FILE_LOG = (
     "folder string, format string, file_name string, status string, data_lines bigint,"
@@ -27,6 +24,7 @@ FILE_LOG = (
 )
 
 
+@releasing_scratch
 def load_delivery(
     store: Store,
     movies_path: str,
@@ -41,22 +39,23 @@ def load_delivery(
 
     Args:
         movies_path, ratings_path: A file, a folder or a glob. The suffix decides the format.
-        mode: `append` adds to the store; `overwrite` replaces the four tables.
+        mode: `append` adds to the store; `overwrite` replaces the four tables, and forgets which
+            files `load_clean_files` has loaded.
         strict: Fail on a malformed line, storing nothing, and do not quarantine it.
         encoding: Of the movie files, if it is not the format's usual one.
         load_id: A name for this load. Running a named load again changes nothing.
     """
     spark, overwrite = store.spark, is_overwrite(mode)
-    if store.has_applied(load_id):
+    if store.has_applied(label := job_label("load", load_id)):
         return
-    if detect_format(spark, movies_path) != detect_format(spark, ratings_path):
+    if (format := detect_format(spark, movies_path)) != detect_format(spark, ratings_path):
         raise ValueError(f"{movies_path} and {ratings_path} are not in the same format")
     movies, ratings = concurrently(
         spark,
-        lambda: read_movies(spark, movies_path, encoding=encoding),
-        lambda: read_ratings(spark, ratings_path),
+        lambda: read_movies(spark, movies_path, format=format, encoding=encoding),
+        lambda: read_ratings(spark, ratings_path, format=format),
     )
-    with movies, ratings, store.update(load_id) as update:
+    with movies, ratings, store.update(label) as update:
         if strict:
             movies.require_well_formed()
             ratings.require_well_formed()
@@ -64,10 +63,11 @@ def load_delivery(
         if movies.rows.isEmpty() and ratings.rows.isEmpty():
             return
         if overwrite:
-            update.clear("movies", "ratings", "users", "genres")
+            update.clear("movies", "ratings", "users", "genres", "file_log")
         add_rows(update, movies.rows, ratings.rows)
 
 
+@releasing_scratch
 def load_catalog(store: Store, movies_path: str, *, encoding: str | None = None) -> None:
     """Append movie files alone, for a store whose ratings arrive some other way."""
     movies = read_movies(store.spark, movies_path, encoding=encoding)
@@ -81,29 +81,37 @@ def add_rows(update: Update, movies: DataFrame, ratings: DataFrame) -> None:
     """Append catalog entries and then ratings, which count for the new entries and the old."""
     catalog = update.read("movies", schemas.COUNTED_MOVIES)
     catalog = with_counters(catalog).unionByName(with_counters(movies))
-    add_ratings(update, ratings, catalog)
+    update.replace("movies", add_movie_totals(catalog, movie_totals(ratings)))
+    _append_ratings(update, ratings)
     update.replace("genres", genre_dimension(catalog))
 
 
-def add_ratings(update: Update, ratings: DataFrame, catalog: DataFrame | None = None) -> None:
-    """Append ratings and advance the counters of their users and movies."""
+def add_ratings(update: Update, ratings: DataFrame) -> None:
+    """Append ratings and advance the counters of their users and movies, touching no others."""
+    _append_ratings(update, ratings)
+    if update.has_table("movies"):
+        advance_movies(update, ratings)
+
+
+def _append_ratings(update: Update, ratings: DataFrame) -> None:
     update.append("ratings", ratings.select("userid", "movieid", "rating", "ts"))
     advance_users(update, ratings)
-    if catalog is not None or update.has_table("movies"):
-        advance_movies(update, ratings, catalog)
 
 
 def advance_users(update: Update, ratings: DataFrame) -> None:
     """Add a batch's counts to `users`, creating the users it has not seen."""
-    stored = update.read("users", schemas.USERS)
-    update.replace("users", add_up(stored, user_counts(ratings), "userid"))
+    update.amend("users", user_counts(ratings), "add", "userid")
 
 
-def advance_movies(update: Update, ratings: DataFrame, catalog: DataFrame | None = None) -> None:
-    """Add a batch's counts and sums to `catalog`, by default the stored one, as `movies`."""
-    if catalog is None:
-        catalog = update.read("movies", schemas.COUNTED_MOVIES)
-    update.replace("movies", add_movie_totals(catalog, movie_totals(ratings)))
+def advance_movies(update: Update, ratings: DataFrame) -> None:
+    """Add a batch's counts and sums to the entries in `movies`, creating none."""
+    amend_catalog(update, movie_totals(ratings))
+
+
+def amend_catalog(update: Update, changes: DataFrame) -> None:
+    """Add new entries to `movies`, or counters to the entries that it has."""
+    columns = empty_frame(changes.sparkSession, schemas.COUNTED_MOVIES)
+    update.amend("movies", columns.unionByName(changes, allowMissingColumns=True), "count", "movieid")
 
 
 def yearly_batches(history: DataFrame) -> list[DataFrame]:
@@ -112,28 +120,29 @@ def yearly_batches(history: DataFrame) -> list[DataFrame]:
     return [history.filter(in_year("loaded_at", year)).drop("loaded_at") for year in years]
 
 
+@releasing_scratch
 def load_clean_files(store: Store, *ratings_paths: str) -> None:
     """Load each rating file whole, or refuse it whole if any line is malformed.
 
     The paths may differ in format but must not overlap. The table `file_log` tells what happened
     to each file. A later run does not read the files that were loaded, but tries the refused ones
-    again, since they may have been mended.
+    again, since they may have been mended. A run that stops keeps the files it has finished.
     """
-    with ExitStack() as cleanup, store.update() as update:
-        log = update.read("file_log", FILE_LOG)
-
-        def examine(path: str) -> tuple[DataFrame, DataFrame]:
-            delivery = read_ratings(store.spark, path, skip=log.filter("status = 'loaded'"))
-            verdicts = Lookup(_verdicts(cleanup.enter_context(delivery)), "file_id")
-            lines = verdicts.join(delivery.lines.select("file_id", *delivery.layout.columns))
-            return verdicts.table.drop("file_id"), lines.filter("status = 'loaded'")
-
-        examined = map_concurrently(store.spark, examine, ratings_paths)
-        verdicts, accepted = (reduce(DataFrame.union, frames) for frames in zip(*examined))
-        if not verdicts.isEmpty():
-            others = log.join(verdicts, ["folder", "file_name"], "anti")
-            update.replace("file_log", verdicts.unionByName(others))
-            add_ratings(update, accepted)
+    steps = store.version().steps
+    loaded = store.read("file_log", FILE_LOG).filter("status = 'loaded'")
+
+    def load(path: str) -> None:
+        # Of two runs that start on a path at the same time, only one can take each step.
+        label, deliveries = job_label("files", path), read_new_ratings(store.spark, path, loaded)
+        for step, delivery in enumerate(deliveries, steps.get(label, -1) + 1):
+            with delivery, store.update(label, step) as update:
+                verdicts = Lookup(_verdicts(delivery), "file_id")
+                log = verdicts.table.drop("file_id")
+                update.amend("file_log", log, "replace", "folder", "file_name")
+                lines = verdicts.join(delivery.lines.select("file_id", *delivery.layout.columns))
+                add_ratings(update, lines.filter("status = 'loaded'"))
+
+    map_concurrently(store.spark, load, ratings_paths)
 
 
 def _verdicts(delivery: Delivery) -> DataFrame:

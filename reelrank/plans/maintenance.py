@@ -6,7 +6,7 @@ from reelrank import schemas
 from reelrank.operators.catalog import genre_dimension, merge_catalog
 from reelrank.operators.counters import MOVIE_COUNTERS, add_movie_totals, movie_totals, user_counts
 from reelrank.operators.revisions import merge_latest, without_copies
-from reelrank.runtime import checkpoint
+from reelrank.runtime import checkpoint, releasing_scratch
 from reelrank.sources.delimited import Delivery
 from reelrank.sources.store import Store
 
@@ -37,6 +37,7 @@ def upsert_current_ratings(
         update.replace("current_ratings", merge_latest(current, ratings))
 
 
+@releasing_scratch
 def remove_copied_ratings(store: Store) -> None:
     """Undo loads that ran twice: drop the copies from `ratings` and recount.
 

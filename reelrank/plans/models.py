@@ -1,12 +1,16 @@
-"""Keeping a factor model in a store, as the tables `user_factors` and `movie_factors`."""
+"""Keeping a factor model in a store, as the tables `user_factors` and `movie_factors`.
+
+The models of archived runs lie side by side in `run_user_factors` and `run_movie_factors`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank import schemas
 from reelrank.operators.als import AlsSettings, TrainingSet, fold_in
 from reelrank.operators.factors import DEFAULT_RANK, FactorModel, usable_vectors
-from reelrank.runtime import checkpoint, map_concurrently
-from reelrank.sources.store import Store, Update
+from reelrank.runtime import checkpoint, map_concurrently, releasing_scratch
+from reelrank.sources.store import Store, Update, job_label
 
 
 def save_model(update: Update, users: DataFrame, movies: DataFrame) -> None:
@@ -21,6 +25,35 @@ def load_model(store: Store, rank: int = DEFAULT_RANK) -> FactorModel:
     return FactorModel.from_saved(*tables, rank)
 
 
+def archive_run(update: Update, run_id: str, model: FactorModel, held_out: DataFrame) -> None:
+    """Keep a run's model, and its predictions for the held-out rows it can score, by its name."""
+    tables = {
+        "run_user_factors": model.users,
+        "run_movie_factors": model.movies,
+        "run_predictions": model.predict(held_out.select("userid", "movieid", "rating", "ts")),
+    }
+    for table, rows in tables.items():
+        update.append(table, rows.withColumn("run_id", F.lit(run_id)))
+
+
+def archived_model(store: Store, run_id: str) -> FactorModel:
+    """The model of an archived run, ready to score with. It is empty if there is no such run."""
+    users = _of_run(store, "run_user_factors", schemas.USER_FACTORS, run_id)
+    movies = _of_run(store, "run_movie_factors", schemas.MOVIE_FACTORS, run_id)
+    example = movies.first()
+    return FactorModel(users, movies, len(example.features) if example else DEFAULT_RANK)
+
+
+def archived_predictions(store: Store, run_id: str) -> DataFrame:
+    """The held-out ratings of an archived run, each with its `prediction`."""
+    return _of_run(store, "run_predictions", f"{schemas.RATINGS}, prediction float", run_id)
+
+
+def _of_run(store: Store, table: str, schema: str, run_id: str) -> DataFrame:
+    rows = store.read(table, f"{schema}, run_id string")
+    return rows.filter(F.col("run_id") == run_id).drop("run_id")
+
+
 def extend_model(
     store: Store, model: FactorModel, ratings: DataFrame, settings: AlsSettings = AlsSettings()
 ) -> FactorModel:
@@ -37,6 +70,7 @@ def extend_model(
     return FactorModel(users, movies, model.rank)
 
 
+@releasing_scratch
 def warm_start(
     store: Store,
     ratings: DataFrame,
@@ -49,7 +83,8 @@ def warm_start(
     Movies without a vector start at zero. The movie vectors of each finished iteration are kept
     in `warm_start`, so a run that stops goes on from there when called with the same `run_id`.
     """
-    rank, finished = settings.rank, store.version().steps.get(run_id, 0)
+    label = job_label("warm start", run_id)
+    rank, finished = settings.rank, store.version().steps.get(label, 0)
     if finished >= settings.iterations:
         return load_model(store, rank)
     training = TrainingSet(ratings)
@@ -58,7 +93,7 @@ def warm_start(
         "features", F.coalesce(F.col("features").cast("array<double>"), F.lit([0.0] * rank))
     )
     for iteration in range(finished + 1, settings.iterations + 1):
-        with store.update(run_id, iteration) as update:
+        with store.update(label, iteration) as update:
             movies = update.read("warm_start") if iteration > 1 else start
             if iteration < settings.iterations:
                 update.replace("warm_start", steps.sweep(movies))

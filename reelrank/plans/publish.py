@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import with_title
 from reelrank.operators.lists import catalog_entries, flatten, merge_newest, serving_rows
-from reelrank.runtime import checkpoint
+from reelrank.runtime import ScratchTable, releasing_scratch
 from reelrank.sources.store import Store
 
 SERVING = "userid bigint, place int, movieid bigint, rating float, run_at timestamp, title string"
@@ -25,6 +25,7 @@ def append_runs(store: Store, lists: DataFrame) -> None:
     store.append_each("recommendations", map(flatten, each_run(lists)))
 
 
+@releasing_scratch
 def append_titled_runs(store: Store, lists: DataFrame, movies: DataFrame) -> None:
     """Append each run, joined to the catalog, to `recommendationstitle`."""
     entries = catalog_entries(movies)
@@ -32,11 +33,14 @@ def append_titled_runs(store: Store, lists: DataFrame, movies: DataFrame) -> Non
     store.append_each("recommendationstitle", titled)
 
 
+@releasing_scratch
 def serve_runs(store: Store, lists: DataFrame, movies: DataFrame) -> None:
     """Upsert each run into `serving`, which holds every user's newest list that names a movie.
 
     The order of the runs does not matter, and publishing a run again changes nothing.
     """
-    for run in each_run(checkpoint(with_title(serving_rows(lists), movies))):
+    # Sorted Parquet lets each run's scan skip the rows of the other runs.
+    titled = ScratchTable(with_title(serving_rows(lists), movies).sortWithinPartitions("run_at"))
+    for run in each_run(titled.frame):
         with store.update() as update:
             update.replace("serving", merge_newest(update.read("serving", SERVING), run))

@@ -9,13 +9,15 @@ from reelrank import schemas
 from reelrank.filesystem import HadoopPath
 from reelrank.functions.ratings import DEFAULT_TRAIN_SHARE
 from reelrank.operators.als import AlsSettings, fit
-from reelrank.operators.factors import DEFAULT_LIST_LENGTH
+from reelrank.operators.factors import DEFAULT_LIST_LENGTH, FactorModel
 from reelrank.operators.lists import join_titles
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.splits import split
 from reelrank.plans.ingest import load_delivery
+from reelrank.plans.models import archive_run
+from reelrank.runtime import releasing_scratch
 from reelrank.sources.documents import Collections, infer_schemas
-from reelrank.sources.store import Store, Update
+from reelrank.sources.store import Store, Update, job_label
 
 
 @dataclass(frozen=True)
@@ -30,23 +32,36 @@ class Recommender:
     train_share: float = DEFAULT_TRAIN_SHARE
     als: AlsSettings = AlsSettings()
 
+    def train(self, ratings: DataFrame) -> tuple[FactorModel, DataFrame]:
+        """The fitted model and the ratings that were held out."""
+        training, held_out = split(ratings, self.als.seed, self.train_share)
+        return fit(training, self.als), held_out
+
     def picks(self, ratings: DataFrame) -> DataFrame:
-        training, _ = split(ratings, self.als.seed, self.train_share)
-        return fit(training, self.als).recommend(self.k)
+        return self.train(ratings)[0].recommend(self.k)
 
 
+@releasing_scratch
 def recommend(
-    store: Store, recommender: Recommender = Recommender(), run_id: str | None = None
+    store: Store,
+    recommender: Recommender = Recommender(),
+    run_id: str | None = None,
+    archive: bool = False,
 ) -> None:
     """Append one run to `recommendations` and `recommendationstitle`; earlier runs stay.
 
-    Both tables get the run together. Running again under the same `run_id` changes nothing.
+    With `archive`, the run's model and its held-out predictions are kept under `run_id` as well.
+    All tables get the run together. Running again under the same `run_id` changes nothing.
     """
-    if store.has_applied(run_id):
+    if archive and run_id is None:
+        raise ValueError("a run needs a run_id to be archived under")
+    if store.has_applied(label := job_label("run", run_id)):
         return
-    with store.update(run_id) as update:
-        picks = recommender.picks(update.read("ratings", schemas.RATINGS))
-        _append_run(update, picks, update.read("movies", schemas.MOVIES))
+    with store.update(label) as update:
+        model, held_out = recommender.train(update.read("ratings", schemas.RATINGS))
+        if archive:
+            archive_run(update, run_id, model, held_out)
+        _append_run(update, model.recommend(recommender.k), update.read("movies", schemas.MOVIES))
 
 
 def load_and_recommend(
@@ -63,10 +78,11 @@ def load_and_recommend(
     if run_id is None:
         paths = (HadoopPath(store.spark, path) for path in (movies_path, ratings_path))
         run_id = " ".join(path.fingerprint() for path in paths)
-    load_delivery(store, movies_path, ratings_path, load_id=f"load {run_id}")
-    recommend(store, recommender, run_id=f"recommend {run_id}")
+    load_delivery(store, movies_path, ratings_path, load_id=run_id)
+    recommend(store, recommender, run_id)
 
 
+@releasing_scratch
 def recommend_from_collections(
     store: Store,
     documents: DataFrame,
@@ -78,9 +94,9 @@ def recommend_from_collections(
     The schemas that the documents turned out to have go to `document_schemas`, and the documents
     that could not be used to `document_quarantine`.
     """
-    if store.has_applied(run_id):
+    if store.has_applied(label := job_label("document run", run_id)):
         return
-    with Collections(documents) as collections, store.update(run_id) as update:
+    with Collections(documents) as collections, store.update(label) as update:
         update.append("document_quarantine", collections.rejects)
         update.replace("document_schemas", infer_schemas(documents))
         _append_run(update, recommender.picks(collections.ratings), collections.movies)

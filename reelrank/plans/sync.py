@@ -2,34 +2,36 @@
 
 import time
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.catalog import genre_dimension, movie_titles
+from reelrank.operators.catalog import genre_dimension
 from reelrank.operators.counters import movie_totals, user_counts
 from reelrank.operators.joins import Lookup
 from reelrank.plans.recommend import Recommender
-from reelrank.runtime import checkpoint
+from reelrank.runtime import checkpoint, releasing_scratch
 from reelrank.sources.database import DocumentDatabase
 from reelrank.sources.delimited import read_movies, read_ratings
 from reelrank.sources.documents import Collections
 
-# The result collections of a sync, with their fields besides `_id` and `sync`.
+_PICKS = "userid bigint, place int, movieid bigint, rating float"
+# The collections that a sync writes to, with the fields that it sets besides `_id` and `sync`.
 WRITTEN_COLLECTIONS = {
     "genres": "name string, count bigint",
     "users": "userid bigint, ratings bigint",
-    "movie_totals": "movieid bigint, ratings bigint, total_rating double",
-    "recommendations": "userid bigint, place int, movieid bigint, rating float",
-    "recommendationstitle": "userid bigint, place int, movieid bigint, rating float, title string",
+    "movies": "movieid bigint, ratings bigint, total_rating double",
+    "recommendations": _PICKS,
+    "recommendationstitle": f"{_PICKS}, genres array<string>, title string",
 }
 
 
+@releasing_scratch
 def load_into_database(
     database: DocumentDatabase, movies_path: str, ratings_path: str, load_id: str
 ) -> None:
     """Add delivered files to the collections `movies` and `ratings`; `sync_database` counts them.
 
-    A document's `_id` names the load, file and line it came from, so in a live database a rerun
-    adds nothing.
+    A document's `_id` names the load, file and line it came from, so a rerun adds nothing.
     """
     sync, line = time.time_ns() // 1000, ["load_id", "file_id", "line_no"]
     readers = {"movies": (read_movies, movies_path), "ratings": (read_ratings, ratings_path)}
@@ -42,23 +44,26 @@ def load_into_database(
             database.upsert("quarantined_lines", rejects, line, sync)
 
 
+@releasing_scratch
 def sync_database(database: DocumentDatabase, recommender: Recommender = Recommender()) -> None:
     """Read `movies` and `ratings`, and write back genres, counters and recommendations.
 
     Both collections are read once, so all results describe the same documents of a database that
     keeps changing. Counters are written as totals and never as increments, which a retried task
-    would apply twice. Documents that could not be used go to `quarantine`.
+    would apply twice; a movie's go onto its own documents. Each sync appends its run of picks, and
+    earlier runs stay. Documents that could not be used go to `quarantine`.
     """
     sync = time.time_ns() // 1000
     documents = database.documents("movies").union(database.documents("ratings"))
     with Collections(documents) as found:
         picks = checkpoint(recommender.picks(found.ratings))
-        titled = Lookup(movie_titles(found.movies), "movieid").join(picks)
-        listed = movie_totals(found.ratings).join(found.movies, "movieid", "semi")
+        entry = F.row_number().over(Window.partitionBy("movieid").orderBy("title", "genres"))
+        titled = Lookup(found.movies.withColumn("entry", entry), "movieid").join(picks)
         rejects = found.rejects.withColumn("digest", F.sha2("doc", 256))
         database.upsert("genres", genre_dimension(found.movies), ["_id"], sync)
         database.upsert("users", user_counts(found.ratings), ["userid"], sync)
-        database.upsert("movie_totals", listed, ["movieid"], sync)
-        database.upsert("recommendations", picks, ["userid", "place"], sync)
-        database.upsert("recommendationstitle", titled, ["userid", "place"], sync)
+        database.set_fields("movies", movie_totals(found.ratings), "movieid", sync)
+        database.upsert("recommendations", picks, ["sync", "userid", "place"], sync)
+        database.upsert("recommendationstitle", titled, ["sync", "userid", "place", "entry"], sync)
         database.upsert("quarantine", rejects, ["collection_name", "digest"], sync)
+    database.finish(sync)

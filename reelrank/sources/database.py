@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.sources.store import FORMAT_DEFAULTS
+from reelrank.runtime import checkpoint
+from reelrank.sources.documents import parse_documents
+from reelrank.sources.formats import FORMAT_DEFAULTS
+
+FINISHED_SYNCS = "syncs"
 
 
 class DocumentDatabase:
@@ -11,7 +15,7 @@ class DocumentDatabase:
 
     A connector to a live database replaces documents by `_id`, so retried tasks and reruns write
     nothing twice. With format `json` and a `path` option, folders of JSON lines serve as
-    collections; they only ever grow, and `latest` hides what later writes have superseded.
+    collections; they only ever grow, and reading hides what later writes have superseded.
     """
 
     def __init__(self, spark: SparkSession, format: str, options: dict[str, str]):
@@ -20,27 +24,68 @@ class DocumentDatabase:
         self._options = FORMAT_DEFAULTS.get(format, {}) | options
 
     def documents(self, collection: str) -> DataFrame:
-        """The collection as `(collection_name, doc)`, each document as JSON text."""
-        reader = self.spark.read.options(**self._options_of(collection))
+        """The collection as `(collection_name, doc)`, each current document as JSON text."""
         if self.format == "json":
-            texts = reader.format("text").load()
+            texts = _without_superseded(self._load(collection, "text").toDF("doc"))
         else:
-            as_json = F.to_json(F.struct("*"), FORMAT_DEFAULTS["json"])
-            texts = reader.format(self.format).load().select(as_json)
-        return texts.toDF("doc").select(F.lit(collection).alias("collection_name"), "doc")
+            as_json = F.to_json(F.struct("*"), FORMAT_DEFAULTS["json"]).alias("doc")
+            texts = self._load(collection, self.format).select(as_json)
+        return texts.select(F.lit(collection).alias("collection_name"), "doc")
 
     def upsert(self, collection: str, rows: DataFrame, key: list[str], sync: int) -> None:
-        """Write rows as documents with an `_id` made of `key`, stamped with the number `sync`."""
-        stamps = {"_id": F.concat_ws(":", *key), "sync": F.lit(sync).cast("bigint")}
-        writer = rows.withColumns(stamps).write.format(self.format)
-        writer.options(**self._options_of(collection)).save(mode="append")
+        """Write rows as documents stamped with the number `sync`, with an `_id` made of `key`."""
+        stamped = rows.withColumn("sync", F.lit(sync).cast("bigint"))
+        self._save(collection, self.format, stamped.withColumn("_id", F.concat_ws(":", *key)))
+
+    def set_fields(self, collection: str, rows: DataFrame, key: str, sync: int) -> None:
+        """Set the columns of `rows` on the documents with their `key`, keeping all other fields.
+
+        No document is created, and one without an `_id` cannot be replaced and stays as it is.
+        """
+        rows = rows.withColumn("sync", F.lit(sync).cast("bigint"))
+        names = [name for name in rows.columns if name != key]
+        if self.format != "json":
+            changed = self._load(collection, self.format).drop(*names).join(rows, key)
+            self._save(collection, self.format, checkpoint(changed.filter("_id IS NOT NULL")))
+            return
+        stored = parse_documents(self.documents(collection)).select(key, "doc").join(rows, key)
+        fields = F.try_parse_json("doc").try_cast("map<string, variant>")
+        others = F.map_filter(fields, lambda name, _: ~name.isin(names))
+        given = F.map_from_arrays(F.lit(names), F.array([F.col(n).cast("variant") for n in names]))
+        changed = stored.filter(F.isnotnull(F.get_json_object("doc", "$._id")))
+        self._save(collection, "text", changed.select(F.to_json(F.map_concat(others, given))))
+
+    def finish(self, sync: int) -> None:
+        """Record that all writes of a sync are done."""
+        self.upsert(FINISHED_SYNCS, self.spark.sql("SELECT now() AS finished_at"), ["sync"], sync)
 
     def latest(self, collection: str, schema: str) -> DataFrame:
-        """The documents that the newest sync wrote to a collection, with the given fields."""
-        reader = self.spark.read.format(self.format).options(**self._options_of(collection))
-        stored = reader.load(schema=f"_id string, sync bigint, {schema}")
-        newest = stored.filter(F.col("sync") == stored.agg(F.max("sync")).scalar())
+        """The documents that the newest finished sync wrote to a collection, with given fields.
+
+        In a live database, a later sync that stopped midway has replaced some of them already,
+        and those are missing here until it is run again.
+        """
+        finished = self._load(FINISHED_SYNCS, self.format, "sync bigint").agg(F.max("sync"))
+        stored = self._load(collection, self.format, f"_id string, sync bigint, {schema}")
+        newest = stored.filter(F.col("sync") == finished.scalar())
         return newest.dropDuplicates(["_id"]).drop("sync")
 
+    def _load(self, collection: str, format: str, schema: str | None = None) -> DataFrame:
+        return self.spark.read.options(**self._options_of(collection)).load(None, format, schema)
+
+    def _save(self, collection: str, format: str, rows: DataFrame) -> None:
+        rows.write.options(**self._options_of(collection)).save(None, format, "append")
+
     def _options_of(self, name: str) -> dict[str, str]:
         return {key: text.replace("{collection}", name) for key, text in self._options.items()}
+
+
+def _without_superseded(lines: DataFrame) -> DataFrame:
+    """Of the lines written here, the newest per `_id`; and those of other origin not yet replaced."""
+    stamps = F.json_tuple("doc", "_id", "sync").alias("_id", "sync")
+    lines = lines.select("doc", stamps).withColumn("sync", F.col("sync").try_cast("bigint"))
+    is_written = F.isnotnull("_id") & F.isnotnull("sync")
+    written = lines.filter(F.col("doc").contains('"sync"') & is_written)
+    newest = written.groupBy("_id").agg(F.max_by("doc", "sync").alias("doc"))
+    others = lines.filter(~is_written).join(newest, "_id", "anti")
+    return newest.select("doc").union(others.select("doc"))

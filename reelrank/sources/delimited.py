@@ -1,8 +1,9 @@
 """Readers for delivered movie and rating files, in CSV or `::`-delimited form."""
 
+import re
+from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,10 +11,16 @@ from pyspark.sql.streaming import DataStreamReader
 
 from reelrank.filesystem import HadoopPath
 from reelrank.operators.joins import Lookup
-from reelrank.runtime import ScratchTable, spread
+from reelrank.runtime import ScratchTable, measured_checkpoint, parts, spread
 from reelrank.sources.archive import file_name_of, first_line_of, folder_of
 from reelrank.sources.layouts import MOVIE_LAYOUTS, RATING_LAYOUTS, Layout, data_lines, parse_lines
 
+# New files are taken up so many at a time, because each scan has to name the files it opens.
+FILES_PER_DELIVERY = 5000
+
+_FORMAT_SUFFIX = r"(?i)\.(csv|dat)(\.gz|\.bz2)?$"
+_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
+
 
 class MalformedLineError(ValueError):
     """A strict read met a line that breaks its layout."""
@@ -42,7 +49,13 @@ class Delivery:
             {"split": F.xxhash64("uri", "offset"), "position": F.monotonically_increasing_id()}
         )
         parsed = ScratchTable(parse_lines(placed, layout, encoding))
-        splits = Lookup(_split_origins(parsed.frame), "split")
+        is_marked = F.expr(f"marked_at + shift > {int(layout.header)}")
+        splits = Lookup(_split_origins(parsed.frame), "split", marked=F.count_if(is_marked))
+        if splits.measured["marked"]:
+            parsed.drop()
+            restored = F.expr(r"if(position = marked_at, '\uFEFF' || line, line)")
+            placed = splits.join(placed).withColumn("line", restored).select(placed.columns)
+            parsed = ScratchTable(parse_lines(placed, layout, encoding))
         arrival = ["folder", "file_name", "line_no"]
         numbered = (
             splits.join(parsed.frame)
@@ -86,15 +99,21 @@ def _split_origins(parsed: DataFrame) -> DataFrame:
 
     One task reads a split in order, so positions rise by one inside it. Counting the lines of a
     file's earlier splits therefore numbers every line without shuffling any of them.
+
+    Spark's text source drops a byte order mark, which makes a data line malformed. An uncompressed
+    file shows that by being longer than its lines, and then `marked_at` is the line's position.
     """
     earlier = Window.partitionBy("uri").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     first_line = first_line_of(F.col("uri")) + F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    unread = F.col("file_size") - F.sum("bytes").over(Window.partitionBy("uri"))
+    is_marked = (unread > 0) & (F.col("offset") == 0) & ~F.col("uri").rlike(_COMPRESSED)
     return (
-        parsed.groupBy("split", "uri", "offset")
-        .agg(F.min("position").alias("start"), F.count("*").alias("lines"))
+        parsed.groupBy("split", "uri", "offset", "file_size")
+        .agg(*map(F.expr, ["min(position) AS start", "count(*) AS lines", "sum(bytes) AS bytes"]))
+        .withColumn("marked_at", F.when(is_marked, F.col("start")))
         .withColumn("shift", first_line - F.col("start"))
         .transform(_with_file)
-        .select("split", "file_id", "folder", "file_name", "shift")
+        .select("split", "file_id", "folder", "file_name", "shift", "marked_at")
     )
 
 
@@ -115,55 +134,66 @@ def malformed_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The raw lines under `path`, each with the `uri` of its file and the `offset` of its split."""
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "value AS line", "_metadata.file_path AS uri", "_metadata.file_block_start AS offset"
+        "value AS line",
+        "octet_length(value) + 1 AS bytes",
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS offset",
+        "_metadata.file_size",
     )
 
 
 def detect_format(spark: SparkSession, path: str) -> str:
     """`csv` or `dat`, from the suffix of `path` or else from that of all the files it covers."""
-    suffixes = {_suffix(path)}
-    if not suffixes <= RATING_LAYOUTS.keys():
-        suffixes = {_suffix(name) for name in HadoopPath(spark, path).file_names()}
-    if len(suffixes) != 1 or not suffixes <= RATING_LAYOUTS.keys():
-        raise ValueError(f"{path} must hold either .csv files or .dat files")
-    return suffixes.pop()
-
-
-def _suffix(name: str) -> str:
-    uncompressed = name.lower().removesuffix(".gz").removesuffix(".bz2")
-    return PurePosixPath(uncompressed).suffix.lstrip(".")
+    if named := re.search(_FORMAT_SUFFIX, path.rstrip("/")):
+        return named[1].lower()
+    if first := re.search(_FORMAT_SUFFIX, HadoopPath(spark, path).any_file_name()):
+        suffix = F.lower(F.regexp_extract("uri", _FORMAT_SUFFIX, 1))
+        if not _files(spark, path).filter(suffix != first[1].lower()).count():
+            return first[1].lower()
+    raise ValueError(f"{path} must hold either .csv files or .dat files")
 
 
 def read_movies(
-    spark: SparkSession, path: str, *, encoding: str | None = None, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    *,
+    format: str | None = None,
+    encoding: str | None = None,
+    strict: bool = False,
 ) -> Delivery:
     """Read a file, folder or glob of movies. CSV defaults to UTF-8 and `.dat` to Latin-1.
 
     With `strict`, a malformed line is an error.
     """
-    layout = MOVIE_LAYOUTS[detect_format(spark, path)]
+    layout = MOVIE_LAYOUTS[format or detect_format(spark, path)]
     return _checked(Delivery.from_scan(scan_lines(spark.read, path), layout, encoding), strict)
 
 
 def read_ratings(
-    spark: SparkSession, path: str, *, strict: bool = False, skip: DataFrame | None = None
+    spark: SparkSession, path: str, *, format: str | None = None, strict: bool = False
 ) -> Delivery:
-    """Read a file, folder or glob of ratings. With `strict`, a malformed line is an error.
+    """Read a file, folder or glob of ratings. With `strict`, a malformed line is an error."""
+    layout = RATING_LAYOUTS[format or detect_format(spark, path)]
+    return _checked(Delivery.from_scan(scan_lines(spark.read, path), layout), strict)
+
+
+def read_new_ratings(spark: SparkSession, path: str, known: DataFrame) -> Iterator[Delivery]:
+    """The rating files that `known` does not list by `folder` and `file_name`, a share at a time.
 
-    The files that `skip` lists by `folder` and `file_name` are not even opened.
+    A join leaves out the known files, which are not even opened.
     """
     layout, scan = RATING_LAYOUTS[detect_format(spark, path)], scan_lines(spark.read, path)
-    if skip is not None and not skip.isEmpty():
-        scan = scan.filter(F.col("uri").isin(_other_files(spark, path, skip)))
-    return _checked(Delivery.from_scan(scan, layout), strict)
+    new = _with_file(_files(spark, path)).join(known, ["folder", "file_name"], "anti")
+    new, size = measured_checkpoint(new.select("file_id", "uri"))
+    shares = parts(size["rows"], FILES_PER_DELIVERY)
+    for share in range(shares):
+        if files := new.filter(F.pmod("file_id", F.lit(shares)) == share).collect():
+            yield Delivery.from_scan(scan.filter(F.col("uri").isin([f.uri for f in files])), layout)
 
 
-def _other_files(spark: SparkSession, path: str, skip: DataFrame) -> list[str]:
-    """The URIs of the files not named in `skip`: never more than Spark lists to plan the scan."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    listed = _with_file(files.selectExpr("_metadata.file_path AS uri"))
-    others = listed.join(skip, ["folder", "file_name"], "anti").select("uri")
-    return [uri for (uri,) in others.collect()]
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("_metadata.file_path AS uri")
 
 
 def _checked(delivery: Delivery, strict: bool) -> Delivery:

@@ -12,7 +12,7 @@ from reelrank.operators import (
     ordering,
 )
 from reelrank.session import build_session
-from reelrank.sources import archive
+from reelrank.sources import archive, delimited
 from reelrank.sources.store import Store
 from tests.odd_tables import write_tables
 
@@ -84,9 +84,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(matching, "TILE_CANDIDATES", 12)
     monkeypatch.setattr(matrix, "SMALL_CATALOG", 0)
     monkeypatch.setattr(least_squares, "CATALOG_CELLS", 0)
-    monkeypatch.setattr(audiences, "MOVIES_PER_BLOCK", 20)
-    monkeypatch.setattr(audiences, "PAIRS_PER_CELL", 30)
-    monkeypatch.setattr(audiences, "CHUNKS_PER_TASK", 3)
-    monkeypatch.setattr(audiences, "SHARES_PER_TASK", 2)
+    monkeypatch.setattr(audiences, "PAIRS_PER_TILE", 2000)
     monkeypatch.setattr(connectivity, "LINKS_IN_MEMORY", 1)
     monkeypatch.setattr(archive, "LINES_PER_PIECE", 25)
+    monkeypatch.setattr(delimited, "FILES_PER_DELIVERY", 8)

@@ -5,8 +5,17 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank import schemas
 from reelrank.functions.fields import parse_epoch
-from reelrank.sources.delimited import MalformedLineError, detect_format, read_movies, read_ratings
+from reelrank.sources.archive import restore_files
+from reelrank.sources.delimited import (
+    MalformedLineError,
+    detect_format,
+    malformed_lines,
+    read_movies,
+    read_ratings,
+)
+from reelrank.sources.layouts import RATINGS_DAT
 from tests.compare import rows
 from tests.files import MOVIES_CSV, RATING_HEADER, RATINGS_CSV, put
 
@@ -59,6 +68,21 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     ]
 
 
+def test_readers_and_quarantine_agree_on_a_byte_order_mark(spark, tmp_path):
+    marked = "\N{BYTE ORDER MARK}1::1::5::0"
+    lines = [(1, "a.dat", 1, marked), (2, "a.dat", 2, "2::1::5::0"), (3, "b.dat", 1, "3::1::5::0")]
+    archive = spark.createDataFrame(lines, schemas.TEXT_LINES)
+    verdict = "file_name", "line_no", "reason", "content"
+    wanted = rows(malformed_lines(archive, RATINGS_DAT), *verdict)
+    assert wanted == [("a.dat", 1, "id", marked.encode())]
+    put(tmp_path / "plain" / "a.dat", f"{marked}\n2::1::5::0")
+    put(tmp_path / "plain" / "b.dat", "3::1::5::0")
+    for path in (f"{tmp_path}/plain", restore_files(archive, f"{tmp_path}/restored.dat")):
+        delivery = read_ratings(spark, path)
+        assert rows(delivery.rejects, *verdict) == wanted
+        assert rows(delivery.rows, "userid") == [(2,), (3,)]
+
+
 def test_epoch_seconds_are_exact_to_the_microsecond(spark):
     micros = {
         "1000000000": 1_000_000_000_000_000,

@@ -14,6 +14,8 @@ from pyspark.sql.datasource import (
 from reelrank.operators.als import AlsSettings
 from reelrank.operators.lists import flatten
 from reelrank.plans import recommend as job
+from reelrank.plans.ingest import load_delivery
+from reelrank.plans.models import archived_model, archived_predictions
 from reelrank.plans.recommend import Recommender
 from reelrank.plans.sync import WRITTEN_COLLECTIONS, load_into_database, sync_database
 from reelrank.queries import reading_sql, recommending, streams
@@ -123,6 +125,36 @@ def test_runs_add_up_and_a_stopped_run_is_not_doubled(spark, odd_dir, monkeypatc
     assert sizes() == [2 * size for size in one_run]
 
 
+def test_a_load_and_a_run_may_share_a_name_and_archived_runs_score_later(spark, store, tmp_path):
+    paths = put(tmp_path / "movies.csv", MOVIES_CSV), put(tmp_path / "ratings.csv", RATINGS_CSV)
+    load_delivery(store, *paths, load_id="2025-06-30")
+    job.recommend(store, Recommender(k=10, als=AlsSettings(rank=20)), "2025-06-30", archive=True)
+    picks = store.read("recommendations")
+    assert picks.count() and store.read("recommendationstitle").count()
+
+    job.recommend(store, QUICK, "2025-07-01", archive=True)
+    later = Store(spark.newSession(), store.root)
+    scored = rows(archived_model(later, "2025-06-30").predict(picks), "rating", "prediction")
+    assert len(scored) == picks.count() and all(a == pytest.approx(b) for a, b in scored)
+    assert archived_model(later, "2025-07-01").rank == 2
+    assert archived_predictions(later, "never run").isEmpty()
+
+
+def test_an_archived_run_comes_from_one_fit(spark, odd_dir):
+    run = recommending.archive_recommender_run(spark, odd_dir).toArrow()
+    stored = dict(list(run.to_pandas(integer_object_nulls=True).groupby("part")))
+    users, movies = (
+        {key: own.sort_values("position").value.to_numpy() for key, own in by_id}
+        for by_id in (stored["user"].groupby("userid"), stored["movie"].groupby("movieid"))
+    )
+    wanted = plain.predicted(plain.split(plain.table(odd_dir, "ratings"))[1], users, movies)
+    assert sorted(stored["prediction"].value) == pytest.approx(sorted(wanted.prediction), abs=1e-4)
+    assert list(stored["rmse"].value) == pytest.approx([plain.rmse(wanted)])
+    picks, best = stored["pick"], plain.top_picks(users, movies)
+    assert sorted(picks.value) == pytest.approx(sorted(best.rating), abs=1e-4)
+    assert sorted(zip(picks.userid, picks.position)) == sorted(zip(best.userid, best.place))
+
+
 def test_a_restart_after_the_load_does_not_load_again(spark, odd_dir, store, monkeypatch):
     paths = delivered_files(spark, odd_dir, "movie_dat_lines", "rating_dat_lines")
     with monkeypatch.context() as broken, pytest.raises(TypeError):
@@ -169,8 +201,8 @@ def test_a_second_sync_supersedes_the_first(spark, odd_dir):
 def test_sync_through_a_connector_replaces_documents_by_id(spark, tmp_path):
     content = {
         "movies": (
-            "movieid int, title string, genres array<string>",
-            [(1, "One", ["War"]), (2, "Two", ["War", "Drama"])],
+            "_id string, movieid int, title string, genres array<string>",
+            [("a", 1, "One", ["War"]), ("b", 2, "Two", ["War", "Drama"])],
         ),
         "ratings": (
             "userid int, movieid int, rating double",
@@ -190,7 +222,8 @@ def test_sync_through_a_connector_replaces_documents_by_id(spark, tmp_path):
         def write(self, documents):
             self.folder.mkdir(exist_ok=True)
             for document in documents:
-                (self.folder / document["_id"]).write_text(json.dumps(document.asDict()))
+                text = json.dumps(document.asDict(), default=str)
+                (self.folder / document["_id"]).write_text(text)
             return WriterCommitMessage()
 
     class Connector(DataSource):
@@ -212,21 +245,28 @@ def test_sync_through_a_connector_replaces_documents_by_id(spark, tmp_path):
     for _ in range(2):
         sync_database(database, Recommender(k=1, train_share=1, als=QUICK.als))
     assert stored("users", "ratings") == {"1": 2, "2": 2}
-    assert stored("movie_totals", "total_rating") == {"1": 9.0, "2": 3.0}
+    assert stored("movies", "total_rating") == {"a": 9.0, "b": 3.0}
+    assert stored("movies", "title") == {"a": "One", "b": "Two"}
     assert stored("genres", "name") == {"0": "Drama", "1": "War"}
-    assert stored("recommendations", "userid") == {"1:1": 1, "2:1": 2}
+    assert sorted(stored("recommendations", "userid").values()) == [1, 1, 2, 2]
     assert list(stored("quarantine", "reason").values()) == ["incomplete"]
 
 
-def test_delivered_files_can_be_loaded_into_a_database(spark, tmp_path):
+def test_a_repeated_load_or_stopped_sync_leaves_a_database_right(spark, tmp_path):
     database = DocumentDatabase(spark, "json", {"path": f"{tmp_path}/{{collection}}"})
     paths = put(tmp_path / "movies.csv", MOVIES_CSV), put(tmp_path / "ratings.csv", RATINGS_CSV)
-    load_into_database(database, *paths, load_id="first")
-    sync_database(database, QUICK)
-    movies = rows(database.latest("movies", "movieid int"))
-    load_into_database(database, *paths, load_id="first")
-    assert rows(database.latest("movies", "movieid int")) == movies and len(movies) == 4
+    for _ in range(2):
+        load_into_database(database, *paths, load_id="first")
+        sync_database(database, QUICK)
+    # A later sync that got no further than its first write.
+    database.upsert("users", spark.sql("SELECT 1 AS userid, 9 AS ratings"), ["userid"], 2**62)
     assert rows(database.latest("users", "ratings int")) == [("1", 2), ("2", 3), ("3", 1)]
+    movies = [json.loads(doc) for (doc,) in rows(database.documents("movies"), "doc")]
+    counted = sorted((movie["title"][:3], movie.get("ratings")) for movie in movies)
+    assert counted == [("Caf", 1), ("Har", 3), ("Say", 1), ("Uns", None)]
+    titled = database.latest("recommendationstitle", "movieid int, genres array<string>")
+    assert (1, ["Drama", "War"]) in rows(titled, "movieid", "genres")
+    assert database.documents("recommendationstitle").count() == 2 * titled.count()
 
 
 def test_sync_query_returns_every_written_collection(spark, odd_dir):
