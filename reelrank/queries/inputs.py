@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from reelrank.filesystem import HadoopPath
 from reelrank.operators.factors import FactorModel
 from reelrank.plans.ingest import load_catalog
 from reelrank.runtime import concurrently, map_concurrently, new_folder, parts
@@ -35,19 +36,19 @@ def delivered_files(spark: SparkSession, data_dir: str, *archives: str) -> list[
 def arriving_files(spark: SparkSession, data_dir: str, archive: str, batches: int = 3) -> Arrivals:
     """An archive of lines restored as files, for a stream to take in about `batches` batches."""
     (folder,) = delivered_files(spark, data_dir, archive)
-    files = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    return Arrivals(folder, files_per_batch=parts(len(files), batches))
+    _, files = HadoopPath(spark, folder).size()
+    return Arrivals(folder, files_per_batch=parts(files - 1, batches))
 
 
-def catalog_and_arriving_ratings(spark: SparkSession, data_dir: str) -> tuple[Store, Arrivals]:
-    """A new store that holds the CSV movies, and the CSV rating files waiting to be streamed in."""
-    store = Store.temporary(spark)
+def catalog_and_arriving_ratings(store: Store, data_dir: str) -> Arrivals:
+    """Load the CSV movies into the store, and put out the CSV rating files to be streamed in."""
+    spark = store.spark
     _, arrivals = concurrently(
         spark,
         lambda: load_catalog(store, *delivered_files(spark, data_dir, "movie_csv_lines")),
         lambda: arriving_files(spark, data_dir, "rating_csv_lines"),
     )
-    return store, arrivals
+    return arrivals
 
 
 def archived_delivery(spark: SparkSession, data_dir: str, archive: str) -> Delivery:

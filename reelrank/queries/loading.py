@@ -8,6 +8,7 @@ from reelrank.operators.counters import rating_totals
 from reelrank.operators.stacking import stack
 from reelrank.plans.ingest import FILE_LOG, add_rows, load_clean_files, load_delivery
 from reelrank.queries.inputs import catalog_and_arriving_ratings, delivered_files
+from reelrank.runtime import ScratchScope, releasing_scratch
 from reelrank.sources.store import Store
 from reelrank.sources.tables import read_tables
 from reelrank.streaming.ingest import ingest_ratings
@@ -16,44 +17,51 @@ from reelrank.streaming.ingest import ingest_ratings
 def ingest_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty store after the CSV delivery was loaded into it."""
     store = Store.temporary(spark)
-    load_delivery(store, *delivered_files(spark, data_dir, "movie_csv_lines", "rating_csv_lines"))
+    _load(store, data_dir, "csv")
     return stack("table_name", _contents(store))
 
 
 def ingest_dataset_dat(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty store after the `::`-delimited delivery was loaded into it."""
     store = Store.temporary(spark)
-    load_delivery(store, *delivered_files(spark, data_dir, "movie_dat_lines", "rating_dat_lines"))
+    _load(store, data_dir, "dat")
     return stack("table_name", _contents(store))
 
 
 def ingest_into_existing_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A store that held the catalog and the rating history, after the CSV delivery was added."""
     store = Store.temporary(spark)
-    with store.update() as update:
+    with ScratchScope(), store.update() as update:
         add_rows(update, *read_tables(spark, data_dir, "movies", "ratings"))
-        delivery = delivered_files(spark, data_dir, "movie_csv_lines", "rating_csv_lines")
-    load_delivery(store, *delivery, load_id="csv delivery")
+    _load(store, data_dir, "csv")
     return stack("table_name", _contents(store))
 
 
 def ingest_strict_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of loading the rating files of both formats, each whole or not at all."""
     store = Store.temporary(spark)
-    folders = delivered_files(spark, data_dir, "rating_csv_lines", "rating_dat_lines")
-    load_clean_files(store, *folders)
+    with ScratchScope():
+        folders = delivered_files(spark, data_dir, "rating_csv_lines", "rating_dat_lines")
+        load_clean_files(store, *folders)
     return store.read("file_log", FILE_LOG).drop("folder")
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """A store that got the CSV catalog at once and the CSV rating files as a stream."""
-    store, arrivals = catalog_and_arriving_ratings(spark, data_dir)
-    ingest_ratings(store, arrivals).awaitTermination()
+    store = Store.temporary(spark)
+    with ScratchScope():
+        ingest_ratings(store, catalog_and_arriving_ratings(store, data_dir)).awaitTermination()
     tables = _contents(store)
     del tables["genres"]
     return stack("table_name", tables | {"movies": tables["movies"].drop("name").distinct()})
 
 
+@releasing_scratch
+def _load(store: Store, data_dir: str, format: str) -> None:
+    paths = delivered_files(store.spark, data_dir, f"movie_{format}_lines", f"rating_{format}_lines")
+    load_delivery(store, *paths, load_id=f"{format} delivery")
+
+
 def _contents(store: Store) -> dict[str, DataFrame]:
     """The four tables in the columns `(id, name, n, total)`; ratings are summed per UTC year."""
     counters = "ratings AS n", "total_rating AS total"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.movies import genre_text
 from reelrank.operators.stacking import stack
 from reelrank.queries.inputs import ARCHIVES, delivered_files
+from reelrank.runtime import ScratchScope
 from reelrank.sources.delimited import Delivery, malformed_lines, read_movies, read_ratings
 from reelrank.sources.documents import Collections, infer_schemas
 from reelrank.sources.layouts import data_lines, parse_lines
@@ -66,10 +67,11 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable document as a typed row. The unreadable ones go to a quarantine table."""
-    collections = Collections(read_table(spark, data_dir, "store_docs"))
-    unreadable = collections.rejects.filter("reason = 'unreadable'")
-    Store.temporary(spark).write("document_quarantine", unreadable)
-    return collections.rows.withColumn("genres", genre_text())
+    store = Store.temporary(spark)
+    with ScratchScope() as scope, store.update() as update:
+        collections = Collections(read_table(spark, data_dir, "store_docs"))
+        update.append("document_quarantine", collections.rejects.filter("reason = 'unreadable'"))
+        return scope.keep(collections.rows.withColumn("genres", genre_text()))
 
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +82,11 @@ def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_files(
     spark: SparkSession, data_dir: str, archive: str, reader: Callable[..., Delivery]
 ) -> DataFrame:
-    delivery = reader(spark, *delivered_files(spark, data_dir, archive))
-    Store.temporary(spark).write("quarantine", delivery.rejects)
-    return delivery.rows
+    store = Store.temporary(spark)
+    with ScratchScope() as scope, store.update() as update:
+        delivery = reader(spark, *delivered_files(spark, data_dir, archive))
+        update.append("quarantine", delivery.rejects)
+        return scope.keep(delivery.rows)
 
 
 def _parsed_lines(spark: SparkSession, data_dir: str, archive: str) -> DataFrame:

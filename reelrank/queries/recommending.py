@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.movies import genre_text
 from reelrank.functions.ratings import is_finite
 from reelrank.operators import serving
 from reelrank.operators.als import AlsSettings, fit
@@ -11,6 +12,7 @@ from reelrank.operators.catalog import with_title
 from reelrank.operators.factors import DEFAULT_LIST_LENGTH, score_as_rating, unit_vectors
 from reelrank.operators.segments import taste_segments
 from reelrank.operators.stacking import stack
+from reelrank.plans.models import archived_model, archived_predictions
 from reelrank.plans.recommend import (
     load_and_recommend,
     recommend,
@@ -19,6 +21,7 @@ from reelrank.plans.recommend import (
 )
 from reelrank.plans.sync import WRITTEN_COLLECTIONS, sync_database
 from reelrank.queries.inputs import delivered_files, restored_database, saved_model, store_of
+from reelrank.runtime import ScratchScope
 from reelrank.sources.store import Store
 from reelrank.sources.tables import read_table, read_tables
 
@@ -33,11 +36,32 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_picks(store)
 
 
+def archive_recommender_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one archived run leaves in the store, by `part`: vectors, predictions, picks, error."""
+    store, run_id = store_of(spark, data_dir, "movies", "ratings"), "first run"
+    recommend(store, run_id=run_id, archive=True)
+    vectors = archived_model(store, run_id).coordinates()
+    predictions = archived_predictions(store, run_id)
+    parts = {
+        "prediction": predictions.selectExpr("userid", "movieid", "rating", "prediction AS value"),
+        "pick": stored_picks(store).selectExpr(
+            "userid", "place AS position", "movieid AS picked_movieid", "rating AS value"
+        ),
+        "rmse": predictions.selectExpr("sqrt(avg(pow(rating - prediction, 2))) AS value"),
+    }
+    for side in ("user", "movie"):
+        own = vectors.filter(F.col("side") == side)
+        parts[side] = own.selectExpr(f"id AS {side}id", "dim AS position", "value")
+    columns = "part", "userid", "movieid", "position", "rating", "picked_movieid", "value"
+    return stack("part", parts).select(*columns)
+
+
 def recommend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored picks after loading the `::`-delimited delivery and recommending from it."""
     store = Store.temporary(spark)
-    delivery = delivered_files(spark, data_dir, "movie_dat_lines", "rating_dat_lines")
-    load_and_recommend(store, *delivery)
+    with ScratchScope():
+        delivery = delivered_files(spark, data_dir, "movie_dat_lines", "rating_dat_lines")
+        load_and_recommend(store, *delivery)
     return stored_picks(store)
 
 
@@ -56,7 +80,7 @@ def sync_document_database(spark: SparkSession, data_dir: str) -> DataFrame:
     database = restored_database(spark, data_dir)
     sync_database(database)
     written = {name: database.latest(name, fields) for name, fields in WRITTEN_COLLECTIONS.items()}
-    return stack("collection_name", written)
+    return stack("collection_name", written).withColumn("genres", genre_text())
 
 
 def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:

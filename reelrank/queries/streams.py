@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank import schemas
 from reelrank.plans.publish import SERVING
 from reelrank.queries.inputs import arriving_files, catalog_and_arriving_ratings, saved_model
+from reelrank.runtime import ScratchScope, parts, task_count
 from reelrank.sources.store import Store
 from reelrank.sources.tables import read_table, read_tables
 from reelrank.streaming import figures
@@ -15,29 +16,32 @@ from reelrank.streaming.recommend import FRESH_LISTS, refresh_lists, retrain_on_
 from reelrank.streaming.replay import replay_history
 
 RETRAIN_EVERY_SECONDS = 60
+RATINGS_PER_STATE_PARTITION = 5_000_000
+RATINGS_PER_BUCKET = 2000
 
 
 def stream_catalog_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres table after all `::`-delimited movie files have arrived."""
     store = Store.temporary(spark)
-    ingest_movies(store, arriving_files(spark, data_dir, "movie_dat_lines")).awaitTermination()
+    with ScratchScope():
+        ingest_movies(store, arriving_files(spark, data_dir, "movie_dat_lines")).awaitTermination()
     return store.read("genres", f"{schemas.GENRES}, movies bigint")
 
 
 def stream_current_movie_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie counters in which rating a movie again replaces the user's earlier rating."""
     store, ratings = Store.temporary(spark), read_table(spark, data_dir, "ratings")
-    replay_history(ratings, partial(figures.track_current_totals, store))
-    return store.read("current_totals", figures.CURRENT_TOTALS)
+    sizes = _state_partitions(ratings), parts(ratings.count(), RATINGS_PER_BUCKET)
+    replay_history(ratings, lambda arrivals: figures.track_current_totals(store, arrivals, *sizes))
+    return figures.current_totals(store)
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten movies with most raters, as late rows have corrected them."""
     store = Store.temporary(spark)
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    cores = spark.sparkContext.defaultParallelism
-    start = partial(figures.track_weekly_charts, store, movies=movies, state_partitions=cores)
-    replay_history(ratings, start)
+    start = partial(figures.track_weekly_charts, store, movies=movies)
+    replay_history(ratings, partial(start, state_partitions=_state_partitions(ratings)))
     return store.read("weekly_charts", figures.WEEKLY_CHARTS)
 
 
@@ -53,16 +57,22 @@ def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     """Each user's top five as refreshed after their last rating, against fixed movie vectors."""
     store = Store.temporary(spark)
     ratings, vectors = read_tables(spark, data_dir, "ratings", "movie_factors")
-    replay_history(ratings, partial(refresh_lists, store, movie_factors=vectors))
+    start = partial(refresh_lists, store, movie_factors=vectors)
+    replay_history(ratings, partial(start, state_partitions=_state_partitions(ratings)))
     return store.read("fresh_lists", FRESH_LISTS)
 
 
 def stream_retrain_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists being served once the CSV ratings have streamed in under scheduled retraining."""
-    store, arrivals = catalog_and_arriving_ratings(spark, data_dir)
-    ingestion = ingest_ratings(store, arrivals)
-    try:
-        retrain_on_schedule(store, ingestion, RETRAIN_EVERY_SECONDS)
-    finally:
-        ingestion.stop()
+    store = Store.temporary(spark)
+    with ScratchScope():
+        ingestion = ingest_ratings(store, catalog_and_arriving_ratings(store, data_dir))
+        try:
+            retrain_on_schedule(store, ingestion, RETRAIN_EVERY_SECONDS)
+        finally:
+            ingestion.stop()
     return store.read("serving", SERVING).drop("run_at")
+
+
+def _state_partitions(history: DataFrame) -> int:
+    return task_count(history.sparkSession, history.count(), RATINGS_PER_STATE_PARTITION)

@@ -5,12 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank import schemas
 from reelrank.functions.movies import genre_text
 from reelrank.functions.utc import year_start
 from reelrank.operators import catalog
-from reelrank.operators.counters import movie_totals, rating_totals, user_counts
-from reelrank.operators.stacking import stack_sides
-from reelrank.plans.ingest import advance_movies, advance_users
+from reelrank.operators.counters import movie_totals, rating_totals, user_counts, with_counters
+from reelrank.operators.stacking import stack, stack_sides
+from reelrank.plans.compaction import compact
+from reelrank.plans.ingest import add_ratings, advance_movies, advance_users, yearly_batches
 from reelrank.plans.maintenance import remove_copied_ratings, upsert_current_ratings, upsert_movies
 from reelrank.queries.inputs import archived_delivery, store_of
 from reelrank.sources.store import Store, Update
@@ -104,6 +106,22 @@ def repair_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A store's ratings and counters after it took one load per year and was then compacted."""
+    store = store_of(spark, data_dir, "movies")
+    for number, batch in enumerate(yearly_batches(read_table(spark, data_dir, "ratings"))):
+        with store.update("backfill", number) as update:
+            add_ratings(update, batch)
+    compact(store)
+    movies = with_counters(store.read("movies"))
+    tables = {
+        "ratings": store.read("ratings", schemas.RATINGS),
+        "users": store.read("users", schemas.USERS).selectExpr("userid", "ratings AS n"),
+        "movies": movies.selectExpr("movieid", "title", "ratings AS n", "total_rating AS total"),
+    }
+    return stack("table_name", tables)
+
+
 def _before_and_after(
     store: Store, table: str, advance: Callable[[Update, DataFrame], None], ratings: DataFrame
 ) -> list[DataFrame]:

@@ -70,3 +70,12 @@ REPAIRED_COUNTERS = " UNION ALL ".join(
         GROUP BY {side}id"""
     for side in ("user", "movie")
 )
+
+COMPACTED_STORE = f"""
+SELECT 'ratings' AS table_name, userid, movieid, rating, {utc("ts")} AS ts FROM ratings
+UNION ALL BY NAME
+SELECT 'movies' AS table_name, movieid, title, ratings AS n, total_rating AS total
+FROM movies LEFT JOIN ({MOVIE_TOTALS}) USING (movieid)
+UNION ALL BY NAME
+SELECT 'users' AS table_name, userid, ratings AS n FROM ({USER_COUNTS})
+"""

@@ -3,10 +3,13 @@
 A batch's changes to all tables become visible in one step, labelled with its number, so a batch
 that Spark replays after a failure is recognised and changes nothing. No job sets a watermark,
 because a rating may be years late and still count.
+
+A batch writes only what it changes, and releases its scratch data when it ends. Now and then a job
+compacts its own tables, so that reading them does not get slower with every batch.
 """
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -14,16 +17,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from reelrank import schemas
+from reelrank.plans.compaction import compact
+from reelrank.runtime import ScratchScope
 from reelrank.sources.delimited import scan_lines
-from reelrank.sources.store import Store, Update
+from reelrank.sources.store import ConcurrentUpdateError, Store, Update
 
 Batch = TypeVar("Batch")
 
+BATCHES_PER_COMPACTION = 50
+# A table is rewritten only once its changes have reached this share of it, so each row that a
+# stream writes causes a bounded amount of rewriting.
+FOLDED_CHANGE_SHARE = 0.5
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -68,7 +79,7 @@ def start_job(
     store: Store,
     stream: DataFrame,
     interval: str | None,
-    prepare: Callable[[DataFrame], AbstractContextManager[Batch]],
+    prepare: Callable[[DataFrame], Batch],
     apply: Callable[[Update, Batch], None],
 ) -> StreamingQuery:
     """Run `apply` on what `prepare` makes of each batch.
@@ -83,8 +94,13 @@ def start_job(
             # Spark's own state only advances if the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        with prepare(rows) as batch, store.update(label, number) as update:
-            apply(update, batch)
+        with ScratchScope():
+            batch = prepare(rows)
+            with store.update(label, number) as update:
+                apply(update, batch)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            with suppress(ConcurrentUpdateError):
+                compact(store, update.tables(written_only=True), FOLDED_CHANGE_SHARE)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)

@@ -1,6 +1,5 @@
 """Counters, charts and error figures over a stream of ratings."""
 
-from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,72 +7,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.utc import utc_date, utc_week
+from reelrank.kernels.revisions import drop_superseded, revise
 from reelrank.operators.catalog import movie_titles
 from reelrank.operators.counters import add_up
 from reelrank.operators.factors import FactorModel
 from reelrank.operators.joins import Lookup
 from reelrank.operators.ordering import top_per_group
-from reelrank.operators.revisions import PAIR, latest_revisions
+from reelrank.operators.revisions import PAIR
 from reelrank.operators.splits import counted_ratings
-from reelrank.runtime import ScratchTable
+from reelrank.runtime import checkpoint
 from reelrank.sources.store import Store, Update
 from reelrank.streaming.batches import Arrivals, start_job, with_state_on_disk
 
-CURRENT_TOTALS = "movieid bigint, raters bigint, total_rating double, mean_rating double"
 WEEKLY_CHARTS = "week date, place int, movieid bigint, title string, raters bigint, ratings bigint"
 DAILY_ERROR = (
     "day date, ratings bigint, cold_user bigint, cold_movie bigint, scored bigint,"
     " error_sum double, squared_error_sum double, mean_error double, rmse double"
 )
 
-_REVISIONS = (
-    "userid bigint, movieid bigint, revision struct<ts: timestamp, rating: double>, replaces double"
-)
 _STAR_COUNTS = "movieid bigint, rating double, raters bigint"
 _WEEKLY_TALLIES = "week date, movieid bigint, raters bigint, ratings bigint"
 
 
-def track_current_totals(store: Store, arrivals: Arrivals) -> StreamingQuery:
-    """Keep `current_totals`: per movie, the sum and mean of each rater's latest rating.
+def track_current_totals(
+    store: Store, arrivals: Arrivals, state_partitions: int, buckets: int
+) -> StreamingQuery:
+    """Keep `star_counts`: per movie and rating, the users whose latest rating of the movie it is.
 
-    A streaming aggregate cannot tell which rating a new one replaced, so the state is a table:
-    `rating_revisions` grows by the revisions that won and is never rewritten. Each of them moves
-    one rater between two counts of `star_counts`. Totals come from those whole numbers, so taking
-    a rating back leaves no floating-point residue.
+    Spark's state store holds the rating that stands for each user and movie, hashed into `buckets`
+    that should come to hold a few thousand pairs each. A batch reads only the buckets it touches,
+    and each revision that wins moves one rater between two counts. Those are whole numbers, so
+    taking a rating back leaves no floating-point residue. Neither `state_partitions` nor `buckets`
+    may change after the first run.
     """
+    ratings = arrivals.ratings(with_state_on_disk(store.spark, state_partitions))
+    micros = F.coalesce(F.unix_micros("ts"), F.lit(-(2**63))).alias("micros")
+    revisions = counted_ratings(ratings).dropna(subset=PAIR).select(*PAIR, micros, "rating")
+    moves = (
+        revisions.mapInPandas(drop_superseded, revisions.schema)
+        .withColumn("bucket", F.pmod(F.xxhash64(*PAIR), F.lit(buckets)))
+        .groupBy("bucket")
+        .applyInPandasWithState(revise, _STAR_COUNTS, "revisions binary", "update", "NoTimeout")
+    )
 
-    def prepare(rows: DataFrame) -> ScratchTable:
-        return ScratchTable(latest_revisions(rows))
+    def prepare(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("movieid", "rating").agg(F.sum("raters").alias("raters"))
 
-    ratings = arrivals.ratings(store.spark)
-    return start_job("current_totals", store, ratings, arrivals.interval, prepare, _revise_totals)
+    def apply(update: Update, changes: DataFrame) -> None:
+        update.amend("star_counts", changes.filter("raters != 0"), "add", "movieid", "rating")
 
+    return start_job("current_totals", store, moves, arrivals.interval, prepare, apply)
 
-def _revise_totals(update: Update, revisions: DataFrame) -> None:
-    standing = (
-        update.read("rating_revisions", _REVISIONS)
-        .join(revisions, PAIR, "semi")
-        .groupBy(*PAIR)
-        .agg(F.max("revision").alias("standing"))
-    )
-    winners = (
-        revisions.join(standing, PAIR, "left")
-        .filter("standing IS NULL OR revision > standing")
-        .selectExpr(*PAIR, "revision", "standing.rating AS replaces")
-    )
-    update.append("rating_revisions", winners)
-    moves = update.added("rating_revisions").selectExpr(
-        "movieid", "stack(2, revision.rating, 1L, replaces, -1L) AS (rating, raters)"
-    )
-    counts = add_up(update.read("star_counts", _STAR_COUNTS), moves.dropna(), "movieid", "rating")
-    update.replace("star_counts", counts.filter("raters > 0"))
-    totals = (
-        update.read("star_counts")
+
+def current_totals(store: Store) -> DataFrame:
+    """From `star_counts`, per movie: its `raters`, and the sum and mean of their latest ratings."""
+    return (
+        store.read("star_counts", _STAR_COUNTS)
+        .filter("raters > 0")
         .groupBy("movieid")
         .agg(F.sum("raters").alias("raters"), F.expr("sum(rating * raters) AS total_rating"))
         .withColumn("mean_rating", F.col("total_rating") / F.col("raters"))
     )
-    update.replace("current_totals", totals)
 
 
 def track_weekly_charts(
@@ -82,41 +76,46 @@ def track_weekly_charts(
     """Keep `weekly_charts`: the `k` movies with most distinct raters in each UTC week.
 
     Spark's state store remembers who was counted, so a late row corrects its week however old it
-    is, and a batch costs the same however much came before. The first run fixes the number of
+    is. A batch ranks only the weeks that it touches. The first run fixes the number of
     `state_partitions` for good.
     """
-    dated = (
-        arrivals.ratings(with_state_on_disk(store.spark, state_partitions))
-        .filter("ts IS NOT NULL")
-        .withColumns({"week": utc_week("ts"), "batch_time": F.current_timestamp()})
-    )
-    # A batch emits the groups that it touched, and a group that no other batch touched is new.
-    # Unlike `dropDuplicates`, an aggregate folds a flood of copies before the shuffle.
-    new_raters = dated.groupBy("week", "movieid", "userid").agg(
-        F.expr("bigint(min(batch_time) = max(batch_time)) AS raters"), F.expr("0L AS ratings")
-    )
-    changes = new_raters.drop("userid").union(dated.selectExpr("week", "movieid", "0L", "1L"))
+    ratings = arrivals.ratings(with_state_on_disk(store.spark, state_partitions))
+    rater = ["week", "movieid", "userid"]
+    dated = ratings.filter("ts IS NOT NULL").withColumn("week", utc_week("ts")).select(rater)
+    # A batch emits the running count of each rater it touches, who is new if all those rows are the
+    # batch's own. Unlike `dropDuplicates`, an aggregate folds a flood of copies before the shuffle.
+    running = dated.groupBy(rater).agg(F.count("*").alias("ever"), F.lit(0).alias("now"))
+    counts = running.union(dated.selectExpr("*", "0L", "1"))
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        per_rater = rows.groupBy(rater).agg(F.sum("ever").alias("ever"), F.sum("now").alias("now"))
+        added = F.expr("count_if(ever = now) AS raters"), F.sum("now").alias("ratings")
+        return checkpoint(per_rater.groupBy("week", "movieid").agg(*added))
+
     apply = partial(_revise_charts, titles=Lookup(movie_titles(movies), "movieid"), k=k)
-    return start_job("weekly_charts", store, changes, arrivals.interval, nullcontext, apply)
+    return start_job("weekly_charts", store, counts, arrivals.interval, prepare, apply)
 
 
 def _revise_charts(update: Update, changes: DataFrame, titles: Lookup, k: int) -> None:
-    stored = update.read("weekly_tallies", _WEEKLY_TALLIES)
-    update.replace("weekly_tallies", add_up(stored, changes, "week", "movieid"))
-    best = top_per_group(update.read("weekly_tallies"), ["week"], [F.desc("raters"), "movieid"], k)
+    days = changes.agg(F.collect_set(F.unix_date("week"))).first()[0]
+    is_touched = f"week IN (NULL{''.join(f', date_from_unix_date({day})' for day in days)})"
+    stored = update.read("weekly_tallies", _WEEKLY_TALLIES).filter(is_touched)
+    update.amend("weekly_tallies", changes.sortWithinPartitions("week"), "add", "week", "movieid")
+    tallies = add_up(stored, changes, "week", "movieid")
+    best = top_per_group(tallies, ["week"], [F.desc("raters"), "movieid"], k)
     columns = "week", "place", "movieid", "title", "raters", "ratings"
-    update.replace("weekly_charts", titles.join(best, "left").select(*columns))
+    update.amend("weekly_charts", titles.join(best, "left").select(*columns), "replace", "week")
 
 
 def track_model_error(store: Store, arrivals: Arrivals, model: FactorModel) -> StreamingQuery:
     """Keep `daily_error`: per UTC day, how far off the model is and what it cannot score."""
     dated = counted_ratings(arrivals.ratings(store.spark)).filter("ts IS NOT NULL")
-    apply = partial(_add_errors, model=model)
-    return start_job("daily_error", store, dated, arrivals.interval, nullcontext, apply)
+    prepare = partial(_daily_errors, model=model.prepared())
+    return start_job("daily_error", store, dated, arrivals.interval, prepare, _add_errors)
 
 
-def _add_errors(update: Update, ratings: DataFrame, model: FactorModel) -> None:
-    added = (
+def _daily_errors(ratings: DataFrame, model: FactorModel) -> DataFrame:
+    return (
         model.score(ratings, keep_cold=True)
         .withColumn("error", F.col("prediction") - F.col("rating"))
         .groupBy(utc_date("ts").alias("day"))
@@ -129,6 +128,9 @@ def _add_errors(update: Update, ratings: DataFrame, model: FactorModel) -> None:
             F.expr("sum(error * error) AS squared_error_sum"),
         )
     )
+
+
+def _add_errors(update: Update, added: DataFrame) -> None:
     stored = update.read("daily_error", DAILY_ERROR).select(added.columns)
     figures = add_up(stored, added, "day").selectExpr(
         "*",

@@ -2,12 +2,14 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelrank import schemas
 from reelrank.operators.catalog import number_genres, unwind_genres
-from reelrank.operators.counters import with_counters
-from reelrank.plans.ingest import add_ratings
+from reelrank.operators.counters import add_up
+from reelrank.plans.ingest import add_ratings, amend_catalog
 from reelrank.sources.delimited import Delivery
 from reelrank.sources.layouts import MOVIE_LAYOUTS, RATING_LAYOUTS
 from reelrank.sources.store import Store, Update
@@ -19,8 +21,7 @@ def ingest_ratings(store: Store, arrivals: Arrivals, format: str = "csv") -> Str
 
     def apply(update: Update, delivery: Delivery) -> None:
         update.append("quarantine", delivery.rejects)
-        if not delivery.rows.isEmpty():
-            add_ratings(update, delivery.rows)
+        add_ratings(update, delivery.rows)
 
     parse = partial(Delivery.from_scan, layout=RATING_LAYOUTS[format])
     lines = arrivals.lines(store.spark)
@@ -34,14 +35,32 @@ def ingest_movies(
 
     def apply(update: Update, delivery: Delivery) -> None:
         update.append("quarantine", delivery.rejects)
-        update.append("movies", with_counters(delivery.rows))
-        genres = (
-            unwind_genres(update.read("movies"))
-            .groupBy(F.col("genre").alias("name"))
-            .agg(F.count("*").alias("count"), F.count_distinct("movieid").alias("movies"))
-        )
+        genres = _genres_after(update, delivery.rows)
+        amend_catalog(update, delivery.rows)
         update.replace("genres", number_genres(genres))
 
     parse = partial(Delivery.from_scan, layout=MOVIE_LAYOUTS[format], encoding=encoding)
     lines = arrivals.lines(store.spark)
     return start_job(f"movies_{format}", store, lines, arrivals.interval, parse, apply)
+
+
+def _genres_after(update: Update, entries: DataFrame) -> DataFrame:
+    """The stored genre figures, advanced by new entries.
+
+    Only a movie that is listed again can have had a genre before. So the catalog is searched just
+    within the batch's range of ids, which skips all of it as long as ids rise.
+    """
+    catalog, stored = update.read("movies", schemas.MOVIES), update.read("genres", schemas.GENRES)
+    if "movies" not in stored.columns:
+        stored = _genre_figures(unwind_genres(catalog), unwind_genres(catalog))
+    lowest, highest = entries.agg(F.min("movieid"), F.max("movieid")).first()
+    earlier = unwind_genres(catalog.filter(F.col("movieid").between(lowest, highest)))
+    listed = unwind_genres(entries)
+    added = _genre_figures(listed, listed.join(earlier, ["movieid", "genre"], "anti"))
+    return add_up(stored.drop("_id"), added, "name")
+
+
+def _genre_figures(listed: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows whose sums per genre are the `count` of `listed` and the distinct `movies` of `new`."""
+    counted = listed.selectExpr("genre AS name", "1L AS count", "0L AS movies")
+    return counted.union(new.distinct().selectExpr("genre", "0L", "1L"))

@@ -11,48 +11,52 @@ from reelrank.operators.als import AlsSettings
 from reelrank.operators.catalog import with_title
 from reelrank.operators.factors import DEFAULT_LIST_LENGTH, SIMILARITY_DECIMALS, usable_vectors
 from reelrank.operators.joins import Lookup
-from reelrank.operators.least_squares import explicit_pairs, solve_side
+from reelrank.operators.least_squares import equations, solution, unit_pairs
 from reelrank.operators.matching import best_matches
 from reelrank.operators.splits import counted_ratings
 from reelrank.plans.recommend import Recommender
-from reelrank.runtime import ScratchTable
+from reelrank.runtime import checkpoint, releasing_scratch
 from reelrank.sources.store import Store, Update
-from reelrank.streaming.batches import Arrivals, start_job
+from reelrank.streaming.batches import Arrivals, start_job, with_state_on_disk
 
 FRESH_LISTS = "userid bigint, place int, movieid bigint, rating double"
-_RATED_PAIRS = "userid bigint, movieid bigint, ratings double, target double"
 
 
 def refresh_lists(
     store: Store,
     arrivals: Arrivals,
     movie_factors: DataFrame,
+    state_partitions: int,
     k: int = DEFAULT_LIST_LENGTH,
     settings: AlsSettings = AlsSettings(),
 ) -> StreamingQuery:
     """Keep `fresh_lists`: whoever rates gets a new vector and new unrated picks at once.
 
-    Movie vectors stay fixed, so only the users in a batch are solved and ranked again, from their
-    rows in the growing table `rated_pairs`.
+    Movie vectors stay fixed, so a user's equations are running sums. Spark's state store keeps them
+    with the set of rated movies, which the catalog bounds. Only the users in a batch are solved,
+    ranked and written again. The first run fixes the number of `state_partitions` for good.
     """
+    if settings.confidence is not None:
+        raise ValueError("lists are refreshed from stars, not from implicit feedback")
     movies = Lookup(usable_vectors(movie_factors, settings.rank), "movieid")
+    ratings = arrivals.ratings(with_state_on_disk(store.spark, state_partitions))
+    pairs = movies.join(unit_pairs(counted_ratings(ratings)))
+    sums = equations(pairs, "userid", settings.ridge, F.collect_set("movieid").alias("rated"))
 
-    def apply(update: Update, batch: DataFrame) -> None:
-        active = Lookup(batch.select("userid").distinct(), "userid")
-        history = active.join(update.read("rated_pairs", _RATED_PAIRS), "semi").unionByName(batch)
-        update.append("rated_pairs", batch)
-        users = solve_side(history, movies.table, settings.ridge)
-        picks = best_matches(users, movies.table, k, exclude=history, decimals=SIMILARITY_DECIMALS)
-        kept = active.join(update.read("fresh_lists", FRESH_LISTS), "anti")
-        update.replace("fresh_lists", kept.unionByName(picks.withColumnRenamed("score", "rating")))
+    def prepare(touched: DataFrame) -> DataFrame:
+        return checkpoint(touched.select("userid", solution(settings.ridge), "rated"))
 
-    def prepare(rows: DataFrame) -> ScratchTable:
-        return ScratchTable(explicit_pairs(movies.join(rows, "semi")))
+    def apply(update: Update, users: DataFrame) -> None:
+        rated = users.select("userid", F.explode("rated").alias("movieid"))
+        picks = best_matches(users, movies.table, k, exclude=rated, decimals=SIMILARITY_DECIMALS)
+        has_seen_all = users.filter(F.size("rated") == movies.rows).select("userid")
+        lists = picks.withColumnRenamed("score", "rating").unionByName(has_seen_all, True)
+        update.amend("fresh_lists", lists, "replace", "userid")
 
-    ratings = counted_ratings(arrivals.ratings(store.spark)).drop("ts")
-    return start_job("fresh_lists", store, ratings, arrivals.interval, prepare, apply)
+    return start_job("fresh_lists", store, sums, arrivals.interval, prepare, apply)
 
 
+@releasing_scratch
 def retrain(store: Store, recommender: Recommender = Recommender()) -> None:
     """Fit on the store as it is now, and swap all of `serving` for the new lists in one step."""
     with store.update() as update:

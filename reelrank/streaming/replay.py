@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.runtime import map_concurrently, new_folder
+from reelrank.runtime import map_concurrently, new_folder, releasing_scratch
 from reelrank.streaming.batches import Arrivals
 
 
+@releasing_scratch
 def replay_history(
     history: DataFrame, start: Callable[[Arrivals], StreamingQuery], loads: int = 3
 ) -> None:
@@ -36,4 +37,3 @@ def replay_history(
     for name in map_concurrently(spark, stage, range(len(spans))):
         folder.reveal(name)
         start(Arrivals(folder.location)).awaitTermination()
-    folder.remove()

@@ -53,6 +53,7 @@ SQL_OF = {
     upkeep.upsert_catalog: upkeep_sql.MERGED_CATALOG,
     upkeep.merge_latest_ratings: upkeep_sql.MERGED_LATEST_RATINGS,
     upkeep.repair_repeated_loads: upkeep_sql.REPAIRED_COUNTERS,
+    upkeep.compact_store: upkeep_sql.COMPACTED_STORE,
     reports.audit_ratings: reports_sql.RATING_FAULTS,
     reports.audit_catalog: reports_sql.CATALOG_FAULTS,
     reports.repeat_rating_impact: reports_sql.REPEAT_IMPACT,

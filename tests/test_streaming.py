@@ -1,8 +1,12 @@
 """Streams give the same tables however they are batched, stopped and replayed."""
 
+import os
 from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.dataset
+import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,9 +16,9 @@ from reelrank.plans.recommend import Recommender
 from reelrank.queries import streams, streams_sql
 from reelrank.sources.store import Store
 from reelrank.sources.tables import read_table, read_tables
-from reelrank.streaming import figures, recommend
+from reelrank.streaming import batches, figures, recommend
 from reelrank.streaming.batches import Arrivals
-from reelrank.streaming.ingest import ingest_ratings
+from reelrank.streaming.ingest import ingest_movies, ingest_ratings
 from reelrank.streaming.replay import replay_history
 from tests import brute_force as plain
 from tests.compare import assert_same_table, rows, run_sql
@@ -64,13 +68,78 @@ def test_a_batch_that_was_cut_short_counts_exactly_once(store, tmp_path, cut_sho
     assert (store.read("ratings").count(), store.read("quarantine").count()) == (7, 1)
 
 
+def deliver(folder, kind, name, ids):
+    """A file in which each of `ids` is a new movie, or a new user who rates it in a new week."""
+    week = 7 * 24 * 3600
+    if kind == "movies":
+        put(folder / name, "".join(f"{n}::Title::Drama\n" for n in ids))
+    elif kind == "ratings":
+        put(folder / name, RATING_HEADER + "".join(f"{n},{n},4,{n * week}\n" for n in ids))
+    else:
+        folder.mkdir(exist_ok=True)
+        times = pa.array([n * week * 10**6 for n in ids], pa.timestamp("us", "UTC"))
+        table = pa.table({"userid": ids, "movieid": ids, "rating": [4.0] * len(ids), "ts": times})
+        pyarrow.parquet.write_table(table, folder / name)
+
+
+@pytest.mark.parametrize(
+    ("kind", "table", "total"),
+    [
+        ("ratings", "movies", "ratings"),
+        ("movies", "genres", "movies"),
+        ("totals", "star_counts", "raters"),
+        ("charts", "weekly_charts", "raters"),
+        ("lists", "fresh_lists", "place"),
+    ],
+)
+def test_a_batch_counts_once_and_writes_the_same_after_any_history(
+    spark, store, tmp_path, monkeypatch, kind, table, total
+):
+    folder, shared = tmp_path / "in", Path(spark.conf.get("spark.checkpoint.dir"))
+    movies = spark.range(60).selectExpr("id AS movieid", "'Title' AS title", "array('War') genres")
+    vectors = movies.selectExpr("movieid", "array(1F, float(movieid)) AS features")
+    job, *settings = {
+        "ratings": [ingest_ratings],
+        "movies": [ingest_movies],
+        "totals": [figures.track_current_totals, 1, 3],
+        "charts": [figures.track_weekly_charts, movies, 1],
+        "lists": [recommend.refresh_lists, vectors, 1, 1, AlsSettings(rank=2)],
+    }[kind]
+    if kind == "ratings":
+        store.write("movies", movies)
+    start = partial(job, store, Arrivals(str(folder), files_per_batch=1), *settings)
+    publish, written, scratch = Store._publish, [], []
+
+    def watch_and_fail_once(self, added, *retired):
+        publish(self, added, *retired)
+        if added.steps:
+            paths = [store.path_of(name) for names in added.folders.values() for name in names]
+            written.append(sum(pyarrow.dataset.dataset(path).count_rows() for path in paths))
+            scratch.append({*shared.glob("*/rdd-*"), *shared.glob("scratch-*")})
+            if len(written) == 1:
+                raise InterruptedError
+
+    monkeypatch.setattr(Store, "_publish", watch_and_fail_once)
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 3)
+    for number, ids in enumerate([range(2), range(2, 50), range(50, 52)]):
+        deliver(folder, kind, str(number), ids)
+        os.utime(folder / str(number), (10**9 + number,) * 2)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    start().awaitTermination()
+    assert len(written) == 3 and written[0] == written[2] < written[1]
+    assert not any(path.exists() for path in scratch[2] - scratch[1])
+    assert store.read(table).groupBy().sum(total).first()[0] == 52
+
+
 def test_current_totals_ignore_the_order_of_arrival(spark, store, odd_dir):
     backwards = read_table(spark, odd_dir, "ratings").selectExpr(
         "* EXCEPT (loaded_at)", "timestamp_micros(-unix_micros(loaded_at)) AS loaded_at"
     )
-    replay_history(backwards, partial(figures.track_current_totals, store), loads=2)
+    start = partial(figures.track_current_totals, store, state_partitions=2, buckets=7)
+    replay_history(backwards, start, loads=2)
     wanted = run_sql(odd_dir, streams_sql.CURRENT_TOTALS)
-    assert_same_table(store.read("current_totals").toArrow(), wanted)
+    assert_same_table(figures.current_totals(store).toArrow(), wanted)
 
 
 def test_refreshed_lists_equal_one_solve_over_all_ratings(spark, odd_dir):
