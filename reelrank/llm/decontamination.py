@@ -126,8 +126,9 @@ def latent_index(
     idf[kernel.NO_TERM] = 0
 
     drawn = F.pmod(F.xxhash64(F.lit(settings.seed), "document"), F.lit(passages))
-    sample = texts.filter(drawn < settings.fit_passages).select("text")
-    sample = sample.mapInArrow(lambda rows: kernel.list_terms(rows, terms.value), "terms array<int>")
+    sample = texts.filter(drawn < settings.fit_passages).mapInArrow(
+        lambda batches: kernel.list_terms(batches, terms.value), "terms array<int>"
+    )
     distinct = [np.unique(excerpt.terms).astype(np.int32) for excerpt in excerpts]
     own = spark.createDataFrame(pa.table({"terms": distinct, "weight": np.ones(len(distinct))}))
     # The corpus as a whole weighs no more than the benchmark, or its topics would fill the space.

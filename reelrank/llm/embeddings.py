@@ -30,7 +30,7 @@ FEWEST_IN_CORE = 8
 
 _GROUP = ["label", "dimensions"]
 _LEAF = [*_GROUP, "leaf"]
-_IS_COMPARABLE = """label IS NOT NULL AND array_size(array_compact(embedding)) = array_size(embedding)
+_IS_COMPARABLE = """label IS NOT NULL AND size(array_compact(embedding)) = size(embedding)
     AND greatest(array_max(embedding), -array_min(embedding)) > 0
     AND greatest(array_max(embedding), -array_min(embedding)) < double('inf')"""
 
@@ -46,7 +46,7 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()) ->
     null or non-finite part. Repeated rows link with each other. A row with a null id links like
     any other, and is kept only if its component has no id at all. Other columns are ignored.
     """
-    if not (0 < forest.min_cosine < 1 and min(forest.trees, forest.leaf_size) > 0 <= forest.spill):
+    if not 0 < forest.min_cosine < 1 or min(forest.trees, forest.leaf_size) < 1 or forest.spill < 0:
         raise ValueError(f"needs a cosine between 0 and 1, a tree, leaves and a spill: {forest}")
     vector = F.when(F.expr(_IS_COMPARABLE), F.struct("label", "embedding")).alias("vector")
     rows = embeddings.select("vec_id", vector)
@@ -65,9 +65,9 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()) ->
 def _link(nodes: DataFrame, forest: Forest) -> DataFrame:
     """The `n_links` and `component_id` of each `node`, which stands for `copies` equal rows."""
     placed = checkpoint(_placed(nodes, forest))
-    compare = partial(kernel.compare, forest=forest)
     tiles = _tiled(placed).groupBy(*_LEAF, "low", "high")
-    found = checkpoint(tiles.applyInArrow(lambda t: compare(t), "node long, links long, root long"))
+    schema = "node bigint, links bigint, root bigint"
+    found = checkpoint(tiles.applyInArrow(lambda tile: kernel.compare(tile, forest), schema))
     members = placed.filter(F.col("core") != NO_CORE).select("node", "copies", "core")
     cores = members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
     found = found.union(
@@ -103,10 +103,9 @@ def _placed(nodes: DataFrame, forest: Forest) -> DataFrame:
 def _with_cores(nodes: DataFrame, forest: Forest) -> DataFrame:
     """Add the `core`: the first dense centre of the node's group within half the linking angle."""
     reach = sqrt((1 + forest.min_cosine) / 2) + 1e-9
+    shuffled = nodes.select(*_GROUP, "embedding").orderBy(F.xxhash64("label", "embedding"))
     groups: dict[tuple, list] = {}
-    for *group, embedding in (
-        nodes.select(*_GROUP, "embedding").orderBy(F.xxhash64("label", "embedding")).take(CENTRE_SAMPLE)
-    ):
+    for *group, embedding in shuffled.take(CENTRE_SAMPLE):
         groups.setdefault(tuple(group), []).append(embedding)
     listed, count = [], 0
     for group, sample in groups.items():
@@ -160,9 +159,6 @@ def _tiled(placed: DataFrame) -> DataFrame:
             "if(core = main_core, loose + pmod(hash(node), dense), pmod(hash(node), loose)) block",
         )
         .selectExpr("*", "explode(sequence(0, if(block < loose, loose + dense, loose) - 1)) other")
-        .selectExpr(
-            *_LEAF,
-            *["least(block, other) AS low", "greatest(block, other) AS high", "block", "depth"],
-            *["node", "copies", "core", "embedding"],
-        )
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other", "main_core", "dense", "loose")
     )
