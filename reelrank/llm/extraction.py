@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from reelrank.kernels.arrays import flat_values, lengths, offsets_of
 from reelrank.llm.columns import map_texts, with_fields
 from reelrank.llm.kernels import page_features, page_layouts
-from reelrank.llm.kernels.tree_field import STATES, Trees
+from reelrank.llm.kernels.tree_field import Trees, maximise_likelihood
 
 PAGES_PER_STEP = 32
-LEARNING_RATE = 0.4
-WEIGHT_DECAY = 0.01
 
 
 @dataclass(frozen=True)
@@ -52,7 +50,7 @@ def starter_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataF
 
 
 def train(labelled: DataFrame, most_pages: int = 2000, epochs: int = 8) -> ContentModel:
-    """Maximise the likelihood of pages `html` whose main `text` is known, by AdaGrad.
+    """Learn the potentials from pages `html` whose main `text` is known.
 
     At most `most_pages` are used, chosen by hash. A null text means that the page has none.
     """
@@ -65,13 +63,7 @@ def train(labelled: DataFrame, most_pages: int = 2000, epochs: int = 8) -> Conte
     if not len(pages):
         raise ValueError("there are no labelled pages to learn from")
     steps = [_step(pages[n : n + PAGES_PER_STEP]) for n in range(0, len(pages), PAGES_PER_STEP)]
-    weights = np.zeros((page_features.FEATURES + STATES, STATES))
-    squares = np.ones_like(weights)
-    for trees, features, states in steps * epochs:
-        gradient = trees.gradient(features, states, weights) - WEIGHT_DECAY * weights
-        squares += gradient**2
-        weights += LEARNING_RATE * gradient / np.sqrt(squares)
-    return ContentModel(weights)
+    return ContentModel(maximise_likelihood(steps, page_features.FEATURES, epochs))
 
 
 def _step(pages: pa.Table) -> tuple[Trees, np.ndarray, np.ndarray]:

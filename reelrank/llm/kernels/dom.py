@@ -6,7 +6,10 @@ from html.parser import HTMLParser
 
 # Elements whose content is never shown as text, those without an end tag, and those that do not
 # interrupt a line of text.
-UNSHOWN = set("script style title template noscript svg iframe object select textarea button".split())
+UNSHOWN = set(
+    """audio button iframe noscript object script select style svg template textarea title
+    video""".split()
+)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s
@@ -31,10 +34,12 @@ FURNITURE_WORDS = set(
     subscribe toolbar topbar trending widget""".split()
 )
 ARTICLE_WORDS = set("article body content entry main post prose story text".split())
-UNNAMED, NAMED_ARTICLE, NAMED_FURNITURE = range(3)
+UNNAMED, NAMED_ARTICLE, NAMED_FURNITURE, NAMED_BOTH = range(4)
 TEXT = "#text"
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A class such as `has-sidebar` tells what stands beside an element, not what it is.
+_MODIFIERS = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -56,7 +61,9 @@ class Page(HTMLParser):
         self._gap = ""
         # HTML reads `<![` as the start of a comment, whereas the standard parser may refuse it.
         self.feed(html.replace("<![", "<! ["))
-        self.close()
+        # What is left over is text, unless the page was cut off within a tag.
+        if not self.rawdata.startswith("<"):
+            self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body") or tag in VOID:
@@ -116,7 +123,6 @@ class Page(HTMLParser):
 def _name(tag: str, attributes: dict[str, str]) -> int:
     words = {tag}
     for key in attributes.keys() & {"class", "id", "role", "itemprop"}:
-        words.update(map(str.lower, _NAME_WORDS.findall(attributes[key])))
-    if words & FURNITURE_WORDS:
-        return NAMED_FURNITURE
-    return NAMED_ARTICLE if words & ARTICLE_WORDS else UNNAMED
+        words.update(map(str.lower, _NAME_WORDS.findall(_MODIFIERS.sub("", attributes[key]))))
+    is_article, is_furniture = bool(words & ARTICLE_WORDS), bool(words & FURNITURE_WORDS)
+    return NAMED_ARTICLE * is_article + NAMED_FURNITURE * is_furniture

@@ -13,6 +13,7 @@ KINDS = [
     "h1 h2 h3 h4 h5 h6",
     "ul ol dl li dd dt",
     "table thead tbody tfoot tr td th caption",
+    "section",
     "article",
     "main",
     "nav aside header footer menu dialog",
@@ -21,8 +22,14 @@ KINDS = [
 ]
 _KIND_OF = {tag: kind for kind, tags in enumerate(KINDS) for tag in tags.split()}
 _RUNNING_TEXT = 4
-# Where a node lies in relation to a landmark of its page.
-ABSENT, IT, ABOVE, INSIDE, BEFORE, AFTER = range(6)
+_CONTAINER, _TEXT_BOX = len(KINDS), len(KINDS) + 1
+# Where a node lies in relation to a landmark of its page. For the core, two more places are told
+# apart: in its own running text, and under an element beside it that is named as furniture.
+ABSENT, IT, ABOVE, INSIDE, BEFORE, AFTER, RUNNING, SHUNNED = range(8)
+# In the search for landmarks, an element scales the text below it by this much, given its name.
+_TRUST = np.log([1, 1, 0.002, 0.1])
+# A feature is a pair of values, below 16 and below 8, in one of so many groups.
+FEATURES = 9 * 16 * 8
 
 
 class Pages(Trees):
@@ -35,7 +42,7 @@ class Pages(Trees):
         parents = np.concatenate([page.parents for page in pages]) + self.starts[self.page]
         super().__init__(parents, np.concatenate([page.depths for page in pages]))
         tags = [tag for page in pages for tag in page.tags]
-        self.kinds = np.array([_KIND_OF.get(tag, len(KINDS)) for tag in tags])
+        self.kinds = np.array([_KIND_OF.get(tag, _CONTAINER) for tag in tags])
         self.is_headline = np.array([tag == "h1" for tag in tags])
         self.names = np.concatenate([page.names for page in pages])
         self.leaves = np.flatnonzero(self.kinds == _KIND_OF[TEXT])
@@ -46,37 +53,41 @@ class Pages(Trees):
 
     def features(self) -> np.ndarray:
         """A row per node, which has the numbers of the features that hold for it."""
-        characters = self.sum_up(self.characters)
-        linked = np.digitize(self.sum_up(self.linked) / np.maximum(characters, 1), [0.05, 0.4, 0.75])
-        share = characters / np.maximum(characters[self.starts[self.page]], 1)
-        doubts = self.sum_down(self.names == NAMED_FURNITURE)
-        prose = (self.characters - self.linked) * 0.002 ** np.minimum(doubts, 8)
-        is_article, is_main = self.kinds == _KIND_OF["article"], self.kinds == _KIND_OF["main"]
-        declared = self._place(self.sum_up(prose) * (is_article + 0.1 * is_main))
-        headline = self._place(self.is_headline * (1 + (declared == INSIDE)) / (1 + doubts) ** 2)
-        favoured = 1 + 9 * (declared == INSIDE) + (self.sum_down(self.names == NAMED_ARTICLE) > 0)
-        gathered = self.sum_up(prose * favoured, np.where(self.kinds < _RUNNING_TEXT, 1, 0.4))
-        is_container = self.kinds >= _RUNNING_TEXT
-        core = self._place(gathered * is_container * (1 + (headline == ABOVE)))
-        shunned = self.sum_down((self.names == NAMED_FURNITURE) & (core != IT) & (core != ABOVE)) > 0
-        in_container = self.sum_down(is_container & (core == INSIDE)) > 0
-        titled = self._place(np.isin(core, [IT, ABOVE]) * (headline == ABOVE) * (1 + self.depths))
-        groups = [
-            (self.kinds, shunned),
-            (self.kinds, core),
-            (self.kinds, linked),
-            (self.names, core),
-            (shunned, core),
-            (declared, core),
-            (headline, core),
-            (titled, core),
-            (linked, core),
-            (linked, in_container),
-            (np.digitize(characters, [1, 30, 100, 300, 1000]), core),
-            (np.digitize(share, [0.02, 0.1, 0.3, 0.6, 0.999]), self.names),
-        ]
+        has_one_child = self.sum_up(np.ones(len(self.page))) == 2
+        kinds = np.where((self.kinds == _CONTAINER) & has_one_child, _TEXT_BOX, self.kinds)
+        declared, headline, core, titled = self._landmarks(kinds)
+        is_container, holds_core = kinds >= _RUNNING_TEXT, np.isin(core, [IT, ABOVE])
+        is_shunned = self.sum_down((self.names >= NAMED_FURNITURE) & ~holds_core) > 0
+        is_running = (core == INSIDE) & (self.sum_down(is_container & (core == INSIDE)) == 0)
+        zones = np.select([is_shunned, is_running], [SHUNNED, RUNNING], core)
+
+        sizes = np.maximum(self.sum_up(self.characters), 0.5)
+        linked = np.digitize(self.sum_up(self.linked) / sizes, [0, 0.05, 0.4, 0.75])
+        shares = np.digitize(sizes / sizes[self.starts[self.page]], [0, 0.05, 0.2, 0.6, 1])
+        measures = linked, np.digitize(sizes, [1, 30, 100, 250]), shares * is_container
+        traits = kinds, self.names, declared, headline, titled, *measures
+        groups = [*((trait, zones) for trait in traits), (kinds, linked * ~is_shunned)]
         return np.stack([(n * 16 + a) * 8 + b for n, (a, b) in enumerate(groups)], axis=1)
 
+    def _landmarks(self, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each node's relation to four guesses at where the article is, for the model to weigh.
+
+        They are the fullest `article` or `main` element, the headline, the core (the container
+        that gathers most prose), and the smallest element around both headline and core.
+        """
+        trust = np.exp(np.maximum(self.sum_down(_TRUST[self.names]), -100))
+        prose = (self.characters - self.linked) * trust
+        claims = (kinds == _KIND_OF["article"]) + 0.1 * (kinds == _KIND_OF["main"])
+        declared = self._place(self.sum_up(prose) * claims)
+        favour = 1 + 9 * (declared == INSIDE) + 2 * (self.sum_down(self.names == NAMED_ARTICLE) > 0)
+        is_piece = np.isin(kinds, [_TEXT_BOX, _KIND_OF["section"]])
+        passed_on = np.select([kinds < _RUNNING_TEXT, is_piece], [1, 0.7], 0.4)
+        gathered = self.sum_up(prose * favour, passed_on)
+        headline = self._place(self.is_headline * gathered[self.parents])
+        core = self._place(gathered * (kinds >= _RUNNING_TEXT) * (1 + (headline == ABOVE)))
+        around_both = np.isin(core, [IT, ABOVE]) & (headline == ABOVE)
+        return declared, headline, core, self._place(around_both * (1 + self.depths))
+
     def _place(self, scores: np.ndarray) -> np.ndarray:
         """Each node's relation to the first node of its page that has the best score above 0."""
         best = np.lexsort((-scores, self.page))[self.starts[:-1]][self.page]
@@ -93,9 +104,10 @@ class Pages(Trees):
         wanted = ["".join(text.split()) for text in main_texts]
         pieces = ["\0", *("".join(text.split()) for text in self.texts), "\0"]
         is_content = np.zeros(len(self.page))
+        in_context = zip(self.page[self.leaves], pieces, pieces[1:], pieces[2:])
         is_content[self.leaves] = [
             own == wanted[page] or before + own in wanted[page] or own + after in wanted[page]
-            for page, before, own, after in zip(self.page[self.leaves], pieces, pieces[1:], pieces[2:])
+            for page, before, own, after in in_context
         ]
         content = self.sum_up(is_content)
         has_all = (content > 0) & (content == content[self.starts[self.page]])
@@ -103,9 +115,6 @@ class Pages(Trees):
         return np.select([content == 0, is_frame], [FURNITURE, FRAME], ARTICLE)
 
 
-FEATURES = 12 * 16 * 8
-
-
 def label(sources: list[str], main_texts: list[str | None]) -> list[tuple]:
     """Per page, for training: the parents, depths, features and states of its nodes."""
     pages = Pages(sources)

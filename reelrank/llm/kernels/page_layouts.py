@@ -17,37 +17,43 @@ _FURNITURE = {
     "related": ("", ["related-posts", "share", "recommended"]),
     "comments": ("", ["comments", "comment-list", "discussion", "replies"]),
 }
+_WRAPPERS = ["content", "main", "container", "content with-sidebar", "main sidebar-right"]
 
 
 class _Layout(random.Random):
     def compose(self) -> tuple[str, str]:
         self.style = self.choice(["tags", "tags", "classes", "classes", "opaque"])
         self.main_text: list[str] = []
+        top = self.some("notice", "header", "menu", "advert", chance=0.55)
+        left, right = self.some("sidebar", "menu", chance=0.2), self.some("sidebar")
+        bottom = self.some("notice", chance=0.2) + self.some("footer", chance=0.8)
         middle = self.article() + self.some("advert", "related", "comments", "form")
-        if self.random() < 0.6:
-            middle = self.named("main", ["content", "main", "content with-sidebar"], middle)
-        middle = self.some("sidebar", chance=0.2) + middle + self.some("sidebar")
-        page = self.some("notice", "header", "menu", "advert", chance=0.55)
-        page += self.perhaps_boxed(middle) + self.some("notice", chance=0.2)
-        page = self.perhaps_boxed(page + self.some("footer", chance=0.8))
+        if self.random() < 0.5:
+            middle = self.named("main", _WRAPPERS, middle)
+        if self.random() < 0.12:
+            rows = [f"<td>{top}", f"<td>{left}<td>{middle}<td>{right}", f"<td>{bottom}"]
+            page = f"<table><tr>{'<tr>'.join(rows)}<tr><td>{self.words(0, 12)}</table>"
+        else:
+            page = self.perhaps_boxed(top + self.perhaps_boxed(left + middle + right) + bottom)
         if self.random() < 0.05:
             page = f"<form>{page}</form>"
         return f"<html><body>{page}</body></html>", " ".join(self.main_text)
 
     def article(self) -> str:
-        title = self.content(self.choice(["h1"] * 5 + ["h2"]), 2, 10) if self.random() < 0.85 else ""
-        longest, sections = self.choice([8, 40, 90]), self.choice([1, 1, 1, 2, 3])
-        parts = [self.section(longest) for _ in range(sections)]
-        if sections > 1:
-            body = self.some("advert").join(f"<section>{part}</section>" for part in parts)
-        else:
-            body = parts[0]
-        if self.random() < 0.35:
+        heading = self.choice(["h1"] * 5 + ["h2", ""])
+        title = self.content(heading, 2, 10) if heading else ""
+        longest = self.choice([8, 40, 90])
+        body = self.section(longest)
+        if self.random() < 0.25:
+            sections = [body, *(self.section(longest) for _ in range(self.randint(1, 3)))]
+            body = self.some("advert").join(f"<section>{each}</section>" for each in sections)
+        if self.random() < 0.3:
             body = self.named("", ["entry-content", "article-body"], body)
-        inside = self.some("comments", "footer", "form", chance=0.15 * (self.style != "opaque"))
-        if self.random() < 0.1:
-            return f"<table><tr><td>{self.links()}</td><td>{title}{body}</td></tr></table>"
-        return self.named(self.choice(["article"] * 4 + ["main"]), ["post", "story"], title + body + inside)
+        if self.style != "opaque":
+            body += self.some("comments", "footer", "form", chance=0.15)
+        if self.random() < 0.15:
+            return title + body
+        return self.named(self.choice(["article"] * 4 + ["main"]), ["post", "story"], title + body)
 
     def section(self, longest: int) -> str:
         paragraph = self.choice(["p"] * 9 + ["div"])

@@ -21,7 +21,7 @@ class Forest(NamedTuple):
 
     A vector nearer to a hyperplane than `spill` times the typical gap between two that just reach
     `min_cosine` goes to both sides. With the defaults such a pair survives a split in 95 cases of
-    100, and a leaf in some tree holds it in 99.99 of 100 at a depth of 8 and in 98 at a depth of 20.
+    100. Some tree keeps it together in 99.99 of 100 at a depth of 8, and in 98 at a depth of 20.
     """
 
     min_cosine: float = 0.93

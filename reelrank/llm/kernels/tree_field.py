@@ -5,6 +5,8 @@ import numpy as np
 # A frame encloses the article among other things. Furniture holds none of the main text.
 FRAME, ARTICLE, FURNITURE = range(3)
 STATES = 3
+LEARNING_RATE = 1.5
+WEIGHT_DECAY = 0.01
 # Log potentials that rule out a child's state (column) under its parent's (row).
 _NESTING = np.where(np.triu(np.ones((STATES, STATES))), 0, -np.inf)
 
@@ -62,3 +64,28 @@ class Trees:
         children = self.depths > 0
         gradient[-STATES:] = observed[self.parents[children]].T @ observed[children] - pairs
         return gradient
+
+
+def maximise_likelihood(
+    batches: list[tuple[Trees, np.ndarray, np.ndarray]], feature_count: int, epochs: int
+) -> np.ndarray:
+    """The weights for trees with their features and states, by AdaGrad with averaging.
+
+    A message sums a feature over a whole subtree. So a feature's steps are divided by the number
+    of times that it occurs in a tree, or a frequent one would tip whole subtrees back and forth.
+    """
+    size = feature_count + STATES
+    nodes, trees_with = np.ones((2, size))
+    for trees, features, _ in batches:
+        in_tree = features + size * np.cumsum(trees.depths == 0)[:, None]
+        nodes += np.bincount(features.ravel(), minlength=size)
+        trees_with += np.bincount(np.unique(in_tree) % size, minlength=size)
+    nodes[-STATES:] = STATES
+    rates = LEARNING_RATE * (trees_with / nodes)[:, None]
+    weights, mean, squares = np.zeros((3, size, STATES))
+    for step, (trees, features, states) in enumerate(batches * epochs):
+        gradient = trees.gradient(features, states, weights) - WEIGHT_DECAY * weights
+        squares += gradient**2
+        weights += rates * gradient / np.sqrt(1 + squares)
+        mean += (weights - mean) * 3 / (step + 3)
+    return mean

@@ -83,8 +83,9 @@ def _frequent_features(sample: DataFrame, longest_ngram: int, rarest: float) ->
         "language int, length int, feature bigint, count bigint",
     )
     table = ["language", "length"]
+    counts = partial_counts.groupBy(*table, "feature").agg(F.sum("count").alias("n"))
     with ScratchScope():
-        counts = checkpoint(partial_counts.groupBy(*table, "feature").agg(F.sum("count").alias("n")))
+        counts = checkpoint(counts)
         totals = counts.groupBy(table).agg(F.sum("n").alias("total"))
         frequencies = counts.join(F.broadcast(totals), table).selectExpr(
             *table, "feature", "n / total AS frequency"

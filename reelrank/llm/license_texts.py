@@ -31,7 +31,12 @@ _NAMES = {
 _VERBS = ["Licensed", "Released", "Distributed"]
 
 # The conditions that Creative Commons licenses combine, and the combinations in use.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "SA": "ShareAlike",
+    "ND": "NoDerivatives",
+}
 _COMBINATIONS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this

@@ -98,7 +98,8 @@ def near_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     """
     tables = simhash.tables()
     values = [
-        F.shiftrightunsigned("node", bits.start).bitwiseAND(2 ** len(bits) - 1) for bits, _ in tables
+        F.shiftrightunsigned("node", bits.start).bitwiseAND(2 ** len(bits) - 1)
+        for bits, _ in tables
     ]
     entries = fingerprints.select(F.posexplode(F.array(values)).alias("table", "value"), "node")
     sizes = entries.groupBy("table", "value").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))

@@ -48,8 +48,8 @@ def test_recall_of_paraphrases_against_brute_force(spark):
     items = [prose(f"item {n}", dice.randint(12, 60)).replace(".", "").split() for n in range(400)]
     documents, wanted = [], set()
     for n, item in enumerate(items[:200]):
-        changed = dice.choice([0, 0.1, 0.2, 0.3])
-        reworded = [dice.choice(["", "xx", "yy zz"]) if dice.random() < changed else w for w in item]
+        share = dice.choice([0, 0.1, 0.2, 0.3])
+        reworded = [dice.choice(["", "xx", "yy zz"]) if dice.random() < share else w for w in item]
         documents.append((n, " ".join([prose(n, dice.randint(1, 90)), *reworded, prose(-n, 40)])))
         if plain_subsequence(item, reworded) >= Retrieval.min_coverage * len(item):
             wanted.add((n, n))
@@ -68,8 +68,9 @@ def test_odd_rows_answers_and_a_benchmark_in_parts(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BENCHMARK_PART_CHARACTERS", len(long_item))
     half = " ".join(word if n % 2 else "xx" for n, word in enumerate(question.split()))
     filler = prose("filler", 100_000)
-    given = [(1, f"{filler} {question.upper()}!"), (2, f"{half}? Forty-two."), (3, f"{half}? Nine.")]
-    given += [(None, " ".join(long_item.split()[64:128]))] * 2 + [(5, None), (6, ""), (1, "ka lo mi")]
+    given = [(1, f"{filler} {question.upper()}!"), (2, f"{half}? Forty-two."), (3, f"{half}? No.")]
+    given += [(None, " ".join(long_item.split()[64:128]))] * 2
+    given += [(5, None), (6, ""), (1, "ka lo mi")]
     documents = cluttered(table(spark, given), "contaminated")
     found = flag_contamination(documents, cluttered(table(spark, items, ITEMS))).collect()
     matches = {(row.doc_id, row.text): row.benchmark_matches for row in found}

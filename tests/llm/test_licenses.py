@@ -67,7 +67,8 @@ def test_lookalikes_are_not_matched(matches_in, text):
 
 def test_odd_rows(spark):
     notice = "Licensed under CC BY-NC 4.0. "
-    texts = [None, "", f"{prose(1, 100_000)} {notice * 2}All rights reserved", "All rights", "reserved"]
+    long = f"{prose(1, 100_000)} {notice * 2}All rights reserved"
+    texts = [None, "", long, "All rights", "reserved"]
     documents = table(spark, [*enumerate(texts), (None, notice), (None, notice)])
     found = scan(cluttered(documents, "licenses")).collect()
     both, one = ["All-Rights-Reserved", "CC-BY-NC-4.0"], ["CC-BY-NC-4.0"]

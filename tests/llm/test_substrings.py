@@ -26,7 +26,8 @@ def plain_removal(documents, rule):
 
 def test_removal_equals_trying_every_run(spark):
     dice, rule = random.Random(0), SpanRule(sentences=3, min_words=8, enough_words=14)
-    pool = [prose(n, size).replace(".", "") + "." for n, size in enumerate([1, 1, 2, 2, 3, 4, 7, 15])]
+    sizes = [1, 1, 2, 2, 3, 4, 7, 15]
+    pool = [prose(n, size).replace(".", "") + "." for n, size in enumerate(sizes)]
     documents = [dice.choices(pool, k=dice.randrange(14)) for _ in range(60)]
     texts = list(enumerate(map(" ".join, documents)))
     found = rows(remove_repeated_spans(table(spark, texts[::-1]), rule), "doc_id", "text")
@@ -36,7 +37,8 @@ def test_removal_equals_trying_every_run(spark):
 def test_odd_rows(spark):
     passage, long, tied = prose(1, 60), prose(2, 100_000), prose(3, 40)
     given = [(None, f"Mine. {passage}"), (4, f"Start.\n{passage.upper()} End."), (2, f" {passage}")]
-    given += [(5, long), (5, long), (6, long), (7, None), (8, ""), (9, f"A. {tied}"), (9, f"B. {tied}")]
+    given += [(5, long), (5, long), (6, long), (7, None), (8, "")]
+    given += [(9, f"A. {tied}"), (9, f"B. {tied}")]
     found = remove_repeated_spans(cluttered(table(spark, given), "removed_chars")).collect()
     by_id = {key: [row for row in found if row.doc_id == key] for key, _ in given}
     assert len(found) == len(given) and all(map(keeps_clutter, found))

@@ -25,8 +25,8 @@ def test_the_tree_always_equals_encoding_the_whole_text(counter, text, data):
     for _ in range(4):
         width = len(tree.characters) // 2
         edges = [sum(tree.characters[width : width + n]) for n in range(width + 1)]
-        near_edges = {max(0, min(edge + step, len(text))) for edge in edges for step in (-9, -1, 0, 1)}
-        start, end = sorted(data.draw(st.sampled_from(sorted(near_edges))) for _ in range(2))
+        near = {max(0, min(edge + step, len(text))) for edge in edges for step in (-9, -1, 0, 1)}
+        start, end = sorted(data.draw(st.sampled_from(sorted(near))) for _ in range(2))
         new = data.draw(TEXT)
         tree.replace(text, start, end, new, encode)
         text = text[:start] + new + text[end:]
