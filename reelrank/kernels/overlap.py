@@ -10,7 +10,7 @@ from reelrank.kernels.arrays import flat_values, lengths, offsets_of, runs
 
 
 class Pairs(NamedTuple):
-    """Distinct pairs in sorted order. Row 0 of each array is for the left movie, 1 for the right."""
+    """Distinct pairs in sorted order. Row 0 is for the left movie, and row 1 for the right."""
 
     movies: np.ndarray
     counted: np.ndarray

@@ -50,10 +50,10 @@ def overlapping_audiences(
 ) -> DataFrame:
     """The pairs of movies whose audiences have an estimated Jaccard overlap of `min_overlap`.
 
-    A movie's MinHash sketch is the about `sketch_size` of its users with the lowest hashes, and only
-    movies whose sketches collide are ever compared. So the cost stops growing with the number of
-    users. At the default size an estimate has a standard error below 0.02; audiences that fit the
-    sketch are compared exactly.
+    A movie's MinHash sketch is the about `sketch_size` of its users with the lowest hashes, and
+    only movies whose sketches collide are ever compared. So the cost stops growing with the number
+    of users. At the default size an estimate has a standard error below 0.02; audiences that fit
+    the sketch are compared exactly.
     """
     pairs = checkpoint(rated_pairs(ratings))
     sized = Lookup(_audiences_of(pairs, min_raters), "movieid").join(pairs)
@@ -105,7 +105,8 @@ def tiled(pairs: DataFrame) -> tuple[DataFrame, int]:
     blocks = isqrt(parts(work, PAIRS_PER_TILE) - 1) + 1
     listed = F.collect_list(F.struct("movieid", "counted")).alias("listed")
     cells = pairs.groupBy("userid", F.pmod(F.hash("movieid"), F.lit(blocks)).alias("block"))
-    cells = checkpoint(cells.agg(listed).select("userid", "block", "listed.movieid", "listed.counted"))
+    cells = cells.agg(listed).select("userid", "block", "listed.movieid", "listed.counted")
+    cells = checkpoint(cells)
     left = cells.toDF("userid", "left_block", "left_movies", "left_counted")
     right = cells.toDF("userid", "right_block", "right_movies", "right_counted")
     rows = left.join(right.hint("merge"), "userid").filter(

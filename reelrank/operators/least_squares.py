@@ -57,7 +57,8 @@ def solve_side(
         totals = _with_coordinates(vectors.table, ridge).selectExpr(*cells).first()
         gram = np.reshape(totals, (ridge.rank, ridge.rank))
     sums = equations(vectors.join(pairs, hot=hot), wanted, ridge)
-    return sums.select(wanted, solution(ridge, gram), F.expr("bigint(element_at(sums, -1)) ratings"))
+    ratings = F.element_at("sums", -1).cast("bigint").alias("ratings")
+    return sums.select(wanted, solution(ridge, gram), ratings)
 
 
 def equations(pairs: DataFrame, key: str, ridge: Ridge, *others: Column) -> DataFrame:

@@ -111,7 +111,8 @@ def advance_movies(update: Update, ratings: DataFrame) -> None:
 def amend_catalog(update: Update, changes: DataFrame) -> None:
     """Add new entries to `movies`, or counters to the entries that it has."""
     columns = empty_frame(changes.sparkSession, schemas.COUNTED_MOVIES)
-    update.amend("movies", columns.unionByName(changes, allowMissingColumns=True), "count", "movieid")
+    filled = columns.unionByName(changes, allowMissingColumns=True)
+    update.amend("movies", filled, "count", "movieid")
 
 
 def yearly_batches(history: DataFrame) -> list[DataFrame]:

@@ -58,8 +58,8 @@ def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @releasing_scratch
 def _load(store: Store, data_dir: str, format: str) -> None:
-    paths = delivered_files(store.spark, data_dir, f"movie_{format}_lines", f"rating_{format}_lines")
-    load_delivery(store, *paths, load_id=f"{format} delivery")
+    archives = f"movie_{format}_lines", f"rating_{format}_lines"
+    load_delivery(store, *delivered_files(store.spark, data_dir, *archives), load_id=format)
 
 
 def _contents(store: Store) -> dict[str, DataFrame]:

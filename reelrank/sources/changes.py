@@ -22,7 +22,8 @@ def _add(stored: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
 
 def _replace(stored: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
     age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(STAMP)))
-    newest = stored.unionByName(changes).withColumn(STAMP, age).filter(F.col(STAMP) == 1).drop(STAMP)
+    aged = stored.unionByName(changes).withColumn(STAMP, age)
+    newest = aged.filter(F.col(STAMP) == 1).drop(STAMP)
     return newest.dropna("all", subset=[name for name in newest.columns if name not in keys])
 
 

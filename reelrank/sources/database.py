@@ -81,7 +81,7 @@ class DocumentDatabase:
 
 
 def _without_superseded(lines: DataFrame) -> DataFrame:
-    """Of the lines written here, the newest per `_id`; and those of other origin not yet replaced."""
+    """The newest stamped line of each `_id`, and the unstamped lines that none has replaced."""
     stamps = F.json_tuple("doc", "_id", "sync").alias("_id", "sync")
     lines = lines.select("doc", stamps).withColumn("sync", F.col("sync").try_cast("bigint"))
     is_written = F.isnotnull("_id") & F.isnotnull("sync")

@@ -29,7 +29,7 @@ def options_for(format: str, given: dict[str, str] | None) -> dict[str, str]:
 
 
 def checked_for(format: str, rows: DataFrame) -> DataFrame:
-    """Refuse columns that the format cannot hold, and make a write fail on a value it would alter."""
+    """Refuse columns that the format cannot hold, and fail a write on a value that it alters."""
     for name, kind in rows.dtypes:
         if format == "csv" and kind.startswith(("array", "map", "struct", "binary")):
             raise ValueError(f"CSV cannot hold the column {name!r} of type {kind}")
