@@ -1,13 +1,15 @@
 """The streaming jobs, each run over a whole input in several batches; results are their tables."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from reelrank import schemas
 from reelrank.plans.publish import SERVING
 from reelrank.queries.inputs import arriving_files, catalog_and_arriving_ratings, saved_model
-from reelrank.runtime import ScratchScope, parts, task_count
+from reelrank.runtime import ScratchScope, parts, releasing_scratch, task_count
 from reelrank.sources.store import Store
 from reelrank.sources.tables import read_table, read_tables
 from reelrank.streaming import figures
@@ -31,8 +33,8 @@ def stream_catalog_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_movie_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie counters in which rating a movie again replaces the user's earlier rating."""
     store, ratings = Store.temporary(spark), read_table(spark, data_dir, "ratings")
-    sizes = _state_partitions(ratings), parts(ratings.count(), RATINGS_PER_BUCKET)
-    replay_history(ratings, lambda arrivals: figures.track_current_totals(store, arrivals, *sizes))
+    buckets = parts(ratings.count(), RATINGS_PER_BUCKET)
+    _replay_with_state(ratings, partial(figures.track_current_totals, store, buckets=buckets))
     return figures.current_totals(store)
 
 
@@ -40,8 +42,7 @@ def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten movies with most raters, as late rows have corrected them."""
     store = Store.temporary(spark)
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    start = partial(figures.track_weekly_charts, store, movies=movies)
-    replay_history(ratings, partial(start, state_partitions=_state_partitions(ratings)))
+    _replay_with_state(ratings, partial(figures.track_weekly_charts, store, movies=movies))
     return store.read("weekly_charts", figures.WEEKLY_CHARTS)
 
 
@@ -49,7 +50,8 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's daily error on arriving ratings, and the rows it could not score."""
     store, ratings = Store.temporary(spark), read_table(spark, data_dir, "ratings")
     model = saved_model(spark, data_dir)
-    replay_history(ratings, partial(figures.track_model_error, store, model=model))
+    with ScratchScope():
+        replay_history(ratings, partial(figures.track_model_error, store, model=model))
     return store.read("daily_error", figures.DAILY_ERROR).drop("error_sum", "squared_error_sum")
 
 
@@ -57,8 +59,7 @@ def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     """Each user's top five as refreshed after their last rating, against fixed movie vectors."""
     store = Store.temporary(spark)
     ratings, vectors = read_tables(spark, data_dir, "ratings", "movie_factors")
-    start = partial(refresh_lists, store, movie_factors=vectors)
-    replay_history(ratings, partial(start, state_partitions=_state_partitions(ratings)))
+    _replay_with_state(ratings, partial(refresh_lists, store, movie_factors=vectors))
     return store.read("fresh_lists", FRESH_LISTS)
 
 
@@ -74,5 +75,7 @@ def stream_retrain_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("serving", SERVING).drop("run_at")
 
 
-def _state_partitions(history: DataFrame) -> int:
-    return task_count(history.sparkSession, history.count(), RATINGS_PER_STATE_PARTITION)
+@releasing_scratch
+def _replay_with_state(history: DataFrame, start: Callable[..., StreamingQuery]) -> None:
+    partitions = task_count(history.sparkSession, history.count(), RATINGS_PER_STATE_PARTITION)
+    replay_history(history, partial(start, state_partitions=partitions))

@@ -66,7 +66,7 @@ def upsert_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_movie_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog entry's stored counters before and after the new batch was added to them."""
     store, ratings = store_of(spark, data_dir, "movies"), read_table(spark, data_dir, "ratings")
-    before, after = _before_and_after(store, "movies", advance_movies, ratings)
+    before, after = map(with_counters, _before_and_after(store, "movies", advance_movies, ratings))
     counters = before.drop("title", "genres").toDF("movieid", "ratings_before", "total_before")
     return after.join(counters.distinct(), "movieid", "left").select(
         "movieid", "title", "ratings_before", "total_before", "ratings", "total_rating"
@@ -116,8 +116,8 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = with_counters(store.read("movies"))
     tables = {
         "ratings": store.read("ratings", schemas.RATINGS),
-        "users": store.read("users", schemas.USERS).selectExpr("userid", "ratings AS n"),
         "movies": movies.selectExpr("movieid", "title", "ratings AS n", "total_rating AS total"),
+        "users": store.read("users", schemas.USERS).selectExpr("userid", "ratings AS n"),
     }
     return stack("table_name", tables)
 

@@ -13,6 +13,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 from typing import TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -70,7 +71,9 @@ def with_state_on_disk(spark: SparkSession, partitions: int) -> SparkSession:
     session = spark.newSession()
     wanted = spark.conf.getAll | _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}
     for key, value in wanted.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # A builder can leave settings in a running session that only the context may have.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session
 
 

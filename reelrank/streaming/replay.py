@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.runtime import map_concurrently, new_folder, releasing_scratch
+from reelrank.runtime import map_concurrently, new_folder
 from reelrank.streaming.batches import Arrivals
 
 
-@releasing_scratch
 def replay_history(
     history: DataFrame, start: Callable[[Arrivals], StreamingQuery], loads: int = 3
 ) -> None:
@@ -34,6 +33,9 @@ def replay_history(
         load.drop("loaded_at").write.parquet(f"{folder.location}/_load-{number}")
         return f"load-{number}"
 
-    for name in map_concurrently(spark, stage, range(len(spans))):
-        folder.reveal(name)
-        start(Arrivals(folder.location)).awaitTermination()
+    try:
+        for name in map_concurrently(spark, stage, range(len(spans))):
+            folder.reveal(name)
+            start(Arrivals(folder.location)).awaitTermination()
+    finally:
+        folder.remove()
