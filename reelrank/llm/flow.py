@@ -29,50 +29,54 @@ def route(
     successive shortest paths are all augmenting paths through the first step's arcs, then all
     through the second step's, and so on.
     """
-    flows = [dict.fromkeys(sources, 0) for sources in members]
-    groups_of: list[list[int]] = [[] for _ in quotas]
-    for group, sources in enumerate(members):
-        for source in sources:
-            groups_of[source].append(group)
+    network = _Network(members, len(quotas))
     missing = list(quotas)
     for step in range(1, max_epochs * STEPS_PER_EPOCH + 1):
-        spare = [
-            size * step // STEPS_PER_EPOCH - sum(flow.values()) for size, flow in zip(sizes, flows)
-        ]
+        network.raise_capacities([size * step // STEPS_PER_EPOCH for size in sizes])
         for source in range(len(quotas)):
-            while missing[source]:
-                routed = _augment(source, missing[source], groups_of, flows, spare)
-                if not routed:
-                    break
-                missing[source] -= routed
-    return flows
+            while missing[source] and source not in network.starved:
+                missing[source] -= network.augment(source, missing[source])
+    return network.flows
 
 
-def _augment(
-    needy: int, wanted: int, groups_of: list[list[int]], flows: list[dict], spare: list[int]
-) -> int:
-    """Search back from a source for spare tokens, and route up to `wanted` of them to it.
+class _Network:
+    """The `flows` so far, and the `starved` sources from which no path leads to a spare token."""
 
-    On the way, a group may switch tokens over from another source, which is made whole in turn.
-    """
-    yields_to: dict[int, tuple[int, int] | None] = {needy: None}
-    waiting, routed = deque([needy]), 0
-    while waiting and routed < wanted:
-        source = waiting.popleft()
-        switches, giver = [], source
-        while (switch := yields_to[giver]) is not None:
-            switches.append((flows[switch[0]], giver, switch[1]))
-            giver = switch[1]
-        for group in groups_of[source]:
-            amount = min(wanted - routed, spare[group], *(flow[old] for flow, old, _ in switches))
-            flows[group][source] += amount
-            spare[group] -= amount
-            routed += amount
-            for flow, old, new in switches:
-                flow[old] -= amount
-                flow[new] += amount
-            for other, tokens in flows[group].items():
-                if tokens and other not in yields_to:
-                    yields_to[other] = (group, source)
-                    waiting.append(other)
-    return routed
+    def __init__(self, members: Sequence[Sequence[int]], source_count: int):
+        self.flows = [dict.fromkeys(sources, 0) for sources in members]
+        self.starved: set[int] = set()
+        self._spare = [0] * len(members)
+        self._groups_of: list[list[int]] = [[] for _ in range(source_count)]
+        for group, sources in enumerate(members):
+            for source in sources:
+                self._groups_of[source].append(group)
+
+    def raise_capacities(self, capacities: list[int]) -> None:
+        self._spare = [limit - sum(flow.values()) for limit, flow in zip(capacities, self.flows)]
+        self.starved.clear()
+
+    def augment(self, needy: int, wanted: int) -> int:
+        """Search back from a source for spare tokens, and route up to `wanted` of them to it.
+
+        On the way a group may switch tokens over from another source, which is made whole in turn.
+        """
+        paths: dict[int, list[tuple[dict, int, int]]] = {needy: []}
+        waiting, routed = deque([needy]), 0
+        while waiting and routed < wanted:
+            source = waiting.popleft()
+            for group in self._groups_of[source]:
+                own, switchable = self.flows[group], (flow[old] for flow, old, _ in paths[source])
+                amount = min(wanted - routed, self._spare[group], *switchable)
+                own[source] += amount
+                self._spare[group] -= amount
+                routed += amount
+                for flow, old, new in paths[source]:
+                    flow[old] -= amount
+                    flow[new] += amount
+                for other, tokens in own.items():
+                    if tokens and other not in paths and other not in self.starved:
+                        paths[other] = [*paths[source], (own, other, source)]
+                        waiting.append(other)
+        if not routed:
+            self.starved.update(paths)
+        return routed
