@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -11,6 +11,16 @@ from pyspark.sql.types import DataType
 from reelrank.llm.kernels.text import chunks
 
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_BYTES = 4 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session pass rows to Python in batches of `BATCH_BYTES`, from now on.
+
+    Spark allows 64 MB, and each task holds several copies of a batch outside the heap. With long
+    texts that adds up to hundreds of megabytes on an executor, and it is no faster.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def word_count(text: Column | str) -> Column:

@@ -10,8 +10,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from math import isqrt
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from reelrank.llm.columns import unwrap, wrap
 from reelrank.llm.flow import capped_shares, route
@@ -62,7 +65,8 @@ def mix(documents: DataFrame, mixture: Mixture, size: Column, sources: Column) -
     rows = rows.withColumn("draw", F.xxhash64(F.lit(mixture.seed), "row.doc_id", "size"))
     with ScratchScope() as scope:
         sized = checkpoint(rows.drop("row"))
-        plan = documents.sparkSession.createDataFrame(_plan(_patterns(sized), mixture), _PLAN)
+        planned = pa.array(_plan(_patterns(sized), mixture), to_arrow_type(DataType.fromDDL(_PLAN)))
+        plan = documents.sparkSession.createDataFrame(pa.Table.from_struct_array(planned))
         plan = Lookup(plan.coalesce(1), "pattern")
         choices = scope.keep(plan.table.join(_partial_epochs(sized, plan), "pattern", "left"))
     is_extra = F.expr("coalesce(draw <= last_draw OR array_contains(fillers, draw), false)")
