@@ -30,9 +30,10 @@ class ContentModel:
     def extract(self, pages: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add the main `text` of each whole `html`, and the model's `confidence` in that text.
 
-        Runs of text whose marginal reaches `threshold` are joined in page order, with character
-        references decoded and all white space reduced to single spaces. Broken markup is read as
-        far as it goes. A page that is null, empty or all furniture gives an empty text and 0.
+        Runs of text whose marginal reaches `threshold` times the page's highest are joined in page
+        order, with character references decoded and all white space reduced to single spaces.
+        Broken markup is read as far as it goes. A page that is null, empty or all furniture gives
+        an empty text and 0.
         """
         weights = self.weights
         extracted = map_texts(

@@ -40,6 +40,7 @@ TEXT = "#text"
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A class such as `has-sidebar` tells what stands beside an element, not what it is.
 _MODIFIERS = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -59,8 +60,9 @@ class Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._leaf: int | None = None
         self._gap = ""
-        # HTML reads `<![` as the start of a comment, whereas the standard parser may refuse it.
-        self.feed(html.replace("<![", "<! ["))
+        # The standard parser may refuse `<![` and endless numbers, which browsers read as the
+        # start of a comment and as an unknown character.
+        self.feed(_ENDLESS_REFERENCE.sub("&#0", html.replace("<![", "<! [")))
         # What is left over is text, unless the page was cut off within a tag.
         if not self.rawdata.startswith("<"):
             self.close()

@@ -3,7 +3,7 @@
 import numpy as np
 
 from reelrank.kernels.arrays import offsets_of
-from reelrank.llm.kernels.dom import NAMED_ARTICLE, NAMED_FURNITURE, TEXT, Page
+from reelrank.llm.kernels.dom import NAMED_ARTICLE, NAMED_BOTH, NAMED_FURNITURE, TEXT, Page
 from reelrank.llm.kernels.tree_field import ARTICLE, FRAME, FURNITURE, Trees
 
 # Tags that play alike; all others are plain containers. The first four kinds make up running text.
@@ -29,7 +29,9 @@ ABSENT, IT, ABOVE, INSIDE, BEFORE, AFTER, RUNNING, SHUNNED = range(8)
 # In the search for landmarks, an element scales the text below it by this much, given its name.
 _TRUST = np.log([1, 1, 0.002, 0.1])
 # A feature is a pair of values, below 16 and below 8, in one of so many groups.
-FEATURES = 9 * 16 * 8
+FEATURES = 12 * 16 * 8
+# A page on which no text comes near this marginal has no article.
+FAINTEST_ARTICLE = 0.1
 
 
 class Pages(Trees):
@@ -57,17 +59,44 @@ class Pages(Trees):
         kinds = np.where((self.kinds == _CONTAINER) & has_one_child, _TEXT_BOX, self.kinds)
         declared, headline, core, titled = self._landmarks(kinds)
         is_container, holds_core = kinds >= _RUNNING_TEXT, np.isin(core, [IT, ABOVE])
-        is_shunned = self.sum_down((self.names >= NAMED_FURNITURE) & ~holds_core) > 0
+        # A layout wrapper may be named for the furniture in it, as in `page sidebar-right`.
+        is_wrapper = holds_core & ((self.names == NAMED_BOTH) | (self.sum_up(is_container) > 1))
+        is_shunned = self.sum_down((self.names >= NAMED_FURNITURE) & ~is_wrapper) > 0
         is_running = (core == INSIDE) & (self.sum_down(is_container & (core == INSIDE)) == 0)
-        zones = np.select([is_shunned, is_running], [SHUNNED, RUNNING], core)
+        zones = np.where(is_running, RUNNING, core)
 
         sizes = np.maximum(self.sum_up(self.characters), 0.5)
         linked = np.digitize(self.sum_up(self.linked) / sizes, [0, 0.05, 0.4, 0.75])
         shares = np.digitize(sizes / sizes[self.starts[self.page]], [0, 0.05, 0.2, 0.6, 1])
-        measures = linked, np.digitize(sizes, [1, 30, 100, 250]), shares * is_container
-        traits = kinds, self.names, declared, headline, titled, *measures
-        groups = [*((trait, zones) for trait in traits), (kinds, linked * ~is_shunned)]
-        return np.stack([(n * 16 + a) * 8 + b for n, (a, b) in enumerate(groups)], axis=1)
+        lengths = np.digitize(sizes, [1, 30, 100, 250])
+        likeness, distance, (bulk, links) = self._branches(core, is_container, lengths, linked)
+        distance = np.where(is_running, RUNNING, distance)
+
+        own = kinds, self.names, declared, headline, titled, linked, lengths, shares * is_container
+        groups = [(trait, zones) for trait in own] + [(kinds, linked)]
+        groups += [(trait, distance) for trait in (likeness * 2 + (links > 2), bulk, declared)]
+        # All shunned nodes look alike, so that thousands of them cannot add up a stray weight.
+        values = np.where(is_shunned, SHUNNED, [first * 8 + second for first, second in groups])
+        return values.T + np.arange(len(groups)) * 16 * 8
+
+    def _branches(self, core: np.ndarray, is_container: np.ndarray, *traits: np.ndarray) -> tuple:
+        """Describe each node by its branch: the subtree that leaves the path to the core.
+
+        An article may go on in branches that are near the core and built like it. So these are
+        the branch's build with whether the core shares it, its distance, and its root's `traits`.
+        """
+        on_path = np.isin(core, [IT, ABOVE])
+        is_root = ~on_path & on_path[self.parents]
+        is_bare = (self.kinds == _KIND_OF[TEXT]) & is_container[self.parents]
+        builds = (self.sum_up(is_bare) > 0) + 2 * (self.sum_up(is_container) > 1)
+        the_core = self.sum_up((core == IT) * np.arange(len(core)))[self.starts[self.page]]
+        the_core = the_core.astype(np.int64)
+        likeness = 2 * builds + (builds == builds[the_core])
+        distance = np.clip(self.depths[the_core] - self.depths + 2, 1, 4)
+        likeness, distance, *traits = (
+            self.sum_down(each * is_root).astype(np.int64) for each in (likeness, distance, *traits)
+        )
+        return likeness, distance, traits
 
     def _landmarks(self, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each node's relation to four guesses at where the article is, for the model to weigh.
@@ -128,11 +157,13 @@ def extract(sources: list[str], weights: np.ndarray, threshold: float) -> list[t
     """Per page: its main text, and the mean marginal of that text's characters."""
     pages = Pages(sources)
     marginals = pages.marginals(pages.features(), weights)[0][pages.leaves, ARTICLE]
-    owners = pages.page[pages.leaves]
+    owners, best = pages.page[pages.leaves], np.full(len(sources), FAINTEST_ARTICLE)
+    np.maximum.at(best, owners, marginals)
+    is_kept = marginals >= threshold * best[owners]
     kept: list[list[str]] = [[] for _ in sources]
-    for leaf in np.flatnonzero(marginals >= threshold):
+    for leaf in np.flatnonzero(is_kept):
         kept[owners[leaf]].append(pages.texts[leaf])
-    sizes = pages.characters[pages.leaves] * (marginals >= threshold)
+    sizes = pages.characters[pages.leaves] * is_kept
     sure, total = (np.bincount(owners, part, len(sources)) for part in (sizes * marginals, sizes))
     confidences = (sure / np.maximum(total, 1)).tolist()
     return [(" ".join("".join(own).split()), mean) for own, mean in zip(kept, confidences)]

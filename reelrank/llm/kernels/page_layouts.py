@@ -17,7 +17,7 @@ _FURNITURE = {
     "related": ("", ["related-posts", "share", "recommended"]),
     "comments": ("", ["comments", "comment-list", "discussion", "replies"]),
 }
-_WRAPPERS = ["content", "main", "container", "content with-sidebar", "main sidebar-right"]
+_WRAPPERS = ["content", "main", "container", "content with-sidebar", "page sidebar-right"]
 
 
 class _Layout(random.Random):
@@ -27,7 +27,8 @@ class _Layout(random.Random):
         top = self.some("notice", "header", "menu", "advert", chance=0.55)
         left, right = self.some("sidebar", "menu", chance=0.2), self.some("sidebar")
         bottom = self.some("notice", chance=0.2) + self.some("footer", chance=0.8)
-        middle = self.article() + self.some("advert", "related", "comments", "form")
+        middle = "" if self.style != "opaque" and self.random() < 0.08 else self.article()
+        middle += self.some("advert", "related", "comments", "form")
         if self.random() < 0.5:
             middle = self.named("main", _WRAPPERS, middle)
         if self.random() < 0.12:
@@ -40,13 +41,16 @@ class _Layout(random.Random):
         return f"<html><body>{page}</body></html>", " ".join(self.main_text)
 
     def article(self) -> str:
-        heading = self.choice(["h1"] * 5 + ["h2", ""])
+        heading = self.choice(["h1"] * 4 + ["h2", "", ""])
         title = self.content(heading, 2, 10) if heading else ""
-        longest = self.choice([8, 40, 90])
-        body = self.section(longest)
-        if self.random() < 0.25:
-            sections = [body, *(self.section(longest) for _ in range(self.randint(1, 3)))]
-            body = self.some("advert").join(f"<section>{each}</section>" for each in sections)
+        longest = self.choice([8, 30, 60, 150])
+        paragraph = self.choice(["<p>{}</p>"] * 4 + ["<div>{}</div>"] * 2 + ["<div><p>{}</div>"])
+        body = self.section(paragraph, longest)
+        if self.random() < 0.3:
+            parts = [body, *(self.section(paragraph, longest) for _ in range(self.randint(1, 2)))]
+            box = self.choice(["<section>{}</section>", "<div>{}</div>", "<div>{}</div>"])
+            between = self.some("related" if self.style == "opaque" else "advert", chance=0.7)
+            body = between.join(map(box.format, parts))
         if self.random() < 0.3:
             body = self.named("", ["entry-content", "article-body"], body)
         if self.style != "opaque":
@@ -55,11 +59,11 @@ class _Layout(random.Random):
             return title + body
         return self.named(self.choice(["article"] * 4 + ["main"]), ["post", "story"], title + body)
 
-    def section(self, longest: int) -> str:
-        paragraph = self.choice(["p"] * 9 + ["div"])
-        html = self.content(paragraph, 4, longest)
-        for _ in range(self.choice([0, 1, 2, 4, 8])):
-            match self.randrange(16):
+    def section(self, paragraph: str, longest: int) -> str:
+        html = paragraph.format(self.content("span", 4, longest))
+        variety = self.choice([16, 200])
+        for _ in range(self.choice([0, 1, 2, 3, 5, 8, 25])):
+            match self.randrange(variety):
                 case 0:
                     html += self.content("h2", 1, 6)
                 case 1:
@@ -77,7 +81,7 @@ class _Layout(random.Random):
                     html += self.furniture(self.choice(["advert", "sidebar", "notice", "related"]))
                 case 8:
                     html += self.furniture("related")
-            html += self.content(paragraph, 1, longest)
+            html += paragraph.format(self.content("span", 1, self.choice([8, longest, longest])))
         return html
 
     def content(self, tag: str, fewest: int, most: int) -> str:
@@ -102,7 +106,7 @@ class _Layout(random.Random):
             inner = "<{0}>{1}</{0}>".format(self.choice(["h1", "div", "a"]), self.words(1, 3))
             inner += self.links()
         else:
-            inner = self.choice(["{}", "<p>{}</p>"]).format(self.words(3, 35))
+            inner = self.choice(["{}", "<p>{}</p>"]).format(self.words(3, 28))
             inner += self.links() if kind != "advert" and self.random() < 0.6 else ""
         return self.named(*_FURNITURE[kind], inner)
 

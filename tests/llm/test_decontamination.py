@@ -78,3 +78,8 @@ def test_odd_rows_answers_and_a_benchmark_in_parts(spark, monkeypatch):
     assert matches[given[0]] == [(1, 1.0, False, len(filler) + 1, len(given[0][1]) - 1)]
     assert matches[given[1]][0][:3] == (1, 0.5, True) and matches[given[3]][0].item_id is None
     assert sum(row.contaminated for row in found) == 4 and all(map(keeps_clutter, found))
+
+
+def test_no_documents(spark):
+    benchmark = table(spark, [(1, prose(1, 9), None)], ITEMS)
+    assert flag_contamination(table(spark, []), benchmark).collect() == []

@@ -32,6 +32,8 @@ PAGES = {
         <form><p>{OTHER}</p><input><button>Send</button></form></div></form>""",
     "bare": f"""<title>Tab</title><script>write("<p>no</p>")</script><nav>{LINKS}</nav>{BODY}
         <p hidden>{OTHER}</p><!-- <p>no</p> --><footer>{OTHER}</footer>""",
+    "split": f"""<nav>{LINKS}</nav><article><h1>Title</h1><div><p>{FIRST}</div>
+        <div class="promo">{OTHER}</div><div><p>{SECOND}</div></article><div>{OTHER}</div>""",
     "no menu": f"<article>{BODY}</article><div><p>{OTHER}<p>{OTHER}<p>{OTHER}<p>{OTHER}</div>",
 }
 
@@ -89,9 +91,11 @@ def test_odd_pages(spark, model):
         None: "",
         "": "",
         f"<nav><ul>{LINKS}</ul></nav>": "",
+        f"<div class=ad>{SECOND}</div><article></article><footer>{OTHER}</footer>": "",
         FIRST: FIRST,
         "<article><p>a&amp;b &#x1F600;\n\t<i>it</i>alic <a>link</a>": "a&b 😀 italic link",
         "<article><p>1 < 2<![x]><p>cut <a href='": "1 < 2 cut",
+        f"<article><p>a &#{'9' * 5000}; b": "a \N{REPLACEMENT CHARACTER} b",
         "<div>" * 3000 + FIRST: FIRST,
         f"<article>{f'<p>{SECOND}' * 5000}": " ".join([SECOND] * 5000),
     }

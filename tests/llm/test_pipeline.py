@@ -35,7 +35,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = {*shared.glob("scratch-*"), *shared.glob("*/rdd-*")}
-    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    mixed = corpus_pipeline.run(spark.newSession(), str(tmp_path))
     found = mixed.collect()
     assert mixed.columns == [*frame.columns, "epoch"] and len(found) == len(kept)
     assert {row.doc_id: row.text for row in found} == kept
@@ -49,4 +49,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
     [corpus_pipeline.run, queries.embedding_groups, queries.license_notices, queries.katz_scores],
 )
 def test_empty_tables_give_empty_results(spark, no_corpus, query):
-    assert query(spark, no_corpus).collect() == []
+    assert query(spark.newSession(), no_corpus).collect() == []
+
+
+@pytest.mark.parametrize(("stage", "kept"), [*zip(dict(corpus_pipeline.STAGES), [0, 1, 4, 4, 0])])
+def test_each_stage_takes_a_table_without_any_word(spark, medium_dir, stage, kept):
+    blank = [(None,) * 5] * 2 + [(1, "", "aa", "web", 0), (1, " \n", "aa", None, 2)]
+    documents = table(spark.newSession(), blank, SCHEMAS["documents"])
+    run = dict(corpus_pipeline.STAGES)[stage]
+    assert len(run(documents.sparkSession, documents, medium_dir).collect()) == kept
