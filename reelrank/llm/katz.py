@@ -11,7 +11,7 @@ heavy task. The answers return to the block, which runs the recursion for each t
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -71,11 +71,16 @@ class KatzModel:
             with ScratchScope() as encoding:
                 blocks, _ = _blocks(documents, self.settings)
                 encoded = encoding.keep(_encode(blocks, self.tables, shards))
-            asked = _send(encoded, kernel.send_ngrams, highest=order, shards=shards, counted=False)
-            answers = checkpoint(_look_up(asked, self.tables.filter("order > 0")))
+            # The highest order alone is half of all requests, so it gets the disks to itself.
+            turns = filter(None, [range(order, order + 1), range(1, order)])
+            answers = reduce(DataFrame.union, [self._answers(encoded, orders) for orders in turns])
             evaluate = partial(kernel.evaluate, shards=shards, discounts=self.discounts)
             return scope.keep(_meet(encoded, answers, ["block"], evaluate, _SCORES))
 
+    def _answers(self, encoded: DataFrame, orders: range) -> DataFrame:
+        asked = _send(encoded, kernel.send_ngrams, orders=orders, shards=self.shards, counted=False)
+        return checkpoint(_look_up(asked, self.tables.filter(F.col("order").isin(*orders))))
+
 
 def fit(documents: DataFrame, settings: Katz = Katz()) -> KatzModel:
     """Count the n-grams of every row of `doc_id, text`, repeated rows included; null is empty."""
@@ -88,7 +93,8 @@ def fit(documents: DataFrame, settings: Katz = Katz()) -> KatzModel:
             number = partial(kernel.number_words, shards=shards)
             vocabulary = encoding.keep(_gather(words, number, _PARCELS))
             encoded = encoding.keep(_encode(blocks, vocabulary, shards))
-        ngrams = _send(encoded, kernel.send_ngrams, highest=order, shards=shards, counted=True)
+        orders = range(1, order + 1)
+        ngrams = _send(encoded, kernel.send_ngrams, orders=orders, shards=shards, counted=True)
         add = partial(kernel.add_counts, shards=shards, min_counts=settings.min_counts)
         counts = checkpoint(_gather(ngrams, add, f"{_PARCELS}, total bigint, seen array<bigint>"))
         discounts = _discounts(counts, order)

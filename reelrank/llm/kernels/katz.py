@@ -123,23 +123,24 @@ def encode(block: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
     return block.select(["block", "doc_ids", "lengths"]).append_column("tokens", [[tokens]])
 
 
-def _ngrams(block: dict, highest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _ngrams(block: dict, orders: range) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per order: the distinct n-grams, the tokens at which any ends, and which one ends there."""
     (tokens,) = unpack(block["tokens"])
     words, examples = ranks(tokens)
     ends, which, kinds = np.arange(len(tokens)), words, np.int64(len(examples))
     goes_on = np.append(tokens[1:] != START, False)
-    for order in range(1, highest + 1):
+    for order in range(1, orders.stop):
         if order > 1:
             extended = goes_on[ends]
             ends = ends[extended] + 1
             which, examples = ranks(which[extended] * kinds + words[ends])
-        yield tokens[ends[examples] + np.arange(1 - order, 1)[:, None]], ends, which
+        if order in orders:
+            yield tokens[ends[examples] + np.arange(1 - order, 1)[:, None]], ends, which
 
 
-def send_ngrams(block: dict, highest: int, shards: int, counted: bool) -> Iterator[pa.RecordBatch]:
+def send_ngrams(block: dict, orders: range, shards: int, counted: bool) -> Iterator[pa.RecordBatch]:
     """Each distinct n-gram goes out once per block, however frequent it is."""
-    for keys, _, which in _ngrams(block, highest):
+    for keys, _, which in _ngrams(block, orders):
         entries = np.vstack([keys, np.bincount(which)]) if counted else keys
         yield send(entries, len(keys), block["block"], shards)
 
@@ -202,7 +203,7 @@ def evaluate(block: pa.Table, answers: pa.Table, shards: int, discounts: Discoun
     offsets = offsets_of(lengths)
     counts, backoffs = np.full(offsets[-1], discounts.tokens), np.zeros(offsets[-1], np.float32)
     scores = np.full(offsets[-1], np.log10(discounts.unknown))
-    for keys, ends, which in _ngrams(block, len(discounts.taken) - 1):
+    for keys, ends, which in _ngrams(block, range(1, len(discounts.taken))):
         found, weights = receive(keys, len(keys), answers, shards).take(which, axis=1)
         seen = found > 0
         # Katz's recursion from the bottom up: the previous token holds the context's figures.
