@@ -18,7 +18,7 @@ def key_rows(order: int) -> int:
     return max(order, 1)
 
 
-def pack(matrix: np.ndarray, compressor: "zstandard.ZstdCompressor | None" = None) -> bytes:
+def pack(matrix: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """Compress each byte of each row on its own, and a sorted row by its differences."""
     stream = (compressor or zstandard.ZstdCompressor(level=1)).compressobj()
     header, body = [len(matrix)], []
@@ -82,13 +82,13 @@ def add_up(entries: np.ndarray, order: int) -> np.ndarray:
     return np.vstack([keys, sums])
 
 
-def parcels(order: int, shards: object, blocks: object, data: list[bytes]) -> pa.RecordBatch:
-    """`shards` and `blocks` are one number for all parcels, or one for each."""
+def parcels(order: int, shards: int | np.ndarray, block: int, data: list[bytes]) -> pa.RecordBatch:
+    """The rows for the data from one block to one shard, or to one shard each."""
     return pa.record_batch(
         {
             "order": np.full(len(data), order, np.int32),
             "shard": np.full(len(data), shards, np.int32),
-            "block": np.full(len(data), blocks, np.int64),
+            "block": np.full(len(data), block, np.int64),
             "data": pa.array(data, pa.binary()),
         }
     )

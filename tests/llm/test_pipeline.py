@@ -33,9 +33,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     frame.write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [(1, item)], SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
 
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    session = spark.newSession()
+    shared = Path(session.conf.get("spark.checkpoint.dir"))
     before = {*shared.glob("scratch-*"), *shared.glob("*/rdd-*")}
-    mixed = corpus_pipeline.run(spark.newSession(), str(tmp_path))
+    mixed = corpus_pipeline.run(session, str(tmp_path))
     found = mixed.collect()
     assert mixed.columns == [*frame.columns, "epoch"] and len(found) == len(kept)
     assert {row.doc_id: row.text for row in found} == kept
