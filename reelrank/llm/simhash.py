@@ -124,7 +124,9 @@ def near_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
         .filter("size(stored) > 1 OR probing != stored")
     )
     verify = partial(kernel.verify, max_distance=simhash.max_distance)
-    return matches.select("probing", "stored").mapInArrow(verify, "node bigint, root bigint")
+    links = matches.select("probing", "stored").mapInArrow(verify, "node bigint, root bigint")
+    # Ending the stage here keeps a task from needing a second Python worker for the next step.
+    return checkpoint(links)
 
 
 def _hamming_ball(width: int, radius: int) -> list[int]:
