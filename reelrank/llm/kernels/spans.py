@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from reelrank.llm.kernels.text import RunHash, Words, chunks, non_blank
 
@@ -20,11 +21,17 @@ class SpanRule(NamedTuple):
     A span has at least `sentences` sentences and `min_words` words, so that a few stock phrases
     do not make one. Long sentences need fewer neighbours: `enough_words` words always do. A
     sentence that is longer than that by itself runs on, and each of its clauses counts as one.
+
+    More than `longest_clause` words without any punctuation, as in a transcript, are cut into
+    pieces of at most `piece_words`, which count as sentences. The cuts follow from the words near
+    them alone, so with the defaults any such passage that repeats holds a repeated span.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    longest_clause: int = 50
+    piece_words: int = 8
 
 
 def hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
@@ -44,23 +51,33 @@ def hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa
             )
 
 
-def _sentence_bounds(words: Words, longest: int) -> np.ndarray:
+def _sentence_bounds(words: Words, rule: SpanRule) -> np.ndarray:
     """The word at which each sentence begins, and then the number of words."""
     last = words.ends - 1
     marks = words.raw[last - np.isin(words.raw[last], CLOSERS)]
     begins = np.append(True, np.isin(marks, FULL_STOPS))
     begins[np.searchsorted(words.starts, np.flatnonzero(words.raw == ord("\n")))] = True
     lengths = np.diff(np.flatnonzero(begins))
-    begins[1:] |= np.repeat(lengths > longest, lengths) & np.isin(marks, CLAUSE_MARKS)
+    begins[1:] |= np.repeat(lengths > rule.enough_words, lengths) & np.isin(marks, CLAUSE_MARKS)
+    clauses = np.flatnonzero(begins)
+    for clause in np.flatnonzero(np.diff(clauses) > max(rule.longest_clause, rule.piece_words)):
+        first, stop = clauses[clause : clause + 2]
+        begins[first + _window_minima(words.hashes[first:stop], rule.piece_words)] = True
     return np.flatnonzero(begins)
 
 
+def _window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The place of the smallest hash in each window of `width`; the first one if they tie."""
+    windows = sliding_window_view(hashes, width)
+    return np.arange(len(windows)) + windows.argmin(axis=1)
+
+
 def _shortest_spans(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """The word ranges of the shortest span that begins, and that ends, with each sentence.
 
     Together these cover every sentence of any longer span.
     """
-    bounds = _sentence_bounds(words, rule.enough_words)
+    bounds = _sentence_bounds(words, rule)
     each = np.arange(len(bounds))
     minimums = rule.min_words, rule.enough_words
     ahead, far_ahead = (np.searchsorted(bounds, bounds + count) for count in minimums)

@@ -1,6 +1,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 
 from reelrank.llm.kernels.spans import SpanRule, cut_ranges, hash_spans
 from reelrank.llm.substrings import remove_repeated_spans
@@ -66,3 +67,36 @@ def test_a_passage_inside_a_run_on_sentence_shares_a_span():
 def test_touching_ranges_are_merged():
     ranges = [{"start": start, "end": end} for start, end in [(3, 8), (3, 5), (9, 11), (15, 17)]]
     assert cut_ranges(["A. B. C. D.\nE. F."], [ranges]) == [("A.\nE.", [(3, 11), (15, 17)])]
+
+
+def spans_of(*texts):
+    batch = pa.record_batch({"document": list(range(len(texts))), "text": list(texts)})
+    found = pa.Table.from_batches(hash_spans([batch], SpanRule())).to_pylist()
+    return [{span["span"] for span in found if span["document"] == n} for n in range(len(texts))]
+
+
+@pytest.mark.parametrize("vocabulary", [1, 2, 5, 1000])
+def test_every_repeat_of_51_words_without_punctuation_shares_a_span(vocabulary):
+    dice = random.Random(vocabulary)
+
+    def words(letter, count):
+        return [f"{letter}{dice.randrange(vocabulary)}" for _ in range(count)]
+
+    for _ in range(200):
+        passage = words("p", 51)
+        one, other = (
+            " ".join(words(own, dice.randrange(20)) + passage + words(own, dice.randrange(20)))
+            for own in "ab"
+        )
+        together = spans_of(one, other)
+        assert set.intersection(*together)
+        assert together == spans_of(one) + spans_of(other)
+
+
+def test_a_repeat_is_cut_out_of_a_transcript(spark):
+    before, passage, after, clean = (prose(n, 120).replace(".", "") for n in range(4))
+    given = [(1, passage), (2, f"{before} {passage} {after}"), (3, clean)]
+    found = dict(rows(remove_repeated_spans(table(spark, given)), "doc_id", "text"))
+    assert (found[1], found[3]) == (passage, clean)
+    assert found[2].startswith(before) and found[2].endswith(after)
+    assert len(found[2].split()) < 240 + 4 * SpanRule().piece_words
