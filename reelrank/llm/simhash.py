@@ -69,25 +69,33 @@ def near_duplicate_groups(documents: DataFrame, simhash: SimHash = SimHash()) ->
 
 
 def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
-    """Exactly one row of the first document of each component, with all its columns."""
-    kept = _grouped(documents, simhash).filter("kept").select("document").distinct()
-    once = wrap(documents, document=document_key()).dropDuplicates(["document"])
-    return unwrap(once.join(kept, "document", "semi"))
+    """Exactly one row of the first document of each component, with all its columns.
+
+    Only the documents that lose rows are looked up, and only repeated rows are sorted.
+    """
+    tallies = _grouped(documents, simhash).groupBy("document", "kept").count()
+    losing = Lookup(tallies.filter("count > 1 OR NOT kept"), "document", kept=F.count_if("kept"))
+    rows = wrap(documents, document=document_key())
+    kept = losing.join(rows, "anti").select("row")
+    if losing.measured["kept"]:
+        repeated = losing.join(rows).filter("kept")
+        kept = kept.union(repeated.dropDuplicates(["document"]).select("row"))
+    return unwrap(kept)
 
 
 def _grouped(documents: DataFrame, simhash: SimHash) -> DataFrame:
-    """Both sides of each join are stored, which lets Spark split the tasks of a huge group."""
+    """Rows get their group through lookups, which spread a huge group over many tasks."""
     with ScratchScope() as scope:
         node = simhash.fingerprint("text").alias("node")
         rows = checkpoint(documents.select("doc_id", document_key().alias("document"), node))
         roots = connected_roots(near_links(checkpoint(rows.select("node").distinct()), simhash))
-        rows = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        rows = checkpoint(rows.withColumnRenamed("node", "fingerprint"))
+        rows = Lookup(roots, "node").join(rows, "left")
+        rows = checkpoint(rows.withColumn("root", F.coalesce("root", "node")))
         firsts = rows.groupBy("root").agg(
             F.min("doc_id").alias("component_id"), F.min("document").alias("first")
         )
-        rows = rows.join(checkpoint(firsts), "root").withColumn("kept", F.expr("document = first"))
-        return scope.keep(rows.select("doc_id", "fingerprint", "component_id", "kept", "document"))
+        results = "node AS fingerprint", "component_id", "document = first AS kept", "document"
+        return scope.keep(Lookup(firsts, "root").join(rows).selectExpr("doc_id", *results))
 
 
 def near_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:

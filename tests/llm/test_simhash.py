@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 
 from reelrank.llm import simhash
 from reelrank.llm.kernels.simhash import fingerprints
-from reelrank.llm.simhash import SimHash, near_duplicate_groups, near_links
+from reelrank.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups, near_links
 from tests.compare import rows
-from tests.llm.corpus import cluttered, components, prose, table
+from tests.llm.corpus import cluttered, components, keeps_clutter, prose, table
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -64,3 +64,14 @@ def test_groups_of_odd_rows(spark):
     prints = {text: plain_fingerprint(text) for text in {text for _, text in texts}}
     wanted = [(key, prints[text], group, key == group) for (key, text), group in zip(texts, groups)]
     assert sorted(found, key=str) == sorted(wanted, key=str)
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_one_row_stays_of_each_crowd_of_copies(spark, request, salted):
+    if salted:
+        request.getfixturevalue("as_if_huge")
+    kept = [(n, prose(n, 40)) for n in range(20)]
+    copies = [kept[0]] * 60 + [(100 + n, kept[1][1]) for n in range(60)] + [(200, kept[2][1])] * 3
+    found = drop_near_duplicates(cluttered(table(spark, copies + kept), "kept", "salt")).collect()
+    assert sorted((row.doc_id, row.text) for row in found) == kept
+    assert all(keeps_clutter(row) and row.kept == row.salt == "extra" for row in found)
