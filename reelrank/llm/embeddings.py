@@ -7,10 +7,13 @@ united into components. Tasks report counts and spanning forests, never the pair
 Hyperplanes cannot part a crowd of copies, so three things keep it cheap. Equal vectors become one
 node. Vectors within half the linking angle of a dense centre form a core, whose members are all
 linked without being compared. A leaf that is still too full is cut into tiles.
+
+Trees and spill put each vector in many leaves, so the leaves are compared in turns, each of which
+gives back its shuffle files before the next begins.
 """
 
-from functools import partial
-from math import erf, log, sqrt
+from functools import partial, reduce
+from math import ceil, erf, log, sqrt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,10 +23,12 @@ from reelrank.llm.kernels import projections as kernel
 from reelrank.llm.kernels.projections import NO_CORE, Forest
 from reelrank.operators.connectivity import connected_roots
 from reelrank.operators.joins import Lookup
-from reelrank.runtime import ScratchScope, checkpoint
+from reelrank.runtime import ScratchScope, ScratchTable, checkpoint
 
 BLOCK_SIZE = 768
 DEEPEST_TREE = 48
+# A turn shuffles the mean vector to at most this many leaves.
+LEAVES_PER_TURN = 2
 # Dense centres are sought among this many vectors. They only save comparisons.
 CENTRE_SAMPLE = 1024
 FEWEST_IN_CORE = 8
@@ -48,29 +53,37 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()) ->
     """
     if not 0 < forest.min_cosine < 1 or min(forest.trees, forest.leaf_size) < 1 or forest.spill < 0:
         raise ValueError(f"needs a cosine between 0 and 1, a tree, leaves and a spill: {forest}")
-    vector = F.when(F.expr(_IS_COMPARABLE), F.struct("label", "embedding")).alias("vector")
-    rows = embeddings.select("vec_id", vector)
-    comparable = rows.filter("vector IS NOT NULL")
+    is_comparable = F.expr(_IS_COMPARABLE).eqNullSafe(True)
+    comparable = embeddings.select("vec_id", "label", "embedding").filter(is_comparable)
+    with ScratchScope() as scope:
+        results = Lookup(_link(_nodes(comparable, forest), forest), "digest")
+        linked = results.join(comparable.select("vec_id", _digest()))
+        alone = embeddings.filter(~is_comparable).selectExpr("vec_id", "0L", "vec_id")
+        rows = linked.select("vec_id", "n_links", "component_id").union(alone)
+        return scope.keep(rows.selectExpr("*", "vec_id <=> component_id AS kept"))
+
+
+def _digest() -> Column:
+    """128 bits that stand for a label and a vector, so that no join has to move the vector."""
+    halves = [F.xxhash64(F.lit(half), "label", "embedding") for half in range(2)]
+    return F.array(halves).alias("digest")
+
+
+def _nodes(vectors: DataFrame, forest: Forest) -> DataFrame:
+    """A `node` for each distinct vector, with its `copies`, `first_id`, `core` and `leaves`."""
+    distinct = vectors.groupBy("label", "embedding").agg(
+        F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+    )
     with ScratchScope() as scope:
-        distinct = comparable.groupBy("vector").agg(
-            F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
-        )
         nodes = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
-        results = checkpoint(nodes.select("vector", "node").join(_link(nodes, forest), "node"))
-        linked = comparable.join(results, "vector").select("vec_id", "n_links", "component_id")
-        alone = rows.filter("vector IS NULL").selectExpr("vec_id", "0L", "vec_id")
-        return scope.keep(linked.union(alone).selectExpr("*", "vec_id <=> component_id AS kept"))
+        return scope.outside(ScratchTable, _placed(nodes, forest).select("*", _digest())).frame
 
 
 def _link(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """The `n_links` and `component_id` of each `node`, which stands for `copies` equal rows."""
-    placed = checkpoint(_placed(nodes, forest))
-    tiles = _tiled(placed).groupBy(*_LEAF, "low", "high")
-    schema = "node bigint, links bigint, root bigint"
-    found = checkpoint(tiles.applyInArrow(lambda tile: kernel.compare(tile, forest), schema))
-    members = placed.filter(F.col("core") != NO_CORE).select("node", "copies", "core")
+    """The `n_links` and `component_id` that belong to each node's `digest`."""
+    members = nodes.filter(F.col("core") != NO_CORE).select("node", "copies", "core")
     cores = members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
-    found = found.union(
+    found = _compared(nodes.drop("digest", "first_id"), forest).union(
         members.join(F.broadcast(cores), "core").selectExpr("node", "rows - copies", "root")
     )
     roots = connected_roots(found.select("node", "root"))
@@ -79,19 +92,35 @@ def _link(nodes: DataFrame, forest: Forest) -> DataFrame:
         nodes.join(sums, "node", "left")
         .join(roots, "node", "left")
         .selectExpr(
-            "node",
+            "digest",
             "first_id",
             "coalesce(links, 0) + copies - 1 AS n_links",
             "coalesce(root, node) AS root",
         )
     )
-    names = checkpoint(joined.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return joined.join(names, "root").select("node", "n_links", "component_id")
+    names = Lookup(joined.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    return names.join(joined).select("digest", "n_links", "component_id")
+
+
+def _compared(nodes: DataFrame, forest: Forest) -> DataFrame:
+    """What all tiles report: for a `node`, some of its `links` and a `root` it is joined to."""
+    members = nodes.withColumn("leaf", F.explode("leaves")).drop("leaves")
+    crowds = Lookup(_crowded_leaves(members), *_LEAF)
+    (mean_leaves,) = nodes.agg(F.avg(F.size("leaves"))).first()
+    turns = ceil((mean_leaves or 1) / LEAVES_PER_TURN)
+    schema = "node bigint, links bigint, root bigint"
+
+    def compare(turn: int) -> DataFrame:
+        due = members.filter(F.pmod(F.xxhash64(*_LEAF), F.lit(turns)) == turn)
+        tiles = _tiled(due, crowds).groupBy(*_LEAF, "low", "high")
+        return checkpoint(tiles.applyInArrow(lambda tile: kernel.compare(tile, forest), schema))
+
+    return reduce(DataFrame.union, map(compare, range(turns)))
 
 
 def _placed(nodes: DataFrame, forest: Forest) -> DataFrame:
     """Add each node's `core` and `leaves`. Trees are as deep as their group needs, one at least."""
-    nodes = nodes.selectExpr("node", "copies", "vector.*", "size(vector.embedding) AS dimensions")
+    nodes = nodes.withColumn("dimensions", F.size("embedding"))
     shrinks_by = 2 / (1 + erf(forest.margin / sqrt(2)))
     needed = F.ceil(F.log(F.count("*") / forest.leaf_size) / log(shrinks_by))
     depth = F.least(F.greatest(needed, F.lit(1)), F.lit(DEEPEST_TREE)).alias("depth")
@@ -128,14 +157,9 @@ def _cosine(vector: Column, unit: Column) -> Column:
     return dot / F.aggregate(precise, F.lit(0.0), lambda length, x: F.hypot(length, x))
 
 
-def _tiled(placed: DataFrame) -> DataFrame:
-    """A row for each node, `leaf` and tile: the pair of blocks `low` and `high` that it is in.
-
-    Most leaves are one block. In a crowded one the largest core gets blocks of its own, which are
-    paired only with the `loose` blocks of all other nodes.
-    """
-    members = placed.withColumn("leaf", F.explode("leaves")).drop("leaves")
-    crowds = (
+def _crowded_leaves(members: DataFrame) -> DataFrame:
+    """Leaves of several blocks: `dense` ones for their `main_core`, `loose` ones for the rest."""
+    return (
         members.groupBy(*_LEAF, "core")
         .count()
         .withColumn("in_core", F.expr(f"if(core = {NO_CORE}, 0, count)"))
@@ -149,9 +173,16 @@ def _tiled(placed: DataFrame) -> DataFrame:
             f"ceil((rows - main.in_core) / {BLOCK_SIZE}) AS loose",
         )
     )
+
+
+def _tiled(members: DataFrame, crowds: Lookup) -> DataFrame:
+    """A row for each node, `leaf` and tile: the pair of blocks `low` and `high` that it is in.
+
+    Most leaves are one block. In a crowded one the largest core gets blocks of its own, which are
+    paired only with the `loose` blocks of all other nodes.
+    """
     return (
-        Lookup(crowds, *_LEAF)
-        .join(members, "left")
+        crowds.join(members, "left")
         .fillna({"dense": 0, "loose": 1})
         .filter("loose > 0")
         .selectExpr(

@@ -47,3 +47,16 @@ def test_odd_rows(spark):
     given += [(30, [1, 1], 1), (30, [1, 1], 1), (31, [3e38, 3e38], 1), (None, [1e-40, 1e-40], 1)]
     found = rows(near_duplicate_vectors(cluttered(table(spark, given, VECTORS), "kept", "vector")))
     assert found == [*unlinked, *[(30, 3, 30, True)] * 2, (31, 3, 30, False), (None, 3, 30, False)]
+
+
+def test_neither_turns_nor_salted_joins_change_the_result(spark, monkeypatch, request):
+    dice = np.random.default_rng(1)
+    vectors = dice.normal(size=(300, 6)).tolist() + [[0.0, 1.0], [-0.0, 1.0]] * 75
+    given = table(spark, [(n, vector, 1) for n, vector in enumerate(vectors)], VECTORS)
+    forest = Forest(trees=3, leaf_size=30)
+    in_turns = rows(near_duplicate_vectors(given, forest))
+    assert in_turns[300:] == [(n, 149, 300, n == 300) for n in range(300, 450)]
+
+    request.getfixturevalue("as_if_huge")
+    monkeypatch.setattr(embeddings, "LEAVES_PER_TURN", 1000)
+    assert rows(near_duplicate_vectors(given, forest)) == in_turns
