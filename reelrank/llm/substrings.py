@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.columns import document_key, map_texts, unwrap, wrap
 from reelrank.llm.kernels.spans import SpanRule, cut_ranges, hash_spans
+from reelrank.operators.joins import Lookup
 from reelrank.runtime import ScratchScope, ScratchTable, checkpoint
 
+_RANGES = "array<struct<start: int, end: int>>"
+# No span lies strictly within another, so in sorted order each need only be held against the next.
+_MERGED = """arrays_zip(
+    filter(spans, (span, n) -> n = 0 OR span.start > get(spans, n - 1).end).start,
+    filter(spans, (span, n) -> n = size(spans) - 1 OR get(spans, n + 1).start > span.end).end
+)"""
+
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut later occurrences of spans out of `text`; add `removed_chars` and `removed_spans`.
@@ -30,10 +38,10 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     if min(rule) < 1:
         raise ValueError(f"a span needs at least one sentence and one word: {rule}")
     rows = wrap(documents, document=document_key())
-    rows = rows.join(repeated_ranges(documents, rule), "document", "left")
+    rows = repeated_ranges(documents, rule).join(rows, "left")
     original = F.col("row.text").cast("string")
     touched = F.when(F.isnotnull("ranges"), original)
-    returns = "text string, spans array<struct<start: int, end: int>>"
+    returns = f"text string, spans {_RANGES}"
     rows = rows.withColumn("cut", map_texts(touched, cut_ranges, returns, F.col("ranges")))
     return unwrap(
         rows,
@@ -43,20 +51,22 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     )
 
 
-def repeated_ranges(documents: DataFrame, rule: SpanRule) -> DataFrame:
-    """Per `document` that has any: the sorted `ranges` of its spans that came earlier elsewhere.
+def repeated_ranges(documents: DataFrame, rule: SpanRule) -> Lookup:
+    """Per `document` that has any: the sorted, disjoint `ranges` that earlier spans cover.
 
-    The first places are found by an aggregate that is reduced before the shuffle. They are stored
-    before the join, which lets Spark split the tasks of a span that many documents share.
+    Aggregates are reduced before their shuffles, and lookups spread a span that many documents
+    share over many tasks.
     """
     texts = documents.select(document_key().alias("document"), F.col("text").cast("string"))
     schema = "span bigint, document struct<id: bigint, digest: bigint>, start int, end int"
     place = F.struct("document", "start")
     with ScratchScope() as scope:
         spans = ScratchTable(texts.mapInArrow(partial(hash_spans, rule=rule), schema)).frame
-        repeated = checkpoint(spans.groupBy("span").count().filter("count > 1").select("span"))
-        shared = checkpoint(spans.join(repeated, "span", "semi"))
-        firsts = checkpoint(shared.groupBy("span").agg(F.min(place).alias("first")))
-        later = shared.join(firsts, "span").filter(place != F.col("first"))
-        ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
-        return scope.keep(later.groupBy("document").agg(ranges))
+        repeated = Lookup(spans.groupBy("span").count().filter("count > 1").select("span"), "span")
+        shared = checkpoint(repeated.join(spans, "semi"))
+        firsts = Lookup(shared.groupBy("span").agg(F.min(place).alias("first")), "span")
+        later = firsts.join(shared).filter(place != F.col("first"))
+        in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+        merged = F.expr(_MERGED).cast(_RANGES).alias("ranges")
+        ranges = later.groupBy("document").agg(in_order).select("document", merged)
+        return scope.outside(Lookup, ranges, "document")

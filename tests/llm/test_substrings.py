@@ -100,3 +100,11 @@ def test_a_repeat_is_cut_out_of_a_transcript(spark):
     assert (found[1], found[3]) == (passage, clean)
     assert found[2].startswith(before) and found[2].endswith(after)
     assert len(found[2].split()) < 240 + 4 * SpanRule().piece_words
+
+
+def test_a_passage_that_most_documents_share_stays_once_with_salted_joins(spark, as_if_huge):
+    passage = prose("shared", 60)
+    own = [(n, prose(n, 30)) for n in range(80)] + [(7, prose(7, 30))] * 40
+    given = [(key, f"{text} {passage}") for key, text in own]
+    found = remove_repeated_spans(cluttered(table(spark, given), "salt"))
+    assert rows(found, "doc_id", "text") == sorted([given[0], *own[1:]])
