@@ -60,10 +60,22 @@ class Lookup:
             is_hot = key.isin(_frequent_values(frame, key) if hot is None else hot)
             salts = F.when(is_hot, tasks).otherwise(1)
         # The partition id parts rows that are exact copies, and is the same when a task is retried.
-        hashable = [name for name, kind in frame.dtypes if "map<" not in kind]
+        hashable = [_quoted(name) for name, kind in frame.dtypes if "map<" not in kind]
         salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)
-        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return frame.withColumn("salt", salt).join(copies, [*self.keys, "salt"], how).drop("salt")
+        name = _unused_name("salt", frame, self.table)
+        copies = self.table.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return frame.withColumn(name, salt).join(copies, [*self.keys, name], how).drop(name)
+
+
+def _unused_name(name: str, *frames: DataFrame) -> str:
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _frequent_values(frame: DataFrame, value: Column) -> list[int]:
@@ -74,7 +86,7 @@ def _frequent_values(frame: DataFrame, value: Column) -> list[int]:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    sizes = [_value_bytes(f"`{column.name}`", column.dataType) for column in table.schema]
+    sizes = [_value_bytes(_quoted(column.name), column.dataType) for column in table.schema]
     return F.expr(" + ".join([f"{_ROW_OVERHEAD_BYTES}L", *sizes]))
 
 

@@ -67,6 +67,14 @@ def test_a_large_lookup_spreads_a_hot_key_and_keeps_every_row(shuffling, as_if_h
         assert per_task.selectExpr("max(count) / sum(count)").first()[0] < 0.3
 
 
+def test_a_large_lookup_keeps_columns_whatever_their_names(shuffling, as_if_huge):
+    frame = shuffling.range(3).selectExpr("id", "'own' AS Salt", "1 AS `a.b`")
+    table = shuffling.range(2).selectExpr("id", "'other' AS salt_", "2 AS `c``d`")
+    joined = Lookup(table, "id").join(frame)
+    assert joined.columns == ["id", "Salt", "a.b", "salt_", "c`d"]
+    assert sorted(joined.collect()) == [(n, "own", 1, "other", 2) for n in range(2)]
+
+
 def test_running_totals_span_many_tasks(shuffling, as_if_huge):
     numbers = shuffling.range(100).withColumn("amount", F.col("id"))
     totals = running_totals(numbers, [F.desc("id")], total=F.col("amount"))
