@@ -62,11 +62,16 @@ def repeated_ranges(documents: DataFrame, rule: SpanRule) -> Lookup:
     place = F.struct("document", "start")
     with ScratchScope() as scope:
         spans = ScratchTable(texts.mapInArrow(partial(hash_spans, rule=rule), schema)).frame
-        repeated = Lookup(spans.groupBy("span").count().filter("count > 1").select("span"), "span")
+        repeated = _by_span(spans.groupBy("span").count().filter("count > 1").select("span"))
         shared = checkpoint(repeated.join(spans, "semi"))
-        firsts = Lookup(shared.groupBy("span").agg(F.min(place).alias("first")), "span")
+        firsts = _by_span(shared.groupBy("span").agg(F.min(place).alias("first")))
         later = firsts.join(shared).filter(place != F.col("first"))
         in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
         merged = F.expr(_MERGED).cast(_RANGES).alias("ranges")
         ranges = later.groupBy("document").agg(in_order).select("document", merged)
         return scope.outside(Lookup, ranges, "document")
+
+
+def _by_span(table: DataFrame) -> Lookup:
+    """Spans are about as many as the corpus has sentences, so they are never broadcast."""
+    return Lookup(table, "span", may_broadcast=False)
