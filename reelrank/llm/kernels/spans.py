@@ -1,4 +1,4 @@
-"""Hashing the runs of sentences in a text, and cutting ranges out of it."""
+"""Hashing the runs of sentences and of words in a text, and cutting ranges out of it."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -7,12 +7,15 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
+from reelrank.kernels.arrays import lengths, runs
 from reelrank.llm.kernels.text import RunHash, Words, chunks, non_blank
 
 # What ends a sentence or a clause, and the quotes and brackets that may follow it.
 FULL_STOPS = [ord(mark) for mark in ".!?…。！？؟।"]
 CLAUSE_MARKS = [ord(mark) for mark in ",;:|，；"]
 CLOSERS = [ord(mark) for mark in "\"')]”’»"]
+# The sentences next to two copies of a passage may agree in this many words by chance.
+STRAY_WORDS = 3
 
 
 class SpanRule(NamedTuple):
@@ -25,6 +28,9 @@ class SpanRule(NamedTuple):
     More than `longest_clause` words without any punctuation, as in a transcript, are cut into
     pieces of at most `piece_words`, which count as sentences. The cuts follow from the words near
     them alone, so with the defaults any such passage that repeats holds a repeated span.
+
+    Every window of `passage_words` words is a span too, wherever it begins and ends. If it reaches
+    no more than `STRAY_WORDS` into a sentence, that sentence keeps them when the window is cut.
     """
 
     sentences: int = 3
@@ -32,6 +38,7 @@ class SpanRule(NamedTuple):
     enough_words: int = 25
     longest_clause: int = 50
     piece_words: int = 8
+    passage_words: int = 51
 
 
 def hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
@@ -40,25 +47,83 @@ def hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa
         for rows, texts in chunks(batch["text"]):
             words = Words(texts, non_blank)
             first, stop = _shortest_spans(words, rule)
-            owners = words.text_of_word[first]
+            places = _places(words, batch["document"][rows], first, stop)
+            yield pa.record_batch({"span": RunHash(words.hashes)(first, stop)} | places)
+
+
+def hash_stretches(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
+    """Like `hash_spans`, for each stretch of consecutive windows that have one `anchor`.
+
+    A window's anchor is the smallest hash of a run of half its length (Roberts et al., 2004). So
+    equal windows have equal anchors, and no stretch holds the same window twice.
+    """
+    size, half = rule.passage_words, (rule.passage_words + 1) // 2
+    for batch in batches:
+        for rows, texts in chunks(batch["text"]):
+            words = Words(texts, non_blank)
+            windows, _ = runs(words.offsets[:-1], np.maximum(words.counts - size + 1, 0))
+            if not len(windows):
+                continue
+            hash_run, each = RunHash(words.hashes), np.arange(len(words.hashes) - half + 1)
+            halves = hash_run(each, each + half)
+            anchors = _window_minima(halves, size - half + 1)[windows]
+            edges = np.flatnonzero(np.diff(anchors, prepend=-1, append=-1))
+            first, stop = windows[edges[:-1]], windows[edges[1:] - 1] + size
             yield pa.record_batch(
                 {
-                    "span": RunHash(words.hashes)(first, stop),
-                    "document": batch["document"][rows].take(owners),
-                    "start": (words.starts[first] - words.origins[owners]).astype(np.int32),
-                    "end": (words.ends[stop - 1] - words.origins[owners]).astype(np.int32),
+                    "span": hash_run(first, stop),
+                    **_places(words, batch["document"][rows], *_without_strays(words, first, stop)),
+                    "anchor": halves[anchors[edges[:-1]]],
+                    "word": (first - words.offsets[words.text_of_word[first]]).astype(np.int32),
+                    "windows": np.diff(edges).astype(np.int32),
                 }
             )
 
 
-def _sentence_bounds(words: Words, rule: SpanRule) -> np.ndarray:
-    """The word at which each sentence begins, and then the number of words."""
+def hash_windows(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
+    """Like `hash_spans`, for the row's `stretches`: so many `windows` from a `word` on."""
+    for batch in batches:
+        for rows, texts in chunks(batch["text"]):
+            words, stretches = Words(texts, non_blank), batch["stretches"][rows]
+            word, windows = (field.to_numpy() for field in stretches.flatten().flatten())
+            first, _ = runs(np.repeat(words.offsets[:-1], lengths(stretches)) + word, windows)
+            stop = first + rule.passage_words
+            places = _places(words, batch["document"][rows], *_without_strays(words, first, stop))
+            yield pa.record_batch({"span": RunHash(words.hashes)(first, stop)} | places)
+
+
+def _places(words: Words, documents: pa.Array, first: np.ndarray, stop: np.ndarray) -> dict:
+    owners = words.text_of_word[first]
+    return {
+        "document": documents.take(owners),
+        "start": (words.starts[first] - words.origins[owners]).astype(np.int32),
+        "end": (words.ends[stop - 1] - words.origins[owners]).astype(np.int32),
+    }
+
+
+def _without_strays(words: Words, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """The word ranges, with ends inside a text drawn back to a sentence bound that is near."""
+    bounds = np.flatnonzero(_punctuation(words)[1])
+    reach = np.minimum(STRAY_WORDS, (stop - first - 1) // 2)
+    later = np.maximum(first, bounds[np.searchsorted(bounds, first + reach, "right") - 1])
+    sooner = np.minimum(stop, bounds[np.searchsorted(bounds, stop - reach)])
+    return np.where(np.isin([first, stop], words.offsets), [first, stop], [later, sooner])
+
+
+def _punctuation(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's closing mark, and whether a line or a full stop ends before it and at the end."""
     last = words.ends - 1
     marks = words.raw[last - np.isin(words.raw[last], CLOSERS)]
     begins = np.append(True, np.isin(marks, FULL_STOPS))
     begins[np.searchsorted(words.starts, np.flatnonzero(words.raw == ord("\n")))] = True
-    lengths = np.diff(np.flatnonzero(begins))
-    begins[1:] |= np.repeat(lengths > rule.enough_words, lengths) & np.isin(marks, CLAUSE_MARKS)
+    return marks, begins
+
+
+def _sentence_bounds(words: Words, rule: SpanRule) -> np.ndarray:
+    """The word at which each sentence begins, and then the number of words."""
+    marks, begins = _punctuation(words)
+    sizes = np.diff(np.flatnonzero(begins))
+    begins[1:] |= np.repeat(sizes > rule.enough_words, sizes) & np.isin(marks, CLAUSE_MARKS)
     clauses = np.flatnonzero(begins)
     for clause in np.flatnonzero(np.diff(clauses) > max(rule.longest_clause, rule.piece_words)):
         first, stop = clauses[clause : clause + 2]

@@ -1,7 +1,8 @@
 """Removing repeated passages by sliding sentence spans (Raffel et al., 2020).
 
 Every run of a few consecutive sentences is hashed, the hashes of all documents are joined, and
-the sentences that any occurrence but the first covers are cut out.
+the sentences that any occurrence but the first covers are cut out. The same is done for every long
+window of words, so a long repeat is also cut where it begins or ends inside a sentence.
 """
 
 from functools import partial
@@ -10,15 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.columns import document_key, map_texts, unwrap, wrap
-from reelrank.llm.kernels.spans import SpanRule, cut_ranges, hash_spans
+from reelrank.llm.kernels.spans import (
+    SpanRule,
+    cut_ranges,
+    hash_spans,
+    hash_stretches,
+    hash_windows,
+)
 from reelrank.operators.joins import Lookup
-from reelrank.runtime import ScratchScope, ScratchTable, checkpoint
+from reelrank.runtime import ScratchScope, ScratchTable
 
 _RANGES = "array<struct<start: int, end: int>>"
-# No span lies strictly within another, so in sorted order each need only be held against the next.
+_SPANS = "span bigint, document struct<id: bigint, digest: bigint>, start int, end int"
+_PLACE = ["document", "start", "end"]
+# Starts and ends that are sorted apart cover the same characters, and no range lies within another.
 _MERGED = """arrays_zip(
-    filter(spans, (span, n) -> n = 0 OR span.start > get(spans, n - 1).end).start,
-    filter(spans, (span, n) -> n = size(spans) - 1 OR get(spans, n + 1).start > span.end).end
+    filter(starts, (edge, n) -> n = 0 OR edge > get(ends, n - 1)),
+    filter(ends, (edge, n) -> n = size(ends) - 1 OR get(starts, n + 1) > edge)
 )"""
 
 
@@ -55,23 +64,58 @@ def repeated_ranges(documents: DataFrame, rule: SpanRule) -> Lookup:
     """Per `document` that has any: the sorted, disjoint `ranges` that earlier spans cover.
 
     Aggregates are reduced before their shuffles, and lookups spread a span that many documents
-    share over many tasks.
+    share over many tasks. Sentences, stretches and windows take turns on the disks.
     """
     texts = documents.select(document_key().alias("document"), F.col("text").cast("string"))
-    schema = "span bigint, document struct<id: bigint, digest: bigint>, start int, end int"
-    place = F.struct("document", "start")
     with ScratchScope() as scope:
-        spans = ScratchTable(texts.mapInArrow(partial(hash_spans, rule=rule), schema)).frame
-        repeated = _by_span(spans.groupBy("span").count().filter("count > 1").select("span"))
-        shared = checkpoint(repeated.join(spans, "semi"))
-        firsts = _by_span(shared.groupBy("span").agg(F.min(place).alias("first")))
-        later = firsts.join(shared).filter(place != F.col("first"))
-        in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-        merged = F.expr(_MERGED).cast(_RANGES).alias("ranges")
-        ranges = later.groupBy("document").agg(in_order).select("document", merged)
+        sentences = _later_spans(texts.mapInArrow(partial(hash_spans, rule=rule), _SPANS))
+        stretches, unsettled = _later_stretches(texts, rule)
+        windows = unsettled.join(texts).mapInArrow(partial(hash_windows, rule=rule), _SPANS)
+        found = sentences.union(stretches).union(_later_spans(windows))
+        ranges = _merged(found.select("document", F.inline("ranges")))
         return scope.outside(Lookup, ranges, "document")
 
 
-def _by_span(table: DataFrame) -> Lookup:
+def _later_spans(spans: DataFrame) -> DataFrame:
+    """Per `document`, the `ranges` of the spans that are not the first of their kind."""
+    with ScratchScope() as scope:
+        shared = _sharing(spans, "span")
+        firsts = _by(shared.groupBy("span").agg(F.min(F.struct(*_PLACE)).alias("first")), "span")
+        return scope.keep(_merged(firsts.join(shared).filter(F.struct(*_PLACE) != F.col("first"))))
+
+
+def _later_stretches(texts: DataFrame, rule: SpanRule) -> tuple[DataFrame, Lookup]:
+    """Per `document`, the `ranges` of the stretches that repeat whole, and unsettled `stretches`.
+
+    Those are the first of their kind and share their anchor with another kind. Only they can hold
+    any other repeated window or its first occurrence, so only they need a row for each window.
+    """
+    schema = f"{_SPANS}, anchor bigint, word int, windows int"
+    place = F.struct("document", "word", "windows", "anchor")
+    with ScratchScope() as scope:
+        shared = _sharing(texts.mapInArrow(partial(hash_stretches, rule=rule), schema), "anchor")
+        firsts = _by(shared.groupBy("span").agg(F.min(place).alias("first")), "span")
+        later = scope.keep(_merged(firsts.join(shared).filter(place != F.col("first"))))
+        unsettled = _sharing(firsts.table.select("first.*"), "anchor").groupBy("document")
+        listed = unsettled.agg(F.collect_list(F.struct("word", "windows")).alias("stretches"))
+        return later, scope.outside(Lookup, listed, "document")
+
+
+def _sharing(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` another row has too."""
+    with ScratchScope() as scope:
+        stored = ScratchTable(rows).frame
+        repeated = _by(stored.groupBy(key).count().filter("count > 1").select(key), key)
+        return scope.keep(repeated.join(stored, "semi"))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    own = spans.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    starts, ends = (F.sort_array(f"spans.{edge}").alias(f"{edge}s") for edge in ("start", "end"))
+    ranges = F.expr(_MERGED).cast(_RANGES).alias("ranges")
+    return own.select("document", starts, ends).select("document", ranges)
+
+
+def _by(table: DataFrame, key: str) -> Lookup:
     """Spans are about as many as the corpus has sentences, so they are never broadcast."""
-    return Lookup(table, "span", may_broadcast=False)
+    return Lookup(table, key, may_broadcast=False)

@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from reelrank.llm.kernels.spans import SpanRule, cut_ranges, hash_spans
+from reelrank.llm.kernels.spans import STRAY_WORDS, SpanRule, cut_ranges, hash_spans
 from reelrank.llm.substrings import remove_repeated_spans
 from tests.compare import rows
 from tests.llm.corpus import cluttered, keeps_clutter, prose, table
@@ -108,3 +108,47 @@ def test_a_passage_that_most_documents_share_stays_once_with_salted_joins(spark,
     given = [(key, f"{text} {passage}") for key, text in own]
     found = remove_repeated_spans(cluttered(table(spark, given), "salt"))
     assert rows(found, "doc_id", "text") == sorted([given[0], *own[1:]])
+
+
+def test_a_repeat_that_begins_and_ends_inside_sentences_is_cut_whole(spark):
+    given, wanted = [], []
+    for size in range(50, 72):
+        stops = {size // 2 - 6, size // 2 + 6}
+        passage = " ".join(f"p{size}x{n}" + "." * (n in stops) for n in range(size))
+        source, copy = f"It began so {passage} and was over.", f"We said that {passage} once more."
+        given += [(size, source), (100 + size, copy)]
+        wanted += [(size, source), (100 + size, "We said that once more." if size > 50 else copy)]
+    assert rows(remove_repeated_spans(table(spark, given)), "doc_id", "text") == sorted(wanted)
+
+
+def plain_window_removal(documents, size):
+    """Try every window of words."""
+    seen, results = set(), []
+    for words in documents:
+        bounds = {0, len(words), *(n + 1 for n, word in enumerate(words) if word.endswith("."))}
+        covered = set()
+        for first in range(len(words) - size + 1):
+            stop = first + size
+            if (window := tuple(words[first:stop])) in seen:
+                start = max(bounds & set(range(first, first + STRAY_WORDS + 1)), default=first)
+                end = min(bounds & set(range(stop - STRAY_WORDS, stop + 1)), default=stop)
+                covered.update(range(start if first else 0, end if stop < len(words) else stop))
+            seen.add(window)
+        results.append(" ".join(word for n, word in enumerate(words) if n not in covered))
+    return results
+
+
+def test_removal_equals_trying_every_window(spark):
+    dice, windows_only = random.Random(0), SpanRule(min_words=10**6, enough_words=10**6)
+    pool = [prose(n, 400).split() for n in range(6)] + [["ha"] * 400, "to and fro.".split() * 140]
+    documents = [
+        [
+            word
+            for source in dice.choices(pool, k=dice.randrange(5))
+            for word in source[dice.randrange(350) :][: dice.randrange(30, 130)]
+        ]
+        for _ in range(60)
+    ]
+    texts = list(enumerate(map(" ".join, documents)))
+    found = rows(remove_repeated_spans(table(spark, texts[::-1]), windows_only), "doc_id", "text")
+    assert found == list(enumerate(plain_window_removal(documents, 51))) != texts
