@@ -34,14 +34,14 @@ _SHARD = ["order", "shard"]
 class Katz:
     """The model has one order for each of `min_counts`, the count that its n-grams need to stay.
 
-    All n-grams are counted and enter the discounts. By default, as in Katz's paper, a trigram
-    seen only once then gives its whole count to the backoff.
+    All n-grams are counted and enter the discounts. By default all of them stay; one that falls
+    short of a higher minimum gives its whole count to the backoff.
 
     `block_tokens` only sets the cost. A task needs about 200 bytes of memory for each, and on a
     huge corpus larger blocks and shards make fewer and fuller parcels.
     """
 
-    min_counts: tuple[int, ...] = (1, 1, 2)
+    min_counts: tuple[int, ...] = (1, 1, 1)
     block_tokens: int = 750_000
 
     def __post_init__(self) -> None:

@@ -104,3 +104,12 @@ def test_a_model_of_no_texts_gives_every_text_zero(spark):
         (1, 3, 0, 0, 0),
         (2, 1, 0, 0, 0),
     ]
+
+
+def test_by_default_a_trigram_seen_once_is_scored_by_its_own_count(spark):
+    texts = ["a b c", "d b e", "d b e"]
+    documents = table(spark, list(enumerate(texts)))
+    whole, pruned = PlainKatz(texts, (1, 1, 1)), PlainKatz(texts, (1, 1, 2))
+    found = rows(katz.fit(documents).score(documents))
+    assert found == [(key, *whole.figures(text)) for key, text in enumerate(texts)]
+    assert found[0] != (0, *pruned.figures(texts[0]))
