@@ -59,9 +59,10 @@ def flag_contamination(
 ) -> DataFrame:
     """Add `contaminated` and the sorted `benchmark_matches` to rows of `doc_id, text`.
 
-    `benchmark` has `item_id, text` and may have an `answer`. Long items are matched in excerpts,
-    so a leaked part counts. A match has the `item_id`, its `coverage`, `answer_found`, and the
-    characters `start` to `end`, counted from 0. Case and punctuation do not matter.
+    `benchmark` has `item_id, text` and may have an `answer`. Long items are matched in excerpts
+    that may begin at any word, so a leaked part counts. A match has the `item_id`, its `coverage`,
+    `answer_found`, and the characters `start` to `end`, counted from 0. Matches of one item that
+    overlap become one, with the best coverage. Case and punctuation do not matter.
 
     A null or empty text is clean. Items that are null or have fewer than five words match
     nothing, since any text might have them by chance, and a repeated item counts once.
@@ -99,17 +100,24 @@ def excerpts_of(items: list[Row]) -> tuple[pd.Index, list[kernel.Excerpt]]:
     texts = [text for item in items for text in (item.text, item.answer or "")]
     words = Words(texts, letters_and_digits)
     numbers, vocabulary = pd.factorize(words.hashes)
-    sequences = np.split(numbers + 1, words.offsets[1:-1])
+    sequences = [own.tolist() for own in np.split(numbers + 1, words.offsets[1:-1])]
     return pd.Index(vocabulary), [
-        kernel.Excerpt(
-            item.item_id, piece.tolist(), answer.tolist() or terms[-CLOSING_WORDS:].tolist()
-        )
-        for item, terms, answer in zip(items, sequences[0::2], sequences[1::2])
+        kernel.Excerpt(item.item_id, piece, answer or terms[-CLOSING_WORDS:], number, context)
+        for number, (item, terms, answer) in enumerate(zip(items, sequences[0::2], sequences[1::2]))
         if len(terms) >= SHORTEST_ITEM_WORDS
-        for piece in np.array_split(terms, parts(len(terms), EXCERPT_WORDS))
+        for piece, context in _pieces(terms)
     ]
 
 
+def _pieces(terms: list[int]) -> Iterator[tuple[list[int], list[int]]]:
+    """Pieces that overlap by half, and contexts that between them hold every run of that length."""
+    count = parts(len(terms), EXCERPT_WORDS)
+    size = len(terms) // count
+    slack = size // 4 + 1
+    for first in np.linspace(0, len(terms) - size, 2 * count - 1).round().astype(int):
+        yield terms[first : first + size], terms[max(0, first - slack) : first + size + slack]
+
+
 def latent_index(
     texts: DataFrame, vocabulary: pd.Index, excerpts: list[kernel.Excerpt], settings: Retrieval
 ) -> kernel.LatentIndex:

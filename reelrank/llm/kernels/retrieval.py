@@ -20,11 +20,16 @@ NO_TERM = 0
 
 
 class Excerpt(NamedTuple):
-    """A benchmark item, or a part of a long one, with the item's answer; both as term numbers."""
+    """A benchmark item, or a part of a long one, with the item's answer; both as term numbers.
+
+    `item` tells items apart, whatever their ids. `context` is the part with the terms around it.
+    """
 
     item_id: int | None
     terms: list[int]
     answer: list[int]
+    item: int
+    context: list[int]
 
 
 class Checks(NamedTuple):
@@ -105,7 +110,7 @@ def gram_product(
 
 
 def search(texts: list[str], index: LatentIndex, checks: Checks) -> list[list[tuple]]:
-    """Per text, its best confirmed match of each excerpt: item, coverage, answer, start and end."""
+    """Per text, its confirmed matches: item, coverage, answer, start and end."""
     passages = Passages(texts, index.vocabulary)
     found: list[dict[int, tuple]] = [{} for _ in texts]
     for passage, number in _candidates(passages, index):
@@ -113,11 +118,37 @@ def search(texts: list[str], index: LatentIndex, checks: Checks) -> list[list[tu
         reach = int(STRETCH * len(excerpt.terms)) + PASSAGE_WORDS + len(excerpt.answer)
         first = max(passages.firsts[passage] - reach, passages.words.offsets[text])
         stop = min(passages.firsts[passage] + reach + STRIDE, passages.words.offsets[text + 1])
-        if match := confirm(excerpt, passages.sequence[first:stop], index.idf, checks):
+        if match := _best_shift(excerpt, passages.sequence[first:stop], index.idf, checks):
             span = passages.words.characters(text, first + match[2], first + match[3])
             match = (*match[:2], *span)
             found[text][number] = max(match, found[text].get(number, match))
-    return [[(index.excerpts[n].item_id, *match) for n, match in own.items()] for own in found]
+    return [_joined(own, index.excerpts) for own in found]
+
+
+def _best_shift(
+    excerpt: Excerpt, region: np.ndarray, idf: np.ndarray, checks: Checks
+) -> tuple | None:
+    """The best that `confirm` finds as the excerpt slides through its context."""
+    size, context = len(excerpt.terms), excerpt.context
+    if len(context) > size and common_subsequence(context, region.tolist())[0] / size < min(checks):
+        return None
+    shifts = (excerpt._replace(terms=context[n : n + size]) for n in range(len(context) - size + 1))
+    return max(filter(None, (confirm(each, region, idf, checks) for each in shifts)), default=None)
+
+
+def _joined(matches: dict[int, tuple], excerpts: list[Excerpt]) -> list[tuple]:
+    """One match for each run of overlapping matches of an item's excerpts."""
+    joined: list[tuple] = []
+    previous = None
+    for number in sorted(matches, key=lambda n: (excerpts[n].item, matches[n][2])):
+        excerpt, (coverage, answered, start, end) = excerpts[number], matches[number]
+        if excerpt.item == previous and start < joined[-1][-1]:
+            _, best, was_answered, start, reached = joined.pop()
+            coverage, answered = max(coverage, best), answered or was_answered
+            end = max(end, reached)
+        joined.append((excerpt.item_id, coverage, answered, start, end))
+        previous = excerpt.item
+    return joined
 
 
 def _candidates(passages: Passages, index: LatentIndex) -> Iterator[tuple[int, int]]:

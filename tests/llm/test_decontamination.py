@@ -83,3 +83,17 @@ def test_odd_rows_answers_and_a_benchmark_in_parts(spark, monkeypatch):
 def test_no_documents(spark):
     benchmark = table(spark, [(1, prose(1, 9), None)], ITEMS)
     assert flag_contamination(table(spark, []), benchmark).collect() == []
+
+
+def test_a_leaked_part_counts_wherever_it_lies_in_a_long_item(spark):
+    item = [f"word{n}" for n in range(128)]
+    leaks = [item[first : first + size] for size in (60, 39) for first in range(129 - size)]
+    too_short = [item[first : first + 38] for first in range(60)]
+    texts = [f"{prose(n, n % 40)} {' '.join(part)}." for n, part in enumerate(leaks + too_short)]
+    benchmark = table(spark, [(1, " ".join(item), "forty two")], ITEMS)
+    flagged = flag_contamination(table(spark, list(enumerate(texts))), benchmark)
+    found = [
+        [(match.coverage, row.text[match.start : match.end]) for match in row.benchmark_matches]
+        for row in sorted(flagged.collect())
+    ]
+    assert found == [[(len(leak) / 64, " ".join(leak))] for leak in leaks] + [[]] * len(too_short)
