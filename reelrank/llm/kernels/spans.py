@@ -8,12 +8,25 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from reelrank.kernels.arrays import lengths, runs
-from reelrank.llm.kernels.text import RunHash, Words, chunks, non_blank
+from reelrank.llm.kernels.text import SPACE, RunHash, Words, chunks, non_blank
 
 # What ends a sentence or a clause, and the quotes and brackets that may follow it.
 FULL_STOPS = [ord(mark) for mark in ".!?…。！？؟।"]
-CLAUSE_MARKS = [ord(mark) for mark in ",;:|，；"]
-CLOSERS = [ord(mark) for mark in "\"')]”’»"]
+CLAUSE_MARKS = [ord(mark) for mark in ",;:|，；：、"]
+CLOSERS = [ord(mark) for mark in "\"')]”’»」』）】》"]
+# These end a word although no space follows them.
+WIDE_MARKS = [ord(mark) for mark in "。！？，；：、"]
+# Scripts without spaces: the first and last code point, and how many characters count as a word.
+UNSPACED = [
+    (0x0E00, 0x0FFF, 4),  # Thai, Lao, Tibetan
+    (0x1000, 0x109F, 4),  # Myanmar
+    (0x1780, 0x17FF, 4),  # Khmer
+    (0x3040, 0x30FF, 1),  # Kana
+    (0x3400, 0x9FFF, 1),  # Han
+    (0xF900, 0xFAFF, 1),  # Han, compatibility forms
+    (0xFF66, 0xFF9F, 1),  # Kana, half width
+    (0x20000, 0x3FFFF, 1),  # Han, extensions
+]
 # The sentences next to two copies of a passage may agree in this many words by chance.
 STRAY_WORDS = 3
 
@@ -41,11 +54,32 @@ class SpanRule(NamedTuple):
     passage_words: int = 51
 
 
+class _SpanWords(Words):
+    """Words between white space, also split after wide marks and within unspaced scripts."""
+
+    def __init__(self, texts: list[str]):
+        super().__init__(texts, non_blank)
+        places = np.flatnonzero(self.raw >= UNSPACED[0][0])
+        codes = self.raw[places]
+        after = places[np.isin(codes, WIDE_MARKS)] + 1
+        while (closed := np.isin(self.raw[after], CLOSERS)).any():
+            after += closed
+        splits = [after[~np.isin(self.raw[after], WIDE_MARKS)]]
+        for low, high, size in UNSPACED:
+            splits.append(places[(codes >= low) & (codes <= high) & (codes % size == 0)])
+        splits = np.unique(np.concatenate(splits))
+        splits = splits[(self.codes[splits - 1] != SPACE) & (self.codes[splits] != SPACE)]
+        if len(splits):
+            self.starts, self.ends = np.union1d(self.starts, splits), np.union1d(self.ends, splits)
+            self.offsets = np.searchsorted(self.starts, self.origins)
+            self.counts = np.diff(self.offsets)
+
+
 def hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
     """From `document, text` rows: each `span` hash with its `document` and character range."""
     for batch in batches:
         for rows, texts in chunks(batch["text"]):
-            words = Words(texts, non_blank)
+            words = _SpanWords(texts)
             first, stop = _shortest_spans(words, rule)
             places = _places(words, batch["document"][rows], first, stop)
             yield pa.record_batch({"span": RunHash(words.hashes)(first, stop)} | places)
@@ -60,7 +94,7 @@ def hash_stretches(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterato
     size, half = rule.passage_words, (rule.passage_words + 1) // 2
     for batch in batches:
         for rows, texts in chunks(batch["text"]):
-            words = Words(texts, non_blank)
+            words = _SpanWords(texts)
             windows, _ = runs(words.offsets[:-1], np.maximum(words.counts - size + 1, 0))
             if not len(windows):
                 continue
@@ -84,7 +118,7 @@ def hash_windows(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[
     """Like `hash_spans`, for the row's `stretches`: so many `windows` from a `word` on."""
     for batch in batches:
         for rows, texts in chunks(batch["text"]):
-            words, stretches = Words(texts, non_blank), batch["stretches"][rows]
+            words, stretches = _SpanWords(texts), batch["stretches"][rows]
             word, windows = (field.to_numpy() for field in stretches.flatten().flatten())
             first, _ = runs(np.repeat(words.offsets[:-1], lengths(stretches)) + word, windows)
             stop = first + rule.passage_words
@@ -175,6 +209,6 @@ def _cut(text: str, ranges: list[dict]) -> tuple[str, list[tuple[int, int]]]:
     kept, gap = [], ""
     for piece in filter(str.strip, pieces):
         before, content, after = piece.partition(piece.strip())
-        kept += [max(gap, before, key=lambda space: space.count("\n")), content]
+        kept += [max(gap, before, key=lambda space: (space.count("\n"), bool(space))), content]
         gap = after
     return "".join(kept[1:]), merged

@@ -38,7 +38,8 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     with a line, or with a word that ends in a full stop; see `SpanRule` for run-on sentences.
     Spans are equal if their words are, whatever the white space or the case of A to Z. The first
     occurrence is the one in the smallest `doc_id`, null last, and then the earliest in its text,
-    so a text may repeat itself.
+    so a text may repeat itself. In Chinese and Japanese each character counts as a word, and in
+    other scripts without spaces, such as Thai, about four do.
 
     Rows with the same id and text are one document and get the same result; other ties of ids
     are settled by a hash of the text. A text that loses nothing, such as a null or empty one,

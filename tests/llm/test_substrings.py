@@ -152,3 +152,23 @@ def test_removal_equals_trying_every_window(spark):
     texts = list(enumerate(map(" ".join, documents)))
     found = rows(remove_repeated_spans(table(spark, texts[::-1]), windows_only), "doc_id", "text")
     assert found == list(enumerate(plain_window_removal(documents, 51))) != texts
+
+
+def unspaced(seed, size, first=0x4E00, kinds=2000):
+    """Random characters of one script, made up for the test."""
+    return "".join(map(chr, random.Random(seed).choices(range(first, first + kinds), k=size)))
+
+
+@pytest.mark.parametrize("script", [(9, 0x4E00, 2000), (9, 0x3041, 80), (60, 0x0E01, 46)])
+def test_sentences_without_spaces_share_a_span(script):
+    one, two, three = (unspaced(n, *script) for n in range(3))
+    passage = f"「{one}！」{two}？{three}。"
+    first, second, short = spans_of(f"甲。{passage}乙。", f"丙丁。{passage}End.", f"{two}？")
+    assert first & second and not short
+
+
+def test_repeats_are_cut_out_of_text_without_spaces(spark):
+    sentences, run = "".join(f"{unspaced(n, 9)}。" for n in range(3)), unspaced("run", 60)
+    given = [(1, f"甲。{sentences}乙{run}丙。"), (2, f"丁。{sentences}戊。"), (3, f"One{run} two.")]
+    found = rows(remove_repeated_spans(table(spark, given)), "doc_id", "text")
+    assert found == [given[0], (2, "丁。戊。"), (3, "One two.")]
