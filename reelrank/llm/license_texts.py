@@ -55,6 +55,13 @@ _ISC = """Permission to use, copy, modify, and/or distribute this software for a
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
 
+_ISC_DISCLAIMER = """ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: 1. Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer.
@@ -66,6 +73,16 @@ _BSD_THIRD_CLAUSE = """ 3. Neither the name of the copyright holder nor the name
 contributors may be used to {endorse} or promote products derived from this software without
 specific prior written permission."""
 
+_BSD_DISCLAIMER = """ THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
 _APACHE = """Licensed under the {Apache} License, Version {2}.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -86,11 +103,25 @@ free to copy, modify, publish, use, compile, sell, or distribute this software,
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
+_UNLICENSE_REST = """ In jurisdictions that recognize copyright laws, the author or authors of this
+software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE. For more information, please refer to <https://unlicense.org/>"""
+
 _WORDINGS = [
     Template("MIT", _MIT),
     Template("ISC", _ISC),
+    Template("ISC", _ISC + _ISC_DISCLAIMER),
     Template("BSD-2-Clause", _BSD),
+    Template("BSD-2-Clause", _BSD + _BSD_DISCLAIMER),
     Template("BSD-3-Clause", _BSD + _BSD_THIRD_CLAUSE),
+    Template("BSD-3-Clause", _BSD + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
     Template("Apache-2.0", _APACHE),
     Template("GPL-2.0", _GNU % ("General", "2")),
     Template("GPL-3.0", _GNU % ("General", "3")),
@@ -99,6 +130,7 @@ _WORDINGS = [
     Template("AGPL-3.0", _GNU % ("{Affero} General", "3")),
     Template("MPL-2.0", _MOZILLA),
     Template("Unlicense", _UNLICENSE),
+    Template("Unlicense", _UNLICENSE + _UNLICENSE_REST),
     Template("All-Rights-Reserved", "{All rights reserved}"),
 ]
 
@@ -116,7 +148,11 @@ def _creative_commons() -> dict[str, list[str]]:
 
 
 def common_templates() -> list[Template]:
-    """Full wordings, one-line notices and SPDX tags of the licenses that corpora often hold."""
+    """Wordings, one-line notices and SPDX tags of the licenses that corpora often hold.
+
+    MIT, ISC, BSD and the Unlicense are there in full, and the last three also as the opening that
+    is often quoted alone. Apache, GNU and Mozilla licenses are there as their file headers.
+    """
     templates = list(_WORDINGS)
     for spdx, names in (_NAMES | _creative_commons()).items():
         templates.append(Template(spdx, f"SPDX-License-Identifier: {{{spdx}}}"))

@@ -77,3 +77,22 @@ def test_odd_rows(spark):
     assert not any(row.licenses for row in scan(documents, templates=[]).collect())
     with pytest.raises(ValueError, match="at least 3 words"):
         scan(documents, [Template("Short", "too short")])
+
+
+@pytest.mark.parametrize(
+    "name, ending",
+    [
+        ("ISC", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("Unlicense", "unlicense.org"),
+    ],
+)
+def test_span_and_coverage_take_in_the_disclaimer(matches_in, name, ending):
+    wordings = (text for license, text in common_templates() if license == name)
+    words = max(wordings, key=len).split()
+    text = f"Read this. {' '.join(words)} Thanks."
+    ((found, coverage, _, start, end),) = matches_in(text)
+    assert (found, coverage, start) == (name, 1.0, 11) and text[:end].endswith(ending)
+    ((found, coverage, *_),) = matches_in(" ".join(words[:-15]))
+    assert found == name and 0.8 < coverage < 0.95
