@@ -1,6 +1,7 @@
 """Counting the users that the movies of two blocks share, for only the pairs that occur."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +9,10 @@ import pyarrow as pa
 
 from reelrank.kernels.arrays import flat_values, lengths, offsets_of, runs
 
+PAIRS_PER_STEP = 2**16
+# A tile with at most this many possible pairs keeps a counter for each of them.
+COUNTERS = 2**22
+
 
 class Pairs(NamedTuple):
     """Distinct pairs in sorted order. Row 0 is for the left movie, and row 1 for the right."""
@@ -20,37 +25,71 @@ class Pairs(NamedTuple):
 Selection = Callable[[Pairs], np.ndarray]
 
 
-def count_tile(tile: pa.Table, fewest: int, select: Selection) -> pa.Table:
-    """Per pair of movies, how many of the tile's users have both: each row is one user.
+def count_tile(
+    batches: Iterator[pa.RecordBatch], fewest: int, select: Selection
+) -> Iterator[pa.RecordBatch]:
+    """Per pair of movies, how many of the tile's users have both.
 
-    If the tile has all its users, the counts are final, so only the pairs with at least `fewest`
-    that `select` wants leave the task.
+    The first row lists the movies of both blocks, and each further row is one user. If the tile
+    has all its users, the counts are final, so only the pairs with at least `fewest` that `select`
+    wants leave the task.
     """
-    (left, lefts), (right, rights) = (_numbered(tile, side) for side in ("left", "right"))
-    users = np.repeat(np.arange(len(tile)), lengths(tile["left_movies"]))
-    widths = lengths(tile["right_movies"])
-    partners, owners = runs(offsets_of(widths)[users], widths[users])
-    codes = (left[owners] * len(rights) + right[partners]).astype(
-        np.min_scalar_type(len(lefts) * len(rights))
-    )
-    codes, common = np.unique(codes, return_counts=True)
-    is_whole = tile["shares"][0].as_py() == 1
+    first = next(batches)
+    lefts, rights = (_movies(first[f"{side}_sizes"][0].values) for side in ("left", "right"))
+    users = chain([first[1:]], batches)
+    steps = (codes for batch in users for codes in _codes(batch, lefts[:, 0], rights[:, 0]))
+    codes, common = _tally(steps, len(lefts) * len(rights))
+    is_whole = first["shares"][0].as_py() == 1
     if is_whole:
         codes, common = codes[common >= fewest], common[common >= fewest]
     ends = np.stack([lefts[codes // len(rights)], rights[codes % len(rights)]])
-    if tile["left_block"][0] == tile["right_block"][0]:
+    if first["left_block"][0] == first["right_block"][0]:
         once = ends[0, :, 0] < ends[1, :, 0]
         ends, common = ends[:, once], common[once]
     pairs = Pairs(ends[:, :, 0], ends[:, :, 1], common)
     kept = select(pairs) if is_whole else slice(None)
-    return pa.table([*pairs.movies[:, kept], common[kept]], ["movieid", "other_id", "common"])
-
-
-def _numbered(tile: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each listed movie, and per number its id and its counted users."""
-    listed = flat_values(tile[f"{side}_movies"])
-    ids, examples, numbers = np.unique(listed, return_index=True, return_inverse=True)
-    return numbers, np.stack([ids, flat_values(tile[f"{side}_counted"])[examples]], axis=1)
+    yield pa.record_batch([*pairs.movies[:, kept], common[kept]], ["movieid", "other_id", "common"])
+
+
+def _movies(sizes: pa.StructArray) -> np.ndarray:
+    """A row for each movie of a block, by rising id: its id and its counted users."""
+    return np.stack([column.to_numpy() for column in sizes.flatten()], axis=1)
+
+
+def _codes(users: pa.RecordBatch, lefts: np.ndarray, rights: np.ndarray) -> Iterator[np.ndarray]:
+    """A number for each pair of a user's left and right movies, in steps of bounded size."""
+    left = np.searchsorted(lefts, flat_values(users["left_movies"])) * len(rights)
+    right = np.searchsorted(rights, flat_values(users["right_movies"]))
+    heights, widths = lengths(users["left_movies"]), lengths(users["right_movies"])
+    starts, sizes = np.repeat(offsets_of(widths)[:-1], heights), np.repeat(widths, heights)
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // PAIRS_PER_STEP)) + 1
+    for own, first, size in zip(*(np.split(each, cuts) for each in (left, starts, sizes))):
+        partners, owners = runs(first, size)
+        yield own[owners] + right[partners]
+
+
+def _tally(steps: Iterator[np.ndarray], possible: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in rising order, and how often each came."""
+    if possible <= COUNTERS:
+        counts = np.zeros(possible, np.int64)
+        for step in steps:
+            np.add.at(counts, step, 1)
+        return np.flatnonzero(counts), counts[counts > 0]
+    codes, counts, held, waiting = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+    for step in steps:
+        held.append(step)
+        waiting += len(step)
+        if waiting > len(codes):
+            (codes, counts), held, waiting = _merged(codes, counts, held), [], 0
+    return _merged(codes, counts, held)
+
+
+def _merged(
+    codes: np.ndarray, counts: np.ndarray, steps: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    merged, totals = np.unique(np.concatenate([codes, *steps]), return_counts=True)
+    totals[np.searchsorted(merged, codes)] += counts - 1
+    return merged, totals
 
 
 def nearest_by_cosine(pairs: Pairs, k: int, decimals: int) -> np.ndarray:

@@ -3,13 +3,16 @@
 Joining the ratings with themselves would make a row for every two movies of every user. Here the
 movies are dealt into blocks, and a user sends their movies of two blocks, as two lists, to the tile
 of those blocks. A task counts the pairs that occur in its tile, and only the wanted ones leave it.
-So the work follows the co-ratings, whatever the size of the catalog. A very active user is spread
+So the work follows the co-ratings, whatever the size of the catalog. The users stream through their
+tile, so more of them call for no more blocks than the catalog does. A very active user is spread
 over all tiles, and a tile of very popular movies is shared out by user.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from math import isqrt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +23,13 @@ from reelrank.operators.counters import audiences_of_pairs, rated_pairs
 from reelrank.operators.factors import DEFAULT_LIST_LENGTH, SIMILARITY_DECIMALS
 from reelrank.operators.joins import Lookup
 from reelrank.operators.ordering import top_per_group
-from reelrank.runtime import checkpoint, parts, task_count
+from reelrank.runtime import checkpoint, measured_checkpoint, parts, task_count
 
+# A tile holds about this many distinct pairs. It is shared out if it has to count too many.
 PAIRS_PER_TILE = 2_000_000
+PAIRS_PER_SHARE = 1_000_000_000
+# Beside their pairs, each user costs a task about as much as this many more.
+USER_COST = 200
 
 _TILE = ["left_block", "right_block"]
 
@@ -85,11 +92,13 @@ def _shared_users(pairs: DataFrame, movies: Lookup, fewest: int, select: Selecti
 
     It has at least the pairs with `fewest` common users that `select` takes from their tile.
     """
-    work, tasks = tiled(pairs)
-    tiles = work.repartition(tasks, *_TILE, "share").groupBy(*_TILE, "share")
-    counts = tiles.applyInArrow(
-        lambda tile: count_tile(tile, fewest, select), "movieid long, other_id long, common long"
-    )
+
+    def count(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_tile(tile, fewest, select)
+
+    (work, tasks), key = tiled(pairs), [*_TILE, "share"]
+    tiles = work.repartition(tasks, *key).sortWithinPartitions(*key, F.isnull("shares"))
+    counts = tiles.groupBy(key).applyInArrow(count, "movieid long, other_id long, common long")
     totals = counts.groupBy("movieid", "other_id").agg(F.sum("common").alias("common"))
     sizes = "struct(raters, counted)"
     turned = movies.join(checkpoint(totals.filter(F.col("common") >= fewest))).selectExpr(
@@ -99,22 +108,42 @@ def _shared_users(pairs: DataFrame, movies: Lookup, fewest: int, select: Selecti
 
 
 def tiled(pairs: DataFrame) -> tuple[DataFrame, int]:
-    """From `userid, movieid, counted`: a row per user and tile, and how many tasks they need."""
+    """From `userid, movieid, counted`: a row per user and tile, and how many tasks they need.
+
+    Each share of a tile has one more row, with the number of `shares` and the movies' sizes.
+    """
     degrees = pairs.groupBy("userid").count()
     work = int(degrees.agg(F.sum(F.pow("count", 2))).first()[0] or 0)
-    blocks = isqrt(parts(work, PAIRS_PER_TILE) - 1) + 1
-    listed = F.collect_list(F.struct("movieid", "counted")).alias("listed")
-    cells = pairs.groupBy("userid", F.pmod(F.hash("movieid"), F.lit(blocks)).alias("block"))
-    cells = cells.agg(listed).select("userid", "block", "listed.movieid", "listed.counted")
-    cells = checkpoint(cells)
-    left = cells.toDF("userid", "left_block", "left_movies", "left_counted")
-    right = cells.toDF("userid", "right_block", "right_movies", "right_counted")
+    movies, catalog = measured_checkpoint(pairs.select("movieid", "counted").distinct())
+    blocks = isqrt(parts(min(work, catalog["rows"] ** 2), PAIRS_PER_TILE) - 1) + 1
+    block = F.pmod(F.hash("movieid"), F.lit(blocks)).alias("block")
+    tasks = task_count(pairs.sparkSession, work, 50 * PAIRS_PER_TILE)
+    by_user = pairs.select("userid", "movieid").repartition(tasks, "userid")
+    cells = checkpoint(by_user.groupBy("userid", block).agg(F.collect_list("movieid").alias("own")))
+    left = cells.toDF("userid", "left_block", "left_movies")
+    right = cells.toDF("userid", "right_block", "right_movies")
     rows = left.join(right.hint("merge"), "userid").filter(
         "left_block < right_block OR (left_block = right_block AND size(left_movies) > 1)"
     )
-    # Beside its pairs, each user costs a task about as much memory as a few more.
-    load = F.expr("sum(bigint(size(left_movies)) * size(right_movies) + 4)")
-    loads = rows.groupBy(_TILE).agg(F.ceil(load / (2 * PAIRS_PER_TILE)).alias("shares"))
-    rows = Lookup(loads.filter("shares > 1"), *_TILE).join(rows, "left").fillna({"shares": 1})
-    tasks = task_count(pairs.sparkSession, work, 50 * PAIRS_PER_TILE)
-    return rows.withColumn("share", F.expr("pmod(hash(userid), shares)")).drop("userid"), tasks
+    loads = cells.groupBy("block").agg(F.sum(F.pow(F.size("own"), 2) + USER_COST))
+    sizes = movies.groupBy(block).agg(F.sort_array(F.collect_list(F.struct("movieid", "counted"))))
+    tiles = _tiles(checkpoint(loads.join(sizes, "block")), blocks)
+    shared_out = Lookup(tiles.filter("shares > 1").select(*_TILE, "shares"), *_TILE)
+    rows = shared_out.join(rows, "left").selectExpr(
+        *_TILE, "left_movies", "right_movies", "pmod(xxhash64(userid), ifnull(shares, 1)) AS share"
+    )
+    # Spark passes empty lists to Python far faster than null ones.
+    rows = rows.withColumns({"left_sizes": F.array(), "right_sizes": F.array()})
+    heads = tiles.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+    return rows.unionByName(heads, allowMissingColumns=True), tasks
+
+
+def _tiles(blocks: DataFrame, count: int) -> DataFrame:
+    """Every two of the `block, load, sizes`. The geometric mean of their loads bounds a tile's."""
+    return (
+        blocks.toDF("left_block", "left_load", "left_sizes")
+        .withColumn("right_block", F.explode(F.sequence("left_block", F.lit(count - 1))))
+        .join(blocks.toDF("right_block", "right_load", "right_sizes"), "right_block")
+        .withColumn("shares", F.ceil(F.expr("sqrt(left_load * right_load)") / PAIRS_PER_SHARE))
+        .select(*_TILE, "left_sizes", "right_sizes", "shares")
+    )

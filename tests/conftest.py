@@ -85,6 +85,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(matrix, "SMALL_CATALOG", 0)
     monkeypatch.setattr(least_squares, "CATALOG_CELLS", 0)
     monkeypatch.setattr(audiences, "PAIRS_PER_TILE", 2000)
+    monkeypatch.setattr(audiences, "PAIRS_PER_SHARE", 10_000)
     monkeypatch.setattr(connectivity, "LINKS_IN_MEMORY", 1)
     monkeypatch.setattr(archive, "LINES_PER_PIECE", 25)
     monkeypatch.setattr(delimited, "FILES_PER_DELIVERY", 8)

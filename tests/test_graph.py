@@ -124,6 +124,36 @@ def test_work_follows_the_pairs_that_occur_and_not_the_catalog(spark):
     assert found.collect() == [(1, 5, 100_000)]
 
 
+def test_more_users_do_not_send_each_rating_to_more_tiles(spark, monkeypatch):
+    monkeypatch.setattr("reelrank.operators.audiences.PAIRS_PER_TILE", 400)
+
+    def copies_of_a_rating(users):
+        ratings = spark.range(users * 40).selectExpr(
+            "id div 40 AS userid", "id % 40 AS movieid", f"{users}L AS counted"
+        )
+        sent = tiled(ratings)[0].selectExpr("sum(size(left_movies) + size(right_movies))")
+        return sent.first()[0] / (users * 40)
+
+    assert copies_of_a_rating(100) == copies_of_a_rating(10) <= 3
+
+
+@pytest.mark.parametrize("counters", [0, 2**22])
+def test_a_tile_is_counted_across_batches_steps_and_shares(spark, monkeypatch, counters):
+    monkeypatch.setattr("reelrank.kernels.overlap.COUNTERS", counters)
+    monkeypatch.setattr("reelrank.kernels.overlap.PAIRS_PER_STEP", 50)
+    monkeypatch.setattr("reelrank.operators.audiences.PAIRS_PER_TILE", 100)
+    monkeypatch.setattr("reelrank.operators.audiences.PAIRS_PER_SHARE", 8000)
+    dice, narrow = random.Random(0), spark.newSession()
+    narrow.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rated = [sorted(dice.sample(range(20), dice.randint(1, 12))) for _ in range(60)]
+    pairs = [(user, movie) for user, movies in enumerate(rated) for movie in movies]
+    ratings = narrow.createDataFrame(pd.DataFrame(pairs, columns=["userid", "movieid"]))
+    found = corated_neighbours(ratings, k=20).filter("movieid < neighbour_id")
+    common = Counter(pair for movies in rated for pair in combinations(movies, 2))
+    wanted = sorted((*pair, count) for pair, count in common.items() if count >= 5)
+    assert rows(found, "movieid", "neighbour_id", "common") == wanted != []
+
+
 @pytest.mark.parametrize(
     "query", [graph.rating_graph_components, graph.dense_rating_core, graph.approx_audience_overlap]
 )
