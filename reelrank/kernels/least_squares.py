@@ -6,16 +6,21 @@ Such rows add up, so the ratings of one id may be spread over any number of task
 """
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from reelrank.kernels.arrays import as_lists, as_matrix, flat_values
 
 PAIRS_PER_STEP = 8192
 SYSTEMS_PER_STEP = 1024
 # Ids whose numbers of pairs differ by less than this factor are padded to one length.
 PADDING = 1.15
+# A task keeps at most this many running sums for the movie side: 32 MB.
+SUMS_PER_TASK = 2**22
 
 
 class Side(NamedTuple):
@@ -26,6 +31,14 @@ class Side(NamedTuple):
     stacks: list[tuple]
 
 
+class Movies(NamedTuple):
+    """The vectors that some blocks need, by rising id, and the sum of x xᵀ over all movies."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    gram: np.ndarray | None
+
+
 class Ridge(NamedTuple):
     """The regression that each id solves. Its penalty grows with the id's number of ratings.
 
@@ -79,10 +92,11 @@ def _block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     movies = np.unique(pairs["movieid"].to_numpy(), return_inverse=True)
     amounts = pairs["ratings"].to_numpy(), pairs["target"].to_numpy()
     sides = _group(*users, movies[1], *amounts), _group(*movies, users[1], *amounts)
-    return pa.record_batch({"sides": [pickle.dumps([tuple(side) for side in sides])]})
+    packed = pickle.dumps([tuple(side) for side in sides])
+    return pa.record_batch({"sides": [packed], "movies": as_lists(movies[0][None])})
 
 
-def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Side, Side]]:
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Side, Side]]:
     """The user side and the movie side of each packed block."""
     for batch in batches:
         for block in batch["sides"]:
@@ -117,19 +131,121 @@ def _group(
     return Side(ids, np.bincount(own, ratings), stacks)
 
 
-def equations_of(side: Side, vectors: np.ndarray) -> np.ndarray:
-    """The equations of one side's ids, given a vector for each id of the other side."""
-    rank = vectors.shape[1]
-    cells = np.arange((rank + 1) * rank).reshape(rank + 1, rank)
-    wanted = np.append(cells[np.triu_indices(rank)], cells[rank])
-    table = np.pad(vectors, ((1, 0), (0, 1)))
-    sums = np.empty((len(side.ids), len(wanted) + 1))
-    for members, rows, means, scales in side.stacks:
-        terms = table.take(rows, axis=0)
-        terms[:, :, rank] = means
-        if scales is not None:
-            terms *= scales[:, :, None]
-        products = terms.transpose(0, 2, 1) @ terms[:, :, :rank]
-        sums[members, :-1] = products.reshape(len(members), -1).take(wanted, axis=1)
-    sums[:, -1] = side.ratings
-    return sums
+def by_id(movies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    movies = movies.sort_by("movieid")
+    return movies["movieid"].to_numpy(), as_matrix(movies["features"])
+
+
+def solve_users(
+    blocks: Iterable[pa.RecordBatch], movies: Movies, ridge: Ridge
+) -> Iterator[pa.RecordBatch]:
+    """The `userid` and best `features` of every user in the blocks."""
+    for by_user, by_movie in unpack(blocks):
+        rated = np.searchsorted(movies.ids, by_movie.ids)
+        users = _vectors_of(by_user, movies.vectors[rated], ridge, movies.gram)
+        yield pa.record_batch({"userid": by_user.ids, "features": as_lists(users)})
+
+
+def movie_shares(
+    blocks: Iterable[pa.RecordBatch], movies: Movies, ridge: Ridge
+) -> Iterator[pa.RecordBatch]:
+    """Solve the blocks' users, and give what they add to the equations of each `movieid`.
+
+    A row of sums is several times as long as the terms of one pair. So a movie's first few pairs
+    leave as terms, and only the rest is `summed`. A row without a movie holds the users' x xᵀ.
+    """
+    few = ridge.width // (ridge.rank + 2)
+    seen, slots = np.zeros(len(movies.ids), np.int64), np.full(len(movies.ids), -1)
+    sums, used = np.zeros((min(len(slots), SUMS_PER_TASK // ridge.width), ridge.width)), 0
+    gram = np.zeros((ridge.rank, ridge.rank))
+    for by_user, by_movie in unpack(blocks):
+        rated = np.searchsorted(movies.ids, by_movie.ids)
+        users = _vectors_of(by_user, movies.vectors[rated], ridge, movies.gram)
+        gram += users.T @ users
+        table = np.pad(users, ((1, 0), (0, 1)))
+        for members, rows, means, scales in reversed(by_movie.stacks):
+            own, terms = rated[members], _terms(table, rows, means, scales)
+            seen[own] += np.count_nonzero(rows, axis=1)
+            new = own[(seen[own] > few) & (slots[own] < 0)][: len(sums) - used]
+            slots[new], used = used + np.arange(len(new)), used + len(new)
+            if rows.shape[1] <= few and (rare := slots[own] < 0).any():
+                pairs = np.nonzero(rare[:, None] & (rows > 0))
+                ratings = np.ones(len(pairs[0])) if scales is None else scales[pairs] ** 2
+                values = np.column_stack([terms[pairs], ratings])
+                yield _shares(movies.ids[own[pairs[0]]], values, summed=False)
+                own, terms, members = own[~rare], terms[~rare], members[~rare]
+            equations, held = _equations(terms, by_movie.ratings[members]), slots[own] >= 0
+            sums[slots[own[held]]] += equations[held]
+            if not held.all():
+                yield _shares(movies.ids[own[~held]], equations[~held])
+    kept = np.flatnonzero(slots >= 0)
+    for start in range(0, len(kept), SYSTEMS_PER_STEP):
+        own = kept[start : start + SYSTEMS_PER_STEP]
+        yield _shares(movies.ids[own], sums[slots[own]])
+    if ridge.confidence is not None:
+        yield _shares(pa.nulls(1, pa.int64()), gram.reshape(1, -1))
+
+
+def _shares(ids: np.ndarray | pa.Array, values: np.ndarray, summed: bool = True) -> pa.RecordBatch:
+    return pa.record_batch(
+        {"movieid": ids, "summed": np.full(len(ids), summed), "values": as_lists(values)}
+    )
+
+
+def solve_movies(shares: Iterable[pa.RecordBatch], ridge: Ridge) -> Iterator[pa.RecordBatch]:
+    """The `features` of each `movieid`, from its `movie_shares` sorted by movie, nulls first."""
+    gram = np.zeros((ridge.rank, ridge.rank))
+    ids, sums = np.zeros(0, np.int64), np.zeros((0, ridge.width))
+
+    def solved(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"movieid": ids, "features": as_lists(ridge.solve(sums, gram))})
+
+    step = 2 * SYSTEMS_PER_STEP
+    for rows in (batch[at : at + step] for batch in shares for at in range(0, len(batch), step)):
+        grams = rows["movieid"].null_count
+        gram += flat_values(rows["values"][:grams]).reshape(-1, *gram.shape).sum(axis=0)
+        rows = rows[grams:]
+        summed, single = rows.filter(rows["summed"]), rows.filter(pc.invert(rows["summed"]))
+        terms = flat_values(single["values"]).reshape(-1, 1, ridge.rank + 2)
+        amounts = [sums, flat_values(summed["values"]).reshape(-1, ridge.width)]
+        amounts = np.vstack([*amounts, _equations(terms[:, :, :-1], terms[:, 0, -1])])
+        owners = np.concatenate([ids, summed["movieid"].to_numpy(), single["movieid"].to_numpy()])
+        ids, owners = np.unique(owners, return_inverse=True)
+        cells = owners[:, None] * ridge.width + np.arange(ridge.width)
+        sums = np.bincount(cells.ravel(), amounts.ravel()).reshape(-1, ridge.width)
+        # The last movie may go on in the next rows.
+        if len(ids) > 1:
+            yield solved(ids[:-1], sums[:-1])
+        ids, sums = ids[-1:], sums[-1:]
+    yield solved(ids, sums)
+
+
+def _vectors_of(
+    side: Side, others: np.ndarray, ridge: Ridge, gram: np.ndarray | None
+) -> np.ndarray:
+    """The best vector for each id of one side, given a vector for each id of the other side."""
+    table = np.pad(others, ((1, 0), (0, 1)))
+    vectors = np.empty((len(side.ids), ridge.rank))
+    for members, *pairs in side.stacks:
+        equations = _equations(_terms(table, *pairs), side.ratings[members])
+        vectors[members] = ridge.solve(equations, gram)
+    return vectors
+
+
+def _terms(
+    table: np.ndarray, rows: np.ndarray, means: np.ndarray, scales: np.ndarray | None
+) -> np.ndarray:
+    """Per id and pair of a stack: x and then the mean rating, times the root of the weight."""
+    terms = table.take(rows, axis=0)
+    terms[:, :, -1] = means
+    if scales is not None:
+        terms *= scales[:, :, None]
+    return terms
+
+
+def _equations(terms: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+    rank = terms.shape[2] - 1
+    row, column = np.divmod(np.arange((rank + 1) * rank), rank)
+    products = (terms.transpose(0, 2, 1) @ terms[:, :, :rank]).reshape(len(terms), len(row))
+    wanted = np.flatnonzero((row <= column) | (row == rank))
+    return np.column_stack([products.take(wanted, axis=1), ratings])

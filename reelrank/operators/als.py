@@ -19,8 +19,9 @@ from reelrank.functions.ratings import DEFAULT_SEED
 from reelrank.kernels.least_squares import Ridge
 from reelrank.operators.counters import rated_pairs
 from reelrank.operators.factors import DEFAULT_RANK, FactorModel
-from reelrank.operators.joins import SALTED_KEYS, Lookup
+from reelrank.operators.joins import Lookup
 from reelrank.operators.least_squares import (
+    BlockGroups,
     BroadcastSteps,
     JoinedSteps,
     catalog_fits,
@@ -108,7 +109,7 @@ class TrainingSet:
         with self._preparing:
             if catalog_fits(self._ids["movies"], settings.ridge):
                 return BroadcastSteps(self._user_blocks, settings.ridge)
-            return JoinedSteps(self._pairs, settings.ridge, self._hot_ids)
+            return JoinedSteps(self._block_groups, settings.ridge)
 
     def iterate(self, settings: AlsSettings) -> Iterator[DataFrame]:
         """The movie vectors after each iteration; `steps.users` completes the iteration."""
@@ -131,16 +132,8 @@ class TrainingSet:
         return user_blocks((explicit_pairs if is_hot else unit_pairs)(self.ratings), self.rows)
 
     @cached_property
-    def _pairs(self) -> DataFrame:
-        return checkpoint(explicit_pairs(self.ratings))
-
-    @cached_property
-    def _hot_ids(self) -> dict[str, list[int]]:
-        """For each side, the hashes of the ids whose ratings a join has to spread."""
-        hot = self._counts.filter(F.col("ratings") > HOT_ID_RATINGS).orderBy(F.desc("ratings"))
-        keys = "userid", "movieid"
-        found = hot.select(*(F.xxhash64(key).alias(key) for key in keys)).take(SALTED_KEYS)
-        return {key: sorted({row[key] for row in found}) for key in keys}
+    def _block_groups(self) -> BlockGroups:
+        return BlockGroups(self._user_blocks)
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, regularization: float) -> FactorModel:

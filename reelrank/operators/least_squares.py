@@ -4,24 +4,26 @@ An id's normal equations are sums over its ratings. So the ratings of one hugely
 hyperactive user can be shared among many tasks, and a stream can keep the sums as its state.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.kernels import least_squares as kernel
 from reelrank.kernels.arrays import as_lists, as_matrix
-from reelrank.kernels.least_squares import Ridge, equations_of, pack, unpack
+from reelrank.kernels.least_squares import Movies, Ridge, by_id
 from reelrank.operators.joins import Lookup
-from reelrank.runtime import ScratchScope, checkpoint, parts, share, task_count
+from reelrank.runtime import ScratchScope, checkpoint, measured_checkpoint, parts, share, task_count
 
-# A task may hold this many sums for the movie side: 64 MB, or about 127,000 movies at rank 10.
-CATALOG_CELLS = 2**23
+# Movie vectors are broadcast up to this many numbers: 32 MB, or about 420,000 movies at rank 10.
+CATALOG_CELLS = 2**22
 PAIRS_PER_BLOCK = 1_000_000
+# Where vectors are joined, blocks with this many pairs between them share one copy of each.
+PAIRS_PER_GROUP = 4_000_000
 PAIRS_PER_TASK = 32_000_000
 # The movie side is solved in stripes, each adding up about this many shares of a movie's sums.
 SHARES_PER_TASK = 60_000
@@ -29,6 +31,11 @@ SHARES_PER_TASK = 60_000
 FEWEST_PAIRS = 100_000
 FEWEST_MOVIES = 16
 
+_BLOCKS = "sides binary, movies array<bigint>"
+_USERS = "userid bigint, features array<double>"
+_MOVIES = "movieid bigint, features array<double>"
+_SHARES = "movieid bigint, summed boolean, values array<double>"
+
 
 def explicit_pairs(ratings: DataFrame) -> DataFrame:
     """Collapse repeats. Per user and movie: the number of `ratings` and their sum, `target`."""
@@ -42,23 +49,27 @@ def unit_pairs(ratings: DataFrame) -> DataFrame:
     return ratings.selectExpr("userid", "movieid", "1D AS ratings", "rating AS target")
 
 
-def solve_side(
-    pairs: DataFrame, fixed: DataFrame, ridge: Ridge, hot: list[int] | None = None
-) -> DataFrame:
+def solve_side(pairs: DataFrame, fixed: DataFrame, ridge: Ridge) -> DataFrame:
     """Given the vectors of one side, the best `features` of the other and the `ratings` used.
 
-    Pairs without a `fixed` vector are left out. `hot` is as for `Lookup.join`.
+    Pairs without a `fixed` vector are left out.
     """
-    known, dims = fixed.columns[0], range(ridge.rank)
+    known = fixed.columns[0]
     wanted = "userid" if known == "movieid" else "movieid"
-    vectors, gram = Lookup(fixed.select(known, "features"), known), None
-    if ridge.confidence is not None:
-        cells = [f"coalesce(sum(x{row} * x{column}), 0)" for row in dims for column in dims]
-        totals = _with_coordinates(vectors.table, ridge).selectExpr(*cells).first()
-        gram = np.reshape(totals, (ridge.rank, ridge.rank))
-    sums = equations(vectors.join(pairs, hot=hot), wanted, ridge)
+    vectors = Lookup(fixed.select(known, "features"), known)
+    sums = equations(vectors.join(pairs), wanted, ridge)
     ratings = F.element_at("sums", -1).cast("bigint").alias("ratings")
-    return sums.select(wanted, solution(ridge, gram), ratings)
+    return sums.select(wanted, solution(ridge, _gram(vectors.table, ridge)), ratings)
+
+
+def _gram(vectors: DataFrame, ridge: Ridge) -> np.ndarray | None:
+    """The sum of all x xᵀ, which only implicit feedback needs."""
+    if ridge.confidence is None:
+        return None
+    dims = range(ridge.rank)
+    cells = [f"coalesce(sum(x{row} * x{column}), 0)" for row in dims for column in dims]
+    totals = _with_coordinates(vectors, ridge).selectExpr(*cells).first()
+    return np.reshape(totals, (ridge.rank, ridge.rank))
 
 
 def equations(pairs: DataFrame, key: str, ridge: Ridge, *others: Column) -> DataFrame:
@@ -88,68 +99,37 @@ def _with_coordinates(rows: DataFrame, ridge: Ridge) -> DataFrame:
     return rows.selectExpr("*", *each)
 
 
-@dataclass(frozen=True)
-class JoinedSteps:
-    """Half-steps that join the vectors onto the pairs. Neither side needs to fit anywhere."""
-
-    pairs: DataFrame
-    ridge: Ridge
-    hot_ids: dict[str, list[int]]
-
-    def users(self, movies: DataFrame) -> DataFrame:
-        """The best user vectors for the given movie vectors."""
-        return self._other_side(movies)
-
-    def sweep(self, movies: DataFrame, times: int = 1) -> DataFrame:
-        """The movie vectors after solving users and then movies, so many times over."""
-        for _ in range(times):
-            with ScratchScope() as scope:
-                movies = scope.keep(self._other_side(self._other_side(movies)))
-        return movies
-
-    def _other_side(self, fixed: DataFrame) -> DataFrame:
-        hot = self.hot_ids[fixed.columns[0]]
-        return solve_side(self.pairs, fixed, self.ridge, hot).drop("ratings")
-
-
 def catalog_fits(movie_count: int, ridge: Ridge) -> bool:
-    """Whether `BroadcastSteps` can hold the equations of this many movies in each task."""
-    return 0 < movie_count * ridge.width <= CATALOG_CELLS
+    """Whether `BroadcastSteps` can give each task the vectors of this many movies."""
+    return 0 < movie_count * ridge.rank <= CATALOG_CELLS
 
 
 def user_blocks(pairs: DataFrame, pair_count: int) -> DataFrame:
-    """The pairs packed into blocks of whole users, for `BroadcastSteps`."""
+    """The pairs packed into blocks of whole users, each with a list of its `movies`."""
     wanted = task_count(pairs.sparkSession, pair_count, PAIRS_PER_TASK)
     by_user = pairs.repartition(min(wanted, parts(pair_count, FEWEST_PAIRS)), "userid")
-    cut = partial(pack, block_size=PAIRS_PER_BLOCK)
-    return checkpoint(by_user.sortWithinPartitions("userid").mapInArrow(cut, "sides binary"))
+    cut = partial(kernel.pack, block_size=PAIRS_PER_BLOCK)
+    return checkpoint(by_user.sortWithinPartitions("userid").mapInArrow(cut, _BLOCKS))
 
 
 @dataclass(frozen=True)
 class BroadcastSteps:
-    """The same steps in one pass and with no join, for a catalog that passed `catalog_fits`.
+    """Both half-steps in one pass and with no join, for a catalog that passed `catalog_fits`.
 
-    A task solves the users of its blocks and at once adds them to its share of every movie's
-    equations. Only those shares are shuffled, so an iteration moves neither ratings nor user
-    vectors. `movies` must hold a vector for exactly the movies in the blocks.
+    A task solves the users of its blocks and at once adds them to its share of their movies'
+    equations. Only those shares are shuffled. `movies` must hold a vector for exactly the movies
+    in the blocks.
     """
 
     blocks: DataFrame
     ridge: Ridge
 
     def users(self, movies: DataFrame) -> DataFrame:
-        shared, ridge = self._share(movies.toArrow()), self.ridge
-
-        def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, vectors, gram = shared.value
-            for by_user, by_movie in unpack(batches):
-                rated = np.searchsorted(ids, by_movie.ids)
-                users = ridge.solve(equations_of(by_user, vectors[rated]), gram)
-                yield pa.record_batch({"userid": by_user.ids, "features": as_lists(users)})
-
-        return self.blocks.mapInArrow(solve_users, "userid bigint, features array<double>")
+        """The best user vectors for the given movie vectors."""
+        return self._on_blocks(movies.toArrow(), kernel.solve_users, _USERS)
 
     def sweep(self, movies: DataFrame, times: int = 1) -> DataFrame:
+        """The movie vectors after solving users and then movies, so many times over."""
         vectors = movies.toArrow()
         for _ in range(times):
             with ScratchScope():
@@ -158,37 +138,77 @@ class BroadcastSteps:
 
     def _iterate(self, movies: pa.Table) -> pa.Table:
         """One iteration as one Spark job."""
-        shared, ridge = self._share(movies), self.ridge
-        count, tasks = len(movies), self.blocks.rdd.getNumPartitions()
-        stripes = min(parts(count, FEWEST_MOVIES), parts(count * tasks, SHARES_PER_TASK))
-
-        def sum_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, vectors, gram = shared.value
-            sums, user_gram = np.zeros((count, ridge.width)), np.zeros_like(gram)
-            for by_user, by_movie in unpack(batches):
-                rated = np.searchsorted(ids, by_movie.ids)
-                users = ridge.solve(equations_of(by_user, vectors[rated]), gram)
-                sums[rated] += equations_of(by_movie, users)
-                user_gram += users.T @ users
-            shares = [np.append(user_gram, sums[n::stripes]).tobytes() for n in range(stripes)]
-            yield pa.record_batch({"stripe": np.arange(stripes, dtype=np.int32), "share": shares})
-
-        def solve_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = 0.0
-            for batch in batches:
-                ids = shared.value[0][batch["stripe"][0].as_py() :: stripes]
-                total += sum(np.frombuffer(part.as_buffer()) for part in batch["share"])
-            gram, sums = np.split(total, [ridge.rank**2])
-            solved = ridge.solve(sums.reshape(-1, ridge.width), gram.reshape(ridge.rank, -1))
-            yield pa.record_batch({"movieid": ids, "features": as_lists(solved)})
-
-        shares = self.blocks.mapInArrow(sum_shares, "stripe int, share binary")
-        if stripes == 1:
-            return pa.Table.from_batches(solve_stripe(shares.toArrow().to_batches()))
-        striped = shares.repartitionById(stripes, "stripe")
-        return striped.mapInArrow(solve_stripe, "movieid bigint, features array<double>").toArrow()
-
-    def _share(self, movies: pa.Table) -> Broadcast:
-        movies = movies.sort_by("movieid")
-        ids, vectors = movies["movieid"].to_numpy(), as_matrix(movies["features"])
-        return share(self.blocks.sparkSession, (ids, vectors, vectors.T @ vectors))
+        stripes = _stripes(len(movies), len(movies) * self.blocks.rdd.getNumPartitions())
+        shares = self._on_blocks(movies, kernel.movie_shares, _SHARES)
+        if stripes > 1:
+            return _solved_movies(shares, stripes, self.ridge).toArrow()
+        few = shares.toArrow().sort_by("movieid", null_placement="at_start")
+        return pa.Table.from_batches(kernel.solve_movies(few.to_batches(), self.ridge))
+
+    def _on_blocks(self, movies: pa.Table, step: Callable, schema: str) -> DataFrame:
+        (ids, vectors), ridge = by_id(movies), self.ridge
+        shared = share(self.blocks.sparkSession, (ids, vectors, vectors.T @ vectors))
+        blocks = self.blocks.select("sides")
+        return blocks.mapInArrow(lambda own: step(own, Movies(*shared.value), ridge), schema)
+
+
+class BlockGroups:
+    """Blocks by `group`, and per movie the `groups` that need its vector."""
+
+    def __init__(self, blocks: DataFrame):
+        size = parts(PAIRS_PER_GROUP, PAIRS_PER_BLOCK)
+        group = F.expr(f"monotonically_increasing_id() div {size}")
+        self.blocks = checkpoint(blocks.withColumn("group", group))
+        needed = self.blocks.select("group", F.explode("movies").alias("movieid"))
+        self.needs, counted = measured_checkpoint(
+            needed.groupBy("movieid").agg(F.collect_set("group").alias("groups")),
+            shares=F.sum(F.size("groups")),
+        )
+        self.stripes = _stripes(counted["rows"], counted["shares"] or 0)
+        # Spare tasks make it rare for two groups to fall to the same one.
+        self.tasks = 4 * self.blocks.select("group").distinct().count() + 1
+
+
+@dataclass(frozen=True)
+class JoinedSteps:
+    """The same steps for any catalog: a group of blocks is joined with the vectors it needs."""
+
+    groups: BlockGroups
+    ridge: Ridge
+
+    def users(self, movies: DataFrame) -> DataFrame:
+        return self._on_blocks(movies, kernel.solve_users, _USERS)
+
+    def sweep(self, movies: DataFrame, times: int = 1) -> DataFrame:
+        for _ in range(times):
+            shares = self._on_blocks(movies, kernel.movie_shares, _SHARES)
+            movies = checkpoint(_solved_movies(shares, self.groups.stripes, self.ridge))
+        return movies
+
+    def _on_blocks(self, movies: DataFrame, step: Callable, schema: str) -> DataFrame:
+        ridge, gram = self.ridge, _gram(movies, self.ridge)
+
+        def on_group(blocks: pa.Table, vectors: pa.Table) -> pa.Table:
+            needed = Movies(*by_id(vectors), gram)
+            return pa.Table.from_batches(step(blocks.to_batches(), needed, ridge))
+
+        sent = self.groups.needs.join(movies, "movieid")
+        sent = sent.select(F.explode("groups").alias("group"), "movieid", "features")
+        blocks, vectors = (
+            side.repartition(self.groups.tasks, "group").groupBy("group")
+            for side in (self.groups.blocks.select("group", "sides"), sent)
+        )
+        return blocks.cogroup(vectors).applyInArrow(on_group, schema)
+
+
+def _stripes(movies: int, shares: int) -> int:
+    return min(parts(movies, FEWEST_MOVIES), parts(shares, SHARES_PER_TASK))
+
+
+def _solved_movies(shares: DataFrame, stripes: int, ridge: Ridge) -> DataFrame:
+    """Bring each movie's shares together and solve it. A share of no movie goes to all stripes."""
+    own, every = f"array(pmod(hash(movieid), {stripes}))", f"sequence(0, {stripes - 1})"
+    stripe = F.expr(f"explode(if(movieid IS NULL, {every}, {own}))")
+    striped = shares.withColumn("stripe", stripe).repartitionById(stripes, "stripe")
+    solve = partial(kernel.solve_movies, ridge=ridge)
+    return striped.sortWithinPartitions("movieid").mapInArrow(solve, _MOVIES)

@@ -3,9 +3,12 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.kernels import least_squares as kernel
+from reelrank.kernels.arrays import flat_values
 from reelrank.operators import als, joins, least_squares
 from reelrank.operators.als import AlsSettings, fit
 from reelrank.operators.splits import mark_training, split
@@ -101,6 +104,30 @@ def test_no_size_limit_changes_the_model(spark, odd_dir, monkeypatch):
             assert_same_vectors(side, expected, 1e-5)
 
 
+@pytest.mark.parametrize("room", [0, 2**22])
+def test_rarely_rated_movies_send_their_pairs_and_not_rows_of_sums(monkeypatch, room):
+    monkeypatch.setattr(kernel, "SUMS_PER_TASK", room)
+    monkeypatch.setattr(kernel, "SYSTEMS_PER_STEP", 3)
+    dice, ridge = np.random.default_rng(0), kernel.Ridge(10, 0.5)
+    users = np.repeat(np.arange(300), 2)
+    movies = np.where(np.arange(600) % 2, users + 1, 0)
+    weights, stars = dice.integers(1, 3, 600).astype(float), dice.uniform(1, 5, 600)
+    pairs = {"userid": users, "movieid": movies, "ratings": weights, "target": weights * stars}
+    blocks = list(kernel.pack(pa.table(pairs).to_batches(50), 100))
+    start = kernel.Movies(np.arange(301), dice.normal(size=(301, 10)), None)
+    shares = pa.Table.from_batches(kernel.movie_shares(blocks, start, ridge)).sort_by("movieid")
+    assert len(flat_values(shares["values"])) < 301 * ridge.width / 4
+
+    fitted = pa.Table.from_batches(kernel.solve_users(blocks, start, ridge))["features"]
+    found = pa.Table.from_batches(kernel.solve_movies(shares.to_batches(4), ridge))
+    assert found["movieid"].to_pylist() == list(range(301))
+    raters = flat_values(fitted).reshape(-1, 10)[users]
+    for movie, vector in enumerate(found["features"].to_pylist()):
+        x, weight, star = (column[movies == movie] for column in (raters, weights, stars))
+        left = x.T * weight @ x + 0.5 * weight.sum() * np.eye(10)
+        assert vector == pytest.approx(np.linalg.solve(left, x.T @ (weight * star)), abs=1e-10)
+
+
 def test_planted_preferences_are_recovered(spark):
     ratings = spark.range(60 * 40).selectExpr(
         "id div 40 AS userid", "id % 40 AS movieid", "if(id div 40 % 2 = id % 2, 5D, 1D) AS rating"
