@@ -114,8 +114,6 @@ def _group(
     order = np.argsort(own.astype(np.min_scalar_type(len(ids))), kind="stable")
     rows = np.append(other[order] + 1, 0).astype(np.min_scalar_type(other.max() + 1))
     means, weights = np.append((target / ratings)[order], 0), np.append(ratings[order], 1)
-    if np.array_equal(means, means.astype(np.float32)):
-        means = means.astype(np.float32)
     sizes = np.bincount(own)
     starts = np.cumsum(sizes) - sizes
     classes = np.ceil(np.log(sizes) / np.log(PADDING))
@@ -127,10 +125,16 @@ def _group(
         for members in np.split(alike, range(step, len(alike), step)):
             pairs = np.where(offsets < sizes[members, None], starts[members, None] + offsets, -1)
             scales = np.sqrt(weights[pairs]) if weights[pairs].max() > 1 else None
-            stacks.append((members, rows[pairs], means[pairs], scales))
+            stacks.append((members, rows[pairs], _narrowed(means[pairs]), scales))
     return Side(ids, np.bincount(own, ratings), stacks)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """In single precision, if that loses nothing."""
+    single = values.astype(np.float32)
+    return single if np.array_equal(values, single) else values
+
+
 def by_id(movies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     movies = movies.sort_by("movieid")
     return movies["movieid"].to_numpy(), as_matrix(movies["features"])

@@ -128,8 +128,12 @@ class TrainingSet:
     @cached_property
     def _user_blocks(self) -> DataFrame:
         """Without repeats, even the most active user has no more pairs than there are movies."""
-        is_hot = self._ids["heaviest_user"] > HOT_ID_RATINGS
-        return user_blocks((explicit_pairs if is_hot else unit_pairs)(self.ratings), self.rows)
+        if (self._ids["heaviest_user"] or 0) <= HOT_ID_RATINGS:
+            return user_blocks(unit_pairs(self.ratings), self.rows)
+        hot = self.counts("userid").filter(F.col("ratings") > HOT_ID_RATINGS).select("userid")
+        hot = Lookup(hot, "userid")
+        collapsed = explicit_pairs(hot.join(self.ratings, "semi"))
+        return user_blocks(unit_pairs(hot.join(self.ratings, "anti")).union(collapsed), self.rows)
 
     @cached_property
     def _block_groups(self) -> BlockGroups:

@@ -17,11 +17,21 @@ from reelrank.kernels import least_squares as kernel
 from reelrank.kernels.arrays import as_lists, as_matrix
 from reelrank.kernels.least_squares import Movies, Ridge, by_id
 from reelrank.operators.joins import Lookup
-from reelrank.runtime import ScratchScope, checkpoint, measured_checkpoint, parts, share, task_count
+from reelrank.runtime import (
+    ScratchScope,
+    checkpoint,
+    limit_batches,
+    measured_checkpoint,
+    parts,
+    share,
+    task_count,
+)
 
 # Movie vectors are broadcast up to this many numbers: 32 MB, or about 420,000 movies at rank 10.
 CATALOG_CELLS = 2**22
-PAIRS_PER_BLOCK = 1_000_000
+PAIRS_PER_BLOCK = 250_000
+# About the size of a packed block, so that a task holds only one or two at a time.
+BATCH_BYTES = 4 * 2**20
 # Where vectors are joined, blocks with this many pairs between them share one copy of each.
 PAIRS_PER_GROUP = 4_000_000
 PAIRS_PER_TASK = 32_000_000
@@ -105,7 +115,11 @@ def catalog_fits(movie_count: int, ridge: Ridge) -> bool:
 
 
 def user_blocks(pairs: DataFrame, pair_count: int) -> DataFrame:
-    """The pairs packed into blocks of whole users, each with a list of its `movies`."""
+    """The pairs packed into blocks of whole users, each with a list of its `movies`.
+
+    This lowers the session's Arrow batch size to `BATCH_BYTES`, since the blocks are read later.
+    """
+    limit_batches(pairs.sparkSession, BATCH_BYTES)
     wanted = task_count(pairs.sparkSession, pair_count, PAIRS_PER_TASK)
     by_user = pairs.repartition(min(wanted, parts(pair_count, FEWEST_PAIRS)), "userid")
     cut = partial(kernel.pack, block_size=PAIRS_PER_BLOCK)

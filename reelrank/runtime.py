@@ -176,6 +176,12 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, parts(rows, rows_per_task))
 
 
+def limit_batches(spark: SparkSession, most_bytes: int) -> None:
+    """From now on, have the session pass rows to Python in batches of at most about this size."""
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > most_bytes:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a part of a scan that has too few splits. A large input stays where it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

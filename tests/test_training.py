@@ -128,6 +128,17 @@ def test_rarely_rated_movies_send_their_pairs_and_not_rows_of_sums(monkeypatch,
         assert vector == pytest.approx(np.linalg.solve(left, x.T @ (weight * star)), abs=1e-10)
 
 
+def test_a_task_gets_its_blocks_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "FEWEST_PAIRS", 10**9)
+    ids = spark.newSession().range(1_200_000)
+    ratings = ids.selectExpr("id div 20 AS userid", "id % 997 AS movieid", "3D AS rating")
+    blocks = least_squares.user_blocks(least_squares.unit_pairs(ratings), 1_200_000)
+    sizes = blocks.mapInArrow(
+        lambda own: (pa.record_batch({"size": [batch.nbytes]}) for batch in own), "size long"
+    )
+    assert max(size for (size,) in sizes.collect()) < 10 * 2**20
+
+
 def test_planted_preferences_are_recovered(spark):
     ratings = spark.range(60 * 40).selectExpr(
         "id div 40 AS userid", "id % 40 AS movieid", "if(id div 40 % 2 = id % 2, 5D, 1D) AS rating"
