@@ -69,6 +69,23 @@ class Ridge(NamedTuple):
             solutions[start : start + len(rows)] = np.linalg.solve(left, right)[:, :, 0]
         return solutions
 
+    def fit(self, terms: np.ndarray, ratings: np.ndarray, gram: np.ndarray | None) -> np.ndarray:
+        """The same vectors straight from the terms of all pairs of some ids.
+
+        With fewer pairs than the rank, the dual system is the smaller one: Xᵀ (X Xᵀ + λ I)⁻¹ y.
+        """
+        if self.confidence is not None:
+            return self.solve(_equations(terms, ratings), gram)
+        x, is_dual = terms[:, :, :-1], terms.shape[1] < self.rank
+        if is_dual:
+            left, right = x @ x.transpose(0, 2, 1).copy(), terms[:, :, -1:]
+        else:
+            products = terms.transpose(0, 2, 1) @ x
+            left, right = products[:, :-1], products[:, -1, :, None]
+        np.einsum("nii->ni", left)[:] += self.regularization * ratings[:, None]
+        solved = np.linalg.solve(left, right)[:, :, 0]
+        return np.einsum("np,npd->nd", solved, x) if is_dual else solved
+
 
 def pack(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
     """Cut `(userid, movieid, ratings, target)` rows, sorted by user, into blocks of whole users."""
@@ -231,8 +248,7 @@ def _vectors_of(
     table = np.pad(others, ((1, 0), (0, 1)))
     vectors = np.empty((len(side.ids), ridge.rank))
     for members, *pairs in side.stacks:
-        equations = _equations(_terms(table, *pairs), side.ratings[members])
-        vectors[members] = ridge.solve(equations, gram)
+        vectors[members] = ridge.fit(_terms(table, *pairs), side.ratings[members], gram)
     return vectors
 
 

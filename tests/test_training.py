@@ -139,6 +139,22 @@ def test_a_task_gets_its_blocks_a_few_at_a_time(spark, monkeypatch):
     assert max(size for (size,) in sizes.collect()) < 10 * 2**20
 
 
+@pytest.mark.parametrize("pairs", [1, 3, 20, 50])
+def test_a_user_solves_the_smaller_of_two_equal_systems(monkeypatch, pairs):
+    terms, solve, sizes = np.random.default_rng(0).normal(size=(4, pairs, 21)), np.linalg.solve, []
+
+    def watched(left, right):
+        sizes.append(left.shape[-1])
+        return solve(left, right)
+
+    monkeypatch.setattr(np.linalg, "solve", watched)
+    found = kernel.Ridge(20, 0.05).fit(terms, np.full(4, float(pairs)), None)
+    assert sizes == [min(pairs, 20)]
+    for vector, x, stars in zip(found, terms[:, :, :-1], terms[:, :, -1]):
+        wanted = solve(x.T @ x + 0.05 * pairs * np.eye(20), x.T @ stars)
+        assert vector == pytest.approx(wanted, abs=1e-10)
+
+
 def test_planted_preferences_are_recovered(spark):
     ratings = spark.range(60 * 40).selectExpr(
         "id div 40 AS userid", "id % 40 AS movieid", "if(id div 40 % 2 = id % 2, 5D, 1D) AS rating"
