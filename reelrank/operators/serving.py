@@ -1,5 +1,7 @@
 """What a product shows from a factor model: lists, shelves, neighbours and explanations."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +98,10 @@ def explain_picks(
     compared = directions.join(with_liked).select(
         "userid", "movieid", "because_movieid", dot("features", "liked", rank).alias("similarity")
     )
-    order = [at_precision("similarity", SIMILARITY_DECIMALS).desc(), "because_movieid"]
     unexplained = latest.table.select("userid", F.explode("picks").alias("movieid"))
     candidates = compared.unionByName(unexplained, allowMissingColumns=True)
-    return top_per_group(candidates, ["userid", "movieid"], order, 1).drop("place")
+    # As one exact number, cosine and id let Spark keep each pick's best without sorting the rest.
+    cosine = at_precision("similarity", SIMILARITY_DECIMALS).cast("bigint").cast("decimal(12, 0)")
+    merit = cosine * F.lit(Decimal(2**64)) - F.col("because_movieid")
+    best = (F.max_by(name, "merit").alias(name) for name in ("because_movieid", "similarity"))
+    return candidates.withColumn("merit", merit).groupBy("userid", "movieid").agg(*best)

@@ -109,3 +109,7 @@ def test_counters_read_only_their_columns_and_sum_before_the_shuffle(spark, odd_
 
 def test_charts_are_cut_to_length_before_the_shuffle(spark, odd_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(reports.top_movies_per_genre(spark, odd_dir))
+
+
+def test_picks_are_explained_without_sorting_their_candidates(spark, odd_dir, plan_of):
+    assert "Sort" not in plan_of(publishing.explain_recommendations(spark, odd_dir))
