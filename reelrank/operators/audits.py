@@ -9,6 +9,9 @@ from reelrank.functions.utc import MICROS_PER_HOUR, micros_between, utc_month
 from reelrank.operators.catalog import with_listed
 from reelrank.operators.counters import movie_totals, rating_totals
 from reelrank.operators.splits import counted_ratings
+from reelrank.runtime import task_count
+
+RATINGS_PER_TASK = 1_000_000
 
 
 def rating_faults(ratings: DataFrame, movies: DataFrame, late_hours: int = 48) -> DataFrame:
@@ -66,8 +69,11 @@ def repeat_impact(ratings: DataFrame) -> DataFrame:
     Counters and training count every row, so a few accounts can lift or sink a movie. `fair_mean`
     gives each rater one vote, the mean of their own ratings.
     """
+    # Most pairs occur once, so summing before the shuffle would only fill a task's memory.
+    tasks = task_count(ratings.sparkSession, ratings.count(), RATINGS_PER_TASK)
+    by_pair = counted_ratings(ratings).repartition(tasks, "movieid", "userid")
     return (
-        rating_totals(counted_ratings(ratings), "movieid", "userid")
+        rating_totals(by_pair, "movieid", "userid")
         .groupBy("movieid")
         .agg(
             F.expr("sum(ratings) AS ratings"),

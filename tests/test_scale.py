@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators import audits
 from reelrank.operators.joins import Lookup
 from reelrank.operators.ordering import running_totals
 from reelrank.queries import publishing, reading, recommending, reports, upkeep
@@ -113,3 +114,11 @@ def test_charts_are_cut_to_length_before_the_shuffle(spark, odd_dir, plan_of):
 
 def test_picks_are_explained_without_sorting_their_candidates(spark, odd_dir, plan_of):
     assert "Sort" not in plan_of(publishing.explain_recommendations(spark, odd_dir))
+
+
+def test_repeats_are_summed_in_as_many_tasks_as_the_ratings_need(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(audits, "RATINGS_PER_TASK", 100)
+    ratings = spark.range(3000).selectExpr("id % 7 AS movieid", "id % 50 AS userid", "3D AS rating")
+    impact = audits.repeat_impact(ratings)
+    assert ", 30), REPARTITION_BY_NUM" in plan_of(impact).rpartition("HashAggregate")[2]
+    assert rows(impact, "movieid", "raters") == [(movie, 50) for movie in range(7)]
