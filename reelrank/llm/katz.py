@@ -28,6 +28,8 @@ _PARCELS = "order int, shard int, block bigint, data binary"
 _ENCODED = "block bigint, doc_ids array<bigint>, lengths binary, tokens binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _SHARD = ["order", "shard"]
+# The largest shuffles are made in this many parts, each of which frees the disks for the next.
+TURNS = 2
 
 
 @dataclass(frozen=True)
@@ -75,31 +77,41 @@ class KatzModel:
             turns = filter(None, [range(order, order + 1), range(1, order)])
             answers = reduce(DataFrame.union, [self._answers(encoded, orders) for orders in turns])
             evaluate = partial(kernel.evaluate, shards=shards, discounts=self.discounts)
-            return scope.keep(_meet(encoded, answers, ["block"], evaluate, _SCORES))
+            return scope.outside(_meet_in_turns, encoded, answers, ["block"], evaluate, _SCORES)
 
     def _answers(self, encoded: DataFrame, orders: range) -> DataFrame:
         asked = _send(encoded, kernel.send_ngrams, orders=orders, shards=self.shards, counted=False)
-        return checkpoint(_look_up(asked, self.tables.filter(F.col("order").isin(*orders))))
+        tables = self.tables.filter(F.col("order").isin(*orders))
+        if len(self.settings.min_counts) in orders:
+            return _meet_in_turns(tables, asked, _SHARD, answer, _PARCELS)
+        return checkpoint(_look_up(asked, tables))
 
 
 def fit(documents: DataFrame, settings: Katz = Katz()) -> KatzModel:
     """Count the n-grams of every row of `doc_id, text`, repeated rows included; null is empty."""
     order = len(settings.min_counts)
     with ScratchScope() as scope:
-        with ScratchScope() as encoding:
-            blocks, tokens = _blocks(documents, settings)
-            shards = parts(tokens, settings.block_tokens)
-            words = _send(blocks, kernel.send_words, shards=shards, counted=True)
-            number = partial(kernel.number_words, shards=shards)
-            vocabulary = encoding.keep(_gather(words, number, _PARCELS))
-            encoded = encoding.keep(_encode(blocks, vocabulary, shards))
-        orders = range(1, order + 1)
-        ngrams = _send(encoded, kernel.send_ngrams, orders=orders, shards=shards, counted=True)
-        add = partial(kernel.add_counts, shards=shards, min_counts=settings.min_counts)
-        counts = checkpoint(_gather(ngrams, add, f"{_PARCELS}, total bigint, seen array<bigint>"))
-        discounts = _discounts(counts, order)
-        tables = _with_backoffs(counts.drop("total", "seen"), order, shards, discounts)
-        return KatzModel(settings, scope.keep(vocabulary.union(tables)), shards, discounts)
+        with ScratchScope() as counting:
+            with ScratchScope() as encoding:
+                blocks, tokens = _blocks(documents, settings)
+                shards = parts(tokens, settings.block_tokens)
+                words = _send(blocks, kernel.send_words, shards=shards, counted=True)
+                number = partial(kernel.number_words, shards=shards)
+                vocabulary = scope.keep(_gather(words, number, _PARCELS))
+                encoded = encoding.keep(_encode(blocks, vocabulary, shards))
+            # The highest order gets no backoff weights, so its counts are stored only once.
+            highest = scope.keep(_count(encoded, range(order, order + 1), shards, settings))
+            lower = counting.keep(_count(encoded, range(1, order), shards, settings))
+        discounts = _discounts(highest.union(lower), order)
+        highest, lower = (counts.drop("total", "seen") for counts in (highest, lower))
+        contexts = scope.outside(_with_backoffs, lower, highest, shards, discounts)
+        return KatzModel(settings, vocabulary.union(contexts).union(highest), shards, discounts)
+
+
+def _count(encoded: DataFrame, orders: range, shards: int, settings: Katz) -> DataFrame:
+    ngrams = _send(encoded, kernel.send_ngrams, orders=orders, shards=shards, counted=True)
+    add = partial(kernel.add_counts, shards=shards, min_counts=settings.min_counts)
+    return _gather(ngrams, add, f"{_PARCELS}, total bigint, seen array<bigint>")
 
 
 def _blocks(documents: DataFrame, settings: Katz) -> tuple[DataFrame, int]:
@@ -132,18 +144,19 @@ def _discounts(counts: DataFrame, order: int) -> kernel.Discounts:
 
 
 def _with_backoffs(
-    counts: DataFrame, order: int, shards: int, discounts: kernel.Discounts
+    contexts: DataFrame, highest: DataFrame, shards: int, discounts: kernel.Discounts
 ) -> DataFrame:
     """Each n-gram fetches the count of its suffix and reports both counts to its context."""
-    ngrams = counts.filter("order > 1")
-    contexts = counts.filter(F.col("order") < order)
-    suffixes = checkpoint(_look_up(_send(ngrams, kernel.send_suffixes, shards=shards), contexts))
-    report = partial(kernel.send_masses, shards=shards, discounts=discounts)
-    masses = _meet(ngrams, suffixes, ["block"], report, _PARCELS)
-    masses = masses.withColumn("block", F.expr(f"order * {shards}L + shard"))
-    weigh = partial(kernel.add_backoffs, shards=shards, tokens=discounts.tokens)
-    weighted = _meet(contexts, masses.union(suffixes), ["block"], weigh, _PARCELS)
-    return weighted.union(counts.filter(F.col("order") == order))
+    ngrams = contexts.filter("order > 1").union(highest)
+    with ScratchScope() as scope:
+        asked = _send(ngrams, kernel.send_suffixes, shards=shards)
+        suffixes = checkpoint(_look_up(asked, contexts))
+        report = partial(kernel.send_masses, shards=shards, discounts=discounts)
+        masses = _meet_in_turns(ngrams, suffixes, ["block"], report, _PARCELS)
+        masses = masses.withColumn("block", F.expr(f"order * {shards}L + shard"))
+        weigh = partial(kernel.add_backoffs, shards=shards, tokens=discounts.tokens)
+        received = masses.union(suffixes)
+        return scope.outside(_meet_in_turns, contexts, received, ["block"], weigh, _PARCELS)
 
 
 def _send(senders: DataFrame, send: Callable, **settings: object) -> DataFrame:
@@ -172,3 +185,15 @@ def _meet(
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
     both = owners.groupBy(key).cogroup(parcels.groupBy(key))
     return both.applyInArrow(lambda own, sent: handle(own, sent) if len(own) else nothing, schema)
+
+
+def _meet_in_turns(
+    owners: DataFrame, parcels: DataFrame, key: list[str], handle: Callable, schema: str
+) -> DataFrame:
+    """The stored result of `_meet`, with only some blocks or shards in the shuffle at a time."""
+    turn = F.pmod(F.xxhash64(*key), F.lit(TURNS))
+    results = [
+        checkpoint(_meet(owners.filter(turn == n), parcels.filter(turn == n), key, handle, schema))
+        for n in range(TURNS)
+    ]
+    return reduce(DataFrame.union, results)

@@ -113,3 +113,12 @@ def test_by_default_a_trigram_seen_once_is_scored_by_its_own_count(spark):
     found = rows(katz.fit(documents).score(documents))
     assert found == [(key, *whole.figures(text)) for key, text in enumerate(texts)]
     assert found[0] != (0, *pruned.figures(texts[0]))
+
+
+def test_the_number_of_turns_changes_no_score(spark, monkeypatch):
+    monkeypatch.setattr(katz, "TURNS", 3)
+    dice = random.Random(1)
+    texts = [zipf_text(dice, 60) for _ in range(20)]
+    documents, plain = table(spark, list(enumerate(texts))), PlainKatz(texts, (1, 1, 1))
+    found = rows(katz.fit(documents, katz.Katz(block_tokens=300)).score(documents))
+    assert found == [(key, *plain.figures(text)) for key, text in enumerate(texts)]
