@@ -1,7 +1,7 @@
 """Finding benchmark items, verbatim or paraphrased, by latent semantic retrieval.
 
 1. Every text is cut into passages, in all of which the benchmark's words are counted for IDF.
-2. A randomised SVD (Halko et al., 2011) of the TF-IDF rows of the benchmark and of corpus passages
+2. A randomised SVD (Halko et al., 2011) of the TF-IDF rows of the benchmark and of all passages
    gives a latent space. Tasks multiply their rows; only the small basis passes through one place.
 3. Every passage is projected into that space, where cosines pick the candidates.
 4. A candidate is confirmed by its longest common subsequence with the item, and by the answer.
@@ -9,7 +9,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from reelrank.kernels.arrays import flat_values
 from reelrank.llm.columns import document_key, map_texts, unwrap, wrap
 from reelrank.llm.kernels import retrieval as kernel
 from reelrank.llm.kernels.text import Words, letters_and_digits
 from reelrank.operators.joins import Lookup
-from reelrank.runtime import ScratchScope, checkpoint, empty_frame, parts, share
+from reelrank.runtime import ScratchScope, ScratchTable, empty_frame, parts, share, task_count
 
 # A larger benchmark is searched a part at a time, each with a latent space of its own.
 BENCHMARK_PART_CHARACTERS = 1_000_000
@@ -30,7 +31,7 @@ SHORTEST_ITEM_WORDS = 5
 # An item without an answer of its own is taken as a cloze: its closing words are the answer.
 CLOSING_WORDS = 8
 OVERSAMPLING = 16
-ROWS_PER_TASK = 10_000
+ROWS_PER_TASK = 500_000
 
 _MATCH = "struct<item_id: bigint, coverage: double, answer_found: boolean, start: int, end: int>"
 
@@ -39,15 +40,13 @@ _MATCH = "struct<item_id: bigint, coverage: double, answer_found: boolean, start
 class Retrieval:
     """How to search, and what counts as contamination.
 
-    The space is fitted on the benchmark and on whole texts, chosen by hash, with about
-    `fit_passages` passages; all passages are counted and searched. A candidate reaches
+    The space is fitted on the benchmark and on every passage of the corpus. A candidate reaches
     `candidate_share` of the cosine that a verbatim copy would have. It is confirmed if it has
     `min_coverage` of the item's words in order, or `min_coverage_with_answer` and the answer.
     """
 
     rank: int = 128
     power_iterations: int = 1
-    fit_passages: int = 20_000
     candidate_share: float = 0.35
     min_coverage: float = 0.6
     min_coverage_with_answer: float = 0.45
@@ -124,8 +123,12 @@ def latent_index(
     """Weigh the terms by all of `texts`, fit the latent space and place the excerpts in it."""
     spark = texts.sparkSession
     terms = share(spark, vocabulary)
-    counts = texts.select("text").mapInArrow(
-        lambda batches: kernel.count_passages(batches, terms.value), "term long, passages long"
+    listed = texts.select("text").mapInArrow(
+        lambda batches: kernel.list_terms(batches, terms.value), "terms array<int>"
+    )
+    stored = ScratchTable(listed)
+    counts = stored.frame.mapInArrow(
+        partial(kernel.count_passages, terms=len(vocabulary)), "term long, passages long"
     )
     counts = counts.groupBy("term").agg(F.sum("passages").alias("passages")).toArrow()
     frequencies = np.bincount(counts["term"], counts["passages"], len(vocabulary) + 1)
@@ -133,18 +136,15 @@ def latent_index(
     idf = np.log(1 + passages / (1 + frequencies))
     idf[kernel.NO_TERM] = 0
 
-    drawn = F.pmod(F.xxhash64(F.lit(settings.seed), "document"), F.lit(passages))
-    sample = texts.filter(drawn < settings.fit_passages).mapInArrow(
-        lambda batches: kernel.list_terms(batches, terms.value), "terms array<int>"
-    )
     distinct = [np.unique(excerpt.terms).astype(np.int32) for excerpt in excerpts]
     own = spark.createDataFrame(pa.table({"terms": distinct, "weight": np.ones(len(distinct))}))
     # The corpus as a whole weighs no more than the benchmark, or its topics would fill the space.
-    weight = min(1.0, len(excerpts) / min(passages, settings.fit_passages))
-    rows = sample.withColumn("weight", F.lit(weight)).union(own)
-    rows = checkpoint(rows.repartition(parts(settings.fit_passages, ROWS_PER_TASK)))
+    weight = min(1.0, len(excerpts) / passages)
+    corpus = stored.frame.coalesce(task_count(spark, passages, ROWS_PER_TASK))
+    rows = corpus.withColumn("weight", F.lit(weight)).union(own.coalesce(1))
 
     projection = right_singular_vectors(rows, idf, settings) * idf[:, None]
+    stored.drop()
     latent = np.array([projection[numbers].sum(axis=0) for numbers in distinct])
     lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-12)
     captured = lengths / [np.linalg.norm(idf[numbers]) for numbers in distinct]
@@ -159,9 +159,14 @@ def right_singular_vectors(rows: DataFrame, idf: np.ndarray, settings: Retrieval
 
     def times_gram(basis: np.ndarray) -> np.ndarray:
         given = share(rows.sparkSession, (idf, basis))
-        shares = rows.mapInArrow(lambda own: kernel.gram_product(own, *given.value), "share binary")
-        total = sum(np.frombuffer(row.share) for row in shares.toLocalIterator(True))
-        return total.reshape(basis.shape)
+        shares = rows.mapInArrow(
+            lambda own: kernel.gram_product(own, *given.value), "term long, share array<double>"
+        )
+        sums = ", ".join(f"sum(share[{column}])" for column in range(basis.shape[1]))
+        totals = shares.groupBy("term").agg(F.expr(f"array({sums}) AS total")).toArrow()
+        product = np.zeros_like(basis)
+        product[totals["term"].to_numpy()] = flat_values(totals["total"]).reshape(-1, width)
+        return product
 
     width = min(settings.rank + OVERSAMPLING, len(idf))
     basis = np.random.default_rng(settings.seed).standard_normal((len(idf), width))

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from reelrank.kernels.arrays import flat_values, lengths, offsets_of, runs
+from reelrank.kernels.arrays import as_lists, flat_values, lengths, offsets_of, runs
 from reelrank.llm.kernels.text import Words, chunks, letters_and_digits, run_sums
 
 PASSAGE_WORDS = 32
@@ -15,6 +15,7 @@ STRIDE = PASSAGE_WORDS // 2
 # A paraphrase may be this much longer than its excerpt.
 STRETCH = 1.5
 PASSAGES_PER_STEP = 512
+ROWS_PER_SUM = 1024
 # Terms are numbered from 1. This stands for any word that is not in the benchmark, and for none.
 NO_TERM = 0
 
@@ -70,16 +71,12 @@ class Passages:
         self.terms[:, 1:][self.terms[:, 1:] == self.terms[:, :-1]] = NO_TERM
 
 
-def count_passages(
-    batches: Iterator[pa.RecordBatch], vocabulary: pd.Index
-) -> Iterator[pa.RecordBatch]:
+def count_passages(batches: Iterator[pa.RecordBatch], terms: int) -> Iterator[pa.RecordBatch]:
     """In how many of a task's passages each `term` occurs; for `NO_TERM`, how many there are."""
-    counts = np.zeros(len(vocabulary) + 1, np.int64)
+    counts = np.zeros(terms + 1, np.int64)
     for batch in batches:
-        for _, texts in chunks(batch["text"]):
-            terms = Passages(texts, vocabulary).terms
-            counts[1:] += np.bincount(terms.ravel(), minlength=len(counts))[1:]
-            counts[NO_TERM] += len(terms)
+        counts += np.bincount(flat_values(batch["terms"]), minlength=len(counts))
+        counts[NO_TERM] += len(batch)
     yield pa.record_batch({"term": np.flatnonzero(counts), "passages": counts[counts > 0]})
 
 
@@ -96,17 +93,28 @@ def gram_product(
     batches: Iterator[pa.RecordBatch], idf: np.ndarray, basis: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """A task's share of AᵀA times `basis`. A has a unit TF-IDF row per `terms`, at its `weight`."""
-    share = np.zeros((basis.shape[1], len(basis)))
+    share, weighted = np.zeros_like(basis), (basis * idf[:, None]).astype(np.float32)
     for batch in batches:
-        for first in range(0, len(batch), PASSAGES_PER_STEP):
-            rows = batch[first : first + PASSAGES_PER_STEP]
-            terms, sizes = flat_values(rows["terms"]), lengths(rows["terms"])
-            values, offsets = idf[terms], offsets_of(sizes)
-            scales = rows["weight"].to_numpy() / np.maximum(run_sums(values**2, offsets), 1e-30)
-            images = run_sums(basis[terms] * values[:, None], offsets) * scales[:, None]
-            for total, image in zip(share, images.T):
-                total += np.bincount(terms, np.repeat(image, sizes) * values, len(basis))
-    yield pa.record_batch({"share": [share.T.tobytes()]})
+        terms, sizes = flat_values(batch["terms"]), lengths(batch["terms"])
+        squares = run_sums(idf[terms] ** 2, offsets_of(sizes))
+        images = _sums_of_rows(weighted, terms, sizes)
+        images *= np.float32(batch["weight"].to_numpy() / np.maximum(squares, 1e-30))[:, None]
+        by_term = np.argsort(terms.astype(np.min_scalar_type(len(idf))), kind="stable")
+        owners, counts = np.repeat(np.arange(len(sizes)), sizes)[by_term], np.bincount(terms)
+        share[np.flatnonzero(counts)] += _sums_of_rows(images, owners, counts[counts > 0])
+    present = np.flatnonzero(share.any(axis=1))
+    yield pa.record_batch({"term": present, "share": as_lists(share[present] * idf[present, None])})
+
+
+def _sums_of_rows(table: np.ndarray, picks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each run of `picks`, the sum of those rows. Runs of one length are summed together."""
+    sums, starts = np.zeros((len(sizes), table.shape[1]), table.dtype), offsets_of(sizes)
+    for size in np.unique(sizes[sizes > 0]):
+        alike, step = np.flatnonzero(sizes == size), max(1, ROWS_PER_SUM // size)
+        for first in range(0, len(alike), step):
+            own = alike[first : first + step]
+            sums[own] = table.take(picks[starts[own] + np.arange(size)[:, None]], axis=0).sum(0)
+    return sums
 
 
 def search(texts: list[str], index: LatentIndex, checks: Checks) -> list[list[tuple]]:

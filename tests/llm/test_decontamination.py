@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
 from reelrank.llm import decontamination
 from reelrank.llm.decontamination import Retrieval, flag_contamination, right_singular_vectors
-from reelrank.llm.kernels.retrieval import common_subsequence
+from reelrank.llm.kernels.retrieval import Passages, common_subsequence
 from tests.llm.corpus import cluttered, keeps_clutter, prose, table
 
 ITEMS = "item_id bigint, text string, answer string"
@@ -43,6 +44,24 @@ def test_the_randomised_svd_captures_what_the_exact_one_does(spark):
     assert np.linalg.norm(matrix @ vectors) > 0.98 * best
 
 
+def test_every_passage_shapes_the_latent_space(spark):
+    dice, words = random.Random(0), [f"word{n}" for n in range(12)]
+    items = [Row(item_id=n, text=" ".join(words[n : n + 6]), answer=None) for n in (0, 2, 6)]
+    texts = [" ".join(dice.sample(words, 3)) for _ in range(40_000)]
+    frame = table(spark, list(enumerate(texts)), "document bigint, text string")
+    vocabulary, excerpts = decontamination.excerpts_of(items)
+    index = decontamination.latent_index(frame, vocabulary, excerpts, Retrieval(rank=2))
+
+    def gram(passages):
+        matrix = np.eye(13)[Passages(passages, vocabulary).terms[:, -6:]].sum(axis=1) * index.idf
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        return matrix.T @ matrix / len(passages)
+
+    exact = np.linalg.eigh(gram(texts) + gram([item.text for item in items]))[1][:, -2:]
+    exact *= index.idf[:, None]
+    assert index.projection @ index.projection.T == pytest.approx(exact @ exact.T, abs=2e-5)
+
+
 def test_recall_of_paraphrases_against_brute_force(spark):
     dice = random.Random(0)
     items = [prose(f"item {n}", dice.randint(12, 60)).replace(".", "").split() for n in range(400)]
