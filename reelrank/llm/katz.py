@@ -12,24 +12,27 @@ heavy task. The answers return to the block, which runs the recursion for each t
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelrank.llm.kernels import katz as kernel
 from reelrank.llm.kernels.parcels import answer
-from reelrank.runtime import ScratchScope, checkpoint, measured_checkpoint, parts
+from reelrank.runtime import ScratchScope, checkpoint, measured_checkpoint, parts, task_count
 
 _PARCELS = "order int, shard int, block bigint, data binary"
-_ENCODED = "block bigint, doc_ids array<bigint>, lengths binary, tokens binary"
+_ENCODED = "block bigint, doc_ids array<bigint>, lengths binary, tokens binary, numbers binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _SHARD = ["order", "shard"]
 # The largest shuffles are made in this many parts, each of which frees the disks for the next.
 TURNS = 2
+# A task takes about this many blocks or shards, one after another, to outweigh its own start.
+BLOCKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -71,20 +74,25 @@ class KatzModel:
         order, shards = len(self.settings.min_counts), self.shards
         with ScratchScope() as scope:
             with ScratchScope() as encoding:
-                blocks, _ = _blocks(documents, self.settings)
-                encoded = encoding.keep(_encode(blocks, self.tables, shards))
+                blocks, tokens = _blocks(documents, self.settings)
+                size = max(shards, parts(tokens, self.settings.block_tokens))
+                post = _Post(documents.sparkSession, size)
+                encoded = encoding.outside(_encode, post, blocks, self.tables, shards)
             # The highest order alone is half of all requests, so it gets the disks to itself.
             turns = filter(None, [range(order, order + 1), range(1, order)])
-            answers = reduce(DataFrame.union, [self._answers(encoded, orders) for orders in turns])
+            answers = reduce(DataFrame.union, [self._answers(post, encoded, own) for own in turns])
             evaluate = partial(kernel.evaluate, shards=shards, discounts=self.discounts)
-            return scope.outside(_meet_in_turns, encoded, answers, ["block"], evaluate, _SCORES)
+            return scope.outside(post.meet_in_turns, encoded, answers, evaluate, _SCORES)
 
-    def _answers(self, encoded: DataFrame, orders: range) -> DataFrame:
-        asked = _send(encoded, kernel.send_ngrams, orders=orders, shards=self.shards, counted=False)
-        tables = self.tables.filter(F.col("order").isin(*orders))
-        if len(self.settings.min_counts) in orders:
-            return _meet_in_turns(tables, asked, _SHARD, answer, _PARCELS)
-        return checkpoint(_look_up(asked, tables))
+    def _answers(self, post: "_Post", encoded: DataFrame, orders: range) -> DataFrame:
+        """Each turn packs and looks up only the n-grams of its own shards."""
+        ask = partial(kernel.send_ngrams, orders=orders, shards=self.shards, counted=False)
+        tables, answers = self.tables.filter(F.col("order").isin(*orders)), []
+        for first, stop in pairwise(sorted({self.shards * n // TURNS for n in range(TURNS + 1)})):
+            asked = post.send(encoded, ask, only=range(first, stop))
+            own = tables.filter(F.col("shard").between(first, stop - 1))
+            answers.append(checkpoint(post.look_up(asked, own)))
+        return reduce(DataFrame.union, answers)
 
 
 def fit(documents: DataFrame, settings: Katz = Katz()) -> KatzModel:
@@ -95,23 +103,26 @@ def fit(documents: DataFrame, settings: Katz = Katz()) -> KatzModel:
             with ScratchScope() as encoding:
                 blocks, tokens = _blocks(documents, settings)
                 shards = parts(tokens, settings.block_tokens)
-                words = _send(blocks, kernel.send_words, shards=shards, counted=True)
+                post = _Post(documents.sparkSession, shards)
+                words = post.send(blocks, kernel.send_words, shards=shards, counted=True)
                 number = partial(kernel.number_words, shards=shards)
-                vocabulary = scope.keep(_gather(words, number, _PARCELS))
-                encoded = encoding.keep(_encode(blocks, vocabulary, shards))
+                vocabulary = scope.keep(post.gather(words, number, _PARCELS))
+                encoded = encoding.outside(_encode, post, blocks, vocabulary, shards)
             # The highest order gets no backoff weights, so its counts are stored only once.
-            highest = scope.keep(_count(encoded, range(order, order + 1), shards, settings))
-            lower = counting.keep(_count(encoded, range(1, order), shards, settings))
+            highest = scope.keep(_count(post, encoded, range(order, order + 1), shards, settings))
+            lower = counting.keep(_count(post, encoded, range(1, order), shards, settings))
         discounts = _discounts(highest.union(lower), order)
         highest, lower = (counts.drop("total", "seen") for counts in (highest, lower))
-        contexts = scope.outside(_with_backoffs, lower, highest, shards, discounts)
+        contexts = scope.outside(_with_backoffs, post, lower, highest, shards, discounts)
         return KatzModel(settings, vocabulary.union(contexts).union(highest), shards, discounts)
 
 
-def _count(encoded: DataFrame, orders: range, shards: int, settings: Katz) -> DataFrame:
-    ngrams = _send(encoded, kernel.send_ngrams, orders=orders, shards=shards, counted=True)
+def _count(
+    post: "_Post", encoded: DataFrame, orders: range, shards: int, settings: Katz
+) -> DataFrame:
+    ngrams = post.send(encoded, kernel.send_ngrams, orders=orders, shards=shards, counted=True)
     add = partial(kernel.add_counts, shards=shards, min_counts=settings.min_counts)
-    return _gather(ngrams, add, f"{_PARCELS}, total bigint, seen array<bigint>")
+    return post.gather(ngrams, add, f"{_PARCELS}, total bigint, seen array<bigint>")
 
 
 def _blocks(documents: DataFrame, settings: Katz) -> tuple[DataFrame, int]:
@@ -126,10 +137,13 @@ def _blocks(documents: DataFrame, settings: Katz) -> tuple[DataFrame, int]:
     return stored, measured["tokens"] or 0
 
 
-def _encode(blocks: DataFrame, tables: DataFrame, shards: int) -> DataFrame:
-    asked = _send(blocks.select("block", "words"), kernel.send_words, shards=shards, counted=False)
-    numbers = _look_up(asked, tables.filter("order = 0"))
-    return _meet(blocks, numbers, ["block"], partial(kernel.encode, shards=shards), _ENCODED)
+def _encode(post: "_Post", blocks: DataFrame, tables: DataFrame, shards: int) -> DataFrame:
+    """The blocks, stored with the numbers of the vocabulary for their words."""
+    words, encode = blocks.select("block", "words"), partial(kernel.encode, shards=shards)
+    with ScratchScope() as scope:
+        asked = post.send(words, kernel.send_words, shards=shards, counted=False)
+        numbers = checkpoint(post.look_up(asked, tables.filter("order = 0")))
+        return scope.outside(post.meet_in_turns, blocks, numbers, encode, _ENCODED)
 
 
 def _discounts(counts: DataFrame, order: int) -> kernel.Discounts:
@@ -144,56 +158,60 @@ def _discounts(counts: DataFrame, order: int) -> kernel.Discounts:
 
 
 def _with_backoffs(
-    contexts: DataFrame, highest: DataFrame, shards: int, discounts: kernel.Discounts
+    post: "_Post", contexts: DataFrame, highest: DataFrame, shards: int, discounts: kernel.Discounts
 ) -> DataFrame:
     """Each n-gram fetches the count of its suffix and reports both counts to its context."""
     ngrams = contexts.filter("order > 1").union(highest)
     with ScratchScope() as scope:
-        asked = _send(ngrams, kernel.send_suffixes, shards=shards)
-        suffixes = checkpoint(_look_up(asked, contexts))
+        asked = post.send(ngrams, kernel.send_suffixes, shards=shards)
+        suffixes = checkpoint(post.look_up(asked, contexts))
         report = partial(kernel.send_masses, shards=shards, discounts=discounts)
-        masses = _meet_in_turns(ngrams, suffixes, ["block"], report, _PARCELS)
+        masses = post.meet_in_turns(ngrams, suffixes, report, _PARCELS)
         masses = masses.withColumn("block", F.expr(f"order * {shards}L + shard"))
         weigh = partial(kernel.add_backoffs, shards=shards, tokens=discounts.tokens)
-        received = masses.union(suffixes)
-        return scope.outside(_meet_in_turns, contexts, received, ["block"], weigh, _PARCELS)
+        return scope.outside(post.meet_in_turns, contexts, masses.union(suffixes), weigh, _PARCELS)
 
 
-def _send(senders: DataFrame, send: Callable, **settings: object) -> DataFrame:
-    """The parcels that `send` makes of each row."""
+class _Post:
+    """The shuffles of parcels, in as many tasks as `size` blocks or shards call for."""
 
-    def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield from send(batch[row : row + 1].to_pylist()[0], **settings)
+    def __init__(self, spark: SparkSession, size: int):
+        self.tasks = min(size, task_count(spark, size, BLOCKS_PER_TASK))
+        self.turns = min(size, TURNS)
 
-    return senders.mapInArrow(parcels, _PARCELS)
+    def send(self, senders: DataFrame, send: Callable, **settings: object) -> DataFrame:
+        """The parcels that `send` makes of each row."""
 
+        def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield from send(batch[row : row + 1].to_pylist()[0], **settings)
 
-def _gather(parcels: DataFrame, merge: Callable, schema: str) -> DataFrame:
-    return parcels.groupBy(_SHARD).applyInArrow(lambda received: merge(received), schema)
+        return senders.coalesce(self.tasks).mapInArrow(parcels, _PARCELS)
 
+    def gather(self, parcels: DataFrame, merge: Callable, schema: str) -> DataFrame:
+        return self._grouped(parcels, _SHARD).applyInArrow(lambda received: merge(received), schema)
 
-def _look_up(requests: DataFrame, tables: DataFrame) -> DataFrame:
-    return _meet(tables, requests, _SHARD, answer, _PARCELS)
+    def look_up(self, requests: DataFrame, tables: DataFrame) -> DataFrame:
+        return self._meet(tables, requests, _SHARD, answer, _PARCELS)
 
+    def meet_in_turns(
+        self, owners: DataFrame, parcels: DataFrame, handle: Callable, schema: str
+    ) -> DataFrame:
+        """The stored result of `_meet` by `block`, with only some in the shuffle at a time."""
+        turn, results = F.pmod(F.xxhash64("block"), F.lit(self.turns)), []
+        for number in range(self.turns):
+            sides = (side.filter(turn == number) for side in (owners, parcels))
+            results.append(checkpoint(self._meet(*sides, ["block"], handle, schema)))
+        return reduce(DataFrame.union, results)
 
-def _meet(
-    owners: DataFrame, parcels: DataFrame, key: list[str], handle: Callable, schema: str
-) -> DataFrame:
-    """Apply `handle` to each block or shard and the parcels for it. Others are left unanswered."""
-    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
-    both = owners.groupBy(key).cogroup(parcels.groupBy(key))
-    return both.applyInArrow(lambda own, sent: handle(own, sent) if len(own) else nothing, schema)
+    def _meet(
+        self, owners: DataFrame, parcels: DataFrame, key: list[str], handle: Callable, schema: str
+    ) -> DataFrame:
+        """Apply `handle` to each block or shard and its parcels. Others are left unanswered."""
+        empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+        both = self._grouped(owners, key).cogroup(self._grouped(parcels, key))
+        return both.applyInArrow(lambda own, sent: handle(own, sent) if len(own) else empty, schema)
 
-
-def _meet_in_turns(
-    owners: DataFrame, parcels: DataFrame, key: list[str], handle: Callable, schema: str
-) -> DataFrame:
-    """The stored result of `_meet`, with only some blocks or shards in the shuffle at a time."""
-    turn = F.pmod(F.xxhash64(*key), F.lit(TURNS))
-    results = [
-        checkpoint(_meet(owners.filter(turn == n), parcels.filter(turn == n), key, handle, schema))
-        for n in range(TURNS)
-    ]
-    return reduce(DataFrame.union, results)
+    def _grouped(self, rows: DataFrame, key: list[str]) -> GroupedData:
+        return rows.repartition(self.tasks, *key).groupBy(key)

@@ -19,9 +19,11 @@ from reelrank.llm.kernels.parcels import (
     distinct,
     pack,
     parcels,
+    positions,
     ranks,
     receive,
     send,
+    tally,
     unpack,
 )
 from reelrank.llm.kernels.text import Words, chunks, non_blank, run_sums
@@ -37,6 +39,8 @@ RESERVE = 0.05
 COUNT_UNIT = 2**16
 # The unigram baseline adds this to every count.
 BASE_SMOOTHING = 0.1
+# Texts are cut into words about this much at a time, which stays in the processor's cache.
+BYTES_PER_STEP = 2**16
 
 
 class Discounts(NamedTuple):
@@ -75,7 +79,7 @@ def cut_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
     """Gather `doc_id, text` rows into blocks of whole texts with about `size` tokens."""
     held, count = [], 0
     for batch in batches:
-        for rows, texts in chunks(batch["text"]):
+        for rows, texts in chunks(batch["text"], BYTES_PER_STEP):
             words = Words(texts, non_blank)
             marks = np.repeat(words.offsets, 2)[1:-1]
             hashes = np.insert(words.hashes, marks, np.tile([START, END], len(texts)))
@@ -90,7 +94,7 @@ def cut_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 
 def _block(ids: tuple, lengths: tuple, hashes: tuple) -> pa.RecordBatch:
     """A block lists its distinct `words` once; its `tokens` are positions in that list."""
-    tokens, words = pd.factorize(np.concatenate(hashes), sort=True)
+    tokens, words = pd.factorize(np.concatenate(hashes))
     return pa.record_batch(
         {
             "doc_ids": pa.array([[each for part in ids for each in part]], pa.list_(pa.int64())),
@@ -109,49 +113,53 @@ def send_words(block: dict, shards: int, counted: bool) -> Iterator[pa.RecordBat
 def number_words(received: pa.Table, shards: int) -> pa.Table:
     """One shard of the vocabulary. Frequent words get small numbers, which compress better."""
     shard = received["shard"][0].as_py()
-    words, counts = add_up(np.hstack(contents(received)), 0)
+    words, counts = add_up(contents(received), 0)
     places = np.argsort(np.argsort(-counts, kind="stable"))
     numbers = np.where(words == START, START, 2 + places * shards + shard)
     return _table(0, shard, shards, np.vstack([words, numbers]))
 
 
 def encode(block: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
-    """Turn a block's tokens into the numbers of the vocabulary."""
+    """List a block's distinct `numbers` in the vocabulary, and turn its tokens into their ranks."""
     words = unpack(block["words"][0].as_py())[:1]
     numbers = np.where(words[0] == START, START, receive(words, 0, answers, shards)[0])
-    tokens = pack(numbers[unpack(block["tokens"][0].as_py())])
-    return block.select(["block", "doc_ids", "lengths"]).append_column("tokens", [[tokens]])
+    numbers, places = ranks(numbers)
+    tokens = pack(places.astype(np.int32).take(unpack(block["tokens"][0].as_py())))
+    encoded = block.select(["block", "doc_ids", "lengths"]).append_column("tokens", [[tokens]])
+    return encoded.append_column("numbers", [[pack(numbers[None])]])
 
 
-def _ngrams(block: dict, orders: range) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per order: the distinct n-grams, the tokens at which any ends, and which one ends there."""
-    (tokens,) = unpack(block["tokens"])
-    words, examples = ranks(tokens)
-    ends, which, kinds = np.arange(len(tokens)), words, np.int64(len(examples))
-    goes_on = np.append(tokens[1:] != START, False)
-    for order in range(1, orders.stop):
-        if order > 1:
-            extended = goes_on[ends]
-            ends = ends[extended] + 1
-            which, examples = ranks(which[extended] * kinds + words[ends])
-        if order in orders:
-            yield tokens[ends[examples] + np.arange(1 - order, 1)[:, None]], ends, which
+def _tokens(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct numbers, rising, which of them each token has, and whether its text goes on."""
+    (numbers,), (words,) = unpack(block["numbers"]), unpack(block["tokens"]).astype(np.int32)
+    return numbers, words, np.append(words[1:] != int(np.searchsorted(numbers, START)), False)
 
 
-def send_ngrams(block: dict, orders: range, shards: int, counted: bool) -> Iterator[pa.RecordBatch]:
+def send_ngrams(
+    block: dict, orders: range, shards: int, counted: bool, only: range | None = None
+) -> Iterator[pa.RecordBatch]:
     """Each distinct n-gram goes out once per block, however frequent it is."""
-    for keys, _, which in _ngrams(block, orders):
-        entries = np.vstack([keys, np.bincount(which)]) if counted else keys
-        yield send(entries, len(keys), block["block"], shards)
+    numbers, words, goes_on = _tokens(block)
+    begins = np.ones(len(words), bool)
+    for order in range(1, orders.stop):
+        if order in orders:
+            keys, counts = tally([words[n : n + len(begins)][begins] for n in range(order)])
+            entries = np.empty((order + counted, len(counts)), np.int64)
+            numbers.take(keys, out=entries[:order], mode="clip")
+            entries[order:] = counts
+            yield send(entries, order, block["block"], shards, only)
+        begins = (begins & goes_on[order - 1 :])[:-1]
 
 
 def add_counts(received: pa.Table, shards: int, min_counts: tuple[int, ...]) -> pa.Table:
     """One shard of counts, with their `total` and how many n-grams were `seen` 0, 1, ... times."""
     order, shard = received["order"][0].as_py(), received["shard"][0].as_py()
-    table = add_up(np.hstack(contents(received)), order)
+    table = add_up(contents(received), order)
     counts = table[order][table[order - 1] != START]
     seen = np.bincount(np.minimum(counts, TRUSTED_ABOVE + 2), minlength=TRUSTED_ABOVE + 3)
-    stored = _table(order, shard, shards, table[:, table[order] >= min_counts[order - 1]])
+    if min_counts[order - 1] > 1:
+        table = table.compress(table[order] >= min_counts[order - 1], axis=1)
+    stored = _table(order, shard, shards, table)
     return stored.append_column("total", [[counts.sum()]]).append_column("seen", [[seen]])
 
 
@@ -162,16 +170,16 @@ def _table(order: int, shard: int, shards: int, entries: np.ndarray) -> pa.Table
 def send_suffixes(stored: dict, shards: int) -> Iterator[pa.RecordBatch]:
     """Ask for the count of each n-gram without its first word."""
     order = stored["order"]
-    suffixes, _ = distinct(unpack(stored["data"])[1:order])
+    suffixes, _ = tally(unpack(stored["data"])[1:order])
     yield send(suffixes, order - 1, stored["block"], shards)
 
 
 def send_masses(stored: pa.Table, answers: pa.Table, shards: int, discounts: Discounts) -> pa.Table:
     """Send each context the discounted counts of its n-grams, and those of their suffixes."""
-    order, (table,) = stored["order"][0].as_py(), contents(stored)
+    order, table = stored["order"][0].as_py(), contents(stored)
     suffix_counts = _suffix_counts(table, order, answers, shards)
     masses = discounts.apply(order, table[order]), discounts.apply(order - 1, suffix_counts)
-    contexts = add_up(np.vstack([table[: order - 1], *masses]), order - 1)
+    contexts = add_up([*table[: order - 1], *masses], order - 1)
     return pa.table(send(contexts, order - 1, stored["block"][0].as_py(), shards))
 
 
@@ -180,10 +188,14 @@ def add_backoffs(stored: pa.Table, received: pa.Table, shards: int, tokens: int)
 
     `received` holds the masses sent to this shard, and the answers about its own suffixes.
     """
-    order, (table,) = stored["order"][0].as_py(), contents(stored)
-    masses = contents(received.filter(pc.equal(received["order"], order)))
-    nothing = np.pad(table[:order], ((0, 2), (0, 0)))
-    used, used_below = add_up(np.hstack([nothing, *masses]), order)[order:]
+    order, table = stored["order"][0].as_py(), contents(stored)
+    sent = received.filter(pc.equal(received["order"], order))
+    used, used_below = sums = np.zeros((2, table.shape[1]), np.int64)
+    if len(sent):
+        contexts, masses = np.split(contents(sent), [order])
+        owners = positions(contexts, table[:order])
+        for own, amounts in zip(sums, masses):
+            np.add.at(own, owners, amounts)
     below = _suffix_counts(table, order, received, shards) if order > 1 else tokens
     total, total_below = table[order] * COUNT_UNIT, below * COUNT_UNIT
     weights = np.log10((total - used) / total * (total_below / (total_below - used_below)))
@@ -201,24 +213,36 @@ def evaluate(block: pa.Table, answers: pa.Table, shards: int, discounts: Discoun
     (block,) = block.to_pylist()
     (lengths,) = unpack(block["lengths"])
     offsets = offsets_of(lengths)
-    counts, backoffs = np.full(offsets[-1], discounts.tokens), np.zeros(offsets[-1], np.float32)
-    scores = np.full(offsets[-1], np.log10(discounts.unknown))
-    for keys, ends, which in _ngrams(block, range(1, len(discounts.taken))):
-        found, weights = receive(keys, len(keys), answers, shards).take(which, axis=1)
-        seen = found > 0
-        # Katz's recursion from the bottom up: the previous token holds the context's figures.
-        scores[ends] += backoffs[ends - 1]
-        discounted = discounts.apply(len(keys), found[seen]) / COUNT_UNIT
-        scores[ends[seen]] = np.log10(discounted / counts[ends[seen] - 1])
-        counts[ends], backoffs[ends] = found, weights.astype(np.uint32).view(np.float32)
-        if len(keys) == 1:
-            word_counts = found
+    numbers, words, goes_on = _tokens(block)
+    keys, which, ends = numbers[None], words, np.ones(len(words), bool)
+    counts, weights = receive(keys, 1, answers, shards)
     smoothed_total = discounts.tokens + BASE_SMOOTHING * (discounts.words + 1)
-    base = np.log10((word_counts + BASE_SMOOTHING) / smoothed_total)
-    figures = {"n_known": (word_counts > 0).astype(np.int64), "base_score": base, "score": scores}
+    base = np.log10((counts + BASE_SMOOTHING) / smoothed_total)
+    own = _log_share(1, counts, discounts.tokens, discounts)
+    scores = np.where(counts > 0, own, np.log10(discounts.unknown)).take(words)
+    known = np.minimum(counts, 1)
+    figures = {"n_known": known.take(words), "base_score": base.take(words), "score": scores}
+    # Katz's recursion from the bottom up. `which` is the n-gram at each token where one `ends`.
+    for order in range(2, len(discounts.taken)):
+        which, ends = which[goes_on[ends]], np.roll(ends & goes_on, 1)
+        (contexts, last), which = distinct([which, words[ends]])
+        keys = np.vstack([keys.take(contexts, axis=1), numbers.take(last)])
+        totals, backoffs = counts.take(contexts), weights.astype(np.uint32).take(contexts)
+        counts, weights = receive(keys, order, answers, shards)
+        own = _log_share(order, counts, totals, discounts)
+        steps = np.where(counts > 0, own, backoffs.view(np.float32))
+        scores[ends] = scores[ends] * (counts == 0).take(which) + steps.take(which)
     for values in figures.values():
         values[offsets[:-1]] = 0
     return pa.table(
         {"doc_id": pa.array(block["doc_ids"], pa.int64()), "n_tokens": lengths - 1}
         | {name: run_sums(values, offsets) for name, values in figures.items()}
     )
+
+
+def _log_share(
+    order: int, counts: np.ndarray, totals: np.ndarray | int, discounts: Discounts
+) -> np.ndarray:
+    """The log10 of discounted counts over their contexts' `totals`; meaningless for the unseen."""
+    discounted = discounts.apply(order, np.maximum(counts, 1)) / COUNT_UNIT
+    return np.log10(discounted / np.maximum(totals, 1))

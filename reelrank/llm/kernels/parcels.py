@@ -5,81 +5,162 @@ entry, whose first `key_rows(order)` rows are the key. Entries in rows of their
 several times the space of the text that they were counted in.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
 from reelrank.kernels.arrays import offsets_of
-from reelrank.llm.kernels.text import scramble
+
+# Keys are hashed this many at a time, which stay in the processor's cache.
+KEYS_PER_STEP = 2**14
+
+_MULTIPLIER = 0x9E3779B97F4A7C15
+
+# Per further row of a key: the codes that were replaced by their ranks to make room, and its bits.
+_Steps = list[tuple[np.ndarray | None, int]]
 
 
 def key_rows(order: int) -> int:
     return max(order, 1)
 
 
-def pack(matrix: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
-    """Compress each byte of each row on its own, and a sorted row by its differences."""
-    stream = (compressor or zstandard.ZstdCompressor(level=1)).compressobj()
-    header, body = [len(matrix)], []
-    for row in matrix:
-        is_sorted = bool((row[1:] >= row[:-1]).all())
-        values = row.copy().view(np.uint64)
-        if is_sorted:
-            values[1:] -= row[:-1].view(np.uint64)
-        width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-        header.append(2 * width + is_sorted)
-        for plane in values.view(np.uint8).reshape(-1, 8).T[:width]:
-            body += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([bytes(header), *body, stream.flush()])
+def pack(matrix: np.ndarray) -> bytes:
+    return pack_runs(matrix, [matrix.shape[1]])[0]
 
 
 def unpack(data: bytes) -> np.ndarray:
-    layout = [divmod(code, 2) for code in data[1 : 1 + data[0]]]
-    raw = zstandard.ZstdDecompressor().decompressobj().decompress(data[1 + data[0] :])
-    total = sum(width for width, _ in layout)
-    planes = iter(np.frombuffer(raw, np.uint8).reshape(total, len(raw) // total))
-    matrix = np.zeros((len(layout), len(raw) // total), np.int64)
-    for row, (width, is_sorted) in zip(matrix, layout):
-        for byte in range(width):
-            row.view(np.uint8)[byte::8] = next(planes)
+    return unpack_runs([data])[0]
+
+
+def pack_runs(matrix: Sequence[np.ndarray], sizes: Sequence[int]) -> list[bytes]:
+    """Compress runs of columns: each byte of a row on its own, a sorted row by its differences."""
+    bounds = offsets_of(sizes)
+    starts = bounds[bounds < bounds[-1]]
+    header, planes = [len(matrix)], []
+    for row in map(np.ascontiguousarray, matrix):
+        falls = np.append(False, row[1:] < row[:-1])
+        falls[starts] = False
+        values, is_sorted = row, not falls.any()
         if is_sorted:
-            np.cumsum(row, out=row)
-    return matrix
+            values = np.empty_like(row)
+            np.subtract(row[1:], row[:-1], out=values[1:])
+            values[starts] = row[starts]
+        width = max(1, (_bits(values) + 7) // 8)
+        header.append(2 * width + is_sorted)
+        planes += [values.view(np.uint8)[byte :: row.itemsize].copy().data for byte in range(width)]
+    # Such bytes are skewed but seldom repeat in sequence, so the search for matches is minimal.
+    effort = zstandard.ZstdCompressionParameters(compression_level=1, hash_log=6, min_match=7)
+    compressor, packed = zstandard.ZstdCompressor(compression_params=effort), []
+    for start, stop in pairwise(bounds.tolist()):
+        stream, body = compressor.compressobj((stop - start) * len(planes)), [bytes(header)]
+        for plane in planes:
+            body.append(stream.compress(plane[start:stop]))
+            body.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        packed.append(b"".join([*body, stream.flush()]))
+    return packed
+
+
+def unpack_runs(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Packed matrices of equally many rows, side by side, and how many columns each has."""
+    rows, decompressor = packed[0][0], zstandard.ZstdDecompressor()
+    widths, is_sorted = np.divmod([list(data[1 : 1 + rows]) for data in packed], 2)
+    bodies = [memoryview(data)[1 + rows :] for data in packed]
+    sizes = np.array([zstandard.frame_content_size(body) for body in bodies]) // widths.sum(axis=1)
+    matrix = np.zeros((rows, sizes.sum()), np.int64)
+    runs = (matrix[:, start:stop] for start, stop in pairwise(offsets_of(sizes).tolist()))
+    for run, body, *layout in zip(runs, bodies, widths.tolist(), is_sorted.tolist()):
+        raw = np.frombuffer(decompressor.decompress(body), np.uint8)
+        planes = iter(raw.reshape(sum(layout[0]), run.shape[1]))
+        for row, width, by_differences in zip(run, *layout):
+            cells = row.view(np.uint8)
+            for byte in range(width):
+                cells[byte::8] = next(planes)
+            if by_differences:
+                row.cumsum(out=row)
+    return matrix, sizes
 
 
 def ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The dense rank of each value, and the position of one example of each rank."""
+    """The distinct values in rising order, and which of them each value is."""
     spare = len(values).bit_length()
-    if values.view(np.uint64).max(initial=0) >> (63 - spare):
+    if (values[1:] >= values[:-1]).all():
+        order, ordered = slice(None), values
+    elif _bits(values) + spare > 64:
         order = np.argsort(values)
-        ordered = values[order]
+        ordered = values.take(order)
     else:
         # Sorting values that carry their positions is several times faster than `argsort`.
-        tagged = np.sort(values << spare | np.arange(len(values)))
-        order, ordered = tagged & (2**spare - 1), tagged >> spare
-    is_new = np.ones(len(values), bool)
-    is_new[1:] = ordered[1:] != ordered[:-1]
+        ordered, order = values << spare, np.arange(len(values))
+        ordered |= order
+        tagged = ordered.view(np.uint64)
+        tagged.sort()
+        np.bitwise_and(ordered, 2**spare - 1, out=order)
+        tagged >>= spare
+    is_new = _is_new(ordered)
     dense = np.empty(len(values), np.int32)
-    dense[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    return dense, order[is_new]
+    dense[order] = np.cumsum(is_new, dtype=np.int32)
+    return ordered.compress(is_new), np.subtract(dense, 1, dtype=np.int64)
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns of `keys` in sorted order, and which of them each column is."""
-    dense, examples = ranks(keys[0])
+    codes, steps = _coded(keys, 64 - len(keys[0]).bit_length())
+    codes, which = ranks(codes)
+    return _decoded(codes, steps), which
+
+
+def tally(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of `keys` in sorted order, and how often each occurs."""
+    codes, steps = _coded(keys, 63)
+    codes.sort()
+    firsts = np.flatnonzero(_is_new(codes))
+    return _decoded(codes.take(firsts), steps), np.diff(firsts, append=len(codes))
+
+
+def _coded(keys: Sequence[np.ndarray], room: int) -> tuple[np.ndarray, _Steps]:
+    """A number per column that sorts as the column does, within `room` bits where possible."""
+    codes, steps = keys[0].astype(np.int64), []
     for row in keys[1:]:
-        dense, examples = ranks(dense * (row.max(initial=0) + 1) + row)
-    return keys.take(examples, axis=1), dense
+        replaced, bits = None, _bits(row)
+        if _bits(codes) + bits > room:
+            replaced, codes = ranks(codes)
+        codes <<= bits
+        codes |= row
+        steps.append((replaced, bits))
+    return codes, steps
 
 
-def add_up(entries: np.ndarray, order: int) -> np.ndarray:
+def _decoded(codes: np.ndarray, steps: _Steps) -> np.ndarray:
+    keys = np.empty((len(steps) + 1, len(codes)), np.int64)
+    for row, (replaced, bits) in zip(keys[::-1], reversed(steps)):
+        np.bitwise_and(codes, 2**bits - 1, out=row)
+        codes = codes >> bits if replaced is None else replaced.take(codes >> bits)
+    keys[0] = codes
+    return keys
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.view(f"u{values.itemsize}").max(initial=0)).bit_length()
+
+
+def _is_new(ordered: np.ndarray) -> np.ndarray:
+    is_new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    return is_new
+
+
+def add_up(entries: Sequence[np.ndarray], order: int) -> np.ndarray:
     """One entry per key, with the sums of the values."""
     keys, which = distinct(entries[: key_rows(order)])
-    sums = np.zeros((len(entries) - len(keys), keys.shape[1]), np.int64)
-    for total, values in zip(sums, entries[len(keys) :]):
+    totals = np.zeros((len(entries), keys.shape[1]), np.int64)
+    totals[: len(keys)] = keys
+    for total, values in zip(totals[len(keys) :], entries[len(keys) :]):
         np.add.at(total, which, values)
-    return np.vstack([keys, sums])
+    return totals
 
 
 def parcels(order: int, shards: int | np.ndarray, block: int, data: list[bytes]) -> pa.RecordBatch:
@@ -94,52 +175,80 @@ def parcels(order: int, shards: int | np.ndarray, block: int, data: list[bytes])
     )
 
 
-def contents(received: pa.Table) -> list[np.ndarray]:
-    return [unpack(data.as_py()) for data in received["data"]]
+def contents(received: pa.Table) -> np.ndarray:
+    """The entries of one or more parcels, side by side."""
+    return unpack_runs(received["data"].to_pylist())[0]
 
 
-def send(entries: np.ndarray, order: int, block: int, shards: int) -> pa.RecordBatch:
-    """A parcel from `block` to each shard that any of the entries belong to."""
-    by_shard, homes = _route(entries[: key_rows(order)], shards)
-    bounds = np.flatnonzero(np.diff(homes[by_shard], prepend=-1, append=-1))
-    entries, compressor = entries.take(by_shard, axis=1), zstandard.ZstdCompressor(level=1)
-    data = [pack(entries[:, start:stop], compressor) for start, stop in zip(bounds, bounds[1:])]
-    return parcels(order, homes[by_shard[bounds[:-1]]], block, data)
+def send(
+    entries: np.ndarray, order: int, block: int, shards: int, only: range | None = None
+) -> pa.RecordBatch:
+    """A parcel from `block` to each shard that any of the entries belong to, or `only` to some."""
+    only = range(shards) if only is None else only
+    by_shard, sizes = _route(entries[: key_rows(order)], shards)
+    start, stop = offsets_of(sizes)[[only.start, only.stop]]
+    homes = only.start + np.flatnonzero(sizes[only.start : only.stop])
+    narrow = (row.astype(np.min_scalar_type(2 ** _bits(row) - 1)) for row in entries)
+    data = pack_runs([row.take(by_shard[start:stop]) for row in narrow], sizes[homes])
+    return parcels(order, homes, block, data)
 
 
 def answer(stored: pa.Table, requests: pa.Table) -> pa.Table:
     """Reply to each parcel of keys with the values that one shard holds; zeros for a stranger."""
     if not len(requests):
         return requests
-    order, asked, (table,) = requests["order"][0].as_py(), contents(requests), contents(stored)
-    keys, values = np.split(table, [key_rows(order)])
-    found = pc.index_in(_hashes(np.hstack(asked)), pa.array(_hashes(keys))).fill_null(-1)
-    values = np.pad(values, ((0, 0), (0, 1))).take(found.to_numpy(), axis=1)
-    replies = np.split(values, offsets_of([keys.shape[1] for keys in asked])[1:-1], axis=1)
-    compressor = zstandard.ZstdCompressor(level=1)
-    data = [pack(reply, compressor) for reply in replies]
-    return requests.set_column(3, "data", pa.array(data, pa.binary()))
+    asked, sizes = unpack_runs(requests["data"].to_pylist())
+    keys, values = np.split(contents(stored), [len(asked)])
+    replies = np.pad(values, ((0, 0), (0, 1))).take(positions(asked, keys), axis=1)
+    return requests.set_column(3, "data", pa.array(pack_runs(replies, sizes), pa.binary()))
 
 
 def receive(keys: np.ndarray, order: int, answers: pa.Table, shards: int) -> np.ndarray:
     """The two value rows for the `keys` that were sent, from the shards' `answers`."""
-    by_shard, homes = _route(keys, shards)
-    own = answers.filter(pc.equal(answers["order"], order))
-    starts = np.searchsorted(homes[by_shard], own["shard"].to_numpy())
+    own = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
     values = np.zeros((2, keys.shape[1]), np.int64)
-    for start, reply in zip(starts, contents(own)):
-        values[: len(reply), by_shard[start : start + reply.shape[1]]] = reply
+    if len(own):
+        by_shard, sizes = _route(keys, shards)
+        answered = by_shard[np.repeat(np.isin(np.arange(shards), own["shard"].to_numpy()), sizes)]
+        for row, replies in zip(values, contents(own)):
+            row[answered] = replies
     return values
 
 
+def positions(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each column of `wanted` stands among the distinct columns of `keys`, or -1.
+
+    The low bits of a hash place most keys. Only those that lose their place need a full search.
+    """
+    if not keys.shape[1]:
+        return np.full(wanted.shape[1], -1)
+    asked, known = _hashes(wanted), _hashes(keys)
+    slots = np.zeros(2 << len(known).bit_length(), np.int32)
+    homes, numbers = known & len(slots) - 1, np.arange(len(known), dtype=np.int32)
+    slots[homes] = numbers
+    displaced = np.flatnonzero(slots.take(homes) != numbers)
+    found = slots.take(asked & len(slots) - 1).astype(np.int64)
+    missed = np.flatnonzero(known.take(found) != asked)
+    among = pc.index_in(asked.take(missed), pa.array(known.take(displaced))).fill_null(-1)
+    found[missed] = np.append(displaced, -1).take(among.to_numpy())
+    return found
+
+
 def _hashes(keys: np.ndarray) -> np.ndarray:
-    hashes = scramble(keys[0])
-    for row in keys[1:]:
-        hashes = scramble(hashes + row)
-    return hashes
+    hashes = np.zeros(keys.shape[1], np.uint64)
+    for start in range(0, len(hashes), KEYS_PER_STEP):
+        own = hashes[start : start + KEYS_PER_STEP]
+        for row in keys[:, start : start + KEYS_PER_STEP]:
+            own += row.view(np.uint64)
+            own *= _MULTIPLIER
+            own ^= own >> 32
+    return hashes.view(np.int64)
 
 
 def _route(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that groups the keys by shard and keeps them sorted in each, and their shards."""
-    homes = (_hashes(keys) & 0x7FFFFFFF) * shards >> 31
-    return np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable"), homes
+    """The order that groups the keys by shard and keeps them sorted in each, and their numbers."""
+    homes = np.empty(keys.shape[1], np.min_scalar_type(shards))
+    for start in range(0, len(homes), KEYS_PER_STEP):
+        step = slice(start, start + KEYS_PER_STEP)
+        homes[step] = (_hashes(keys[:, step]).view(np.uint64) >> 32) * shards >> 32
+    return np.argsort(homes, kind="stable"), np.bincount(homes, minlength=shards)

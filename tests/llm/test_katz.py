@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from reelrank.llm import katz
+from reelrank.llm.kernels import parcels
 from reelrank.llm.kernels.katz import COUNT_UNIT, RESERVE, good_turing
 from reelrank.llm.kernels.parcels import distinct, pack, unpack
 from tests.compare import rows
@@ -73,6 +74,26 @@ def test_parcels_come_back_unchanged(matrix):
     assert np.array_equal(keys[:, which], matrix % 5)
 
 
+@pytest.mark.parametrize("highest", [4, 2**20, 2**40])
+def test_keys_of_any_width_are_counted_and_found(highest):
+    keys = np.random.default_rng(0).integers(0, highest, (3, 20_000))
+    wanted, counts = np.unique(keys, axis=1, return_counts=True)
+    assert all(map(np.array_equal, parcels.tally(keys), (wanted, counts)))
+    found, which = distinct(keys)
+    assert np.array_equal(found, wanted) and np.array_equal(found[:, which], keys)
+    among_half = parcels.positions(keys, wanted[:, ::2])
+    assert np.array_equal(among_half, np.where(which % 2, -1, which // 2))
+    assert set(parcels.positions(keys, wanted[:, :0])) == {-1}
+
+
+def test_a_turn_packs_only_the_parcels_of_its_own_shards():
+    keys, _ = distinct(np.random.default_rng(0).integers(0, 1000, (2, 500)))
+    turns = [parcels.send(keys, 2, 0, 7, only) for only in (range(3), range(3, 7))]
+    assert [turn["shard"].to_pylist() for turn in turns] == [[0, 1, 2], [3, 4, 5, 6]]
+    sent = np.hstack([parcels.contents(turn) for turn in turns])
+    assert sorted(sent.T.tolist()) == keys.T.tolist()
+
+
 def test_discounts_follow_good_turing():
     seen = [0, 1000, 300, 150, 90, 60, 45]
     taken = np.array(good_turing(seen)) / COUNT_UNIT
