@@ -7,7 +7,7 @@
 4. A candidate is confirmed by its longest common subsequence with the item, and by the answer.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,7 +22,15 @@ from reelrank.llm.columns import document_key, map_texts, unwrap, wrap
 from reelrank.llm.kernels import retrieval as kernel
 from reelrank.llm.kernels.text import Words, letters_and_digits
 from reelrank.operators.joins import Lookup
-from reelrank.runtime import ScratchScope, ScratchTable, empty_frame, parts, share, task_count
+from reelrank.runtime import (
+    ScratchScope,
+    checkpoint,
+    empty_frame,
+    parts,
+    releasing_scratch,
+    share,
+    task_count,
+)
 
 # A larger benchmark is searched a part at a time, each with a latent space of its own.
 BENCHMARK_PART_CHARACTERS = 1_000_000
@@ -117,6 +125,7 @@ def _pieces(terms: list[int]) -> Iterator[tuple[list[int], list[int]]]:
         yield terms[first : first + size], terms[max(0, first - slack) : first + size + slack]
 
 
+@releasing_scratch
 def latent_index(
     texts: DataFrame, vocabulary: pd.Index, excerpts: list[kernel.Excerpt], settings: Retrieval
 ) -> kernel.LatentIndex:
@@ -124,10 +133,10 @@ def latent_index(
     spark = texts.sparkSession
     terms = share(spark, vocabulary)
     listed = texts.select("text").mapInArrow(
-        lambda batches: kernel.list_terms(batches, terms.value), "terms array<int>"
+        lambda batches: kernel.list_terms(batches, terms.value), "terms binary, sizes binary"
     )
-    stored = ScratchTable(listed)
-    counts = stored.frame.mapInArrow(
+    stored = checkpoint(listed).withColumn("weight", F.lit(1.0))
+    counts = stored.mapInArrow(
         partial(kernel.count_passages, terms=len(vocabulary)), "term long, passages long"
     )
     counts = counts.groupBy("term").agg(F.sum("passages").alias("passages")).toArrow()
@@ -140,11 +149,10 @@ def latent_index(
     own = spark.createDataFrame(pa.table({"terms": distinct, "weight": np.ones(len(distinct))}))
     # The corpus as a whole weighs no more than the benchmark, or its topics would fill the space.
     weight = min(1.0, len(excerpts) / passages)
-    corpus = stored.frame.coalesce(task_count(spark, passages, ROWS_PER_TASK))
-    rows = corpus.withColumn("weight", F.lit(weight)).union(own.coalesce(1))
+    corpus = stored.coalesce(task_count(spark, passages, ROWS_PER_TASK))
+    corpus = corpus.withColumn("weight", F.lit(weight))
 
-    projection = right_singular_vectors(rows, idf, settings) * idf[:, None]
-    stored.drop()
+    projection = right_singular_vectors(own.coalesce(1), idf, settings, corpus) * idf[:, None]
     latent = np.array([projection[numbers].sum(axis=0) for numbers in distinct])
     lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-12)
     captured = lengths / [np.linalg.norm(idf[numbers]) for numbers in distinct]
@@ -154,14 +162,25 @@ def latent_index(
     return kernel.LatentIndex(vocabulary, idf, excerpts, *(a.astype(np.float32) for a in arrays))
 
 
-def right_singular_vectors(rows: DataFrame, idf: np.ndarray, settings: Retrieval) -> np.ndarray:
-    """The leading ones of the matrix of `terms, weight` rows, by randomised subspace iteration."""
+def right_singular_vectors(
+    rows: DataFrame, idf: np.ndarray, settings: Retrieval, blocks: DataFrame | None = None
+) -> np.ndarray:
+    """The leading ones of the matrix of `terms, weight` rows, by randomised subspace iteration.
+
+    `blocks` holds further rows of the matrix as `list_terms` gives them, with a `weight`.
+    """
 
     def times_gram(basis: np.ndarray) -> np.ndarray:
         given = share(rows.sparkSession, (idf, basis))
-        shares = rows.mapInArrow(
-            lambda own: kernel.gram_product(own, *given.value), "term long, share array<double>"
-        )
+
+        def shares_of(part: DataFrame, read: Callable) -> DataFrame:
+            schema = "term long, share array<double>"
+            return part.mapInArrow(lambda own: kernel.gram_product(read(own), *given.value), schema)
+
+        shares = shares_of(rows, kernel.row_blocks)
+        if blocks is not None:
+            read = partial(kernel.listed_blocks, terms=len(idf) - 1)
+            shares = shares_of(blocks, read).union(shares)
         sums = ", ".join(f"sum(share[{column}])" for column in range(basis.shape[1]))
         totals = shares.groupBy("term").agg(F.expr(f"array({sums}) AS total")).toArrow()
         product = np.zeros_like(basis)

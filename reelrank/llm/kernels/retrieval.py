@@ -16,6 +16,8 @@ STRIDE = PASSAGE_WORDS // 2
 STRETCH = 1.5
 PASSAGES_PER_STEP = 512
 ROWS_PER_SUM = 1024
+# A term in more than this share of a block's passages is cheaper to multiply as a dense column.
+DENSE_SHARE = 0.05
 # Terms are numbered from 1. This stands for any word that is not in the benchmark, and for none.
 NO_TERM = 0
 
@@ -54,6 +56,14 @@ class LatentIndex(NamedTuple):
     thresholds: np.ndarray
 
 
+class Block(NamedTuple):
+    """Rows of the passage matrix: their `terms` end to end, how many each has, and its weight."""
+
+    terms: np.ndarray
+    sizes: np.ndarray
+    weights: np.ndarray | float
+
+
 class Passages:
     """The half-overlapping passages of several texts, each as a row of its distinct `terms`."""
 
@@ -71,41 +81,71 @@ class Passages:
         self.terms[:, 1:][self.terms[:, 1:] == self.terms[:, :-1]] = NO_TERM
 
 
-def count_passages(batches: Iterator[pa.RecordBatch], terms: int) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's passages each `term` occurs; for `NO_TERM`, how many there are."""
-    counts = np.zeros(terms + 1, np.int64)
-    for batch in batches:
-        counts += np.bincount(flat_values(batch["terms"]), minlength=len(counts))
-        counts[NO_TERM] += len(batch)
-    yield pa.record_batch({"term": np.flatnonzero(counts), "passages": counts[counts > 0]})
-
-
 def list_terms(batches: Iterator[pa.RecordBatch], vocabulary: pd.Index) -> Iterator[pa.RecordBatch]:
-    """The distinct `terms` of each passage."""
+    """A row per chunk of texts: the distinct `terms` of its passages, and their `sizes`."""
+    kind = np.min_scalar_type(len(vocabulary))
     for batch in batches:
         for _, texts in chunks(batch["text"]):
             terms = Passages(texts, vocabulary).terms
-            offsets = offsets_of(np.count_nonzero(terms, axis=1)).astype(np.int32)
-            yield pa.record_batch({"terms": pa.ListArray.from_arrays(offsets, terms[terms > 0])})
+            listed, sizes = terms[terms > 0].astype(kind), np.uint8(np.count_nonzero(terms, axis=1))
+            yield pa.record_batch({"terms": [listed.tobytes()], "sizes": [sizes.tobytes()]})
+
+
+def listed_blocks(batches: Iterator[pa.RecordBatch], terms: int) -> Iterator[Block]:
+    """The rows of `list_terms` for a vocabulary of so many terms, each with a `weight`."""
+    for batch in batches:
+        for listed, sizes, weight in zip(batch["terms"], batch["sizes"], batch["weight"]):
+            numbers = np.frombuffer(listed.as_buffer(), np.min_scalar_type(terms))
+            counts = np.frombuffer(sizes.as_buffer(), np.uint8).astype(np.int64)
+            yield Block(numbers, counts, weight.as_py())
+
+
+def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The same from rows that each hold one list of `terms` and its `weight`."""
+    for rows in batches:
+        yield Block(flat_values(rows["terms"]), lengths(rows["terms"]), rows["weight"].to_numpy())
+
+
+def count_passages(batches: Iterator[pa.RecordBatch], terms: int) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's passages each `term` occurs; for `NO_TERM`, how many there are."""
+    counts = np.zeros(terms + 1, np.int64)
+    for block in listed_blocks(batches, terms):
+        counts += np.bincount(block.terms, minlength=len(counts))
+        counts[NO_TERM] += len(block.sizes)
+    yield pa.record_batch({"term": np.flatnonzero(counts), "passages": counts[counts > 0]})
 
 
 def gram_product(
-    batches: Iterator[pa.RecordBatch], idf: np.ndarray, basis: np.ndarray
+    blocks: Iterator[Block], idf: np.ndarray, basis: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """A task's share of AᵀA times `basis`. A has a unit TF-IDF row per `terms`, at its `weight`."""
-    share, weighted = np.zeros_like(basis), (basis * idf[:, None]).astype(np.float32)
-    for batch in batches:
-        terms, sizes = flat_values(batch["terms"]), lengths(batch["terms"])
-        squares = run_sums(idf[terms] ** 2, offsets_of(sizes))
-        images = _sums_of_rows(weighted, terms, sizes)
-        images *= np.float32(batch["weight"].to_numpy() / np.maximum(squares, 1e-30))[:, None]
+    """A task's share of AᵀA times `basis`. A has a unit TF-IDF row per passage, at its weight."""
+    share, weighted = np.zeros_like(basis), (basis * idf[:, None]).astype(np.float32, order="C")
+    for terms, sizes, weights in blocks:
+        squares = run_sums((idf**2).take(terms), offsets_of(sizes))
+        common, dense, terms, owners = _split_terms(terms, sizes)
+        images = _sums_of_rows(weighted, terms, np.bincount(owners, minlength=len(sizes)))
+        images += dense @ weighted[common]
+        images *= np.float32(weights / np.maximum(squares, 1e-30))[:, None]
+        share[common] += dense.T @ images
         by_term = np.argsort(terms.astype(np.min_scalar_type(len(idf))), kind="stable")
-        owners, counts = np.repeat(np.arange(len(sizes)), sizes)[by_term], np.bincount(terms)
-        share[np.flatnonzero(counts)] += _sums_of_rows(images, owners, counts[counts > 0])
+        counts = np.bincount(terms)
+        share[np.flatnonzero(counts)] += _sums_of_rows(images, owners[by_term], counts[counts > 0])
     present = np.flatnonzero(share.any(axis=1))
     yield pa.record_batch({"term": present, "share": as_lists(share[present] * idf[present, None])})
 
 
+def _split_terms(terms: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The common terms with their columns of 0 and 1, then the other entries with their rows."""
+    is_common = np.bincount(terms) > DENSE_SHARE * len(sizes)
+    common, owners = np.flatnonzero(is_common), np.repeat(np.arange(len(sizes)), sizes)
+    # All other terms fall into a spare last column.
+    columns = np.where(is_common, np.cumsum(is_common) - 1, len(common)).take(terms)
+    dense = np.zeros((len(sizes), len(common) + 1), np.float32)
+    dense.ravel()[owners * dense.shape[1] + columns] = 1
+    rare = np.flatnonzero(columns == len(common))
+    return common, dense[:, :-1], terms.take(rare), owners.take(rare)
+
+
 def _sums_of_rows(table: np.ndarray, picks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each run of `picks`, the sum of those rows. Runs of one length are summed together."""
     sums, starts = np.zeros((len(sizes), table.shape[1]), table.dtype), offsets_of(sizes)
@@ -166,15 +206,17 @@ def _candidates(passages: Passages, index: LatentIndex) -> Iterator[tuple[int, i
     """
     squares = index.idf**2
     norms = np.sqrt(squares[passages.terms].sum(axis=1) + passages.strangers * squares.mean())
-    for first in range(0, len(norms), PASSAGES_PER_STEP):
-        step = slice(first, first + PASSAGES_PER_STEP)
-        latent = np.zeros((len(norms[step]), index.projection.shape[1]), np.float32)
-        for terms in passages.terms[step].T:
-            latent += index.projection.take(terms, axis=0)
-        latent /= norms[step, None]
-        near = np.flatnonzero(latent @ index.targets >= index.thresholds)
+    listed = passages.terms > NO_TERM
+    latent = _sums_of_rows(index.projection, passages.terms[listed], listed.sum(axis=1))
+    # The targets are unit vectors, so a passage with too short an image is near none of them.
+    reach = np.sqrt(np.einsum("ij,ij->i", latent, latent)) * 1.001
+    hopeful = np.flatnonzero(reach >= norms * index.thresholds.min())
+    for first in range(0, len(hopeful), PASSAGES_PER_STEP):
+        step = hopeful[first : first + PASSAGES_PER_STEP]
+        images = latent[step] / np.float32(norms[step, None])
+        near = np.flatnonzero(images @ index.targets >= index.thresholds)
         rows, numbers = np.divmod(near, len(index.excerpts))
-        yield from zip((rows + first).tolist(), numbers.tolist())
+        yield from zip(step[rows].tolist(), numbers.tolist())
 
 
 def confirm(excerpt: Excerpt, region: np.ndarray, idf: np.ndarray, checks: Checks) -> tuple | None:

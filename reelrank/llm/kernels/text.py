@@ -90,9 +90,9 @@ class RunHash:
     """64-bit hashes of runs of `values`. Equal runs get equal hashes wherever they stand."""
 
     def __init__(self, values: np.ndarray):
-        self._powers = np.full(len(values) + 1, _BASE, np.uint64)
-        np.cumprod(self._powers, out=self._powers)
-        self._sums = np.zeros_like(self._powers)
+        self._powers = _powers(len(values) + 1)
+        self._sums = np.empty_like(self._powers)
+        self._sums[0] = 0
         np.multiply(values, self._powers[:-1], self._sums[1:], dtype=np.uint64, casting="unsafe")
         np.cumsum(self._sums, out=self._sums)
         self._shift_back = np.uint64(pow(_BASE, -len(self._powers), 2**64))
@@ -102,6 +102,13 @@ class RunHash:
         return scramble(shifted * self._shift_back + (stops - starts).view(np.uint64))
 
 
+def _powers(count: int) -> np.ndarray:
+    """The base to the power of 1, 2, ... `count`, as the products of two short series."""
+    low = np.cumprod(np.full(min(count, 8192), _BASE, np.uint64))
+    high = low[-1] ** np.arange(-(-count // len(low)), dtype=np.uint64)
+    return np.outer(high, low).ravel()[:count]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit numbers, with the multipliers of SplitMix64."""
     bits = values.view(np.uint64)

@@ -1,6 +1,8 @@
 import random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +10,9 @@ from pyspark.sql import Row
 
 from reelrank.llm import decontamination
 from reelrank.llm.decontamination import Retrieval, flag_contamination, right_singular_vectors
+from reelrank.llm.kernels import retrieval
 from reelrank.llm.kernels.retrieval import Passages, common_subsequence
+from reelrank.llm.kernels.text import Words, letters_and_digits
 from tests.llm.corpus import cluttered, keeps_clutter, prose, table
 
 ITEMS = "item_id bigint, text string, answer string"
@@ -62,6 +66,24 @@ def test_every_passage_shapes_the_latent_space(spark):
     assert index.projection @ index.projection.T == pytest.approx(exact @ exact.T, abs=2e-5)
 
 
+def test_passages_travel_in_blocks_that_multiply_as_the_whole_matrix_does():
+    dice, words = np.random.default_rng(0), [f"word{n}" for n in range(300)]
+    vocabulary = pd.Index(Words(words, letters_and_digits).hashes)
+    texts = [" ".join(f"word{n}" for n in dice.zipf(1.2, size)) for size in range(200)]
+    (listed,) = retrieval.list_terms([pa.record_batch({"text": texts})], vocabulary)
+    assert len(listed) == 1
+
+    idf, basis = np.append(0, dice.uniform(1, 5, 300)), dice.normal(size=(301, 4))
+    blocks = retrieval.listed_blocks([listed.append_column("weight", pa.array([0.5]))], 300)
+    (found,) = retrieval.gram_product(blocks, idf, basis)
+    terms = Passages(texts, vocabulary).terms
+    matrix = np.array([np.bincount(own, minlength=301) for own in terms if own.any()]) * idf
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    wanted = 0.5 * matrix.T @ matrix @ basis
+    assert found["term"].to_pylist() == list(np.flatnonzero(wanted.any(axis=1)))
+    assert np.array(found["share"].to_pylist()) == pytest.approx(wanted[found["term"]], abs=1e-3)
+
+
 def test_recall_of_paraphrases_against_brute_force(spark):
     dice = random.Random(0)
     items = [prose(f"item {n}", dice.randint(12, 60)).replace(".", "").split() for n in range(400)]

@@ -24,6 +24,10 @@ def test_hashes_do_not_depend_on_the_chunk_or_on_case():
     assert among.characters(1, 999, 1000) == (1, 5)
 
 
+def test_a_word_hashes_alike_all_through_a_long_text():
+    assert set(Words(["word " * 9000], letters).hashes) == set(Words(["word"], letters).hashes)
+
+
 def test_chunks_keep_every_row_and_mend_bad_bytes():
     column = pa.array([b"a" * 500, None, b"\xff", b"b" * 100]).view(pa.string())
     cut = list(chunks(column, size=100))
