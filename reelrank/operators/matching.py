@@ -37,8 +37,9 @@ def best_lists(
 ) -> DataFrame:
     """For each query, lists of the `k` best `candidates` and their `scores`, best first.
 
-    Ties go to the smaller id. Candidates that pass the size check are broadcast. Otherwise both
-    sides are cut into tiles of bounded size, and the winners of each tile compete in a last step.
+    Ties go to the smaller id. Candidates that pass the size check are broadcast. Otherwise only
+    the longest are. The queries that those cannot settle meet all candidates in tiles of bounded
+    size, and the winners of each tile compete in a last step.
 
     Args:
         exclude: Pairs of the two ids that must not match. They may repeat.
@@ -56,11 +57,13 @@ def best_lists(
         pairs = exclude.select(query_id, candidate_id).toDF("query", "candidate")
         exclude = known.join(pairs, "semi")
 
-    if known.is_small and not many_candidates:
-        lists = _broadcast_lists(asking, known.table, k, exclude, decimals)
-    else:
+    if many_candidates:
         per_tile = _tile_lists(checkpoint(asking), known.table, k, exclude, decimals)
         lists = _merged(per_tile, k, decimals)
+    elif known.is_small:
+        lists = _broadcast_lists(asking, known.table, k, exclude, decimals)
+    else:
+        lists = _longest_first(checkpoint(asking), known, k, exclude, decimals)
     lists = lists.withColumnRenamed("pool", within) if within else lists.drop("pool")
     return lists.withColumnRenamed("query", query_id)
 
@@ -130,6 +133,30 @@ def _broadcast_lists(
     return _bar(spread, exclude, "query").mapInArrow(match_batches, _LISTS)
 
 
+def _longest_first(
+    queries: DataFrame,
+    candidates: Lookup,
+    k: int,
+    exclude: DataFrame | None,
+    decimals: int | None,
+) -> DataFrame:
+    """Try one shard of the longest candidates, before copying a query to every shard.
+
+    No dot product exceeds the product of the two lengths. So a list is final once its last score
+    is out of the reach of all shorter candidates.
+    """
+    length = F.expr("sqrt(aggregate(features, 0D, (total, x) -> total + double(x) * x))")
+    shorter = max(0.0, 1 - TILE_CANDIDATES / candidates.rows)
+    (cut,) = candidates.table.agg(F.percentile_approx(length, shorter)).first()
+    lists = _broadcast_lists(queries, candidates.table.filter(length > cut), k, exclude, decimals)
+    to_beat = F.get("scores", k - 1) - (0 if decimals is None else 10.0**-decimals)
+    is_final = (to_beat > length * cut * (1 + 1e-9)).eqNullSafe(True)
+    tried = checkpoint(queries.join(lists, ["query", "pool"], "left").withColumn("final", is_final))
+    unsettled = tried.filter(~F.col("final")).select(*queries.columns)
+    per_tile = _tile_lists(unsettled, candidates.table, k, exclude, decimals)
+    return tried.filter(F.col("final")).select(*lists.columns).union(_merged(per_tile, k, decimals))
+
+
 def _tile_lists(
     queries: DataFrame,
     candidates: DataFrame,

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.kernels.matching import top_scores
-from reelrank.operators import approximate
+from reelrank.operators import approximate, joins, matching
 from reelrank.operators.approximate import cell_matches, shortlist_matches
 from reelrank.operators.segments import taste_segments
 from reelrank.queries import recommending
@@ -62,6 +62,34 @@ def test_kernel_equals_a_full_sort_despite_ties(seed, count, k, barred_share, lo
         assert list(claimed[: len(wanted)]) == list(true[wanted])
 
 
+def test_only_queries_that_the_longest_candidates_leave_open_go_to_tiles(spark, monkeypatch):
+    dice = np.random.default_rng(0)
+    users = dice.integers(1, 4, (60, 3)) * np.array([1.0] * 56 + [-1, -1, -1, 0])[:, None]
+    movies = dice.integers(1, 4, (400, 3)) * np.where(np.arange(400) % 20, 0.25, 4)[:, None]
+    longest = np.argsort(np.linalg.norm(movies, axis=1))[-40:].tolist()
+    barred = [(0, movie) for movie in longest[:-3]] + [(1, longest[-1]), (1, 21)]
+    tile_lists, tiled = matching._tile_lists, []
+
+    def watched(queries, *others):
+        tiled.extend(query for (query,) in rows(queries, "query"))
+        return tile_lists(queries, *others)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(matching, "TILE_CANDIDATES", 40)
+    monkeypatch.setattr(matching, "_tile_lists", watched)
+    sides = frame_of(spark, "user", users), frame_of(spark, "movie", movies)
+    exclude = spark.createDataFrame(barred, "user bigint, movie bigint")
+    found = rows(matching.best_matches(*sides, 5, exclude=exclude))
+    scores = users @ movies.T
+    scores[*zip(*barred)] = -np.inf
+    assert found == [
+        (user, place, movie, own[movie])
+        for user, own in enumerate(scores)
+        for place, movie in enumerate(np.argsort(-own, kind="stable")[:5], 1)
+    ]
+    assert tiled == [0, 56, 57, 58, 59]
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "medium_dir", "large_dir"])
 def test_approximate_top_k_on_the_saved_model(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
