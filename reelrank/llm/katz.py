@@ -23,7 +23,14 @@ from pyspark.sql.types import StructType
 
 from reelrank.llm.kernels import katz as kernel
 from reelrank.llm.kernels.parcels import answer
-from reelrank.runtime import ScratchScope, checkpoint, measured_checkpoint, parts, task_count
+from reelrank.runtime import (
+    ScratchScope,
+    checkpoint,
+    measured_checkpoint,
+    parts,
+    reusing_memory,
+    task_count,
+)
 
 _PARCELS = "order int, shard int, block bigint, data binary"
 _ENCODED = "block bigint, doc_ids array<bigint>, lengths binary, tokens binary, numbers binary"
@@ -72,7 +79,7 @@ class KatzModel:
         count. A model of no texts gives every text 0. Other columns are ignored.
         """
         order, shards = len(self.settings.min_counts), self.shards
-        with ScratchScope() as scope:
+        with reusing_memory(documents.sparkSession), ScratchScope() as scope:
             with ScratchScope() as encoding:
                 blocks, tokens = _blocks(documents, self.settings)
                 size = max(shards, parts(tokens, self.settings.block_tokens))
@@ -98,7 +105,7 @@ class KatzModel:
 def fit(documents: DataFrame, settings: Katz = Katz()) -> KatzModel:
     """Count the n-grams of every row of `doc_id, text`, repeated rows included; null is empty."""
     order = len(settings.min_counts)
-    with ScratchScope() as scope:
+    with reusing_memory(documents.sparkSession), ScratchScope() as scope:
         with ScratchScope() as counting:
             with ScratchScope() as encoding:
                 blocks, tokens = _blocks(documents, settings)

@@ -23,10 +23,11 @@ from reelrank.llm.kernels.parcels import (
     ranks,
     receive,
     send,
+    shards_of,
     tally,
     unpack,
 )
-from reelrank.llm.kernels.text import Words, chunks, non_blank, run_sums
+from reelrank.llm.kernels.text import chunks, non_blank_hashes, run_sums
 
 # Each text stands between two marks, which have these in place of a hash. The start mark is only
 # ever a context. It has the number 1, and all unknown words have the number 0.
@@ -80,10 +81,10 @@ def cut_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
     held, count = [], 0
     for batch in batches:
         for rows, texts in chunks(batch["text"], BYTES_PER_STEP):
-            words = Words(texts, non_blank)
-            marks = np.repeat(words.offsets, 2)[1:-1]
-            hashes = np.insert(words.hashes, marks, np.tile([START, END], len(texts)))
-            held.append((batch["doc_id"][rows].to_pylist(), words.counts + 2, hashes))
+            hashes, offsets = non_blank_hashes(texts)
+            marks = np.repeat(offsets, 2)[1:-1]
+            hashes = np.insert(hashes, marks, np.tile([START, END], len(texts)))
+            held.append((batch["doc_id"][rows].to_pylist(), np.diff(offsets) + 2, hashes))
             count += len(hashes)
             if count >= size:
                 yield _block(*zip(*held))
@@ -94,7 +95,8 @@ def cut_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 
 def _block(ids: tuple, lengths: tuple, hashes: tuple) -> pa.RecordBatch:
     """A block lists its distinct `words` once; its `tokens` are positions in that list."""
-    tokens, words = pd.factorize(np.concatenate(hashes))
+    # By default the hash table has room for all tokens, which is too large for the cache.
+    tokens, words = pd.factorize(np.concatenate(hashes), size_hint=sum(map(len, hashes)) // 8)
     return pa.record_batch(
         {
             "doc_ids": pa.array([[each for part in ids for each in part]], pa.list_(pa.int64())),
@@ -138,12 +140,20 @@ def _tokens(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def send_ngrams(
     block: dict, orders: range, shards: int, counted: bool, only: range | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Each distinct n-gram goes out once per block, however frequent it is."""
+    """Each distinct n-gram goes out once per block, however frequent it is.
+
+    If they go `only` to some shards, those of the other shards are not even sorted.
+    """
     numbers, words, goes_on = _tokens(block)
-    begins = np.ones(len(words), bool)
+    begins, numbered = np.ones(len(words), bool), numbers.take(words)
     for order in range(1, orders.stop):
         if order in orders:
-            keys, counts = tally([words[n : n + len(begins)][begins] for n in range(order)])
+            is_sent = begins
+            if only is not None:
+                homes = shards_of([numbered[n : n + len(begins)] for n in range(order)], shards)
+                is_sent = begins & (homes >= only.start) & (homes < only.stop)
+            firsts = np.flatnonzero(is_sent)
+            keys, counts = tally([words[n:].take(firsts) for n in range(order)])
             entries = np.empty((order + counted, len(counts)), np.int64)
             numbers.take(keys, out=entries[:order], mode="clip")
             entries[order:] = counts

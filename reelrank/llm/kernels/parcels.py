@@ -86,6 +86,15 @@ def unpack_runs(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in rising order, and which of them each value is."""
+    ordered, order = _sorted(values)
+    is_new = _is_new(ordered)
+    dense = np.empty(len(values), np.int32)
+    dense[order] = np.cumsum(is_new, dtype=np.int32)
+    return ordered.compress(is_new), np.subtract(dense, 1, dtype=np.int64)
+
+
+def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray | slice]:
+    """The values in rising order, and where they came from."""
     spare = len(values).bit_length()
     if (values[1:] >= values[:-1]).all():
         order, ordered = slice(None), values
@@ -100,10 +109,7 @@ def ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         tagged.sort()
         np.bitwise_and(ordered, 2**spare - 1, out=order)
         tagged >>= spare
-    is_new = _is_new(ordered)
-    dense = np.empty(len(values), np.int32)
-    dense[order] = np.cumsum(is_new, dtype=np.int32)
-    return ordered.compress(is_new), np.subtract(dense, 1, dtype=np.int64)
+    return ordered, order
 
 
 def distinct(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +122,10 @@ def distinct(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def tally(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns of `keys` in sorted order, and how often each occurs."""
     codes, steps = _coded(keys, 63)
+    if 2 ** _bits(codes) <= 2 * len(codes):
+        counts = np.bincount(codes)
+        present = np.flatnonzero(counts > 0)
+        return _decoded(present, steps), counts.take(present)
     codes.sort()
     firsts = np.flatnonzero(_is_new(codes))
     return _decoded(codes.take(firsts), steps), np.diff(firsts, append=len(codes))
@@ -147,6 +157,10 @@ def _bits(values: np.ndarray) -> int:
     return int(values.view(f"u{values.itemsize}").max(initial=0)).bit_length()
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(2 ** _bits(values) - 1))
+
+
 def _is_new(ordered: np.ndarray) -> np.ndarray:
     is_new = np.ones(len(ordered), bool)
     np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
@@ -155,11 +169,16 @@ def _is_new(ordered: np.ndarray) -> np.ndarray:
 
 def add_up(entries: Sequence[np.ndarray], order: int) -> np.ndarray:
     """One entry per key, with the sums of the values."""
-    keys, which = distinct(entries[: key_rows(order)])
-    totals = np.zeros((len(entries), keys.shape[1]), np.int64)
-    totals[: len(keys)] = keys
+    keys = entries[: key_rows(order)]
+    codes, steps = _coded(keys, 64 - len(keys[0]).bit_length())
+    codes, by_key = _sorted(codes)
+    lasts = np.flatnonzero(np.roll(_is_new(codes), -1))
+    totals = np.empty((len(entries), len(lasts)), np.int64)
+    totals[: len(keys)] = _decoded(codes.take(lasts), steps)
     for total, values in zip(totals[len(keys) :], entries[len(keys) :]):
-        np.add.at(total, which, values)
+        running = np.cumsum(values[by_key]).take(lasts)
+        total[:1] = running[:1]
+        np.subtract(running[1:], running[:-1], out=total[1:])
     return totals
 
 
@@ -188,8 +207,7 @@ def send(
     by_shard, sizes = _route(entries[: key_rows(order)], shards)
     start, stop = offsets_of(sizes)[[only.start, only.stop]]
     homes = only.start + np.flatnonzero(sizes[only.start : only.stop])
-    narrow = (row.astype(np.min_scalar_type(2 ** _bits(row) - 1)) for row in entries)
-    data = pack_runs([row.take(by_shard[start:stop]) for row in narrow], sizes[homes])
+    data = pack_runs([_narrowed(row).take(by_shard[start:stop]) for row in entries], sizes[homes])
     return parcels(order, homes, block, data)
 
 
@@ -199,7 +217,8 @@ def answer(stored: pa.Table, requests: pa.Table) -> pa.Table:
         return requests
     asked, sizes = unpack_runs(requests["data"].to_pylist())
     keys, values = np.split(contents(stored), [len(asked)])
-    replies = np.pad(values, ((0, 0), (0, 1))).take(positions(asked, keys), axis=1)
+    found = positions(asked, keys)
+    replies = [np.pad(_narrowed(row), (0, 1)).take(found) for row in values]
     return requests.set_column(3, "data", pa.array(pack_runs(replies, sizes), pa.binary()))
 
 
@@ -247,8 +266,20 @@ def _hashes(keys: np.ndarray) -> np.ndarray:
 
 def _route(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that groups the keys by shard and keeps them sorted in each, and their numbers."""
-    homes = np.empty(keys.shape[1], np.min_scalar_type(shards))
-    for start in range(0, len(homes), KEYS_PER_STEP):
-        step = slice(start, start + KEYS_PER_STEP)
-        homes[step] = (_hashes(keys[:, step]).view(np.uint64) >> 32) * shards >> 32
+    homes = shards_of(keys, shards)
     return np.argsort(homes, kind="stable"), np.bincount(homes, minlength=shards)
+
+
+def shards_of(keys: Sequence[np.ndarray], shards: int) -> np.ndarray:
+    """The shard that each column of `keys` belongs to, by the high bits of a product."""
+    homes = np.empty(len(keys[0]), np.min_scalar_type(shards))
+    for start in range(0, len(homes), KEYS_PER_STEP):
+        first, *others = (row[start : start + KEYS_PER_STEP].view(np.uint64) for row in keys)
+        mixed = first * _MULTIPLIER
+        for row in others:
+            mixed ^= row
+            mixed *= _MULTIPLIER
+        mixed >>= 32
+        mixed *= shards
+        homes[start : start + KEYS_PER_STEP] = mixed >> 32
+    return homes

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.kernels.arrays import offsets_of
+from reelrank.kernels.arrays import offsets_of, runs
 
 # Texts are handled in chunks of about this size, so working memory follows the longest text.
 CHUNK_BYTES = 2**19
@@ -86,6 +86,32 @@ class Words:
         return int(self.starts[first] - origin), int(self.ends[stop - 1] - origin)
 
 
+def non_blank_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each `non_blank` word, and the offsets of each text's words among them.
+
+    This is faster than `Words`, whose hashes differ, because it reads eight bytes at a time.
+    """
+    encoded = [text.encode() for text in texts]
+    normal_forms = non_blank(np.arange(256)).astype(np.uint8).tobytes()
+    data = b" ".join([b"", *encoded, b" " * 8]).translate(normal_forms)
+    blank = np.frombuffer(data, np.uint8) == SPACE
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, sizes = edges[0::2] + 1, edges[1::2] - edges[0::2]
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    masks = np.array([256**size - 1 for size in range(9)], np.uint64)
+
+    def pieces(first: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scramble(eights[first] & masks.take(left, mode="clip"))
+
+    hashes, longer = pieces(starts, sizes), np.flatnonzero(sizes > 8)
+    counts = (sizes[longer] - 1) // 8
+    numbers, owners = runs(np.ones_like(counts), counts)
+    further = pieces(starts[longer][owners] + 8 * numbers, sizes[longer][owners] - 8 * numbers)
+    hashes[longer] += run_sums(scramble(further + numbers), offsets_of(counts))
+    origins = offsets_of([len(text) + 1 for text in encoded]) + 1
+    return scramble(scramble(hashes) + sizes), np.searchsorted(starts, origins)
+
+
 class RunHash:
     """64-bit hashes of runs of `values`. Equal runs get equal hashes wherever they stand."""
 

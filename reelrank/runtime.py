@@ -9,9 +9,9 @@ import operator
 import pickle
 import shutil
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 from typing import Any, TypeVar
@@ -26,6 +26,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 5
+# With these, glibc keeps up to 256 MB that a process has freed. Other allocators ignore them.
+_MEMORY_REUSE = {"MALLOC_TRIM_THRESHOLD_": str(2**28), "MALLOC_MMAP_THRESHOLD_": str(2**25)}
 
 _releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
@@ -182,6 +184,23 @@ def limit_batches(spark: SparkSession, most_bytes: int) -> None:
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
 
 
+@contextmanager
+def reusing_memory(spark: SparkSession) -> Iterator[None]:
+    """The Python steps that are defined inside keep freed memory for their next arrays.
+
+    Otherwise the system takes back and clears the pages of every large temporary array. Values
+    given under `spark.executorEnv` stay as they are.
+    """
+    environment = spark.sparkContext.environment
+    added = {name: value for name, value in _MEMORY_REUSE.items() if name not in environment}
+    environment.update(added)
+    try:
+        yield
+    finally:
+        for name in added:
+            environment.pop(name, None)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a part of a scan that has too few splits. A large input stays where it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

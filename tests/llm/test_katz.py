@@ -1,17 +1,21 @@
+import os
 import random
 from collections import Counter, defaultdict
 from functools import cache
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from reelrank.llm import katz
+from reelrank.llm.kernels import katz as kernel
 from reelrank.llm.kernels import parcels
 from reelrank.llm.kernels.katz import COUNT_UNIT, RESERVE, good_turing
 from reelrank.llm.kernels.parcels import distinct, pack, unpack
+from reelrank.runtime import reusing_memory
 from tests.compare import rows
 from tests.llm.corpus import cluttered, table
 
@@ -143,3 +147,33 @@ def test_the_number_of_turns_changes_no_score(spark, monkeypatch):
     documents, plain = table(spark, list(enumerate(texts))), PlainKatz(texts, (1, 1, 1))
     found = rows(katz.fit(documents, katz.Katz(block_tokens=300)).score(documents))
     assert found == [(key, *plain.figures(text)) for key, text in enumerate(texts)]
+
+
+def test_each_ngram_is_sorted_in_only_one_turn(monkeypatch):
+    words, sorted_ngrams = np.random.default_rng(0).integers(1, 50, (1, 1000)), []
+    block = {"block": 0, "numbers": pack(np.arange(1, 51)[None]), "tokens": pack(words)}
+
+    def sent(only):
+        return next(kernel.send_ngrams(block, range(3, 4), 4, False, only)).to_pylist()
+
+    def watched(keys):
+        sorted_ngrams.append(len(keys[0]))
+        return parcels.tally(keys)
+
+    at_once = sent(None)
+    monkeypatch.setattr(kernel, "tally", watched)
+    assert sent(range(2)) + sent(range(2, 4)) == at_once
+    assert sum(sorted_ngrams) == 998
+
+
+def test_only_the_steps_defined_inside_reuse_their_memory(spark):
+    def kept_bytes():
+        def read(_):
+            yield pa.record_batch({"kept": [os.environ.get("MALLOC_TRIM_THRESHOLD_", "")]})
+
+        return spark.range(1, numPartitions=1).mapInArrow(read, "kept string")
+
+    before = rows(kept_bytes())
+    with reusing_memory(spark):
+        inside = kept_bytes()
+    assert rows(inside) == [(str(2**28),)] and rows(kept_bytes()) == before

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelrank.llm.kernels.text import Words, chunks, letters, non_blank
+from reelrank.llm.kernels.text import Words, chunks, letters, non_blank, non_blank_hashes
 
 
 @settings(deadline=None, database=None)
@@ -33,3 +33,13 @@ def test_chunks_keep_every_row_and_mend_bad_bytes():
     cut = list(chunks(column, size=100))
     assert [text for _, texts in cut for text in texts] == ["a" * 500, "", "�", "b" * 100]
     assert len(cut) > 1 and np.r_[*(rows for rows, _ in cut)].tolist() == [0, 1, 2, 3]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("aAbé\0\u00a0" * 3 + " \t\r", max_size=60), max_size=6))
+def test_hashing_by_bytes_tells_the_same_words_apart(texts):
+    texts = [*texts, *(f"{'x' * n}{end} {'x' * n}" for n in range(26) for end in "yY\0")]
+    texts += ["a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8, ""]
+    words, (hashes, offsets) = Words(texts, non_blank), non_blank_hashes(texts)
+    assert offsets.tolist() == words.offsets.tolist()
+    assert len(set(hashes)) == len(set(zip(hashes, words.hashes))) == len(set(words.hashes))
