@@ -3,6 +3,7 @@
 1. Every text is cut into passages, in all of which the benchmark's words are counted for IDF.
 2. A randomised SVD (Halko et al., 2011) of the TF-IDF rows of the benchmark and of all passages
    gives a latent space. Tasks multiply their rows; only the small basis passes through one place.
+   Rows of frequent terms are first added up by pairs of terms, once for all iterations.
 3. Every passage is projected into that space, where cosines pick the candidates.
 4. A candidate is confirmed by its longest common subsequence with the item, and by the answer.
 """
@@ -16,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.kernels.arrays import flat_values
 from reelrank.llm.columns import document_key, map_texts, unwrap, wrap
@@ -39,7 +41,8 @@ SHORTEST_ITEM_WORDS = 5
 # An item without an answer of its own is taken as a cloze: its closing words are the answer.
 CLOSING_WORDS = 8
 OVERSAMPLING = 16
-ROWS_PER_TASK = 500_000
+# Enough passages for a task's table of pairs to be smaller than the rows that it replaces.
+ROWS_PER_TASK = 2_000_000
 
 _MATCH = "struct<item_id: bigint, coverage: double, answer_found: boolean, start: int, end: int>"
 
@@ -162,6 +165,7 @@ def latent_index(
     return kernel.LatentIndex(vocabulary, idf, excerpts, *(a.astype(np.float32) for a in arrays))
 
 
+@releasing_scratch
 def right_singular_vectors(
     rows: DataFrame, idf: np.ndarray, settings: Retrieval, blocks: DataFrame | None = None
 ) -> np.ndarray:
@@ -169,6 +173,9 @@ def right_singular_vectors(
 
     `blocks` holds further rows of the matrix as `list_terms` gives them, with a `weight`.
     """
+    if blocks is not None:
+        add_up = partial(kernel.sum_pairs, idf=idf)
+        blocks = checkpoint(blocks.mapInArrow(add_up, from_arrow_schema(kernel.PAIRED)))
 
     def times_gram(basis: np.ndarray) -> np.ndarray:
         given = share(rows.sparkSession, (idf, basis))
@@ -179,7 +186,7 @@ def right_singular_vectors(
 
         shares = shares_of(rows, kernel.row_blocks)
         if blocks is not None:
-            read = partial(kernel.listed_blocks, terms=len(idf) - 1)
+            read = partial(kernel.paired_blocks, terms=len(idf) - 1)
             shares = shares_of(blocks, read).union(shares)
         sums = ", ".join(f"sum(share[{column}])" for column in range(basis.shape[1]))
         totals = shares.groupBy("term").agg(F.expr(f"array({sums}) AS total")).toArrow()

@@ -18,9 +18,24 @@ PASSAGES_PER_STEP = 512
 ROWS_PER_SUM = 1024
 # A term in more than this share of a block's passages is cheaper to multiply as a dense column.
 DENSE_SHARE = 0.05
+# A task adds up the pairs among this many of the most frequent terms in a table of 64 MB at most.
+PAIRED_TERMS = 4096
+TERMS_PER_STRIP = 128
 # Terms are numbered from 1. This stands for any word that is not in the benchmark, and for none.
 NO_TERM = 0
 
+# A row is either a block as `list_terms` gives it, with its weight, or a strip.
+PAIRED = pa.schema(
+    {
+        "terms": pa.binary(),
+        "sizes": pa.binary(),
+        "weight": pa.float64(),
+        "first": pa.int32(),
+        "stop": pa.int32(),
+        "sums": pa.binary(),
+    }
+)
+
 
 class Excerpt(NamedTuple):
     """A benchmark item, or a part of a long one, with the item's answer; both as term numbers.
@@ -64,6 +79,16 @@ class Block(NamedTuple):
     weights: np.ndarray | float
 
 
+class Strip(NamedTuple):
+    """Rows of a triangle of the most frequent terms: the weight of the passages that have both.
+
+    They begin with the row `first`. The diagonal is halved, since the triangle is also mirrored.
+    """
+
+    first: int
+    sums: np.ndarray
+
+
 class Passages:
     """The half-overlapping passages of several texts, each as a row of its distinct `terms`."""
 
@@ -115,25 +140,90 @@ def count_passages(batches: Iterator[pa.RecordBatch], terms: int) -> Iterator[pa
     yield pa.record_batch({"term": np.flatnonzero(counts), "passages": counts[counts > 0]})
 
 
+def sum_pairs(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Replace the listed passages that have only frequent terms by the strips of their pairs.
+
+    The strips add the same to AᵀA, and their size does not grow with the number of passages.
+    """
+    count, place_of = min(len(idf), PAIRED_TERMS), np.argsort(_by_frequency(idf))
+    starts = offsets_of(np.arange(count) + 1)
+    triangle = np.zeros(starts[-1])
+    for block in listed_blocks(batches, len(idf) - 1):
+        places, offsets = place_of.take(block.terms), offsets_of(block.sizes)
+        is_left = run_sums(places // count, offsets) > 0
+        sizes, weights = np.where(is_left, 0, block.sizes), _unit_weights(block, idf)
+        for size in np.unique(sizes[sizes > 0]):
+            alike, (later, earlier) = np.flatnonzero(sizes == size), np.tril_indices(size)
+            own = np.sort(places.take(offsets[alike, None] + np.arange(size))).T.copy()
+            cells = starts.take(own).take(later, axis=0)
+            cells += own.take(earlier, axis=0)
+            np.add.at(triangle, cells.ravel(), np.tile(weights[alike], len(cells)))
+        if is_left.any():
+            terms, sizes = block.terms[is_left.repeat(block.sizes)], np.uint8(block.sizes[is_left])
+            yield _paired_row(terms=terms.tobytes(), sizes=sizes.tobytes(), weight=block.weights)
+    for first in range(0, count, TERMS_PER_STRIP):
+        stop = min(first + TERMS_PER_STRIP, count)
+        sums = np.zeros((stop - first, stop), np.float32)
+        sums[np.tri(*sums.shape, first, bool)] = triangle[starts[first] : starts[stop]]
+        sums[np.arange(stop - first), np.arange(first, stop)] /= 2
+        if sums.any():
+            yield _paired_row(first=first, stop=stop, sums=sums.tobytes())
+
+
+def _paired_row(**values: object) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values], PAIRED)
+
+
+def paired_blocks(batches: Iterator[pa.RecordBatch], terms: int) -> Iterator[Block | Strip]:
+    """The rows of `sum_pairs` for a vocabulary of so many terms."""
+    for batch in batches:
+        yield from listed_blocks([batch.filter(batch["sums"].is_null())], terms)
+        for first, stop, sums in zip(batch["first"], batch["stop"], batch["sums"]):
+            if sums.is_valid:
+                cells = np.frombuffer(sums.as_buffer(), np.float32)
+                yield Strip(first.as_py(), cells.reshape(-1, stop.as_py()))
+
+
+def _by_frequency(idf: np.ndarray) -> np.ndarray:
+    return np.argsort(idf, kind="stable")
+
+
+def _unit_weights(block: Block, idf: np.ndarray) -> np.ndarray:
+    """Each row's weight over its squared length."""
+    squares = run_sums((idf**2).take(block.terms), offsets_of(block.sizes))
+    return block.weights / np.maximum(squares, 1e-30)
+
+
 def gram_product(
-    blocks: Iterator[Block], idf: np.ndarray, basis: np.ndarray
+    blocks: Iterator[Block | Strip], idf: np.ndarray, basis: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """A task's share of AᵀA times `basis`. A has a unit TF-IDF row per passage, at its weight."""
     share, weighted = np.zeros_like(basis), (basis * idf[:, None]).astype(np.float32, order="C")
-    for terms, sizes, weights in blocks:
-        squares = run_sums((idf**2).take(terms), offsets_of(sizes))
-        common, dense, terms, owners = _split_terms(terms, sizes)
-        images = _sums_of_rows(weighted, terms, np.bincount(owners, minlength=len(sizes)))
-        images += dense @ weighted[common]
-        images *= np.float32(weights / np.maximum(squares, 1e-30))[:, None]
-        share[common] += dense.T @ images
-        by_term = np.argsort(terms.astype(np.min_scalar_type(len(idf))), kind="stable")
-        counts = np.bincount(terms)
-        share[np.flatnonzero(counts)] += _sums_of_rows(images, owners[by_term], counts[counts > 0])
+    by_frequency = _by_frequency(idf)
+    for block in blocks:
+        if isinstance(block, Strip):
+            columns = by_frequency[: block.sums.shape[1]]
+            rows = columns[block.first :]
+            share[rows] += block.sums @ weighted[columns]
+            share[columns] += block.sums.T @ weighted[rows]
+        else:
+            _multiply_rows(block._replace(weights=_unit_weights(block, idf)), weighted, share)
     present = np.flatnonzero(share.any(axis=1))
     yield pa.record_batch({"term": present, "share": as_lists(share[present] * idf[present, None])})
 
 
+def _multiply_rows(block: Block, vectors: np.ndarray, share: np.ndarray) -> None:
+    """Add the weighted sum of each row's `vectors` to the `share` of each of its terms."""
+    common, dense, terms, owners = _split_terms(block.terms, block.sizes)
+    images = _sums_of_rows(vectors, terms, np.bincount(owners, minlength=len(block.sizes)))
+    images += dense @ vectors[common]
+    images *= np.float32(block.weights)[:, None]
+    share[common] += dense.T @ images
+    by_term = np.argsort(terms.astype(np.min_scalar_type(len(vectors))), kind="stable")
+    counts = np.bincount(terms)
+    share[np.flatnonzero(counts)] += _sums_of_rows(images, owners[by_term], counts[counts > 0])
+
+
 def _split_terms(terms: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     """The common terms with their columns of 0 and 1, then the other entries with their rows."""
     is_common = np.bincount(terms) > DENSE_SHARE * len(sizes)

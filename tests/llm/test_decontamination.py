@@ -138,3 +138,22 @@ def test_a_leaked_part_counts_wherever_it_lies_in_a_long_item(spark):
         for row in sorted(flagged.collect())
     ]
     assert found == [[(len(leak) / 64, " ".join(leak))] for leak in leaks] + [[]] * len(too_short)
+
+
+@pytest.mark.parametrize("paired_terms", [1, 250, 4096])
+def test_passages_added_up_as_pairs_give_the_same_product(monkeypatch, paired_terms):
+    monkeypatch.setattr(retrieval, "PAIRED_TERMS", paired_terms)
+    dice, words = np.random.default_rng(0), [f"word{n}" for n in range(300)]
+    vocabulary = pd.Index(Words(words, letters_and_digits).hashes)
+    texts = [" ".join(f"word{n}" for n in dice.zipf(1.2, size)) for size in range(200)]
+    (listed,) = retrieval.list_terms([pa.record_batch({"text": texts})], vocabulary)
+    listed = [listed.append_column("weight", pa.array([weight])) for weight in (0.5, 2.0)]
+    idf, basis = np.append(0, dice.uniform(1, 5, 300)), dice.normal(size=(301, 4))
+
+    paired = list(retrieval.paired_blocks(retrieval.sum_pairs(listed, idf), 300))
+    assert any(isinstance(block, retrieval.Strip) for block in paired) == (paired_terms > 1)
+    assert any(isinstance(block, retrieval.Block) for block in paired) == (paired_terms < 300)
+    (found,) = retrieval.gram_product(paired, idf, basis)
+    (wanted,) = retrieval.gram_product(retrieval.listed_blocks(listed, 300), idf, basis)
+    assert found["term"] == wanted["term"]
+    np.testing.assert_allclose(found["share"].to_pylist(), wanted["share"].to_pylist(), atol=1e-3)
