@@ -6,7 +6,8 @@ Such rows add up, so the ratings of one id may be spread over any number of task
 """
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -157,6 +158,38 @@ def by_id(movies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return movies["movieid"].to_numpy(), as_matrix(movies["features"])
 
 
+def on_groups(
+    batches: Iterable[pa.RecordBatch], step: Callable, ridge: Ridge, gram: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
+    """Apply `step` to groups of rows: `movieid, features` first, then the blocks that need them.
+
+    Only one group's vectors are held. Its blocks and their results pass through one by one.
+    """
+    runs = (run for _, run in groupby(_unmixed(batches), lambda rows: rows["sides"][0].is_valid))
+    for vectors in runs:
+        movies = Movies(*_gathered(vectors, ridge.rank), gram)
+        yield from step(next(runs), movies, ridge)
+        del movies
+
+
+def _unmixed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds either vectors or blocks."""
+    for batch in batches:
+        is_block = batch["sides"].is_valid().to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(is_block, prepend=-1)).tolist()
+        yield from (batch[start:stop] for start, stop in pairwise([*cuts, len(batch)]))
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `by_id`, but each batch goes straight to its places, with no copy in between."""
+    batches = list(batches)
+    ids = np.sort(np.concatenate([batch["movieid"].to_numpy() for batch in batches]))
+    vectors = np.empty((len(ids), rank))
+    for batch in batches:
+        vectors[np.searchsorted(ids, batch["movieid"].to_numpy())] = as_matrix(batch["features"])
+    return ids, vectors
+
+
 def solve_users(
     blocks: Iterable[pa.RecordBatch], movies: Movies, ridge: Ridge
 ) -> Iterator[pa.RecordBatch]:

@@ -200,19 +200,17 @@ class JoinedSteps:
         return movies
 
     def _on_blocks(self, movies: DataFrame, step: Callable, schema: str) -> DataFrame:
-        ridge, gram = self.ridge, _gram(movies, self.ridge)
-
-        def on_group(blocks: pa.Table, vectors: pa.Table) -> pa.Table:
-            needed = Movies(*by_id(vectors), gram)
-            return pa.Table.from_batches(step(blocks.to_batches(), needed, ridge))
-
+        gram = _gram(movies, self.ridge)
+        on_groups = partial(kernel.on_groups, step=step, ridge=self.ridge, gram=gram)
         sent = self.groups.needs.join(movies, "movieid")
         sent = sent.select(F.explode("groups").alias("group"), "movieid", "features")
-        blocks, vectors = (
-            side.repartition(self.groups.tasks, "group").groupBy("group")
-            for side in (self.groups.blocks.select("group", "sides"), sent)
+        blocks = self.groups.blocks.select("group", "sides")
+        return (
+            sent.unionByName(blocks, allowMissingColumns=True)
+            .repartition(self.groups.tasks, "group")
+            .sortWithinPartitions("group", F.isnotnull("sides"))
+            .mapInArrow(on_groups, schema)
         )
-        return blocks.cogroup(vectors).applyInArrow(on_group, schema)
 
 
 def _stripes(movies: int, shares: int) -> int:

@@ -1,5 +1,6 @@
 """Fitted models are compared with a plain NumPy fit from another random start."""
 
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -139,6 +140,30 @@ def test_a_task_gets_its_blocks_a_few_at_a_time(spark, monkeypatch):
     assert max(size for (size,) in sizes.collect()) < 10 * 2**20
 
 
+def test_a_task_of_a_large_catalog_holds_few_of_its_blocks_and_results(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "FEWEST_PAIRS", 10**9)
+    monkeypatch.setattr(least_squares, "PAIRS_PER_BLOCK", 10_000)
+    monkeypatch.setattr(least_squares, "BATCH_BYTES", 2**17)
+    session = spark.newSession()
+    ids = session.range(600_000)
+    ratings = ids.selectExpr("id div 20 AS userid", "id % 997 AS movieid", "3D AS rating")
+    blocks = least_squares.user_blocks(least_squares.unit_pairs(ratings), 600_000)
+    movies = session.range(997).selectExpr("id AS movieid", "array(1D, 2D) AS features")
+
+    def count_held(blocks, movies, ridge):
+        results = []
+        for batch in blocks:
+            for _ in range(len(batch)):
+                held = np.array([len(batch) + sum(result() is not None for result in results)])
+                results.append(weakref.ref(held))
+                yield pa.record_batch({"userid": held, "features": [[0.0]]})
+
+    monkeypatch.setattr(kernel, "solve_users", count_held)
+    steps = least_squares.JoinedSteps(least_squares.BlockGroups(blocks), kernel.Ridge(2, 0.5))
+    held = [row.userid for row in steps.users(movies).collect()]
+    assert len(held) == blocks.count() >= 30 and max(held) <= 5
+
+
 @pytest.mark.parametrize("pairs", [1, 3, 20, 50])
 def test_a_user_solves_the_smaller_of_two_equal_systems(monkeypatch, pairs):
     terms, solve, sizes = np.random.default_rng(0).normal(size=(4, pairs, 21)), np.linalg.solve, []
